@@ -32,8 +32,11 @@ def replay_cooldown(contact_log: DataFrame, rules: Rules) -> DataFrame:
     Each verdict depends on the one before, so a rep's days are folded in order. They are distinct
     days, so the calendar bounds their number however many log rows the rep has.
     """
-    days = complete(contact_log, "rep_id", "sent_at").select("rep_id", day_of("sent_at").alias("day"))
-    calendars = days.distinct().groupBy("rep_id").agg(F.sort_array(F.collect_list("day")).alias("days"))
+    calendars = (
+        complete(contact_log, "rep_id", "sent_at")
+        .groupBy("rep_id")
+        .agg(F.sort_array(F.collect_set(day_of("sent_at"))).alias("days"))
+    )
 
     def admit(allowed, day):
         waited = F.datediff(day, F.element_at(allowed, -1)) > rules.contact_days
@@ -100,9 +103,9 @@ def measure_uptake(contact_log: DataFrame, purchases: DataFrame) -> DataFrame:
     bought = complete(purchases, *keys, "purchased_at").withColumn(
         "second", clock_seconds("purchased_at")
     )
-    just_after = clock_seconds("sent_at") + 1
+    just_after, width = clock_seconds("sent_at") + 1, UPTAKE_DAYS * DAY_SECONDS - 1
     return (
-        flag_event_within(offers, bought, keys, just_after, UPTAKE_DAYS * DAY_SECONDS - 1, "is_taken")
+        flag_event_within(offers, bought, keys, just_after, width, "is_taken")
         .groupBy(month_of("sent_at").alias("sent_month"), (F.col("at") + 1).alias("offer_rank"))
         .agg(F.count("*").alias("offers"), F.count_if("is_taken").alias("taken"))
         .withColumn("uptake", F.col("taken") / F.col("offers"))

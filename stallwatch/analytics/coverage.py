@@ -1,27 +1,33 @@
 """How far the reps' assignments reach."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.codes import asked_by_rep, is_fixed, is_live
-from stallwatch.operators.joins import common_neighbours, lookup, stack
+from stallwatch.operators.joins import lookup, split_links, stack, triangles
+from stallwatch.operators.rows import with_null_row
 from stallwatch.plans.doctors import workplaces
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, HOSPITALS, MEETINGS, PURCHASES
 from stallwatch.sources.tables import load_all
-from stallwatch.workspace import materialize_all
+from stallwatch.workspace import concurrently, materialize
 
 
 def measure_reach(assignments: DataFrame, doctors: DataFrame, meetings: DataFrame) -> DataFrame:
     """Per assigned rep: hospitals, the distinct doctors there, and those asked and met."""
-    assigned, works, asked = materialize_all(
-        assignments.select("rep_id", "hospital_id").dropna(subset=["rep_id"]).distinct(),
-        workplaces(doctors),
+    assigned = assignments.select("rep_id", "hospital_id").dropna(subset=["rep_id"]).distinct()
+    assigned, (narrow, wide) = concurrently(
+        assignments.sparkSession,
+        [partial(materialize, assigned), partial(split_links, workplaces(doctors), "doctor_id")],
+    )
+    covers, works = assigned.dropna(), narrow if wide is None else narrow.union(wide)
+    asked = (
         meetings.where(asked_by_rep())
         .groupBy("rep_id", "doctor_id")
-        .agg(F.max(is_fixed()).alias("has_met")),
+        .agg(F.max(is_fixed()).alias("has_met"))
     )
-    covers = assigned.dropna()
-    asked_in_reach = common_neighbours(asked, covers, works, "hospital_id").drop("hospital_id")
+    asked_in_reach = triangles(asked, covers, narrow, wide).drop("hospital_id")
     contributions = [
         assigned.selectExpr("rep_id", "bigint(hospital_id IS NOT NULL) AS hospital_count"),
         _reachable_doctors(covers, works),
@@ -85,22 +91,19 @@ def roll_up_coverage(
         table.select("hospital_id", F.lit(role).alias("role"), F.col(column).alias("member_id"))
         for role, (table, column) in enumerate(counted.values())
     )
-    area = ["area_level", "prefecture", "hospital_id"]
-    level = F.expr("element_at(array('hospital', 'prefecture', '', 'total'), int(grouping_id()) + 1)")
-    member = ["role", "member_id"]
+    member, place = ["role", "member_id"], ["prefecture", "hospital_id"]
+    level = (
+        F.when(F.isnotnull("hospital_id"), "hospital")
+        .when(F.isnotnull("prefecture"), "prefecture")
+        .otherwise("total")
+    )
     once_per_area = (
         lookup(members.dropna(), prefectures, "hospital_id")
-        .groupingSets(
-            [[*member, "prefecture", "hospital_id"], [*member, "prefecture"], member],
-            *member,
-            "prefecture",
-            "hospital_id",
-        )
-        .agg(level.alias("area_level"))
+        .groupingSets([[*member, *place], [*member, "prefecture"], member], *member, *place)
+        .count()
     )
-    empty_total = hospitals.sparkSession.range(0, 1, 1, 1).selectExpr("'total' AS area_level")
     counts = [F.count_if(F.col("role") == role).alias(name) for role, name in enumerate(counted)]
-    return stack([once_per_area, empty_total]).groupBy(area).agg(*counts)
+    return with_null_row(once_per_area).groupBy(level.alias("area_level"), *place).agg(*counts)
 
 
 def rep_doctor_reach(spark: SparkSession, data_dir: str) -> DataFrame:

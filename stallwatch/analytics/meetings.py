@@ -1,34 +1,48 @@
 """What leads to meetings: plans, assignments and the doctor's own activity."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.analytics.subscriptions import plan_spans
 from stallwatch.functions.codes import asked_by_rep, is_answered, is_fixed
 from stallwatch.functions.times import day_of, month_of
-from stallwatch.operators.joins import common_neighbours, lookup, stack
+from stallwatch.operators.joins import lookup, sieve, split_links, stack, triangles
 from stallwatch.operators.rows import complete
 from stallwatch.operators.timeline import accumulate_as_of
 from stallwatch.plans.doctors import workplaces
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTOR_CHATS, DOCTORS, MEETINGS, PURCHASES
 from stallwatch.sources.tables import load_all
-from stallwatch.workspace import materialize_all
+from stallwatch.workspace import concurrently, materialize_all
 
 ALWAYS = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 
 def first_meetings(purchases: DataFrame, meetings: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Per distinct purchase: the rep's first request from then on that got fixed at the hospital."""
+    """Per distinct purchase: the rep's first request from then on that got fixed there."""
     keys = ["rep_id", "hospital_id"]
     own_fixed = meetings.where(asked_by_rep() & is_fixed())
-    bought, fixed, works = materialize_all(
-        complete(purchases, *keys, "purchased_at").distinct().toDF(*keys, "at"),
-        complete(own_fixed, "rep_id", "doctor_id", "requested_at").toDF("rep_id", "doctor_id", "at"),
-        workplaces(doctors),
+    fixed = complete(own_fixed, "rep_id", "doctor_id", "requested_at").selectExpr(
+        "rep_id", "doctor_id", "requested_at AS at", "requested_at AS first_meeting_at"
     )
-    on_site = common_neighbours(fixed, bought.select(keys).distinct(), works, "hospital_id")
-    events = on_site.selectExpr(*keys, "at", "at AS first_meeting_at")
-    return accumulate_as_of(bought, events, keys, "at", F.min, forward=True).select(
+    bought = complete(purchases, *keys, "purchased_at").distinct().toDF(*keys, "at")
+    narrow, wide = split_links(workplaces(doctors), "doctor_id")
+
+    on_site = lookup(fixed, narrow, "doctor_id").drop("doctor_id")
+    found = accumulate_as_of(bought, sieve(on_site, bought, *keys), keys, "at", F.min, forward=True)
+    if wide is not None:
+        # A doctor listed at very many hospitals is looked up from the purchases instead.
+        with_doctor = lookup(bought, wide, "hospital_id")
+        pair = ["rep_id", "doctor_id"]
+        asked = with_doctor.select(*pair, "at").distinct()
+        answers = accumulate_as_of(asked, fixed, pair, "at", F.min, forward=True)
+        found = (
+            stack([found, lookup(with_doctor, answers, [*pair, "at"])])
+            .groupBy(*keys, "at")
+            .agg(F.min("first_meeting_at").alias("first_meeting_at"))
+        )
+    return found.select(
         *keys,
         F.col("at").alias("purchased_at"),
         "first_meeting_at",
@@ -47,17 +61,20 @@ def attribute_requests(
     pair, tie = ["rep_id", "doctor_id"], ["rep_id", "hospital_id"]
     plans = plan_spans(purchases).withColumnRenamed("purchased_at", "at")
     assigned = assignments.selectExpr(*tie, f"{ALWAYS} AS at", "true AS is_assigned")
-    requests, ties, works = materialize_all(
-        _count_requests(meetings, pair),
+    ties = (
         stack([plans, assigned])
         .dropna(subset=tie)
         .groupBy(*tie, "ends_at", "is_assigned")
-        .agg(F.min("at").alias("at")),
-        workplaces(doctors),
+        .agg(F.min("at").alias("at"))
     )
-    shared = common_neighbours(
-        requests.select(pair).distinct(), ties.select(tie).distinct(), works, "hospital_id"
+    (requests, ties), works = concurrently(
+        meetings.sparkSession,
+        [
+            partial(materialize_all, _count_requests(meetings, pair), ties),
+            partial(split_links, workplaces(doctors), "doctor_id"),
+        ],
     )
+    shared = triangles(requests.select(pair).distinct(), ties.select(tie).distinct(), *works)
     events = lookup(shared, ties, tie).drop("hospital_id")
     category = (
         F.when(F.col("ends_at") > F.col("at"), "plan")

@@ -28,19 +28,18 @@ def follow_cohorts(purchases: DataFrame, rules: Rules) -> DataFrame:
     """Per purchase month and each month since: how many plans outlast that month."""
     cells = (
         plan_spans(purchases)
-        .groupBy(month_of("purchased_at").alias("cohort_month"), month_of("ends_at").alias("end_month"))
+        .withColumns({"cohort_month": month_of("purchased_at"), "end_month": month_of("ends_at")})
+        .groupBy("cohort_month", "end_month")
         .agg(F.count("*").alias("plans"))
     )
     run_month = rules.run_date.year * 12 + rules.run_date.month
     months = run_month - F.year("cohort_month") * 12 - F.month("cohort_month")
+    outlasting = F.expr("if(end_month > add_months(cohort_month, months_since), plans, 0)")
     return (
         cells.where(months >= 0)
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), months)))
         .groupBy("cohort_month", "months_since")
-        .agg(
-            F.sum("plans").alias("cohort_size"),
-            F.expr("sum(if(end_month > add_months(cohort_month, months_since), plans, 0)) retained"),
-        )
+        .agg(F.sum("plans").alias("cohort_size"), F.sum(outlasting).alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))
     )
 

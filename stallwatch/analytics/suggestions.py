@@ -129,4 +129,5 @@ def suggestion_allocation(
 ) -> DataFrame:
     """Share out suggestions so that a popular hospital is not sent every listed rep."""
     inputs = load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES)
-    return allocate(candidate_hospitals(listed_buyers(inputs, rules), inputs), rules.max_suggestions)
+    candidates = candidate_hospitals(listed_buyers(inputs, rules), inputs)
+    return allocate(candidates, rules.max_suggestions)

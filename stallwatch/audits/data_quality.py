@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.codes import asked_by_rep, is_answered, is_fixed, is_open
 from stallwatch.functions.text import clean_id
 from stallwatch.operators.joins import stack
+from stallwatch.operators.rows import with_null_row
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import CLEANERS, MEETINGS, SOURCES
 from stallwatch.sources.tables import load, load_raw
@@ -56,20 +57,17 @@ def audit_ids(raw: dict[str, DataFrame]) -> DataFrame:
 
     Each table is read once, and is reduced to its distinct ids before these meet their master.
     """
-    # One row of weight 0 per column keeps an empty table in the result.
-    placeholder = raw["reps"].sparkSession.range(0, 1, 1, 1).selectExpr("0 AS weight")
     uses = []
     for table, columns in ID_COLUMNS.items():
         cells = ", ".join(f"'{table}.{column}', '{column}', {column}" for column in columns)
-        rows = stack([raw[table].selectExpr(*columns, "1 AS weight"), placeholder])
-        uses.append(
-            rows.selectExpr(f"stack({len(columns)}, {cells}) AS (source_column, kind, raw)", "weight")
-        )
+        per_cell = f"stack({len(columns)}, {cells}) AS (source_column, kind, raw)"
+        rows = with_null_row(raw[table].selectExpr(*columns, "true AS is_stored"))
+        uses.append(rows.selectExpr(per_cell, "is_stored"))
     used = (
         stack(uses)
         .withColumn("id", clean_id("raw"))
         .groupBy("source_column", "kind", "id")
-        .agg(F.sum("weight").alias("uses"), F.expr("count_if(id != raw) AS padded"))
+        .agg(F.count("is_stored").alias("uses"), F.expr("count_if(id != raw) AS padded"))
     )
     known = stack(
         raw[table].select(F.lit(kind).alias("kind"), clean_id(kind).alias("id"))

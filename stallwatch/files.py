@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path behind a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -56,6 +56,16 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def copy(spark: SparkSession, location: str, new_location: str) -> None:
+    """Copy a file to a location that is not taken."""
+    configuration = spark._jsc.hadoopConfiguration()
+    origin, target = resolve(spark, location), resolve(spark, new_location)
+    delete_origin = overwrite = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *origin, *target, delete_origin, overwrite, configuration
+    )
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
     system, path = resolve(spark, f"{literal(folder)}/{pattern}")
     return list(system.globStatus(path) or [])

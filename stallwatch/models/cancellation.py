@@ -44,7 +44,7 @@ def predict_cancellations(
     )
     sizes = summarize_hospitals(inputs.doctors).select("hospital_id", "doctor_rows")
     examples = with_history(purchases, "purchase_day", inputs.rep_chats, inputs.meetings)
-    examples = materialize(lookup(examples, sizes, "hospital_id", "left").fillna({"doctor_rows": 0}))
+    examples = materialize(lookup(examples, sizes, "hospital_id", "left").fillna(0, "doctor_rows"))
 
     features = [*history_features(), F.col("doctor_rows") == 0, F.log1p("doctor_rows")]
     risk = fit_probability(examples.where(is_training), "cancelled", features)

@@ -41,12 +41,11 @@ def recommend(pairs: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     A rep with n hospitals finds the best others within the first n + `limit` of a ranking, so
     looking no further loses nothing.
     """
-    links = materialize(pairs.toDF("left", "right"))
-    regions, _ = communities(links, REGION_PASSES)
-    covers = links.toDF("rep_id", "hospital_id")
-    memberships = regions.selectExpr(
-        "left AS rep_id", "degree", "explode(array(string(label), 'all')) AS audience"
-    )
+    covers = materialize(pairs.select("rep_id", "hospital_id"))
+    regions, _ = communities(covers.toDF("left", "right"), REGION_PASSES)
+    members = regions.selectExpr("left AS rep_id", "degree", "string(label) AS region")
+    memberships = members.selectExpr("rep_id", "explode(array(region, 'all')) AS audience")
+
     popularity = lookup(covers, memberships, "rep_id").groupBy("audience", "hospital_id").count()
     rankings = number_rows_and_groups(
         popularity, "audience", [F.desc("count"), "hospital_id"], "number", "rank"
@@ -59,8 +58,14 @@ def recommend(pairs: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
         "hospital_id",
         "count / reps - int(audience = 'all') AS score",
     )
-    wanted = memberships.selectExpr(
-        "*", f"explode(sequence(0, (degree + {limit - 1}) div {RANKS_PER_BLOCK})) AS block"
+
+    lengths = rankings.groupBy(F.col("audience").alias("region")).agg(F.count("*").alias("length"))
+    audiences = f"if(length >= degree + {limit}, array(region), array(region, 'all'))"
+    last_block = f"(degree + {limit - 1}) div {RANKS_PER_BLOCK}"
+    wanted = (
+        lookup(members, lengths, "region")
+        .selectExpr("rep_id", "degree", f"explode({audiences}) AS audience")
+        .selectExpr("*", f"explode(sequence(0, {last_block})) AS block")
     )
     offered = lookup(wanted, blocks, ["audience", "block"]).where(f"rank <= degree + {limit}")
     candidates = (

@@ -10,7 +10,7 @@ from stallwatch.operators.joins import stack
 from stallwatch.plans.masters import covered_hospitals
 from stallwatch.sources.catalog import ASSIGNMENTS, MEETINGS, REP_CHATS, REPS
 from stallwatch.sources.tables import Inputs, load_inputs
-from stallwatch.workspace import materialize_counted
+from stallwatch.workspace import materialize
 
 SEGMENTS = 5
 COUNTS = ["hospital_count", "request_rows", "chat_rows", "read_rows"]
@@ -36,13 +36,12 @@ def cluster_profiles(profiles: DataFrame, segments: int = SEGMENTS, seed: int =
 
     Segments are numbered from the least to the most engaged, so a number keeps its meaning.
     """
-    profiles, rep_count = materialize_counted(profiles)
-    if not rep_count:
-        return profiles.withColumn("segment", F.lit(0))
-
+    profiles = materialize(profiles)
     logs = [F.log1p(name) for name in COUNTS]
     moments = profiles.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
+    scaled = [(x - mean) / spread for x, (mean, spread) in zip(logs, moments) if spread]
+    if not scaled:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)

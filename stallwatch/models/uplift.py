@@ -51,10 +51,11 @@ def past_episodes(purchases: DataFrame, contact_log: DataFrame, rules: Rules) ->
 
 def estimate_uplift(inputs: Inputs, rules: Rules) -> DataFrame:
     """Per stalled rep: the chance of a request with and without a message today, and the gain."""
+    past = past_episodes(inputs.purchases, inputs.contact_log, rules)
     today = stalled_buyers(inputs, rules).select(
         "rep_id", "purchase_day", F.lit(rules.run_date).alias("decision_day"), "reason"
     )
-    cases = stack(materialize_all(past_episodes(inputs.purchases, inputs.contact_log, rules), today))
+    cases = stack(materialize_all(past, today))
     cases = with_history(cases, "decision_day", inputs.rep_chats, inputs.meetings)
     cases = flag_requests(cases, inputs.meetings, "decision_day", -OUTCOME_DAYS, "asked_before")
     cases = materialize(flag_requests(cases, inputs.meetings, "decision_day", 1, "asked_after"))

@@ -29,8 +29,7 @@ def find_territories(assignments: DataFrame) -> DataFrame:
 
 def find_regions(assignments: DataFrame, passes: int = REGION_PASSES) -> DataFrame:
     """Every linked rep and hospital with its region: a group that few assignments leave."""
-    links = materialize(covered_hospitals(assignments).toDF("left", "right"))
-    reps, hospitals = communities(links, passes)
+    reps, hospitals = communities(covered_hospitals(assignments).toDF("left", "right"), passes)
     members = reps.selectExpr("'rep' AS member_kind", "left AS member_id", "label").union(
         hospitals.selectExpr("'hospital'", "right", "label")
     )
@@ -49,12 +48,11 @@ def find_peers(
 
 
 def _describe_groups(members: DataFrame, kind: str) -> DataFrame:
-    """Name each labelled group after its smallest hospital id, and add its sizes."""
+    """Name each labelled group after its first hospital, or else rep, and add its sizes."""
     is_hospital = F.col("member_kind") == "hospital"
+    first_hospital = F.min(F.when(is_hospital, F.col("member_id")))
     groups = members.groupBy("label").agg(
-        F.coalesce(
-            F.min(F.when(is_hospital, F.col("member_id"))), F.concat(F.lit("rep "), F.min("member_id"))
-        ).alias(f"{kind}_id"),
+        F.coalesce(first_hospital, F.expr("'rep ' || min(member_id)")).alias(f"{kind}_id"),
         F.count_if(~is_hospital).alias(f"{kind}_reps"),
         F.count_if(is_hospital).alias(f"{kind}_hospitals"),
     )

@@ -1,15 +1,15 @@
 """Iterative algorithms on two-sided graphs, such as reps and their hospitals.
 
-`links` has the columns `left` and `right`, no nulls and no repeated row, and should be cheap to read
-again. The two sides are separate sets of nodes. Every step is a `lookup` join and an aggregate that
-combines before the shuffle, so a node with a huge number of links needs no special care.
+`links` has the columns `left` and `right`, no nulls and no repeated row, and should be cheap to
+read again. The two sides are separate sets of nodes. Every step is a `lookup` join and an aggregate
+that combines before the shuffle, so a node with a huge number of links needs no special care.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import lookup
-from stallwatch.workspace import materialize, materialize_counted
+from stallwatch.workspace import discard, materialize, materialize_counted
 
 STEPS_PER_PLAN = 5
 
@@ -27,13 +27,16 @@ def components(links: DataFrame) -> DataFrame:
     edges, levels = anchored.selectExpr("right AS node", "label AS other"), []
     edge_count = None
     while edge_count != 0:
-        levels.append(_leaders(edges, seed=len(levels)))
-        merged = _relabel(_relabel(edges, "node", levels[-1]), "other", levels[-1])
-        edges, edge_count = materialize_counted(
+        leaders = materialize(_leaders(edges, seed=len(levels)))
+        levels.append(leaders)
+        merged = _relabel(_relabel(edges, "node", leaders), "other", leaders)
+        contracted, edge_count = materialize_counted(
             merged.where("node != other")
             .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
             .distinct()
         )
+        discard(edges)
+        edges = contracted
 
     leaders = levels.pop()
     while levels:
@@ -63,7 +66,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return scores.withColumn("score", F.col("score") / max(node_count, 1))
 
 
-def communities(links: DataFrame, passes: int, merge_share: float = 0.1) -> tuple[DataFrame, DataFrame]:
+def communities(
+    links: DataFrame, passes: int, merge_share: float = 0.1
+) -> tuple[DataFrame, DataFrame]:
     """The `label` of every left node and of every right node, such that few links cross labels.
 
     In each pass the left nodes, and then the right ones, take the label that adds most to
@@ -74,8 +79,13 @@ def communities(links: DataFrame, passes: int, merge_share: float = 0.1) -> tupl
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    total = max(links.count(), 1)
-    rights = links.groupBy("right").agg(F.xxhash64("right").alias("label"), F.count("*").alias("degree"))
+    weighted = links
+    for side in ("left", "right"):
+        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        weighted = lookup(weighted, degrees, side)
+    links, total = materialize_counted(weighted)
+    rights = links.selectExpr("right", "right_degree AS degree", "xxhash64(right) AS label")
+    rights = rights.distinct()
     for remaining in reversed(range(passes)):
         lefts = materialize(_best_labels(links, rights, "right", "left", total))
         rights = materialize(_best_labels(links, lefts, "left", "right", total))
@@ -101,14 +111,20 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _best_labels(links: DataFrame, labels: DataFrame, side: str, other: str, total: int) -> DataFrame:
-    """For each node of the `other` side, the label on `side` that it links to most beyond chance."""
+def _best_labels(
+    links: DataFrame, labels: DataFrame, side: str, other: str, total: int
+) -> DataFrame:
+    """For each node of the `other` side, the label that it links to most beyond chance."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    degrees = links.groupBy(other).agg(F.count("*").alias("degree"))
-    votes = lookup(links, labels.drop("degree"), side).groupBy(other, "label").count()
-    votes = lookup(lookup(votes, volumes, "label"), degrees, other)
+    offers = lookup(labels.drop("degree"), volumes, "label")
     best = F.expr(f"max_by(label, struct(count - degree * (volume / {total}), label)) AS label")
-    return votes.groupBy(other, "degree").agg(best)
+    return (
+        lookup(links, offers, side)
+        .groupBy(other, F.col(f"{other}_degree").alias("degree"), "label", "volume")
+        .count()
+        .groupBy(other, "degree")
+        .agg(best)
+    )
 
 
 def _mergers(

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import clean_id, quoted
+from stallwatch.workspace import materialize, with_total
 
 SIEVE_BUCKETS = 1 << 21
 TILE_ROWS = 512
+FEW_LINKS = 8
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,13 +36,13 @@ def lookup(
     return joined.drop("_key_hash")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others, without shuffling `rows`.
 
-    Only the hash buckets of the wanted keys are broadcast: at most `SIEVE_BUCKETS` integers, however
-    many keys there are. An exact join must follow.
+    Only the hash buckets of the wanted keys are broadcast: at most `SIEVE_BUCKETS` integers,
+    however many keys there are. An exact join must follow.
     """
-    bucket = F.expr(f"pmod(xxhash64({quoted(key)}), {SIEVE_BUCKETS})")
+    bucket = F.expr(f"pmod(xxhash64({', '.join(keys)}), {SIEVE_BUCKETS})")
     buckets = wanted.select(bucket.alias("_bucket")).distinct()
     return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
 
@@ -74,35 +76,34 @@ def tiled_join(
     return left.join(right.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
 
 
-def common_neighbours(
-    pairs: DataFrame, left_links: DataFrame, right_links: DataFrame, via: str
+def split_links(links: DataFrame, member: str) -> tuple[DataFrame, DataFrame | None]:
+    """Compute `links`, and set apart those of members with more than `FEW_LINKS`, if there are any.
+
+    Joining on `member` multiplies a row by at most `FEW_LINKS` in the first part. The second part
+    has few members, and is joined from its other column instead.
+    """
+    sizes = links.groupBy(member).agg((F.count("*") > FEW_LINKS).alias("_is_wide"))
+    marked, totals = with_total(lookup(links, sizes, member), wide=F.col("_is_wide").cast("int"))
+    marked = materialize(marked)
+    narrow, wide = (marked.where(part).drop("_is_wide") for part in ("NOT _is_wide", "_is_wide"))
+    return narrow, wide if totals()["wide"] else None
+
+
+def triangles(
+    pairs: DataFrame, left_links: DataFrame, narrow: DataFrame, wide: DataFrame | None
 ) -> DataFrame:
-    """Each pair once for every value of `via` that both of its members are linked to.
+    """Each pair once for every neighbour that its two members have in common.
 
-    Each link table has two columns, `via` and one member of the pairs, and no repeated row. A pair
-    is expanded by the links of whichever member has fewer, and these are checked against the other
-    member's. So a member with very many links and very many pairs does not multiply the two.
+    `left_links` links one member to neighbours, and the two parts from `split_links` link the
+    other; all have two columns and no repeated row. A member with very many links and very many
+    pairs does not multiply the two.
     """
-    (left,), (right,) = ([c for c in t.columns if c != via] for t in (left_links, right_links))
-    links = stack(
-        table.select(F.lit(is_left).alias("_is_left"), F.col(member).alias("_member"), via)
-        for table, member, is_left in ((left_links, left, True), (right_links, right, False))
-    )
-    sized = lookup(pairs, left_links.groupBy(left).agg(F.count("*").alias("_left")), left)
-    sized = lookup(sized, right_links.groupBy(right).agg(F.count("*").alias("_right")), right)
-
-    def member(is_left: Column) -> dict[str, Column]:
-        return {"_is_left": is_left, "_member": F.when(is_left, F.col(left)).otherwise(F.col(right))}
-
-    left_has_fewer = F.col("_left") <= F.col("_right")
-    expanded = lookup(sized.withColumns(member(left_has_fewer)), links, ["_is_left", "_member"])
-    checked = lookup(
-        expanded.withColumns(member(~left_has_fewer)),
-        links,
-        ["_is_left", "_member", via],
-        "left_semi",
-    )
-    return checked.select(*pairs.columns, via)
+    (via,) = set(left_links.columns) & set(narrow.columns)
+    (left,), (right,) = (set(links.columns) - {via} for links in (left_links, narrow))
+    found = lookup(lookup(pairs, narrow, right), left_links, [left, via], "left_semi")
+    if wide is None:
+        return found
+    return found.unionByName(lookup(lookup(left_links, wide, via), pairs, [left, right]))
 
 
 def update_columns(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:

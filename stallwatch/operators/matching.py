@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.ranking import top_per_group
-from stallwatch.workspace import materialize_counted
+from stallwatch.workspace import discard, materialize_counted
 
 
-def greedy_matching(pairs: DataFrame, seeker: tuple[str, int], target: tuple[str, int]) -> DataFrame:
+def greedy_matching(
+    pairs: DataFrame, seeker: tuple[str, int], target: tuple[str, int]
+) -> DataFrame:
     """The pairs granted by going through all in `priority` order while both members have room.
 
     `seeker` and `target` each give a column and its limit, and no two pairs have the same
@@ -27,10 +29,12 @@ def greedy_matching(pairs: DataFrame, seeker: tuple[str, int], target: tuple[str
             .where(F.col("seat") == target_limit)
             .select(target_id, F.col("priority").alias("cutoff"))
         )
-        kept = lookup(remaining, cutoffs, target_id, "left")
-        remaining, left = materialize_counted(
-            kept.where("cutoff IS NULL OR priority <= cutoff").drop("cutoff")
+        judged = lookup(remaining, cutoffs, target_id, "left")
+        kept, kept_count = materialize_counted(
+            judged.where("cutoff IS NULL OR priority <= cutoff").drop("cutoff")
         )
-        if left == count:
+        if kept_count == count:
+            discard(kept)
             return claims
-        count = left
+        discard(remaining)
+        remaining, count = kept, kept_count

@@ -1,4 +1,4 @@
-"""Row filters for freshly cleaned exports."""
+"""Small helpers that select or add rows."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,8 @@ def complete(rows: DataFrame, *required: str, keep: Sequence[Column | str] = ())
     """
     once = F.inline(F.array(F.struct(*required)))
     return rows.select(once, *keep).dropna(subset=list(required))
+
+
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """The rows and one more of nulls, so that a grouped result also exists for an empty input."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

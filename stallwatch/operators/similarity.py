@@ -20,7 +20,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     Only owners who do, and have enough items left after it, become candidates. An item that very
     many owners hold comes last, so it does not pair them up. Candidates are then counted exactly.
 
-    The order is by a bounded number of tiers, and sets stay in rows, so no set has to fit in a task.
+    The order is by a bounded number of tiers, and sets stay in rows, so no set has to fit in a
+    task.
     """
     wanted, scale = threshold.numerator, threshold.denominator
     tier = F.expr(

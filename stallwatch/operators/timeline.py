@@ -1,8 +1,8 @@
 """Questions about the events before and after a time, per key.
 
-A window over all events of a key would put a hot key into one task, and a range join would pair
-all of its rows. Here a key's timeline is cut into calendar periods instead. Times are whole seconds,
-so a period holds a bounded number of distinct ones, and only one summary row per period meets the
+A window over all events of a key would put a hot key into one task, and a range join would pair all
+of its rows. Here a key's timeline is cut into calendar periods instead. Times are whole seconds, so
+a period holds a bounded number of distinct ones, and only one summary row per period meets the
 key's other periods.
 """
 
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.times import month_of
 from stallwatch.operators.joins import lookup, stack
-from stallwatch.workspace import materialize
+from stallwatch.workspace import materialize_counted
+
+# A key is hot if it has more than one in this many rows, which so many keys at most can have.
+MAX_HOT_KEYS = 2048
 
 
 def neighbouring_times(events: DataFrame, key: str, time: str, previous: str) -> DataFrame:
@@ -22,7 +25,10 @@ def neighbouring_times(events: DataFrame, key: str, time: str, previous: str) ->
     within = times.withColumn(
         previous, F.lag(time).over(Window.partitionBy(key, "_month").orderBy(time))
     )
-    months = times.groupBy(key, "_month").agg(F.min(time).alias(time), F.max(time).alias("_last"))
+    # Summarising the window's output, not `times`, lets both branches share one scan and shuffle.
+    months = within.groupBy(key, "_month").agg(
+        F.min(F.when(F.isnull(previous), F.col(time))).alias(time), F.max(time).alias("_last")
+    )
     across = months.withColumn(
         previous, F.lag("_last").over(Window.partitionBy(key).orderBy("_month"))
     )
@@ -42,15 +48,15 @@ def accumulate_as_of(
     Both tables have the `keys` and a `time` that is not null. The other columns of `events` are
     the values, which `combine` (max, min or sum) folds; they are null where no event qualifies.
     Events at the row's very time count. With `forward`, those from that time on count instead.
-    `rows` should hold one row per key and time.
+    `rows` should hold one row per key and time. Only hot keys are cut into months.
     """
     values = [name for name in events.columns if name not in (*keys, time)]
     folded = [combine(name).alias(name) for name in values]
     direction = F.desc if forward else F.asc
 
     events = events.groupBy(*keys, time).agg(*folded)
-    timeline = materialize(stack([rows.withColumn("_is_row", F.lit(True)), events]))
-    timeline = timeline.withColumn("_month", month_of(time))
+    timeline, size = materialize_counted(stack([rows.withColumn("_is_row", F.lit(True)), events]))
+    timeline = timeline.withColumn("_month", F.when(_is_hot(timeline, keys, size), month_of(time)))
 
     other_months = (
         Window.partitionBy(*keys)
@@ -58,10 +64,10 @@ def accumulate_as_of(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        timeline.groupBy(*keys, "_month")
-        .agg(*folded, F.count("_is_row").alias("_rows"))
+        timeline.where(F.isnotnull("_month"))
+        .groupBy(*keys, "_month")
+        .agg(*folded)
         .withColumns({name: combine(name).over(other_months) for name in values})
-        .where("_rows > 0")
     )
 
     # What is carried into a month has no time and comes first; events come before rows.
@@ -78,6 +84,14 @@ def accumulate_as_of(
     )
 
 
+def _is_hot(rows: DataFrame, keys: Sequence[str], size: int) -> Column:
+    """True for every key with more than its share of the rows, and for the few that hash alike."""
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {64 * MAX_HOT_KEYS})"
+    counts = rows.groupBy(F.expr(bucket)).count()
+    hot = counts.where(F.col("count") * MAX_HOT_KEYS > size).collect()
+    return F.expr(f"{bucket} IN ({', '.join(str(n) for n, _ in hot)})" if hot else "false")
+
+
 def slot_marks(second: Column, width: int) -> Column:
     """Generate the two marks by which an event at `second` can be found from nearby slots.
 

@@ -5,12 +5,14 @@ stopped is therefore simply started again, and a second run changes nothing.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.plans import doctors, masters, opportunities, priority
 from stallwatch.plans.metrics import count_patterns
+from stallwatch.plans.opportunities import at_other_hospitals, at_purchased_hospitals
 from stallwatch.plans.outputs import Outputs
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.drop import Drop
@@ -19,28 +21,32 @@ from stallwatch.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+Headers = Mapping[str, Mapping[str, str]]
 
+
+@dataclass
 class DailyRun:
-    """One run over cleaned inputs. Steps that do not depend on each other run at the same time."""
-
-    def __init__(
-        self, inputs: Inputs, outputs: Outputs, rules: Rules, has_doctor_report: bool = True
-    ):
-        if rules.run_date is None:
-            raise ValueError("the run date is not set")
-        if has_doctor_report and not outputs.doctor_report.exists():
-            raise FileNotFoundError(f"there is no doctor report at {outputs.doctor_report.location}")
-        self.spark = inputs.purchases.sparkSession
-        self.inputs = inputs
-        self.outputs = outputs
-        self.rules = rules
-        self.has_doctor_report = has_doctor_report
+    """One run over cleaned inputs. Steps that do not depend on each other run at the same time.
+
+    `headers` renames columns, per stage, as they are published.
+    """
+
+    inputs: Inputs
+    outputs: Outputs
+    rules: Rules
+    headers: Headers | None = None
+    updates_doctor_report: bool = True
 
     def run(self) -> DataFrame:
         """Publish every output, the priority report last, and return that report as stored."""
+        report = self.outputs.doctor_report
+        if self.updates_doctor_report and not report.exists():
+            raise FileNotFoundError(f"there is no doctor report at {report.location}")
         try:
-            _, advised = concurrently(self.spark, [self.publish_masters, self.publish_reports])
-            self.publish_priority_report(advised)
+            _, advised = self._together(self.publish_masters, self.publish_reports)
+            rows = priority.per_registration(advised, self.inputs.reps)
+            columns = [*priority.LIST_COLUMNS, *opportunities.ADVICE_COLUMNS]
+            self._publish("priority_list", rows.select(columns))
         except Exception:
             log.error("the run for %s stopped; it is safe to start again", self.rules.run_date)
             raise
@@ -48,79 +54,73 @@ class DailyRun:
 
     def publish_masters(self) -> None:
         """Replace the three master tables and empty the rep info report."""
-        inputs, outputs = self.inputs, self.outputs
-        self._publish(
-            rep_master=lambda: outputs.rep_master.replace(
-                masters.build_rep_master(inputs.reps, inputs.assignments)
-            ),
-            coverage_master=lambda: outputs.coverage_master.replace(
-                masters.build_coverage_master(inputs.assignments, inputs.hospitals)
-            ),
-            purchase_labels=lambda: outputs.purchase_master.replace(
-                masters.label_purchases(inputs.purchases, self.rules)
-            ),
-            rep_info=lambda: masters.clear_rep_info(outputs.rep_info),
+        inputs = self.inputs
+        reps = masters.build_rep_master(inputs.reps, inputs.assignments)
+        coverage = masters.build_coverage_master(inputs.assignments, inputs.hospitals)
+        purchases = masters.label_purchases(inputs.purchases, self.rules)
+        self._together(
+            lambda: self._publish("rep_master", reps),
+            lambda: self._publish("rep_info", reps.limit(0)),
+            lambda: self._publish("coverage_master", coverage),
+            lambda: self._publish("purchase_labels", purchases),
         )
 
     def publish_reports(self) -> DataFrame:
         """Work out the list and publish the reports on doctors; returns the list with advice."""
         listed, active = opportunities.listed_and_active(self.inputs, self.rules)
-        _, advised = concurrently(
-            self.spark,
-            [lambda: self._publish_doctors(listed, active), lambda: self._advise(listed, active)],
+        advised, *_ = self._together(
+            lambda: self._advise(listed, active),
+            lambda: self._publish("active_doctors", active),
+            lambda: self._publish("doctors_at_purchased", at_purchased_hospitals(active, listed)),
+            lambda: self._publish("doctors_at_other", at_other_hospitals(listed, self.inputs)),
+            self._update_doctor_report,
         )
         return advised
 
-    def publish_priority_report(self, advised: DataFrame) -> None:
-        """Replace the priority report, with pattern and suggestions as its last columns."""
-        rows = priority.per_registration(advised, self.inputs.reps).select(
-            *priority.LIST_COLUMNS, *opportunities.ADVICE_COLUMNS
-        )
-        self._publish(priority_list=lambda: self.outputs.priority_list.replace(rows))
-
-    def _publish_doctors(self, listed: DataFrame, active: DataFrame) -> None:
-        inputs, outputs = self.inputs, self.outputs
-        steps = {
-            "active_doctors": lambda: outputs.active_doctors.replace(active),
-            "doctors_at_purchased": lambda: outputs.doctors_at_purchased.replace(
-                opportunities.at_purchased_hospitals(active, listed)
-            ),
-            "doctors_at_other": lambda: outputs.doctors_at_other.replace(
-                opportunities.at_other_hospitals(listed, inputs)
-            ),
-        }
-        if self.has_doctor_report:
-            steps["meeting_date_writeback"] = lambda: doctors.write_back_meeting_dates(
-                outputs.doctor_report, inputs.doctors, inputs.meetings
-            )
-        self._publish(**steps)
-
     def _advise(self, listed: DataFrame, active: DataFrame) -> DataFrame:
         advised = materialize(opportunities.advise(listed, active, self.inputs, self.rules))
         for cell in sorted(count_patterns(advised).collect()):
             log.info("%s, %s: %d rows", cell.pattern, cell.reason, cell.row_count)
         return advised
 
-    def _publish(self, **steps: Callable[[], int]) -> None:
-        for stage, rows in zip(steps, concurrently(self.spark, list(steps.values()))):
-            log.info("%s: %d rows", stage, rows)
+    def _update_doctor_report(self) -> None:
+        if self.updates_doctor_report:
+            report, inputs = self.outputs.doctor_report, self.inputs
+            rows = doctors.write_back_meeting_dates(report, inputs.doctors, inputs.meetings)
+            log.info("meeting_date_writeback: %d rows", rows)
+
+    def _publish(self, stage: str, rows: DataFrame) -> None:
+        if self.headers and stage in self.headers:
+            rows = rows.withColumnsRenamed(dict(self.headers[stage]))
+        log.info("%s: %d rows", stage, self.outputs.by_stage()[stage].replace(rows))
+
+    def _together(self, *steps) -> list:
+        return concurrently(self.inputs.purchases.sparkSession, steps)
 
 
 def daily_followup_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    headers: Headers | None = None,
 ) -> DataFrame:
     """Run the daily job on Parquet tables, and return the published priority report."""
-    inputs, outputs = load_inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs, inputs = Outputs(spark, output_dir), load_inputs(spark, data_dir)
     doctors.adopt_doctor_report(outputs.doctor_report, data_dir)
-    return DailyRun(inputs, outputs, rules).run()
+    return DailyRun(inputs, outputs, rules, headers).run()
 
 
 def run_from_drop(
-    spark: SparkSession, drop_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    drop_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    headers: Headers | None = None,
 ) -> DataFrame:
     """Run the daily job on a drop of CSV files, and return the published priority report.
 
     A drop holds no doctor report, so that is updated only if the output folder has one.
     """
-    inputs, outputs = Drop(spark, drop_dir).inputs(), Outputs(spark, output_dir)
-    return DailyRun(inputs, outputs, rules, outputs.doctor_report.exists()).run()
+    outputs, inputs = Outputs(spark, output_dir), Drop(spark, drop_dir).inputs()
+    return DailyRun(inputs, outputs, rules, headers, outputs.doctor_report.exists()).run()

@@ -7,12 +7,9 @@ from stallwatch.functions.codes import is_live
 from stallwatch.operators.joins import lookup
 from stallwatch.plans.outputs import Outputs
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sinks.reports import Report
 from stallwatch.sources.catalog import ASSIGNMENTS, HOSPITALS, PURCHASES, REPS
 from stallwatch.sources.tables import load, load_all
-from stallwatch.workspace import concurrently, small_table
-
-REP_MASTER_COLUMNS = [*REPS.headers, "assigned_hospital_count"]
+from stallwatch.workspace import concurrently
 
 
 def covered_hospitals(assignments: DataFrame) -> DataFrame:
@@ -29,7 +26,7 @@ def count_hospitals(assignments: DataFrame) -> DataFrame:
 
 def build_rep_master(reps: DataFrame, assignments: DataFrame) -> DataFrame:
     """Every registration of a rep who has assignments, with the rep's number of hospitals."""
-    return lookup(reps, count_hospitals(assignments), "rep_id").select(REP_MASTER_COLUMNS)
+    return lookup(reps.select(*REPS.headers), count_hospitals(assignments), "rep_id")
 
 
 def build_coverage_master(assignments: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -54,19 +51,14 @@ def label_purchases(purchases: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def clear_rep_info(report: Report) -> int:
-    """Leave only the header in the rep info report: the rep master has taken its place."""
-    schema = ", ".join(f"{name} string" for name in REP_MASTER_COLUMNS)
-    return report.replace(small_table(report.spark, [], schema))
-
-
 def rep_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the rep master, empty the rep info report and return the master as stored."""
     outputs = Outputs(spark, output_dir)
     master = build_rep_master(*load_all(spark, data_dir, REPS, ASSIGNMENTS))
+    header = master.limit(0)
     concurrently(
         spark,
-        [lambda: outputs.rep_master.replace(master), lambda: clear_rep_info(outputs.rep_info)],
+        [lambda: outputs.rep_master.replace(master), lambda: outputs.rep_info.replace(header)],
     )
     return outputs.rep_master.read()
 
@@ -82,6 +74,6 @@ def purchase_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the purchase master and return it as stored."""
-    table = Outputs(spark, output_dir).purchase_master
+    table = Outputs(spark, output_dir).purchase_labels
     table.replace(label_purchases(load(spark, data_dir, PURCHASES), rules))
     return table.read()

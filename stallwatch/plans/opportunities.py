@@ -54,7 +54,8 @@ def other_assignments(listed: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def at_other_hospitals(listed: DataFrame, inputs: Inputs) -> DataFrame:
     """Case 2: every doctor row at every other assignment of a listed rep. Repeats multiply."""
-    coverage = build_coverage_master(other_assignments(listed, inputs.assignments), inputs.hospitals)
+    others = other_assignments(listed, inputs.assignments)
+    coverage = build_coverage_master(others, inputs.hospitals)
     named = materialize(lookup(coverage, summarize_hospitals(inputs.doctors), "hospital_id"))
     staff = inputs.doctors.select("hospital_id", "doctor_id", "row_seq")
     return tiled_join(named, staff, "hospital_id").select(
@@ -169,10 +170,12 @@ def suggested_hospitals(
     The list itself is published first if that has not been done.
     """
     inputs = load_inputs(spark, data_dir)
-    advised = materialize(advised_buyers(inputs, rules))
-    rows = per_registration(advised, inputs.reps)
     report = Outputs(spark, output_dir).priority_list
+    listed, active = listed_and_active(inputs, rules)
+    steps = [lambda: materialize(advise(listed, active, inputs, rules))]
     if not report.exists():
-        report.replace(rows.select(LIST_COLUMNS))
+        rows = per_registration(listed, inputs.reps).select(LIST_COLUMNS)
+        steps.append(lambda: report.replace(rows))
+    advised, *_ = concurrently(spark, steps)
     write_back_advice(report, advised)
-    return rows.select("rep_id", "hospital_id", *ADVICE_COLUMNS)
+    return per_registration(advised, inputs.reps).select("rep_id", "hospital_id", *ADVICE_COLUMNS)

@@ -1,37 +1,72 @@
-"""Where the daily job publishes."""
+"""Where the daily job publishes, and under which headers."""
 
 from pyspark.sql import SparkSession
 
 from stallwatch.sinks.reports import Report
 from stallwatch.sinks.tables import Table
-from stallwatch.workspace import scratch_folder
+from stallwatch.sources.catalog import REPS
+from stallwatch.workspace import output_location
+
+# The headers by which the sales team's existing sheets and warehouse tables know the columns.
+_BUYER_HEADERS = {"rep_id": "officeuserid", "rep_name": "mr_name", "hospital_id": "officeid"}
+_DOCTOR_HEADERS = {
+    "doctor_id": "officeUserId",
+    "doctor_name": "name",
+    "hospital_id": "officeId",
+    "hospital_name": "hospitalName",
+    "last_access_at": "last_access_date",
+    "last_message_at": "last_message_date",
+    "last_meeting_at": "last_meeting_date",
+}
+SHEET_HEADERS = {
+    "rep_master": REPS.headers,
+    "coverage_master": {"rep_id": "officeUserId", "hospital_id": "officeId"},
+    "purchase_labels": {**_BUYER_HEADERS, "purchased_at": "purchase_date"},
+    "active_doctors": _DOCTOR_HEADERS,
+    "doctors_at_purchased": _DOCTOR_HEADERS,
+    "doctors_at_other": {
+        "rep_id": "MrOfficeUserId",
+        "hospital_id": "officeId",
+        "doctor_id": "dr_officeUserId",
+        "hospital_name": "officeName",
+    },
+    "priority_list": {
+        **_BUYER_HEADERS,
+        "purchase_day": "purchase_date",
+        "last_request_at": "Request meeting time",
+        "fixed_count": "menkai_fixed_count",
+        "new_count": "menkai_new_count",
+        "unread_total": "Unread message",
+        "last_chat_at": "Updated Date",
+        "reason": "S判定条件",
+        "pattern": "Pattern",
+        "suggested_names": "suggest_hospital_name",
+        "suggested_ids": "suggest_hospital_officeid",
+    },
+}
 
 
 class Outputs:
-    """The nine outputs below one folder; a new scratch folder if none is given."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        folder = folder or scratch_folder(spark, "outputs")
-        self.rep_master = Table(spark, f"{folder}/masters/reps")
-        self.coverage_master = Table(spark, f"{folder}/masters/coverage")
-        self.purchase_master = Table(spark, f"{folder}/masters/purchases")
-        self.doctor_report = Table(spark, f"{folder}/doctor_report")
-        self.rep_info = Report(spark, f"{folder}/reports/rep_info")
-        self.active_doctors = Report(spark, f"{folder}/reports/active_doctors")
-        self.doctors_at_purchased = Report(spark, f"{folder}/reports/doctors_at_purchased")
-        self.doctors_at_other = Report(spark, f"{folder}/reports/doctors_at_other")
-        self.priority_list = Report(spark, f"{folder}/reports/priority_list")
+    """The nine outputs below one folder, each named after the stage that writes it."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        masters = output_location(spark, output_dir, "masters")
+        reports = output_location(spark, output_dir, "reports")
+        self.rep_master = Table(spark, f"{masters}/reps")
+        self.coverage_master = Table(spark, f"{masters}/coverage")
+        self.purchase_labels = Table(spark, f"{masters}/purchases")
+        self.meeting_date_writeback = Table(spark, f"{reports}/doctor_report")
+        self.rep_info = Report(spark, f"{reports}/rep_info")
+        self.active_doctors = Report(spark, f"{reports}/active_doctors")
+        self.doctors_at_purchased = Report(spark, f"{reports}/doctors_at_purchased")
+        self.doctors_at_other = Report(spark, f"{reports}/doctors_at_other")
+        self.priority_list = Report(spark, f"{reports}/priority_list")
+
+    @property
+    def doctor_report(self) -> Table:
+        """The hand-kept report; a typed table, so that its nulls and blanks stay apart."""
+        return self.meeting_date_writeback
 
     def by_stage(self) -> dict[str, Table | Report]:
-        """Every output under the name of the stage that writes it."""
-        return {
-            "rep_master": self.rep_master,
-            "coverage_master": self.coverage_master,
-            "purchase_labels": self.purchase_master,
-            "rep_info": self.rep_info,
-            "meeting_date_writeback": self.doctor_report,
-            "active_doctors": self.active_doctors,
-            "doctors_at_purchased": self.doctors_at_purchased,
-            "doctors_at_other": self.doctors_at_other,
-            "priority_list": self.priority_list,
-        }
+        """Every output under the name of its stage."""
+        return dict(vars(self))

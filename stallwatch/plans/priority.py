@@ -48,7 +48,7 @@ def focus_on_buyers(inputs: Inputs, purchased: Column) -> Inputs:
     Most history belongs to other reps. It is dropped at the scan, before any time is parsed.
     """
     buyers = inputs.purchases.where(is_live() & purchased)
-    names = ("reps", "assignments", "meetings", "rep_chats", "contact_log")
+    names = ("purchases", "reps", "assignments", "meetings", "rep_chats", "contact_log")
     tables = {name: getattr(inputs, name) for name in names if getattr(inputs, name) is not None}
     return replace(inputs, **{name: sieve(rows, buyers, "rep_id") for name, rows in tables.items()})
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.codes import asked_by_rep, has_reader, is_open
 from stallwatch.functions.times import day_of
 from stallwatch.operators.joins import stack
+from stallwatch.operators.rows import with_null_row
 from stallwatch.plans.priority import (
     LIST_SOURCES,
     eligible_buyers,
@@ -129,14 +130,12 @@ def count_under_thresholds(
     contacts = inputs.contact_log.groupBy("rep_id").agg(_last_contact(rules).alias("last_contact"))
     buyers = with_engagement(eligible_buyers(inputs, rules).where(widest), inputs)
 
-    # A row of nulls meets no rule, but makes every combination appear even without buyers.
-    nobody = buyers.sparkSession.range(0, 1, 1, 1).select()
     grid = ", ".join(map(str, product(purchase_days, stall_days, contact_days)))
     varied = replace(rules, **{name: F.col(name) for name in THRESHOLDS})
     in_cohort = varied.is_new_purchase()
     stalled = in_cohort & varied.stall_reason(has_reader()).isNotNull()
     return (
-        stack([buyers.join(contacts, "rep_id", "left"), nobody])
+        with_null_row(buyers.join(contacts, "rep_id", "left"))
         .select("*", F.inline(F.expr(f"array({grid})")).alias(*THRESHOLDS))
         .groupBy(*THRESHOLDS)
         .agg(

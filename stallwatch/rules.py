@@ -1,7 +1,7 @@
 """The thresholds of the follow-up, and the date tests that follow from them."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,10 @@ class Rules:
     test_place_pattern: str = r"In\.HOUSE|テスト"
     test_user_pattern: str = "(?i)test"
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.run_date, date | Column) or isinstance(self.run_date, datetime):
+            raise ValueError(f"the run date must be a calendar day, not {self.run_date!r}")
+
     def age(self, time: Column | str) -> Column:
         """Calendar days from a time to the run date; negative for the future."""
         return F.datediff(F.lit(self.run_date), day_of(time))

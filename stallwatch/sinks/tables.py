@@ -42,6 +42,8 @@ class _ParquetOutput(VersionedOutput):
         return latest.folders
 
     def _write(self, rows: DataFrame, kept: Sequence[str], batch: int | None = None) -> int:
+        if batch is None and (latest := self._latest()):
+            batch = latest.last_batch
         folder = self._next_folder()
         target = f"{self.location}/{folder}"
         counted, count = with_counter(rows)

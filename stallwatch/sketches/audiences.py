@@ -40,7 +40,8 @@ def sketch_days(doctor_chats: DataFrame) -> DataFrame:
 def roll_up_sketches(days: DataFrame) -> DataFrame:
     """Chats and distinct doctors per day, week, month and overall, from daily sketches alone."""
     periods = days.withColumns({"week": week_of("day"), "month": month_of("day")}).selectExpr(
-        "*", "stack(4, 'day', day, 'week', week, 'month', month, 'all', NULL) AS (period_kind, start)"
+        "*",
+        "stack(4, 'day', day, 'week', week, 'month', month, 'all', NULL) AS (period_kind, start)"
     )
     return (
         periods.groupBy("period_kind", "start")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.times import month_of, seconds_between
-from stallwatch.operators.rows import complete
+from stallwatch.operators.rows import complete, with_null_row
 from stallwatch.operators.timeline import neighbouring_times
 from stallwatch.sources.catalog import REP_CHATS
 from stallwatch.sources.tables import load
@@ -39,15 +39,15 @@ def estimate_gap_quantiles(rep_chats: DataFrame) -> DataFrame:
 def find_heavy_senders(rep_chats: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every rep with at least `share` of all chats, and nobody with less than half of that.
 
-    Each task keeps one frequent-items sketch instead of a count per rep, and the sketches are merged
-    in two tiers. An estimate is never too low, and too high by less than half the share.
+    Each task keeps one frequent-items sketch instead of a count per rep, and the sketches are
+    merged in two tiers. An estimate is never too low, and too high by less than half the share.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(8 / share)
     return (
-        rep_chats.where(F.isnotnull("rep_id"))
+        with_null_row(rep_chats.select("rep_id"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(
-            F.count("*").alias("chats"),
+            F.count("rep_id").alias("chats"),
             F.expr(f"approx_top_k_accumulate(rep_id, {tracked}) AS sketch"),
         )
         .agg(
@@ -55,7 +55,7 @@ def find_heavy_senders(rep_chats: DataFrame, share: float = HEAVY_SHARE) -> Data
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_rows")
-        .where(F.col("count") / F.col("total_rows") >= share)
+        .where(F.isnotnull("item") & (F.try_divide("count", "total_rows") >= share))
         .selectExpr("item AS rep_id", "count AS approx_rows", "total_rows")
     )
 

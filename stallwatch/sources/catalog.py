@@ -39,8 +39,8 @@ class Source:
 
     `headers` maps each required column to its CSV header, and `YYYY` in `file_name` stands for a
     year. An `ordered` export carries its row order as `row_seq`. An `optional` one may be absent.
-    Headers of `loose` columns match in any case and padding. With `keeps_extras`, unknown columns
-    pass through, except the `outdated` ones.
+    Headers of `loose` columns match in any case and padding, and `notes` are text columns that a
+    table may lack. With `keeps_extras`, unknown columns pass through, except the `outdated` ones.
     """
 
     name: str
@@ -50,6 +50,7 @@ class Source:
     ordered: bool = False
     optional: bool = False
     loose: tuple[str, ...] = ()
+    notes: tuple[str, ...] = ()
     keeps_extras: bool = False
     outdated: tuple[str, ...] = ()
 
@@ -190,6 +191,7 @@ CONTACT_LOG = Source(
     {"rep_id": "officeUserId", "sent_at": "送信日時"},
     optional=True,
     loose=("rep_id",),
+    notes=("hospital_id", "sent_label", "offered_ids"),
 )
 
 SOURCES = (

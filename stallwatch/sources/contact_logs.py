@@ -10,7 +10,7 @@ from stallwatch import files
 from stallwatch.rules import Rules
 from stallwatch.sources.catalog import CONTACT_LOG
 from stallwatch.sources.csv_files import CsvFile, CsvScan
-from stallwatch.workspace import small_table
+from stallwatch.workspace import scratch_folder, small_table
 
 log = logging.getLogger(__name__)
 
@@ -23,27 +23,41 @@ def check_contact_logs(
     An unusable log suppresses nobody, and an unreadable time could let a rep be contacted twice.
     Neither stops the daily job, so this check makes both visible.
     """
-    scan = CsvScan(spark, [f"{folder}/{name}" for name in files.file_sizes(spark, folder)])
-    states = dict.fromkeys(expected, "absent")
-    states.update((name, _state(file)) for name, file in scan.files.items())
+    locations = {name: _visible(spark, folder, name) for name in files.file_sizes(spark, folder)}
+    scan = CsvScan(spark, list(locations.values()))
+    states = {name: (None, "absent") for name in expected}
+    states.update((name, (f.name, _state(f))) for name, f in zip(locations, scan.files.values()))
     positions = {}
-    for name, state in states.items():
+    for name, (scanned, state) in states.items():
         if state == "ok":
-            positions[name] = CONTACT_LOG.positions(scan.files[name].header)
+            positions[scanned] = CONTACT_LOG.positions(scan.files[scanned].header)
         else:
             log.warning("contact log %s/%s suppresses nobody: %s", folder, name, state)
 
     suppressed = F.when(rules.is_recent_contact("sent_at"), F.col("rep_id"))
     counts = (
         CONTACT_LOG.clean(scan.table(list(CONTACT_LOG.headers), positions))
-        .groupBy(F.col("source_file").alias("file_name"))
+        .groupBy("source_file")
         .agg(
             F.count_distinct(suppressed).alias("suppressed_reps"),
             F.count_if(F.isnull("sent_at")).alias("unreadable_times"),
         )
     )
-    logs = small_table(spark, states.items(), "file_name string, log_state string")
-    return logs.join(counts, "file_name", "left").fillna(0)
+    logs = small_table(
+        spark,
+        [(name, *found) for name, found in states.items()],
+        "file_name string, source_file string, log_state string",
+    )
+    return logs.join(counts, "source_file", "left").drop("source_file").fillna(0)
+
+
+def _visible(spark: SparkSession, folder: str, name: str) -> str:
+    """Where Spark can read a file: it skips some names, so such a file is copied first."""
+    if not name.startswith(("_", ".")):
+        return f"{folder}/{name}"
+    copy = scratch_folder(spark, "log")
+    files.copy(spark, f"{folder}/{name}", copy)
+    return copy
 
 
 def _state(file: CsvFile) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stallwatch import files
 from stallwatch.operators.joins import stack
-from stallwatch.workspace import materialize
+from stallwatch.workspace import discard, materialize
 
 # Field values that stand for a missing value, besides the empty field.
 NULL_TOKENS = (
@@ -66,17 +66,22 @@ class CsvScan:
         self._lines = materialize(_count_within_splits(spark, locations))
         self._splits = materialize(_count_across_splits(self._lines))
         summaries = _summarize_files(self._splits).collect()
-        if sum(summary.splits for summary in summaries) <= MAX_BROADCAST_SPLITS:
-            self._splits = F.broadcast(self._splits)
+        self._split_count = sum(summary.splits for summary in summaries)
 
         names = (location.rpartition("/")[2] for location in locations)
         self.files = {name: CsvFile(name, problem="it has no content") for name in names}
         self.files.update((summary.source_file, _describe(summary)) for summary in summaries)
 
+    def close(self) -> None:
+        """Free the scan's scratch space, once its records have been stored elsewhere."""
+        discard(self._lines, self._splits)
+
     def records(self, names: Sequence[str]) -> DataFrame:
         """`source_file`, `record_no` and `text` of each record in the readable files named."""
         readable = [name for name in names if not self.files[name].problem]
         splits = self._splits.select("source_file", "split", "starts_quoted", "records_before")
+        if self._split_count <= MAX_BROADCAST_SPLITS:
+            splits = F.broadcast(splits)
         lines = (
             self._lines.where(F.col("source_file").isin(readable) & ~F.col("is_header"))
             .join(splits, ["source_file", "split"])
@@ -190,7 +195,7 @@ def _describe(summary) -> CsvFile:
     if summary.toggles % 2 or summary.quoted_bytes > MAX_QUOTED_BYTES:
         return CsvFile(name, problem="a quote in it is not closed")
     try:
-        header = next(csv.reader([summary.header.removeprefix("﻿")])) or [""]
+        header = next(csv.reader([summary.header.removeprefix("\ufeff")])) or [""]
     except csv.Error:
         return CsvFile(name, problem="its first line is not a header")
     return CsvFile(name, tuple(header), summary.records, has_line_breaks=summary.toggles > 0)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from stallwatch.functions.text import as_text, is_junk_column, quoted, read_coun
 from stallwatch.sources.catalog import COUNT_COLUMNS, SOURCES, MissingColumnError, Source
 from stallwatch.sources.csv_files import CsvFile, CsvScan, field_count
 from stallwatch.sources.tables import Inputs
-from stallwatch.workspace import concurrently, materialize, small_table
+from stallwatch.workspace import materialize_all, small_table
 
 log = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ class Drop:
     def inputs(self) -> Inputs:
         """All sources, cleaned. Each is parsed once, however often the jobs then read it."""
         tables = [self._typed(source) for source in self.sources]
-        stored = concurrently(self.spark, [partial(materialize, table) for table in tables])
+        stored = materialize_all(*tables)
         return Inputs(**{source.name: table for source, table in zip(self.sources, stored)})
 
     @cached_property

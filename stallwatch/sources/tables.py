@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwatch import files
 from stallwatch.sources.catalog import SOURCES, MissingColumnError, Source
@@ -37,18 +38,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """An export as stored. If it is absent or lacks a column, that is an error or, for an
-    optional export, a warning and a table without rows."""
+    """An export as stored, with nulls for any `notes` that it lacks.
+
+    If it is absent or lacks a required column, that is an error. For an optional export it is only
+    a warning, and the result has no rows.
+    """
     try:
         rows = read_table(spark, data_dir, source.name)
         if missing := [name for name in source.columns if name not in rows.columns]:
             raise MissingColumnError(f"table {source.name} in {data_dir}", missing)
-        return rows
     except (FileNotFoundError, MissingColumnError) as problem:
         if not source.optional:
             raise
         log.warning("going on without %s: %s", source.name, problem)
-        return small_table(spark, [], source.schema)
+        rows = small_table(spark, [], source.schema)
+    if absent := [name for name in source.notes if name not in rows.columns]:
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return rows
 
 
 def load(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:

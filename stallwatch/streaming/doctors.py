@@ -23,8 +23,8 @@ class DoctorActivity(UpsertJob):
 class HospitalWeeklyChats(StreamJob):
     """Doctor chats per hospital and week. A doctor belongs to the hospital of their first row.
 
-    A join inside a stateful stream cannot split a hot doctor. So each batch is reduced per doctor and
-    week first, then looked up in the cleaned `doctors`, and added to the stored counts.
+    A join inside a stateful stream cannot split a hot doctor. So each batch is reduced per doctor
+    and week first, then looked up in the cleaned `doctors`, and added to the stored counts.
     """
 
     def __init__(self, doctor_chats: DataFrame, doctors: DataFrame, location: str):

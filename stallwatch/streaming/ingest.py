@@ -47,6 +47,7 @@ class ShardIngest(StreamJob):
         positions = {name: self.source.positions(file.header) for name, file in scan.files.items()}
         records = scan.table(list(self.source.headers), positions).drop("record_no")
         self.table.append(self.source.clean(records), batch)
+        scan.close()
 
 
 class MeetingDedup(StreamJob):
@@ -79,7 +80,8 @@ class MeetingDedup(StreamJob):
             cleaned.unpersist()
 
     def _unseen(self, requests: DataFrame) -> DataFrame:
+        unseen = requests.distinct()
         if self.table.exists():
             (months,) = requests.agg(F.collect_set("request_month")).first()
-            requests = requests.subtract(self.table.read().where(F.col("request_month").isin(months)))
-        return requests.distinct().hint("rebalance", "request_month")
+            unseen = unseen.subtract(self.table.read().where(F.col("request_month").isin(months)))
+        return unseen.hint("rebalance", "request_month")

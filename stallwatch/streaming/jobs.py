@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.sinks.tables import KeyedTable, Table
 from stallwatch.sources.catalog import Source
+from stallwatch.workspace import small_table
 
 
 def watch(
@@ -40,8 +41,10 @@ class StreamJob(ABC):
         return writer.start(checkpointLocation=f"{self.table.location}/_stream")
 
     def catch_up(self) -> None:
-        """Process all that has arrived, then stop."""
+        """Process all that has arrived, then stop. The table exists afterwards, if only empty."""
         self.start(availableNow=True).awaitTermination()
+        if not self.table.exists():
+            self.store(small_table(self.table.spark, [], self.stream.schema), batch=-1)
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""

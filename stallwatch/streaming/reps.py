@@ -42,9 +42,9 @@ class StallState(UpsertJob):
 class SilentBuyers(UpsertJob):
     """Alerts for purchases after which the rep requested no meeting within `stall_days`.
 
-    A join of the two streams would need a watermark, and could not take an alert back. Instead, both
-    feed one aggregate per rep and time slot, which holds the slot's distinct purchase times and the
-    two request times that can answer them. A request that comes late removes its alerts.
+    A join of the two streams would need a watermark, and could not take an alert back. Instead,
+    both feed one aggregate per rep and time slot, which holds the slot's distinct purchase times
+    and the two request times that can answer them. A request that comes late removes its alerts.
     """
 
     def __init__(self, purchases: DataFrame, meetings: DataFrame, location: str, rules: Rules):
@@ -53,7 +53,8 @@ class SilentBuyers(UpsertJob):
         bought = complete(PURCHASES.clean(purchases), "rep_id", "purchased_at").withColumn(
             "slot", F.floor(clock_seconds("purchased_at") / width)
         )
-        requests = complete(MEETINGS.clean(meetings).where(asked_by_rep()), "rep_id", "requested_at")
+        own = MEETINGS.clean(meetings).where(asked_by_rep())
+        requests = complete(own, "rep_id", "requested_at")
         marks = requests.select("rep_id", slot_marks(clock_seconds("requested_at"), width))
         slots = (
             stack([bought, marks])

@@ -46,8 +46,7 @@ def contact_log_append(
     """
     log = Table(spark, output_location(spark, output_dir, "contact_log"))
     if not log.exists():
-        header = small_table(spark, [], LOG_SCHEMA)
-        log.replace(stack([header, load_raw(spark, data_dir, CONTACT_LOG)]))
+        log.replace(load_raw(spark, data_dir, CONTACT_LOG))
     sources = [source for source in SOURCES if source is not CONTACT_LOG]
     record_contacts(log, load_inputs(spark, data_dir, sources), rules)
     return log.read()

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ T = TypeVar("T")
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +51,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job stores `name`: in its output folder or, for a trial run, in scratch space."""
-    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
+    if output_dir is None:
+        return scratch_folder(spark, name)
+    if not output_dir.strip():
+        raise ValueError("the output folder is blank")
+    return f"{output_dir}/{name}"
 
 
 def release(spark: SparkSession) -> None:
@@ -57,8 +63,7 @@ def release(spark: SparkSession) -> None:
     with _own_folders_lock:
         folder = _own_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
-        system, path = files.resolve(spark, folder)
-        system.delete(path, True)
+        _remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,7 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+    stored = spark.read.schema(rows.schema).parquet(files.literal(folder))
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again; skips others."""
+    for table in tables:
+        if folder := _materialized.pop(table, None):
+            _remove_own(table.sparkSession, folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -107,3 +121,8 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    system, path = files.resolve(spark, folder)
+    system.delete(path, True)
