@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from stallwatch.functions.codes import asked_by_rep, is_fixed, is_live
 from stallwatch.operators.joins import lookup, split_links, stack, triangles
 from stallwatch.operators.rows import with_null_row
-from stallwatch.plans.doctors import workplaces
+from stallwatch.plans.doctors import DOCTOR_SOURCES, count_active_doctors, workplaces
+from stallwatch.plans.masters import covered_hospitals
+from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, HOSPITALS, MEETINGS, PURCHASES
-from stallwatch.sources.tables import load_all
+from stallwatch.sources.tables import Inputs, load_all, load_inputs
 from stallwatch.workspace import concurrently, materialize
 
 
@@ -106,6 +108,23 @@ def roll_up_coverage(
     return with_null_row(once_per_area).groupBy(level.alias("area_level"), *place).agg(*counts)
 
 
+def find_untapped(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Per hospital with active doctors but no live plan: its reps, and those who pay elsewhere."""
+    plans = inputs.purchases.where(is_live())
+    payers = plans.select("rep_id").distinct().withColumn("pays", F.lit(True))
+    reps = (
+        lookup(covered_hospitals(inputs.assignments), payers, "rep_id", "left")
+        .groupBy("hospital_id")
+        .agg(F.count("*").alias("covering_reps"), F.count("pays").alias("paying_elsewhere"))
+    )
+    return (
+        count_active_doctors(inputs, rules)
+        .join(plans.select("hospital_id").distinct(), "hospital_id", "left_anti")
+        .join(reps, "hospital_id", "left")
+        .fillna(0)
+    )
+
+
 def rep_doctor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the doctors at each rep's hospitals with those the rep has asked for a meeting."""
     return measure_reach(*load_all(spark, data_dir, ASSIGNMENTS, DOCTORS, MEETINGS))
@@ -114,3 +133,11 @@ def rep_doctor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefecture_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reps, paying reps and doctors at three levels; a person counts once per row."""
     return roll_up_coverage(*load_all(spark, data_dir, HOSPITALS, ASSIGNMENTS, PURCHASES, DOCTORS))
+
+
+def untapped_hospitals(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the hospitals where doctors use the service but no rep has a plan yet."""
+    sources = (*DOCTOR_SOURCES, PURCHASES, ASSIGNMENTS)
+    return find_untapped(load_inputs(spark, data_dir, sources), rules)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from stallwatch.functions.codes import is_live
 from stallwatch.functions.times import day_of, month_of, read_time
 from stallwatch.operators.calendar import daily_series
+from stallwatch.operators.joins import lookup
 from stallwatch.operators.rows import complete
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.catalog import PURCHASES
-from stallwatch.sources.tables import load
+from stallwatch.sources.catalog import DOCTORS, PURCHASES
+from stallwatch.sources.tables import load, load_all
 
 NEVER = "TIMESTAMP_NTZ'+10000-01-01 00:00:00'"
 
@@ -69,6 +70,29 @@ def count_running_plans(purchases: DataFrame, rules: Rules) -> DataFrame:
     return daily_series(changes, rules.run_date, ["running", "paying_reps"], flows=["started"])
 
 
+def estimate_survival(purchases: DataFrame, doctors: DataFrame, rules: Rules) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of plans that outlive each age at which one ended.
+
+    A plan that still runs counts as at risk up to its present age. Plans are first reduced to one
+    row per age in days, so the windows stay as small as the calendar.
+    """
+    staffed = doctors.select("hospital_id").distinct().withColumn("has_doctors", F.lit(True))
+    since_start, since_end = rules.age("purchased_at"), rules.age("ends_at")
+    age = F.greatest(since_start - F.greatest(since_end, F.lit(0)), F.lit(0))
+    curve = Window.partitionBy("has_doctors")
+    outlived = 1 - F.col("cancelled") / F.col("at_risk")
+    product = F.exp(F.sum(F.log(outlived)).over(curve.orderBy("age_days")))
+    return (
+        lookup(plan_spans(purchases).where(since_start >= 0), staffed, "hospital_id", "left")
+        .fillna({"has_doctors": False})
+        .groupBy("has_doctors", age.alias("age_days"))
+        .agg(F.count("*").alias("at_risk"), F.count_if(since_end >= 0).alias("cancelled"))
+        .withColumn("at_risk", F.sum("at_risk").over(curve.orderBy(F.desc("age_days"))))
+        .where("cancelled > 0")
+        .withColumn("survival", F.when(outlived > 0, product).otherwise(0.0))
+    )
+
+
 def plan_retention_cohorts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -81,3 +105,10 @@ def running_contracts_daily(
 ) -> DataFrame:
     """Count running plans and distinct paying reps for every calendar day."""
     return count_running_plans(load(spark, data_dir, PURCHASES), rules)
+
+
+def plan_survival_curve(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Compare how long plans last at hospitals with and without doctors on the service."""
+    return estimate_survival(*load_all(spark, data_dir, PURCHASES, DOCTORS), rules)

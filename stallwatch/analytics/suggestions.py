@@ -7,7 +7,7 @@ from stallwatch.functions.codes import is_live
 from stallwatch.operators.joins import lookup, stack
 from stallwatch.operators.matching import greedy_matching
 from stallwatch.operators.ranking import number_rows_and_groups
-from stallwatch.plans.doctors import select_active_doctors, summarize_hospitals
+from stallwatch.plans.doctors import count_active_doctors, summarize_hospitals
 from stallwatch.plans.masters import covered_hospitals
 from stallwatch.plans.opportunities import (
     OTHER_HOSPITAL_SOURCES,
@@ -61,11 +61,7 @@ def suggest_upsells(
 
 def compare_with_active_ranking(inputs: Inputs, rules: Rules) -> DataFrame:
     """Per listed rep: the published suggestion next to one that counts only active doctors."""
-    staffing = (
-        select_active_doctors(inputs, rules)
-        .groupBy("hospital_id")
-        .agg(F.count_distinct("doctor_id").alias("active_doctors"))
-    )
+    staffing = count_active_doctors(inputs, rules)
     listed, staffed = concurrently(
         staffing.sparkSession, [lambda: listed_buyers(inputs, rules), lambda: materialize(staffing)]
     )

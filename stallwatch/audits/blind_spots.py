@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.codes import asked_by_rep, is_live, is_open
+from stallwatch.functions.codes import asked_by_rep, has_reader, is_live, is_open
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.rows import complete
 from stallwatch.plans import priority
+from stallwatch.plans.engagement import last_reader
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.catalog import MEETINGS, PURCHASES
+from stallwatch.sources.catalog import MEETINGS, PURCHASES, REP_CHATS
 from stallwatch.sources.tables import Inputs, load, load_inputs
 
 
@@ -46,6 +47,24 @@ def find_hidden_requests(meetings: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def find_reader_conflicts(rep_chats: DataFrame, rules: Rules) -> DataFrame:
+    """Reps with a stale newest chat whom the chat rule would judge otherwise by that chat's reader.
+
+    The rule goes by the last reader in export order. So any earlier read chat can hide an unread
+    one (`missed_stall`), and a late blank row can hide a read one (`false_alarm`).
+    """
+    newest = F.max(F.struct("updated_at", has_reader().alias("was_read")))
+    conflict = F.when(F.col("newest.was_read"), "false_alarm").otherwise("missed_stall")
+    return (
+        rep_chats.where(F.isnotnull("rep_id"))
+        .groupBy("rep_id")
+        .agg(newest.alias("newest"), last_reader().alias("reader_id"))
+        .withColumn("last_chat_at", F.col("newest.updated_at"))
+        .where(rules.is_stale("last_chat_at") & (F.col("newest.was_read") != has_reader()))
+        .select("rep_id", "last_chat_at", "reader_id", conflict.alias("conflict"))
+    )
+
+
 def explain_purchases(inputs: Inputs, rules: Rules) -> DataFrame:
     """Every purchase with the first rule that keeps it off the list, or `listed`."""
     focused = priority.focus_on_buyers(inputs, rules.is_new_purchase())
@@ -83,6 +102,13 @@ def hidden_stalled_requests(
     return find_hidden_requests(load(spark, data_dir, MEETINGS), rules)
 
 
+def reader_order_conflicts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the reps whom the chat rule misjudges because it follows the order of the export."""
+    return find_reader_conflicts(load(spark, data_dir, REP_CHATS), rules)
+
+
 def purchase_exclusion_reasons(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

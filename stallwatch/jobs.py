@@ -7,13 +7,22 @@ from stallwatch.analytics.contacts import (
     contact_window_violations,
     suggestion_uptake,
 )
-from stallwatch.analytics.coverage import prefecture_coverage_rollup, rep_doctor_reach
+from stallwatch.analytics.coverage import (
+    prefecture_coverage_rollup,
+    rep_doctor_reach,
+    untapped_hospitals,
+)
 from stallwatch.analytics.meetings import (
     answer_rate_by_doctor_recency,
     meeting_plan_attribution,
     time_to_first_meeting,
 )
-from stallwatch.analytics.subscriptions import plan_retention_cohorts, running_contracts_daily
+from stallwatch.analytics.onboarding import onboarding_milestones
+from stallwatch.analytics.subscriptions import (
+    plan_retention_cohorts,
+    plan_survival_curve,
+    running_contracts_daily,
+)
 from stallwatch.analytics.suggestions import (
     ranked_candidates_export,
     suggestion_allocation,
@@ -23,6 +32,7 @@ from stallwatch.analytics.suggestions import (
 from stallwatch.audits.blind_spots import (
     hidden_stalled_requests,
     purchase_exclusion_reasons,
+    reader_order_conflicts,
     repeated_contracts,
 )
 from stallwatch.audits.data_quality import (
@@ -95,6 +105,7 @@ BATCH_JOBS = {
     "threshold_sensitivity": threshold_sensitivity,
     "repeated_contracts": repeated_contracts,
     "hidden_stalled_requests": hidden_stalled_requests,
+    "reader_order_conflicts": reader_order_conflicts,
     "purchase_exclusion_reasons": purchase_exclusion_reasons,
     "time_text_audit": time_text_audit,
     "id_integrity_audit": id_integrity_audit,
@@ -109,10 +120,13 @@ BATCH_JOBS = {
     "contact_cooldown_replay": contact_cooldown_replay,
     "rep_doctor_reach": rep_doctor_reach,
     "prefecture_coverage_rollup": prefecture_coverage_rollup,
+    "untapped_hospitals": untapped_hospitals,
     "time_to_first_meeting": time_to_first_meeting,
     "meeting_plan_attribution": meeting_plan_attribution,
     "answer_rate_by_doctor_recency": answer_rate_by_doctor_recency,
+    "onboarding_milestones": onboarding_milestones,
     "plan_retention_cohorts": plan_retention_cohorts,
+    "plan_survival_curve": plan_survival_curve,
     "running_contracts_daily": running_contracts_daily,
     "ranked_candidates_export": ranked_candidates_export,
     "upsell_top_hospitals": upsell_top_hospitals,

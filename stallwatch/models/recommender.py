@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.times import day_of, read_time
 from stallwatch.operators.graphs import communities
 from stallwatch.operators.joins import lookup
-from stallwatch.operators.ranking import number_rows_and_groups, top_per_group
+from stallwatch.operators.ranking import number_rows, top_per_group
 from stallwatch.sources.catalog import ASSIGNMENTS
 from stallwatch.sources.tables import load
 from stallwatch.workspace import materialize
@@ -47,19 +47,20 @@ def recommend(pairs: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     memberships = members.selectExpr("rep_id", "explode(array(region, 'all')) AS audience")
 
     popularity = lookup(covers, memberships, "rep_id").groupBy("audience", "hospital_id").count()
-    rankings = number_rows_and_groups(
-        popularity, "audience", [F.desc("count"), "hospital_id"], "number", "rank"
+    rankings = number_rows(popularity, ["audience", F.desc("count"), "hospital_id"], "number")
+    extents = rankings.groupBy("audience").agg(
+        F.min("number").alias("first"), F.count("*").alias("length")
     )
     sizes = memberships.groupBy("audience").agg(F.count("*").alias("reps"))
-    blocks = lookup(rankings, sizes, "audience").selectExpr(
+    blocks = lookup(rankings, extents.join(sizes, "audience"), "audience").selectExpr(
         "audience",
-        f"(rank - 1) div {RANKS_PER_BLOCK} AS block",
-        "rank",
+        f"(number - first) div {RANKS_PER_BLOCK} AS block",
+        "number - first + 1 AS rank",
         "hospital_id",
         "count / reps - int(audience = 'all') AS score",
     )
 
-    lengths = rankings.groupBy(F.col("audience").alias("region")).agg(F.count("*").alias("length"))
+    lengths = extents.selectExpr("audience AS region", "length")
     audiences = f"if(length >= degree + {limit}, array(region), array(region, 'all'))"
     last_block = f"(degree + {limit - 1}) div {RANKS_PER_BLOCK}"
     wanted = (

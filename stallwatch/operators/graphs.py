@@ -17,17 +17,17 @@ STEPS_PER_PLAN = 5
 def components(links: DataFrame) -> DataFrame:
     """Each link with a `label` that exactly the links of its connected component share.
 
-    Left nodes are first folded into one of their right nodes. Then, repeatedly, every node joins
-    the first of itself and its neighbours in a pseudo-random order. Each pass removes a constant
-    share of the nodes, so the passes grow with the logarithm of the size, not with the length of
-    the chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Left nodes are first folded into one of their right nodes. Then the graph is contracted until no
+    edge is left: every node moves two steps towards the front of a pseudo-random order, and nodes
+    that meet are merged. The passes grow with the logarithm of the size, not with the length of the
+    chains (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     anchors = links.groupBy("left").agg(F.min("right").alias("label"))
     anchored = materialize(lookup(links, anchors, "left"))
     edges, levels = anchored.selectExpr("right AS node", "label AS other"), []
     edge_count = None
     while edge_count != 0:
-        leaders = materialize(_leaders(edges, seed=len(levels)))
+        leaders = materialize(_leaders(edges))
         levels.append(leaders)
         merged = _relabel(_relabel(edges, "node", leaders), "other", leaders)
         contracted, edge_count = materialize_counted(
@@ -95,13 +95,16 @@ def communities(
     return lefts, rights
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame) -> DataFrame:
+    """For each node: the first among itself and its neighbours, and then that node's first."""
+
     def drawn(name: str) -> Column:
-        return F.expr(f"named_struct('draw', xxhash64({name}, {seed}), 'id', {name})")
+        return F.expr(f"named_struct('draw', xxhash64({name}), 'id', {name})")
 
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     first = F.least(F.min(drawn("other")), drawn("node"))
-    return both_ways.groupBy("node").agg(first["id"].alias("leader"))
+    nearest = both_ways.dropna().groupBy("node").agg(first["id"].alias("leader"))
+    return _relabel(nearest, "leader", nearest)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -49,6 +49,16 @@ def select_active_doctors(inputs: Inputs, rules: Rules) -> DataFrame:
     return enriched.dropna(how="all", subset=ACTIVITY_COLUMNS)
 
 
+def count_active_doctors(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Per hospital that has any: its number of distinct active doctors."""
+    return (
+        select_active_doctors(inputs, rules)
+        .where(F.isnotnull("hospital_id"))
+        .groupBy("hospital_id")
+        .agg(F.count_distinct("doctor_id").alias("active_doctors"))
+    )
+
+
 def first_hospital_name() -> Column:
     """Aggregate: a hospital goes by the name on its first doctor row, even if that is null."""
     return F.min_by("hospital_name", "row_seq")

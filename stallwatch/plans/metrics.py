@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.codes import is_live
 from stallwatch.operators.joins import stack
-from stallwatch.plans import priority
 from stallwatch.plans.doctors import select_active_doctors
 from stallwatch.plans.engagement import contacted_reps
 from stallwatch.plans.masters import build_coverage_master, build_rep_master
@@ -14,9 +13,10 @@ from stallwatch.plans.opportunities import (
     at_purchased_hospitals,
     candidate_hospitals,
 )
-from stallwatch.rules import BOTH_REASONS, CHAT_REASON, DEFAULT_RULES, MEETING_REASON, Rules
+from stallwatch.plans.priority import assess_buyers
+from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.tables import Inputs, load_inputs
-from stallwatch.workspace import concurrently, materialize
+from stallwatch.workspace import concurrently, materialize, small_table
 
 
 def count_patterns(advised: DataFrame) -> DataFrame:
@@ -33,20 +33,11 @@ def count_patterns(advised: DataFrame) -> DataFrame:
 
 def count_stages(inputs: Inputs, rules: Rules) -> DataFrame:
     """The rows that each stage yields, the hits of each rule, and the size of both cases."""
-    focused = priority.focus_on_buyers(inputs, rules.is_new_purchase())
-    engaged = priority.with_engagement(priority.new_buyers(focused, rules), focused)
-    assessed = priority.with_contacted(priority.with_reason(engaged, rules), inputs, rules)
+    spark = inputs.doctors.sparkSession
     staffing = select_active_doctors(inputs, rules).groupBy("hospital_id").count()
-    cohort, active = concurrently(
-        assessed.sparkSession, [lambda: materialize(assessed), lambda: materialize(staffing)]
+    (listed, steps), active = concurrently(
+        spark, [lambda: assess_buyers(inputs, rules), lambda: materialize(staffing)]
     )
-
-    reason, contacted = F.col("reason"), F.col("contacted")
-    listed = cohort.where(reason.isNotNull() & ~contacted)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("registrations")))
-
     rows = F.count("*")
     return stack(
         [
@@ -56,15 +47,7 @@ def count_stages(inputs: Inputs, rules: Rules) -> DataFrame:
             ),
             _metrics(inputs.purchases.where(is_live()), purchase_labels=rows),
             _metrics(contacted_reps(inputs.contact_log, rules), recent_contacts=rows),
-            _metrics(
-                cohort,
-                new_buyer_cohort=F.sum("registrations"),
-                stalled_reps=rows_where(reason.isNotNull()),
-                chat_rule=rows_where(reason.isin(CHAT_REASON, BOTH_REASONS)),
-                meeting_rule=rows_where(reason.isin(MEETING_REASON, BOTH_REASONS)),
-                suppressed_rows=rows_where(reason.isNotNull() & contacted),
-                priority_list=rows_where(reason.isNotNull() & ~contacted),
-            ),
+            small_table(spark, steps.items(), "metric string, metric_value bigint"),
             _metrics(active, active_doctors=F.sum("count")),
             _metrics(
                 at_purchased_hospitals(active, listed),

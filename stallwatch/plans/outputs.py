@@ -1,7 +1,9 @@
 """Where the daily job publishes, and under which headers."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallwatch.operators.joins import stack
 from stallwatch.sinks.reports import Report
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import REPS
@@ -70,3 +72,10 @@ class Outputs:
     def by_stage(self) -> dict[str, Table | Report]:
         """Every output under the name of its stage."""
         return dict(vars(self))
+
+    def row_counts(self) -> DataFrame:
+        """The rows that each output holds now, counted from what is stored."""
+        return stack(
+            output.read().agg(F.lit(stage).alias("output_name"), F.count("*").alias("row_count"))
+            for stage, output in self.by_stage().items()
+        )

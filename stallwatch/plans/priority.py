@@ -16,7 +16,7 @@ from stallwatch.operators.joins import lookup, sieve
 from stallwatch.plans.engagement import contacted_reps, summarize_chats, summarize_requests
 from stallwatch.plans.masters import count_hospitals
 from stallwatch.plans.outputs import Outputs
-from stallwatch.rules import DEFAULT_RULES, Rules
+from stallwatch.rules import CHAT_REASON, DEFAULT_RULES, MEETING_REASON, Rules
 from stallwatch.sources.catalog import (
     ASSIGNMENTS,
     CONTACT_LOG,
@@ -98,6 +98,12 @@ def with_engagement(buyers: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
+def engaged_buyers(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The new buyers with their requests and chats."""
+    focused = focus_on_buyers(inputs, rules.is_new_purchase())
+    return with_engagement(new_buyers(focused, rules), focused)
+
+
 def with_reason(engaged: DataFrame, rules: Rules) -> DataFrame:
     """Add why each rep is stalled; null for a rep who is not."""
     return engaged.withColumn("reason", rules.stall_reason(has_reader()))
@@ -111,21 +117,35 @@ def with_contacted(reps: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
 
 def stalled_buyers(inputs: Inputs, rules: Rules) -> DataFrame:
     """The new buyers who have stalled, with the reason."""
-    inputs = focus_on_buyers(inputs, rules.is_new_purchase())
-    engaged = with_engagement(new_buyers(inputs, rules), inputs)
-    return with_reason(engaged, rules).where(F.isnotnull("reason"))
+    return with_reason(engaged_buyers(inputs, rules), rules).where(F.isnotnull("reason"))
+
+
+def assess_buyers(inputs: Inputs, rules: Rules) -> tuple[DataFrame, dict[str, int]]:
+    """The stalled buyers who were not contacted lately, and the rows at each step towards them.
+
+    The buyers are computed once for all later stages, and the rows are counted on the way.
+    """
+    cohort = with_contacted(with_reason(engaged_buyers(inputs, rules), rules), inputs, rules)
+    reason, contacted = F.col("reason"), F.col("contacted")
+    steps = {
+        "new_buyer_cohort": F.lit(True),
+        "chat_rule": reason.contains(CHAT_REASON),
+        "meeting_rule": reason.contains(MEETING_REASON),
+        "stalled_reps": reason.isNotNull(),
+        "suppressed_rows": reason.isNotNull() & contacted,
+        "priority_list": reason.isNotNull() & ~contacted,
+    }
+    rows = {name: F.when(reached, F.col("registrations")) for name, reached in steps.items()}
+    cohort, totals = with_total(cohort, **rows)
+    cohort = materialize(cohort)
+    log.info("rows per step: %s", ", ".join(f"{name} {totals()[name]}" for name in steps))
+    return cohort.where(steps["priority_list"]), totals()
 
 
 def listed_buyers(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The stalled buyers who were not contacted lately, computed once for all later stages."""
-    stalled, totals = with_total(
-        with_contacted(stalled_buyers(inputs, rules), inputs, rules),
-        stalled=F.col("registrations"),
-        suppressed=F.when(F.col("contacted"), F.col("registrations")),
-    )
-    stalled = materialize(stalled)
-    log.info("stalled_reps: %(stalled)d rows, %(suppressed)d of them suppressed", totals())
-    return stalled.where("NOT contacted")
+    """The reps on the priority list."""
+    listed, _ = assess_buyers(inputs, rules)
+    return listed
 
 
 def per_registration(buyers: DataFrame, reps: DataFrame) -> DataFrame:
@@ -136,15 +156,14 @@ def per_registration(buyers: DataFrame, reps: DataFrame) -> DataFrame:
 def new_buyer_cohort(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find the reps who have just bought their only live plan and cover several hospitals."""
     inputs = load_inputs(spark, data_dir, COHORT_SOURCES)
-    return per_registration(new_buyers(inputs, rules), inputs.reps).select(COHORT_COLUMNS)
+    buyers = new_buyers(focus_on_buyers(inputs, rules.is_new_purchase()), rules)
+    return per_registration(buyers, inputs.reps).select(COHORT_COLUMNS)
 
 
 def rep_engagement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each new buyer's meeting requests and chat status."""
     inputs = load_inputs(spark, data_dir, STALL_SOURCES)
-    focused = focus_on_buyers(inputs, rules.is_new_purchase())
-    engaged = with_engagement(new_buyers(focused, rules), focused)
-    return per_registration(engaged, inputs.reps).select(ENGAGEMENT_COLUMNS)
+    return per_registration(engaged_buyers(inputs, rules), inputs.reps).select(ENGAGEMENT_COLUMNS)
 
 
 def stalled_reps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -42,6 +42,9 @@ NULL_TOKENS = (
 )
 
 MAX_BROADCAST_SPLITS = 200_000
+
+# Beyond these sizes a header or a quoted field is taken for the effect of a stray quote.
+MAX_HEADER_CHARACTERS = 1 << 17
 MAX_QUOTED_BYTES = 64 << 20
 
 # Quotes in the middle of a field, like the inch mark in `5" disk`, open and close nothing.
@@ -88,16 +91,16 @@ class CsvScan:
             .selectExpr(
                 "source_file",
                 "records_before + if(starts_quoted, starts_if_odd, starts_if_even) AS record_no",
+                "split",
+                "line",
                 "text",
-                "struct(split, line, text) AS piece",
                 "toggles OR starts_quoted != odd_before AS is_piece",
             )
         )
         parts = [lines.where(r"NOT is_piece AND text NOT IN ('', '\r')")]
         if any(self.files[name].has_line_breaks for name in readable):
-            joined = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n")
             pieces = lines.where("is_piece").groupBy("source_file", "record_no")
-            parts.append(pieces.agg(joined.alias("text")))
+            parts.append(pieces.agg(_joined_lines("is_piece").alias("text")))
         return stack(parts).selectExpr(
             "source_file", "record_no", r"trim(TRAILING '\r' FROM text) AS text"
         )
@@ -125,6 +128,12 @@ def field_count(text: str) -> Column:
     return F.length(F.regexp_replace(text, r'(?:"[^"]*+")++[^,]*+|[^,]++', "")) + 1
 
 
+def _joined_lines(flag: str) -> Column:
+    """Aggregate: the text of the flagged lines, in file order and with their line breaks."""
+    lines = F.collect_list(F.when(F.col(flag), F.struct("split", "line", "text")))
+    return F.array_join(F.sort_array(lines)["text"], "\n")
+
+
 def _count_within_splits(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Every line, with the quotes and record starts that precede it in its split.
 
@@ -141,17 +150,18 @@ def _count_within_splits(spark: SparkSession, locations: Sequence[str]) -> DataF
     )
     in_order = Window.partitionBy("source_file", "split").orderBy("line")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    could_start = F.expr(r"NOT is_header AND text NOT IN ('', '\r')")
-    return lines.withColumns(
-        {
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_order) == 1),
-            "odd_before": (F.count_if("toggles").over(so_far) % 2 == 1) != F.col("toggles"),
-        }
-    ).withColumns(
-        {
-            "starts_if_even": F.count_if(could_start & ~F.col("odd_before")).over(so_far),
-            "starts_if_odd": F.count_if(could_start & F.col("odd_before")).over(so_far),
-        }
+    is_first = (F.col("split") == 0) & (F.row_number().over(in_order) == 1)
+    odd_before = (F.count_if("toggles").over(so_far) % 2 == 1) != F.col("toggles")
+    could_start = F.expr(r"NOT is_first AND text NOT IN ('', '\r')")
+    starts = {
+        "starts_if_even": F.count_if(could_start & ~F.col("odd_before")).over(so_far),
+        "starts_if_odd": F.count_if(could_start & F.col("odd_before")).over(so_far),
+    }
+    is_header = F.expr("is_first OR split = 0 AND starts_if_even = 0 AND odd_before")
+    return (
+        lines.withColumns({"is_first": is_first, "odd_before": odd_before})
+        .withColumns(starts)
+        .withColumn("is_header", is_header)
     )
 
 
@@ -163,7 +173,7 @@ def _count_across_splits(lines: DataFrame) -> DataFrame:
         F.max("starts_if_odd").alias("if_odd"),
         F.sum(F.octet_length("text")).alias("bytes"),
         F.every(F.is_valid_utf8("text")).alias("is_utf8"),
-        F.max(F.when(F.col("is_header"), F.col("text"))).alias("header"),
+        F.left(_joined_lines("is_header"), F.lit(MAX_HEADER_CHARACTERS + 1)).alias("header"),
     )
     before = (
         Window.partitionBy("source_file")
@@ -192,7 +202,8 @@ def _describe(summary) -> CsvFile:
     name = summary.source_file
     if not summary.is_utf8:
         return CsvFile(name, problem="it is not UTF-8")
-    if summary.toggles % 2 or summary.quoted_bytes > MAX_QUOTED_BYTES:
+    runs_on = summary.quoted_bytes > MAX_QUOTED_BYTES or len(summary.header) > MAX_HEADER_CHARACTERS
+    if summary.toggles % 2 or runs_on:
         return CsvFile(name, problem="a quote in it is not closed")
     try:
         header = next(csv.reader([summary.header.removeprefix("\ufeff")])) or [""]

@@ -33,16 +33,26 @@ class StreamJob(ABC):
         self.stream = stream
         self.table = table
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job; the arguments are those of `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job; `trigger` takes the arguments of `DataStreamWriter.trigger`.
+
+        The first start fixes the number of state partitions for good, and every batch pays for each
+        of them. It is the session's number of shuffle partitions unless given here.
+        """
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.table.location}/_stream")
-
-    def catch_up(self) -> None:
+        settings = self.stream.sparkSession.conf
+        usual = settings.get("spark.sql.shuffle.partitions")
+        settings.set("spark.sql.shuffle.partitions", state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.table.location}/_stream")
+        finally:
+            settings.set("spark.sql.shuffle.partitions", usual)
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process all that has arrived, then stop. The table exists afterwards, if only empty."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         if not self.table.exists():
             self.store(small_table(self.table.spark, [], self.stream.schema), batch=-1)
 

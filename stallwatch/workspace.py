@@ -10,7 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -98,7 +98,7 @@ def with_total(rows: DataFrame, **amounts: Column) -> tuple[DataFrame, Callable[
     """The same rows, and a function that tells the sums of `amounts` once they are written."""
     seen = Observation()
     sums = [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
-    return rows.observe(seen, *sums), lambda: seen.get
+    return rows.observe(seen, *sums), cache(lambda: seen.get)
 
 
 def with_counter(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:

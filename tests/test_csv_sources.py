@@ -69,6 +69,12 @@ def test_record_may_span_many_splits(spark, configure, tmp_path):
     assert bag(rows) == bag([(1, "M1", "H1", note), (2, "M2", "H2", "x")])
 
 
+def test_header_may_span_lines(spark, tmp_path):
+    root = write(tmp_path, {shard(2024): f'"a\n\nnote",{HEADER}\n"x\ny",M1,H1,2024\n'})
+    rows = Drop(spark, root).read(ASSIGNMENTS).drop("source_file")
+    assert bag(rows) == bag([(1, "M1", "H1", "2024")])
+
+
 def test_only_whole_names_in_the_right_folder_count(spark, tmp_path):
     decoys = [shard(24), shard(202403), shard("２０２４"), shard(2024) + ".bak", shard(2024).lower()]
     years = range(1900, 2025)

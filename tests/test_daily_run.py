@@ -50,7 +50,8 @@ def test_run_publishes_and_logs_every_output(spark, scenario_dir, output_dir, ca
     outputs = Outputs(spark, output_dir)
     assert {stage: rows.total() for stage, rows in stored(outputs).items()} == ROW_COUNTS
     assert {f"{stage}: {rows} rows" for stage, rows in ROW_COUNTS.items()} <= set(caplog.messages)
-    assert "stalled_reps: 5 rows, 1 of them suppressed" in caplog.messages
+    assert "new_buyer_cohort 6" in caplog.text and "stalled_reps 5" in caplog.text
+    assert "suppressed_rows 1" in caplog.text
     assert "Pattern Sα-2, 面会: 1 rows" in caplog.messages
     cells = outputs.doctor_report.read().select("doctor_id", "note", "meeting_request_date")
     assert sorted(cells.collect()) == [

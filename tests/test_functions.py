@@ -61,7 +61,7 @@ def test_ids_lose_only_their_outer_white_space(spark):
         "H1\xa0": "H1",
         "H1\n": "H1",
         "~a b~": "~a b~",
-        "ＮＥＷ ": "ＮＥＷ",
+        "ＮＥＷ\u2003": "ＮＥＷ",
         "à": "à",
         "\u200bH1": "\u200bH1",
         "": None,

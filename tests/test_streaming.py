@@ -126,6 +126,15 @@ def test_shards_are_loaded_once_however_old(spark, tmp_path):
     )
 
 
+def test_state_partitions_apply_to_the_stream_alone(spark, tmp_path):
+    write_table(tmp_path / "inbox" / "log.parquet", "contact_log", awkward_tables()["contact_log"])
+    stream = watch(spark, str(tmp_path / "inbox"), CONTACT_LOG)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    SuppressionTable(stream, str(tmp_path / "table"), DEFAULT_RULES).catch_up(state_partitions=2)
+    assert len(list((tmp_path / "table/_stream/state/0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_table_is_empty_until_something_arrives(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     stream = watch(spark, str(tmp_path / "inbox"), CONTACT_LOG)
