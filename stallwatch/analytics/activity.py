@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.codes import has_reader, is_fixed
+from stallwatch.functions.codes import has_reader
 from stallwatch.functions.times import clock_seconds, day_of, seconds_between
 from stallwatch.operators.calendar import daily_series
 from stallwatch.operators.rows import complete
+from stallwatch.plans.doctors import fixed_meetings
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import DOCTOR_CHATS, MEETINGS, REP_CHATS
 from stallwatch.sources.tables import load, load_all
@@ -51,8 +52,7 @@ def count_engaged_doctors(doctor_chats: DataFrame, meetings: DataFrame, rules: R
     An engaged day counts its doctor until the window has passed or the doctor's next engaged day
     takes over. These stretches never overlap, so they can be summed without counting distinctly.
     """
-    fixed = meetings.where(is_fixed()).selectExpr("doctor_id", "requested_at AS updated_at")
-    engaged = doctor_chats.select(fixed.columns).unionByName(fixed)
+    engaged = doctor_chats.select("doctor_id", "updated_at").union(fixed_meetings(meetings))
     days = complete(engaged, "doctor_id", "updated_at").select(
         "doctor_id", day_of("updated_at").alias("day")
     )

@@ -9,16 +9,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from stallwatch.jobs import BATCH_JOBS, STREAM_JOBS
+from stallwatch.jobs import BATCH_JOBS
 from stallwatch.plans.daily_run import daily_followup_run, run_from_drop
 from stallwatch.plans.outputs import SHEET_HEADERS
 from stallwatch.rules import Rules
 from stallwatch.session import build_session
 from stallwatch.sinks.tables import Table
-from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, SOURCES
+from stallwatch.sources.catalog import SOURCES
 from stallwatch.sources.drop import Drop
-from stallwatch.sources.tables import load
-from stallwatch.streaming.jobs import watch
+from stallwatch.streaming.inbox import STREAM_JOBS, Inbox
 from stallwatch.workspace import output_location, release
 
 log = logging.getLogger(__name__)
@@ -69,19 +68,9 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    inbox = arguments.inbox
-    offered = {
-        **{s.name: lambda s=s: watch(spark, f"{inbox}/{s.name}.parquet", s) for s in SOURCES},
-        "doctors": lambda: load(spark, inbox, DOCTORS),
-        "spark": lambda: spark,
-        "folder": lambda: f"{inbox}/{ASSIGNMENTS.folder}",
-        "source": lambda: ASSIGNMENTS,
-        "location": lambda: output_location(spark, arguments.output, f"streams/{arguments.name}"),
-        "rules": lambda: _rules(arguments),
-    }
-    job_type = STREAM_JOBS[arguments.name]
-    wanted = inspect.signature(job_type).parameters
-    job_type(**{name: offered[name]() for name in wanted if name in offered}).catch_up()
+    inbox = Inbox(spark, arguments.inbox, _rules(arguments))
+    location = output_location(spark, arguments.output, f"streams/{arguments.name}")
+    STREAM_JOBS[arguments.name](inbox, location).catch_up()
     return 0
 
 

@@ -1,4 +1,4 @@
-"""The jobs that the command line offers, by name."""
+"""The batch jobs that the command line offers, by name."""
 
 from stallwatch.analytics.activity import rep_chat_sessions, rolling_active_doctors
 from stallwatch.analytics.contacts import (
@@ -71,9 +71,6 @@ from stallwatch.plans.what_if import (
 )
 from stallwatch.sketches.audiences import approx_active_doctor_rollup, approx_rep_audience
 from stallwatch.sketches.senders import approx_chat_gap_quantiles, approx_heavy_senders
-from stallwatch.streaming.doctors import DoctorActivity, HospitalWeeklyChats
-from stallwatch.streaming.ingest import MeetingDedup, ShardIngest
-from stallwatch.streaming.reps import SilentBuyers, StallState, SuppressionTable
 from stallwatch.upkeep.contact_log import contact_log_append
 from stallwatch.upkeep.coverage import coverage_incremental_merge
 from stallwatch.upkeep.registry import rep_office_history, rep_registry_upsert
@@ -150,13 +147,3 @@ BATCH_JOBS = {
     "rep_segments": rep_segments,
     "contact_uplift_model": contact_uplift_model,
 }
-
-STREAM_JOBS = {
-    "shard_ingest": ShardIngest,
-    "meeting_dedup": MeetingDedup,
-    "stall_state": StallState,
-    "silent_buyers": SilentBuyers,
-    "suppression_table": SuppressionTable,
-    "doctor_activity": DoctorActivity,
-    "hospital_weekly_chats": HospitalWeeklyChats,
-}

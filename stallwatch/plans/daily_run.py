@@ -67,13 +67,13 @@ class DailyRun:
 
     def publish_reports(self) -> DataFrame:
         """Work out the list and publish the reports on doctors; returns the list with advice."""
-        listed, active = opportunities.listed_and_active(self.inputs, self.rules)
+        listed, active = self._together(
+            lambda: priority.listed_buyers(self.inputs, self.rules), self._publish_doctor_activity
+        )
         advised, *_ = self._together(
             lambda: self._advise(listed, active),
-            lambda: self._publish("active_doctors", active),
             lambda: self._publish("doctors_at_purchased", at_purchased_hospitals(active, listed)),
             lambda: self._publish("doctors_at_other", at_other_hospitals(listed, self.inputs)),
-            self._update_doctor_report,
         )
         return advised
 
@@ -83,10 +83,21 @@ class DailyRun:
             log.info("%s, %s: %d rows", cell.pattern, cell.reason, cell.row_count)
         return advised
 
-    def _update_doctor_report(self) -> None:
+    def _publish_doctor_activity(self) -> DataFrame:
+        """Publish the two reports that do not depend on the list; returns the active doctors."""
+        inputs = self.inputs
+        activity = materialize(doctors.latest_activity(inputs.doctor_chats, inputs.meetings))
+        active, _ = self._together(
+            lambda: materialize(doctors.select_active_doctors(inputs, self.rules, activity)),
+            lambda: self._update_doctor_report(activity),
+        )
+        self._publish("active_doctors", active)
+        return active
+
+    def _update_doctor_report(self, activity: DataFrame) -> None:
         if self.updates_doctor_report:
-            report, inputs = self.outputs.doctor_report, self.inputs
-            rows = doctors.write_back_meeting_dates(report, inputs.doctors, inputs.meetings)
+            report = self.outputs.doctor_report
+            rows = doctors.write_back_meeting_dates(report, self.inputs.doctors, activity)
             log.info("meeting_date_writeback: %d rows", rows)
 
     def _publish(self, stage: str, rows: DataFrame) -> None:

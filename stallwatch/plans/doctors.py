@@ -17,15 +17,19 @@ DOCTOR_SOURCES = (DOCTORS, DOCTOR_CHATS, MEETINGS)
 ACTIVITY_COLUMNS = ["last_message_at", "last_meeting_at"]
 
 
+def fixed_meetings(meetings: DataFrame) -> DataFrame:
+    """The doctor and request time of every fixed meeting, whoever asked for it."""
+    return meetings.where(is_fixed()).selectExpr("doctor_id", "requested_at AS last_meeting_at")
+
+
 def latest_activity(doctor_chats: DataFrame, meetings: DataFrame) -> DataFrame:
     """Per doctor with either: the latest chat, and the latest request of a fixed meeting.
 
     Works on streams as well as on tables.
     """
     chats = doctor_chats.selectExpr("doctor_id", "updated_at AS last_message_at")
-    fixed = meetings.where(is_fixed()).selectExpr("doctor_id", "requested_at AS last_meeting_at")
     return (
-        stack([chats, fixed])
+        stack([chats, fixed_meetings(meetings)])
         .where(F.isnotnull("doctor_id"))
         .groupBy("doctor_id")
         .agg(*(F.max(name).alias(name) for name in ACTIVITY_COLUMNS))
@@ -33,20 +37,26 @@ def latest_activity(doctor_chats: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
-def enrich_doctors(doctors: DataFrame, doctor_chats: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Every doctor row with the doctor's latest activity, in place of any earlier copy of it."""
+def enrich_doctors(doctors: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every doctor row with the doctor's `latest_activity`, in place of any earlier copy of it."""
     doctors = doctors.drop(*ACTIVITY_COLUMNS)
-    enriched = lookup(doctors, latest_activity(doctor_chats, meetings), "doctor_id", "left")
+    enriched = lookup(doctors, activity, "doctor_id", "left")
     return enriched.select(*map(quoted, doctors.columns), *ACTIVITY_COLUMNS)
 
 
-def select_active_doctors(inputs: Inputs, rules: Rules) -> DataFrame:
-    """Enriched rows of real doctors who were online lately and ever chatted or fixed a meeting."""
+def select_active_doctors(
+    inputs: Inputs, rules: Rules, activity: DataFrame | None = None
+) -> DataFrame:
+    """Enriched rows of real doctors who were online lately and ever chatted or fixed a meeting.
+
+    A caller that has the `latest_activity` already can pass it in.
+    """
+    if activity is None:
+        activity = latest_activity(inputs.doctor_chats, inputs.meetings)
     online = inputs.doctors.where(
         rules.is_recent_access() & ~rules.is_test_place() & ~rules.is_test_user()
     )
-    enriched = enrich_doctors(online, inputs.doctor_chats, inputs.meetings)
-    return enriched.dropna(how="all", subset=ACTIVITY_COLUMNS)
+    return enrich_doctors(online, activity).dropna(how="all", subset=ACTIVITY_COLUMNS)
 
 
 def count_active_doctors(inputs: Inputs, rules: Rules) -> DataFrame:
@@ -84,13 +94,15 @@ def adopt_doctor_report(report: Table, data_dir: str) -> None:
         report.replace(read_table(report.spark, data_dir, "doctor_report"))
 
 
-def write_back_meeting_dates(report: Table, doctors: DataFrame, meetings: DataFrame) -> int:
-    """Refresh `meeting_request_date` for the known doctors in a report that must exist."""
-    fixed = meetings.where(is_fixed()).select("doctor_id", "requested_at")
+def write_back_meeting_dates(report: Table, doctors: DataFrame, activity: DataFrame) -> int:
+    """Refresh `meeting_request_date` for the known doctors in a report that must exist.
+
+    The new value is the doctor's latest `last_meeting_at` in `activity`, or blank.
+    """
     dates = (
-        stack([doctors.select("doctor_id", F.lit(True).alias("is_known")), fixed])
+        stack([doctors.select("doctor_id", F.lit(True).alias("is_known")), activity])
         .groupBy("doctor_id")
-        .agg(F.max("is_known").alias("is_known"), F.max("requested_at").alias("latest"))
+        .agg(F.max("is_known").alias("is_known"), F.max("last_meeting_at").alias("latest"))
         .where("is_known")
         .select("doctor_id", as_text("latest").alias("meeting_request_date"))
     )
@@ -99,7 +111,8 @@ def write_back_meeting_dates(report: Table, doctors: DataFrame, meetings: DataFr
 
 def doctor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every doctor the time of their latest chat and latest fixed meeting request."""
-    return enrich_doctors(*load_all(spark, data_dir, *DOCTOR_SOURCES))
+    doctors, doctor_chats, meetings = load_all(spark, data_dir, *DOCTOR_SOURCES)
+    return enrich_doctors(doctors, latest_activity(doctor_chats, meetings))
 
 
 def active_doctors(
@@ -115,7 +128,8 @@ def meeting_date_writeback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the meeting dates in the hand-kept doctor report and return it as stored."""
+    doctors, meetings = load_all(spark, data_dir, DOCTORS, MEETINGS)
     report = Outputs(spark, output_dir).doctor_report
     adopt_doctor_report(report, data_dir)
-    write_back_meeting_dates(report, *load_all(spark, data_dir, DOCTORS, MEETINGS))
+    write_back_meeting_dates(report, doctors, fixed_meetings(meetings))
     return report.read()

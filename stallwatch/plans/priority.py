@@ -43,12 +43,12 @@ LIST_COLUMNS = [*_PURCHASE, *_REQUESTS, *_CHATS, "reason"]
 
 
 def focus_on_buyers(inputs: Inputs, purchased: Column) -> Inputs:
-    """Thin the inputs out to about the reps with a live purchase that meets `purchased`.
+    """Thin the other inputs out to about the reps whose only live purchase meets `purchased`.
 
     Most history belongs to other reps. It is dropped at the scan, before any time is parsed.
     """
-    buyers = inputs.purchases.where(is_live() & purchased)
-    names = ("purchases", "reps", "assignments", "meetings", "rep_chats", "contact_log")
+    buyers = _live_purchases(inputs).where((F.col("live_purchases") == 1) & purchased)
+    names = ("reps", "assignments", "meetings", "rep_chats", "contact_log")
     tables = {name: getattr(inputs, name) for name in names if getattr(inputs, name) is not None}
     return replace(inputs, **{name: sieve(rows, buyers, "rep_id") for name, rows in tables.items()})
 
@@ -59,20 +59,20 @@ def describe_buyers(inputs: Inputs) -> DataFrame:
     The purchase columns are meaningful where `live_purchases` is 1. `registrations` and
     `assigned_hospital_count` are null for a rep who is absent from those exports.
     """
-    buyers = (
-        inputs.purchases.where(is_live())
-        .groupBy("rep_id")
-        .agg(
-            F.count("*").alias("live_purchases"),
-            *(F.max(name).alias(name) for name in ("rep_name", "hospital_id", "purchased_at")),
-        )
-    )
     registrations = inputs.reps.groupBy("rep_id").agg(F.count("*").alias("registrations"))
-    return buyers.join(registrations, "rep_id", "left").join(
-        count_hospitals(inputs.assignments), "rep_id", "left"
+    return (
+        _live_purchases(inputs)
+        .join(registrations, "rep_id", "left")
+        .join(count_hospitals(inputs.assignments), "rep_id", "left")
     )
 
 
+def _live_purchases(inputs: Inputs) -> DataFrame:
+    details = [F.max(name).alias(name) for name in ("rep_name", "hospital_id", "purchased_at")]
+    by_rep = inputs.purchases.where(is_live()).groupBy("rep_id")
+    return by_rep.agg(F.count("*").alias("live_purchases"), *details)
+
+
 def eligible_buyers(inputs: Inputs, rules: Rules) -> DataFrame:
     """Registered reps with a single live purchase, of any age, who cover enough hospitals."""
     return (

@@ -71,6 +71,10 @@ class Table(_ParquetOutput):
         """Add `rows`, creating the table if it is missing."""
         return self._write(rows, self._folders_to_extend(rows), batch)
 
+    def compact(self) -> int:
+        """Rewrite a table that appends have spread over many folders."""
+        return self.replace(self.read())
+
     def replace_partitions(self, rows: DataFrame, days: Iterable) -> int:
         """Put `rows` in the place of the given days, also of those for which there are no rows."""
         replaced = tuple(f"/{self.partition_by}={day}" for day in days)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.times import week_of
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import lookup, sieve, stack
 from stallwatch.operators.rows import complete
 from stallwatch.plans.doctors import latest_activity
 from stallwatch.sinks.tables import KeyedTable
 from stallwatch.sources.catalog import DOCTOR_CHATS, MEETINGS
 from stallwatch.streaming.jobs import StreamJob, UpsertJob
+from stallwatch.workspace import discard, materialize
 
 
 class DoctorActivity(UpsertJob):
@@ -41,12 +42,13 @@ class HospitalWeeklyChats(StreamJob):
         by_doctor = rows.groupBy("doctor_id", week_of("updated_at").alias("week_start")).agg(
             F.count("*").alias("chat_rows"), F.max("updated_at").alias("last_chat_at")
         )
-        counts = lookup(by_doctor, self.homes, "doctor_id")
+        counts = added = materialize(lookup(by_doctor, self.homes, "doctor_id"))
         if self.table.exists():
-            counts = counts.unionByName(self.table.read(), allowMissingColumns=True)
+            counts = stack([added, sieve(self.table.read(), added, *self.table.keys)])
         totals = counts.groupBy(self.table.keys).agg(
             F.sum("chat_rows").alias("chat_rows"),
             F.max("last_chat_at").alias("last_chat_at"),
             F.count("doctor_id").alias("additions"),
         )
         self.table.upsert(totals.where("additions > 0").drop("additions"), batch)
+        discard(added)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.times import month_of
+from stallwatch.operators.joins import sieve
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import MEETINGS, Source
 from stallwatch.sources.csv_files import CsvScan
-from stallwatch.streaming.jobs import StreamJob
+from stallwatch.streaming.jobs import ANY_FILE_AGE, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ class ShardIngest(StreamJob):
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(pathGlobFilter=source.file_pattern, maxFilesPerTrigger=files_per_batch)
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", ANY_FILE_AGE)
             .load(folder)
         )
         super().__init__(arrivals.select("path"), Table(spark, location))
@@ -83,5 +84,6 @@ class MeetingDedup(StreamJob):
         unseen = requests.distinct()
         if self.table.exists():
             (months,) = requests.agg(F.collect_set("request_month")).first()
-            unseen = unseen.subtract(self.table.read().where(F.col("request_month").isin(months)))
+            stored = self.table.read().where(F.col("request_month").isin(months))
+            unseen = unseen.subtract(sieve(stored, requests, *MEETINGS.headers))
         return unseen.hint("rebalance", "request_month")

@@ -9,12 +9,15 @@ from stallwatch.sinks.tables import KeyedTable, Table
 from stallwatch.sources.catalog import Source
 from stallwatch.workspace import small_table
 
+# By default Spark ignores a new file that is dated over a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def watch(
     spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
     """The uncleaned rows of an export, as Parquet files with them land in a folder."""
-    reader = spark.readStream.schema(source.schema)
+    reader = spark.readStream.schema(source.schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

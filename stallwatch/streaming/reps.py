@@ -80,20 +80,28 @@ class SilentBuyers(UpsertJob):
 class SuppressionTable(UpsertJob):
     """The day from which each contacted rep may be contacted again.
 
-    An entry dated after the run date is taken for a mistake and ignored.
+    An entry dated after the run date does not count. Its day is kept aside, so that it does once
+    the job is resumed with a run date that has reached it.
     """
 
     def __init__(self, contact_log: DataFrame, location: str, rules: Rules):
-        contacts = complete(CONTACT_LOG.clean(contact_log), "rep_id", "sent_at")
-        latest = (
-            contacts.where(rules.age("sent_at") >= 0)
+        day, is_ahead = day_of("sent_at"), rules.age("sent_at") < 0
+        days = (
+            complete(CONTACT_LOG.clean(contact_log), "rep_id", "sent_at")
             .groupBy("rep_id")
-            .agg(F.max(day_of("sent_at")).alias("last_contact_day"))
-            .withColumn("eligible_from", F.date_add("last_contact_day", rules.contact_days + 1))
+            .agg(
+                F.max(F.when(~is_ahead, day)).alias("last_day"),
+                F.collect_set(F.when(is_ahead, day)).alias("days_ahead"),
+            )
         )
-        super().__init__(latest, location, ["rep_id"])
+        super().__init__(days, location, ["rep_id"])
         self.rules = rules
 
     def read(self) -> DataFrame:
-        suppressed = self.rules.is_recent_contact("last_contact_day")
-        return self.table.read().withColumn("suppressed", suppressed)
+        reached = F.filter("days_ahead", lambda day: self.rules.age(day) >= 0)
+        latest = F.greatest("last_day", F.array_max(reached)).alias("last_contact_day")
+        verdict = {
+            "eligible_from": F.date_add("last_contact_day", self.rules.contact_days + 1),
+            "suppressed": self.rules.is_recent_contact("last_contact_day"),
+        }
+        return self.table.read().select("rep_id", latest).dropna().withColumns(verdict)

@@ -15,10 +15,11 @@ def spark(tmp_path_factory):
     """The zone is one with daylight saving, on which no result may depend."""
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.default.parallelism": "3",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",

@@ -7,10 +7,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.plain_sql import standalone_sql
 from stallwatch.sources.catalog import COUNT_COLUMNS, SOURCES
+from stallwatch.workspace import small_table
 
 FURTHER_COLUMNS = {
     "reps": ["source_file"],
@@ -46,6 +47,11 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """The rows in several partitions; with a single one Spark would leave out every shuffle."""
+    return small_table(spark, rows, schema).repartition(3)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floats cut to ten significant digits."""
 

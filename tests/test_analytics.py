@@ -9,8 +9,7 @@ from stallwatch.analytics.contacts import contact_outcomes, replay_cooldown, sug
 from stallwatch.analytics.suggestions import ranked_candidates_export, suggestion_allocation
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sinks.reports import Report
-from stallwatch.workspace import small_table
-from tests.support import bag, sql_rows, write_table
+from tests.support import bag, frame, sql_rows, write_table
 
 
 def test_allocation_equals_the_sequential_walk(spark, data_dir):
@@ -40,7 +39,7 @@ def test_export_files_follow_the_total_order(spark, configure, sample_dir, tmp_p
 def test_cooldown_follows_a_long_chain(spark):
     start = datetime(2000, 1, 1, 12)
     contacts = [("M1", start + timedelta(days)) for days in range(5000)]
-    log = small_table(spark, contacts * 2, "rep_id string, sent_at timestamp_ntz")
+    log = frame(spark, contacts * 2, "rep_id string, sent_at timestamp_ntz")
 
     def day(number: int) -> date:
         return start.date() + timedelta(number)

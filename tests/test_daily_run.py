@@ -10,7 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallwatch.plans.daily_run import DailyRun, daily_followup_run, run_from_drop
-from stallwatch.plans.doctors import enrich_doctors, write_back_meeting_dates
+from stallwatch.plans.doctors import (
+    enrich_doctors,
+    fixed_meetings,
+    latest_activity,
+    write_back_meeting_dates,
+)
 from stallwatch.plans.opportunities import suggested_hospitals
 from stallwatch.plans.outputs import Outputs
 from stallwatch.plans.priority import priority_list
@@ -18,9 +23,8 @@ from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import MissingColumnError
 from stallwatch.sources.tables import load_inputs
-from stallwatch.workspace import small_table
 from tests.scenario import PRIORITY_REPORT, ROW_COUNTS, TABLES, write_drop
-from tests.support import bag, write_table, write_tables
+from tests.support import bag, frame, write_table, write_tables
 
 
 @pytest.fixture
@@ -119,7 +123,7 @@ def test_blank_output_folder_is_refused(spark, scenario_dir):
 def test_suggestions_replace_their_columns_and_leave_the_rest(spark, scenario_dir, output_dir):
     report = Outputs(spark, output_dir).priority_list
     rows = [("M3", "outdated", "call first"), ("M99", "outdated", "NA")]
-    report.replace(small_table(spark, rows, "rep_id string, pattern string, remark string"))
+    report.replace(frame(spark, rows, "rep_id string, pattern string, remark string"))
     suggested_hospitals(spark, scenario_dir, output_dir)
     columns = report.read().columns
     assert columns == ["rep_id", "pattern", "remark", "suggested_names", "suggested_ids"]
@@ -136,16 +140,17 @@ def test_empty_report_still_gets_all_headers(spark, empty_dir, output_dir):
 def test_write_back_needs_its_target_and_appends_a_missing_column(spark, scenario_dir, output_dir):
     inputs, report = load_inputs(spark, scenario_dir), Table(spark, output_dir)
     with pytest.raises(FileNotFoundError):
-        write_back_meeting_dates(report, inputs.doctors, inputs.meetings)
-    report.replace(small_table(spark, [("D3",), ("D3",), (None,)], "doctor_id string"))
+        write_back_meeting_dates(report, inputs.doctors, fixed_meetings(inputs.meetings))
+    report.replace(frame(spark, [("D3",), ("D3",), (None,)], "doctor_id string"))
     for _ in range(2):
-        write_back_meeting_dates(report, inputs.doctors, inputs.meetings)
+        write_back_meeting_dates(report, inputs.doctors, fixed_meetings(inputs.meetings))
         assert bag(report.read()) == bag([("D3", "2024-03-10 00:00:00")] * 2 + [(None, None)])
 
 
 def test_enriching_twice_equals_enriching_once(spark, scenario_dir):
     inputs = load_inputs(spark, scenario_dir)
-    once = enrich_doctors(inputs.doctors, inputs.doctor_chats, inputs.meetings)
-    twice = enrich_doctors(once, inputs.doctor_chats, inputs.meetings)
+    activity = latest_activity(inputs.doctor_chats, inputs.meetings)
+    once = enrich_doctors(inputs.doctors, activity)
+    twice = enrich_doctors(once, activity)
     assert (twice.columns, bag(twice)) == (once.columns, bag(once))
     assert once.where("doctor_id = 'D1'").first().last_message_at == datetime(2023, 10, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.text import as_text, clean_id, is_junk_column, read_count, trimmed
 from stallwatch.functions.times import read_log_time, read_time, seconds_between, week_of
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.workspace import small_table
+from tests.support import frame
 
 READABLE_TIMES = {
     "2024-03-05 09:03:07": datetime(2024, 3, 5, 9, 3, 7),
@@ -50,7 +50,7 @@ LOG_TIMES = {
 
 
 def apply(spark, function, values) -> dict:
-    rows = small_table(spark, [(value,) for value in values], "`a.b` string")
+    rows = frame(spark, [(value,) for value in values], "`a.b` string")
     return dict(rows.select("`a.b`", function("a.b")).collect())
 
 
@@ -117,7 +117,7 @@ def test_purchase_windows_end_when_the_run_date_begins(spark):
         "2024-03-31 00:00:01": (False, False),
         None: (False, False),
     }
-    rows = small_table(spark, [(text,) for text in expected], "text string")
+    rows = frame(spark, [(text,) for text in expected], "text string")
     flags = F.struct(DEFAULT_RULES.is_recent_purchase(), DEFAULT_RULES.is_new_purchase())
     result = rows.withColumn("purchased_at", read_time("text")).select("text", flags)
     assert dict(result.collect()) == expected

@@ -16,8 +16,7 @@ from stallwatch.models.segments import cluster_profiles, rep_segments
 from stallwatch.models.uplift import contact_uplift_model
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sources.tables import load_inputs
-from stallwatch.workspace import small_table
-from tests.support import bag, sql_rows, write_tables
+from tests.support import bag, frame, sql_rows, write_tables
 
 
 def assert_predicts(rows, min_auc: float, max_bias: float) -> None:
@@ -96,7 +95,7 @@ def test_segments_count_the_activity_of_registered_reps(spark, awkward_dir):
 
 def test_identical_reps_share_one_segment(spark):
     schema = "rep_id string, hospital_count int, request_rows int, chat_rows int, read_rows int"
-    profiles = small_table(spark, [(rep, 2, 0, 5, 1) for rep in "abc"], schema)
+    profiles = frame(spark, [(rep, 2, 0, 5, 1) for rep in "abc"], schema)
     assert [row.segment for row in cluster_profiles(profiles).collect()] == [0, 0, 0]
 
 
@@ -131,7 +130,7 @@ def test_recommender_fills_up_from_other_regions(spark):
     everywhere = [("all", f"H{n}") for n in range(30)]
     nearly = [("nearly", f"H{n}") for n in range(28)]
     pairs = [*everywhere, *nearly, ("one", "H0"), ("two", "H29"), ("two", "H28")]
-    rows = recommend(small_table(spark, pairs, "rep_id string, hospital_id string")).collect()
+    rows = recommend(frame(spark, pairs, "rep_id string, hospital_id string")).collect()
     assert_recommends_new_hospitals(rows, pairs)
 
 

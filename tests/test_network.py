@@ -7,8 +7,7 @@ import pytest
 
 from stallwatch.network.influence import doctor_influence_rank
 from stallwatch.network.territories import find_regions, find_territories, territory_components
-from stallwatch.workspace import small_table
-from tests.support import bag, run_sql, sql_rows
+from tests.support import bag, frame, run_sql, sql_rows
 
 ASSIGNMENT_SCHEMA = "rep_id string, hospital_id string"
 
@@ -45,7 +44,7 @@ def test_territories_follow_long_chains_and_keep_equal_ids_apart(spark):
     chain = [(f"c{n}", f"c{n + step}") for n in range(1500) for step in (0, 1)]
     star = [(f"s{n}", "hub") for n in range(500)]
     links = [*chain, *star, *star, ("x", "y"), ("y", "x"), ("x", None), (None, "hub")]
-    found = find_territories(small_table(spark, links, ASSIGNMENT_SCHEMA))
+    found = find_territories(frame(spark, links, ASSIGNMENT_SCHEMA))
     assert bag(found) == bag(walk_territories(links))
 
 
@@ -55,7 +54,7 @@ def test_regions_recover_planted_groups_despite_a_hub(spark):
         for rep in (f"{group}/r{number}" for number in range(40)):
             links += [(rep, f"{group}/h{number}") for number in draw.sample(range(10), 4)]
             links += [(rep, "hub")] * (draw.random() < 0.3)
-    members = find_regions(small_table(spark, links, ASSIGNMENT_SCHEMA)).collect()
+    members = find_regions(frame(spark, links, ASSIGNMENT_SCHEMA)).collect()
 
     assert bag(row[:2] for row in members) == bag(neighbours_of(links, "rep", "hospital"))
     planted = [(row.member_id.split("/")[0], row.region_id) for row in members]

@@ -16,8 +16,7 @@ from stallwatch.operators.matching import greedy_matching
 from stallwatch.operators.ranking import number_rows_and_groups
 from stallwatch.operators.similarity import similar_sets
 from stallwatch.operators.timeline import accumulate_as_of, flag_event_within, neighbouring_times
-from stallwatch.workspace import small_table
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @pytest.fixture(autouse=True)
@@ -45,8 +44,8 @@ def moment(draw: random.Random) -> datetime:
 
 
 def test_lookup_never_matches_nulls(spark):
-    rows = small_table(spark, [(1,), (1,), (2,), (None,)], "key int")
-    table = small_table(spark, [(1, "a"), (None, "b")], "key bigint, value string")
+    rows = frame(spark, [(1,), (1,), (2,), (None,)], "key int")
+    table = frame(spark, [(1, "a"), (None, "b")], "key bigint, value string")
     expected = [(1, "a"), (1, "a"), (2, None), (None, None)]
     assert bag(lookup(rows, table, "key", "left")) == bag(expected)
     assert bag(lookup(rows, table, "key", "left_anti")) == bag([(2,), (None,)])
@@ -66,8 +65,8 @@ def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark, draw):
     left.append((None, 0))
     right.append((None, 0))
     joined = tiled_join(
-        small_table(spark, left, "key int, a int"),
-        small_table(spark, right, "key int, b int"),
+        frame(spark, left, "key int, a int"),
+        frame(spark, right, "key int, b int"),
         "key",
         tile_rows=7,
     ).withColumn("task", F.spark_partition_id())
@@ -79,11 +78,11 @@ def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark, draw):
 
 def test_triangles_cover_narrow_and_wide_members(spark, draw):
     pairs, covers, works = ({(key(draw), key(draw)) for _ in range(150)} for _ in range(3))
-    narrow, wide = split_links(small_table(spark, works, "b int, via int"), "b")
+    narrow, wide = split_links(frame(spark, works, "b int, via int"), "b")
     assert wide is not None and narrow.count() > 0
     found = triangles(
-        small_table(spark, pairs, "a int, b int"),
-        small_table(spark, covers, "a int, via int"),
+        frame(spark, pairs, "a int, b int"),
+        frame(spark, covers, "a int, via int"),
         narrow,
         wide,
     )
@@ -94,7 +93,7 @@ def test_triangles_cover_narrow_and_wide_members(spark, draw):
 
 def test_rows_are_numbered_across_ranges(spark, draw):
     rows = sorted({(key(draw), -draw.randrange(999)) for _ in range(400)})
-    table = small_table(spark, [(k, -value) for k, value in rows], "key int, value int")
+    table = frame(spark, [(k, -value) for k, value in rows], "key int, value int")
     numbered = number_rows_and_groups(table, "key", [F.desc("value")], "number", "rank")
     seen, expected = Counter(), []
     for number, (k, value) in enumerate(rows, 1):
@@ -105,7 +104,7 @@ def test_rows_are_numbered_across_ranges(spark, draw):
 
 def test_neighbouring_times_cross_months(spark, draw):
     events = [(key(draw), moment(draw)) for _ in range(200)]
-    table = small_table(spark, events, "key int, at timestamp_ntz")
+    table = frame(spark, events, "key int, at timestamp_ntz")
     expected = [(*b, a[1]) for a, b in pairwise(sorted(set(events))) if a[0] == b[0]]
     assert bag(neighbouring_times(table, "key", "at", "before")) == bag(expected)
 
@@ -124,8 +123,8 @@ def test_as_of_join(spark, draw, monkeypatch, combine, fold, forward, max_hot_ke
     rows = list({(key(draw), moment(draw)) for _ in range(150)})
     events = [(key(draw), moment(draw), draw.randrange(1000)) for _ in range(120)]
     result = accumulate_as_of(
-        small_table(spark, rows, "key int, at timestamp_ntz"),
-        small_table(spark, events, "key int, at timestamp_ntz, value int"),
+        frame(spark, rows, "key int, at timestamp_ntz"),
+        frame(spark, events, "key int, at timestamp_ntz, value int"),
         ["key"],
         "at",
         combine,
@@ -143,8 +142,8 @@ def test_event_within_a_span_includes_both_ends(spark, draw):
     rows = [(k, start) for k in range(3) for start in range(-40, 40)]
     events = [(draw.randrange(2), draw.randrange(-40, 40)) for _ in range(9)]
     flagged = flag_event_within(
-        small_table(spark, rows, "key int, start bigint"),
-        small_table(spark, events, "key int, second bigint"),
+        frame(spark, rows, "key int, start bigint"),
+        frame(spark, events, "key int, second bigint"),
         ["key"],
         F.col("start"),
         7,
@@ -159,7 +158,7 @@ def test_event_within_a_span_includes_both_ends(spark, draw):
 def test_daily_series_carries_levels_across_years(spark):
     first, last = date(2021, 12, 30), date(2024, 1, 2)
     changes = {first: 5, date(2022, 1, 1): -2, date(2024, 1, 1): 4, date(2024, 1, 3): 9}
-    table = small_table(spark, changes.items(), "calendar_day date, level int")
+    table = frame(spark, changes.items(), "calendar_day date, level int")
     series = daily_series(table.withColumn("flow", F.col("level")), last, ["level"], ["flow"])
     days = [first + timedelta(n) for n in range((last - first).days + 1)]
     assert bag(series) == bag(
@@ -177,7 +176,7 @@ def test_greedy_matching_equals_the_sequential_walk(spark, draw):
             targets[target] += 1
             expected.append((priority, seekers[seeker]))
     rows = [(*pair, priority) for priority, pair in enumerate(pairs)]
-    table = small_table(spark, rows, "seeker int, target int, priority int")
+    table = frame(spark, rows, "seeker int, target int, priority int")
     granted = greedy_matching(table, ("seeker", 3), ("target", 2))
     assert bag(granted.select("priority", "place")) == bag(expected)
 
@@ -187,7 +186,7 @@ def test_similarity_join_misses_no_pair(spark, draw, threshold):
     sets = [{0, *draw.sample(range(12), draw.randrange(1, 10))} for _ in range(90)]
     sets += [set(range(300)), set(range(100, 320)), *sets[:5]]
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    found = similar_sets(small_table(spark, members, "owner int, item int"), threshold, 4)
+    found = similar_sets(frame(spark, members, "owner int, item int"), threshold, 4)
     assert bag(found) == bag(
         (a, b, len(one & two), len(one & two) / len(one | two))
         for (a, one), (b, two) in combinations(enumerate(sets), 2)

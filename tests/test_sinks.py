@@ -11,8 +11,7 @@ from pyspark.errors import PySparkException
 
 from stallwatch.sinks.reports import Report
 from stallwatch.sinks.tables import KeyedTable, Table
-from stallwatch.workspace import small_table
-from tests.support import bag
+from tests.support import bag, frame
 
 CELLS = (
     st.none()
@@ -34,7 +33,7 @@ def files_of(report: Report) -> list[list[list[str]]]:
 @given(rows=st.lists(st.tuples(CELLS, CELLS), min_size=30, max_size=60))
 def test_report_text_survives_exactly(spark, tmp_path, rows):
     report = Report(spark, str(tmp_path))
-    table = small_table(spark, rows, "a string, `b.c` string")
+    table = frame(spark, rows, "a string, `b.c` string")
     assert report.replace(table) == len(rows)
     expected = bag((a or "", b or "") for a, b in rows)
     assert bag(report.read()) == expected
@@ -75,16 +74,16 @@ def test_append_creates_the_table_and_remembers_its_batch(spark, tmp_path):
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
         table.append(spark.range(1).toDF("other"))
 
-    table.replace(table.read())
-    assert table.has_batch(1)
+    assert table.compact() == 3
+    assert table.has_batch(1) and len(table.current_folders()) == 1
 
 
 def test_replacing_days_clears_those_without_rows_and_keeps_the_others(spark, tmp_path):
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     table, schema = Table(spark, str(tmp_path), partition_by="day"), "day date, note string"
-    old = small_table(spark, [(day, "old") for day in (first, second, third)], schema)
+    old = frame(spark, [(day, "old") for day in (first, second, third)], schema)
     table.replace_partitions(old, [first, second, third])
-    table.replace_partitions(small_table(spark, [(third, "new")], schema), [second, third])
+    table.replace_partitions(frame(spark, [(third, "new")], schema), [second, third])
     assert bag(table.read()) == bag([(first, "old"), (third, "new")])
 
 
@@ -93,7 +92,7 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     updates = [{1: "a", 2: "a", None: "a"}, {2: "b"}, {1: None}, {3: "c"}, {1: "d", None: "d"}]
     for update in updates:
         rows = [(key, value, value is None) for key, value in update.items()]
-        table.upsert(small_table(spark, rows, "key int, value string, is_removed boolean"))
+        table.upsert(frame(spark, rows, "key int, value string, is_removed boolean"))
         expected.update(update)
         assert bag(table.read()) == bag(item for item in expected.items() if item[1])
     assert len(table.current_folders()) == 2

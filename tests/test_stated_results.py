@@ -1,9 +1,11 @@
 """Every batch job whose result plain SQL can state returns that result."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stallwatch.jobs import BATCH_JOBS
 from stallwatch.plain_sql import stated_queries
@@ -27,21 +29,47 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, data_dir), name, data_dir)
+def check_selected_jobs(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Check the job of each selected test, several at once, since a tiny job leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, monkeypatch, name):
-    written, make_writer = [], DataFrameWriter.__init__
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(BATCH_JOBS[name](spark, folder), name, folder)
+
+    return check_selected_jobs(request, compare)
 
-    def record(writer, rows):
-        written.append(rows)
-        make_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    result = BATCH_JOBS[name](spark, empty_dir)
-    for rows in (*written, result):
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    """Besides its result, the plan of every table that a job writes on the way is inspected."""
+    make_writer = DataFrameWriter.__init__
+
+    def scalable(rows: DataFrame) -> DataFrame:
         assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+        return rows
+
+    def run(name: str) -> None:
+        rows = scalable(BATCH_JOBS[name](spark, empty_dir)).collect()
+        assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda new, df: make_writer(new, scalable(df)))
+        return check_selected_jobs(request, run)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_runs_on_empty_tables_with_scalable_plans(empty_runs, name):
+    empty_runs[name].result()

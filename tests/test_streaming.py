@@ -2,12 +2,13 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stallwatch.rules import DEFAULT_RULES
+from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import (
     ASSIGNMENTS,
     CONTACT_LOG,
@@ -126,6 +127,17 @@ def test_shards_are_loaded_once_however_old(spark, tmp_path):
     )
 
 
+def test_entry_dated_ahead_suppresses_once_its_day_has_come(spark, tmp_path):
+    entry = {"rep_id": "M1", "sent_at": "2024-04-02"}
+    write_table(tmp_path / "inbox" / "log.parquet", "contact_log", [entry])
+    stream, location = watch(spark, str(tmp_path / "inbox"), CONTACT_LOG), str(tmp_path / "table")
+    today = SuppressionTable(stream, location, DEFAULT_RULES)
+    today.catch_up()
+    assert today.read().collect() == []
+    later = SuppressionTable(stream, location, Rules(date(2024, 4, 2)))
+    assert later.read().collect() == [("M1", date(2024, 4, 2), date(2024, 5, 3), True)]
+
+
 def test_state_partitions_apply_to_the_stream_alone(spark, tmp_path):
     write_table(tmp_path / "inbox" / "log.parquet", "contact_log", awkward_tables()["contact_log"])
     stream = watch(spark, str(tmp_path / "inbox"), CONTACT_LOG)
