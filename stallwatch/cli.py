@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from stallwatch.jobs import BATCH_JOBS
 from stallwatch.plans.daily_run import daily_followup_run, run_from_drop
-from stallwatch.plans.outputs import SHEET_HEADERS
+from stallwatch.plans.outputs import SHEET_HEADERS, Outputs
 from stallwatch.rules import Rules
 from stallwatch.session import build_session
 from stallwatch.sinks.tables import Table
@@ -39,6 +39,8 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = run_from_drop if arguments.drop else daily_followup_run
     headers = SHEET_HEADERS if arguments.sheet_headers else None
     run(spark, arguments.drop or arguments.tables, arguments.output, _rules(arguments), headers)
+    if arguments.database:
+        Outputs(spark, arguments.output).register_masters(arguments.database)
     return 0
 
 
@@ -95,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--tables", help="folder of Parquet tables")
     origin.add_argument("--drop", help="folder of CSV exports")
     daily.add_argument("--sheet-headers", action="store_true", help="use the sheets' headers")
+    daily.add_argument("--database", help="catalog database that gets views of the masters")
     daily.set_defaults(command=_daily)
 
     check = commands.add_parser("check-drop", help="list a drop's flaws; exits with 1 if any")

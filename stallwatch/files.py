@@ -1,6 +1,7 @@
 """Listings and small files on any file system that Spark is configured for."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,25 +34,19 @@ def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _glob(spark, folder, pattern)]
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, location: str, limit: int = 1 << 30) -> bytes:
+    """The content of a small file, or the first `limit` bytes of a large one."""
     system, path = resolve(spark, location)
-    stream = system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readNBytes(limit))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     system, path = resolve(spark, location)
     draft = path.suffix(".draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not system.rename(draft, path):
         raise OSError(f"could not create {location}")
 

@@ -11,7 +11,7 @@ from stallwatch.workspace import materialize, with_total
 
 SIEVE_BUCKETS = 1 << 21
 TILE_ROWS = 512
-FEW_LINKS = 8
+FEW_LINKS = 32
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

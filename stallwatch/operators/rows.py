@@ -1,4 +1,4 @@
-"""Small helpers that select or add rows."""
+"""Small helpers that select, add or count rows."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,19 @@ def complete(rows: DataFrame, *required: str, keep: Sequence[Column | str] = ())
 def with_null_row(rows: DataFrame) -> DataFrame:
     """The rows and one more of nulls, so that a grouped result also exists for an empty input."""
     return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+
+
+def count_so_far(rows: DataFrame, condition: str, name: str) -> DataFrame:
+    """Add how many rows of the partition, up to and including each row, meet an SQL condition.
+
+    A window would shuffle and sort for this. Here each such row is doubled for a moment, so the
+    count is how far a row's position has moved. The rows must have a fixed order, as in a scan.
+    """
+    position = "monotonically_increasing_id()"
+    return (
+        rows.selectExpr("*", f"{position} AS _position")
+        .selectExpr("*", f"explode(if({condition}, array(false, true), array(true))) AS _is_kept")
+        .selectExpr("*", f"{position} - _position AS {name}")
+        .where("_is_kept")
+        .drop("_position", "_is_kept")
+    )

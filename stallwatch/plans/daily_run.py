@@ -37,6 +37,9 @@ class DailyRun:
     headers: Headers | None = None
     updates_doctor_report: bool = True
 
+    def __post_init__(self) -> None:
+        self.inputs = self.outputs.add_recorded_contacts(self.inputs)
+
     def run(self) -> DataFrame:
         """Publish every output, the priority report last, and return that report as stored."""
         report = self.outputs.doctor_report

@@ -89,9 +89,12 @@ def workplaces(doctors: DataFrame) -> DataFrame:
 
 
 def adopt_doctor_report(report: Table, data_dir: str) -> None:
-    """Start from the hand-kept report in the data folder, unless one is stored already."""
-    if not report.exists():
+    """Store the hand-kept report of the data folder; if that has none, the stored one stays."""
+    try:
         report.replace(read_table(report.spark, data_dir, "doctor_report"))
+    except FileNotFoundError:
+        if not report.exists():
+            raise
 
 
 def write_back_meeting_dates(report: Table, doctors: DataFrame, activity: DataFrame) -> int:

@@ -136,9 +136,11 @@ def doctors_at_purchased(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the active doctors at the listed reps' purchased hospitals; return them typed."""
-    listed, active = listed_and_active(load_inputs(spark, data_dir), rules)
+    outputs = Outputs(spark, output_dir)
+    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir))
+    listed, active = listed_and_active(inputs, rules)
     rows = at_purchased_hospitals(active, listed)
-    Outputs(spark, output_dir).doctors_at_purchased.replace(rows)
+    outputs.doctors_at_purchased.replace(rows)
     return rows
 
 
@@ -146,9 +148,10 @@ def doctors_at_other(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish every doctor at the listed reps' other hospitals, and return the rows typed."""
-    inputs = load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES)
+    outputs = Outputs(spark, output_dir)
+    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES))
     rows = materialize(at_other_hospitals(listed_buyers(inputs, rules), inputs))
-    Outputs(spark, output_dir).doctors_at_other.replace(rows)
+    outputs.doctors_at_other.replace(rows)
     return rows
 
 
@@ -169,8 +172,9 @@ def suggested_hospitals(
 
     The list itself is published first if that has not been done.
     """
-    inputs = load_inputs(spark, data_dir)
-    report = Outputs(spark, output_dir).priority_list
+    outputs = Outputs(spark, output_dir)
+    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir))
+    report = outputs.priority_list
     listed, active = listed_and_active(inputs, rules)
     steps = [lambda: materialize(advise(listed, active, inputs, rules))]
     if not report.exists():

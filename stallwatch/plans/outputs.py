@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch import files
+from stallwatch.functions.text import quoted
 from stallwatch.operators.joins import stack
 from stallwatch.sinks.reports import Report
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import REPS
+from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import output_location
 
 # The headers by which the sales team's existing sheets and warehouse tables know the columns.
@@ -49,7 +52,7 @@ SHEET_HEADERS = {
 
 
 class Outputs:
-    """The nine outputs below one folder, each named after the stage that writes it."""
+    """The nine outputs of the daily job below one folder, and the log of contacts made from it."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         masters = output_location(spark, output_dir, "masters")
@@ -57,21 +60,34 @@ class Outputs:
         self.rep_master = Table(spark, f"{masters}/reps")
         self.coverage_master = Table(spark, f"{masters}/coverage")
         self.purchase_labels = Table(spark, f"{masters}/purchases")
-        self.meeting_date_writeback = Table(spark, f"{reports}/doctor_report")
         self.rep_info = Report(spark, f"{reports}/rep_info")
         self.active_doctors = Report(spark, f"{reports}/active_doctors")
         self.doctors_at_purchased = Report(spark, f"{reports}/doctors_at_purchased")
         self.doctors_at_other = Report(spark, f"{reports}/doctors_at_other")
         self.priority_list = Report(spark, f"{reports}/priority_list")
-
-    @property
-    def doctor_report(self) -> Table:
-        """The hand-kept report; a typed table, so that its nulls and blanks stay apart."""
-        return self.meeting_date_writeback
+        # The hand-kept report is a typed table, so that its nulls and blanks stay apart.
+        self.doctor_report = Table(spark, f"{reports}/doctor_report")
+        self.contact_log = Table(spark, output_location(spark, output_dir, "contact_log"))
 
     def by_stage(self) -> dict[str, Table | Report]:
-        """Every output under the name of its stage."""
-        return dict(vars(self))
+        """Every output of the daily job, under the name of the stage that writes it."""
+        return {
+            "rep_master": self.rep_master,
+            "coverage_master": self.coverage_master,
+            "purchase_labels": self.purchase_labels,
+            "rep_info": self.rep_info,
+            "meeting_date_writeback": self.doctor_report,
+            "active_doctors": self.active_doctors,
+            "doctors_at_purchased": self.doctors_at_purchased,
+            "doctors_at_other": self.doctors_at_other,
+            "priority_list": self.priority_list,
+        }
+
+    def add_recorded_contacts(self, inputs: Inputs) -> Inputs:
+        """Let the contacts that were recorded here suppress reps too."""
+        if not self.contact_log.exists():
+            return inputs
+        return inputs.with_contacts(self.contact_log.read())
 
     def row_counts(self) -> DataFrame:
         """The rows that each output holds now, counted from what is stored."""
@@ -79,3 +95,13 @@ class Outputs:
             output.read().agg(F.lit(stage).alias("output_name"), F.count("*").alias("row_count"))
             for stage, output in self.by_stage().items()
         )
+
+    def register_masters(self, database: str) -> None:
+        """Point a catalog view at the current version of each master, for readers who use SQL."""
+        for stage in ("rep_master", "coverage_master", "purchase_labels"):
+            table = self.by_stage()[stage]
+            (folder,) = table.current_folders()
+            table.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted(database)}.{stage}"
+                f" AS SELECT * FROM parquet.{quoted(files.literal(folder))}"
+            )

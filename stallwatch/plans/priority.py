@@ -177,7 +177,8 @@ def priority_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the stalled new buyers who were not contacted lately, and return them typed."""
-    inputs = load_inputs(spark, data_dir, LIST_SOURCES)
+    outputs = Outputs(spark, output_dir)
+    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir, LIST_SOURCES))
     rows = per_registration(listed_buyers(inputs, rules), inputs.reps).select(LIST_COLUMNS)
-    Outputs(spark, output_dir).priority_list.replace(rows)
+    outputs.priority_list.replace(rows)
     return rows

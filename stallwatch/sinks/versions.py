@@ -61,7 +61,7 @@ class VersionedOutput:
         number = self._latest_number()
         if number is None:
             return None
-        text = files.read_text(self.spark, f"{self.location}/{VERSION}={number}/{MANIFEST}")
+        text = files.read_bytes(self.spark, f"{self.location}/{VERSION}={number}/{MANIFEST}")
         return Manifest(**json.loads(text))
 
     def _current(self) -> Manifest:

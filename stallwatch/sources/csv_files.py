@@ -3,21 +3,24 @@
 Spark's CSV source reads such a file only in `multiLine` mode, as one task, and it binds the columns
 of all files by position. Here the files are read as lines, in as many splits as their size calls
 for. A line continues the record before it if an odd number of quotes precedes it in the file. That
-is a running count, taken within each split and then across the splits' totals; it also numbers the
-records. `from_csv` then parses them, and each file's own header says which field is which.
+is a running count, taken within each task and then across the splits' totals; it also numbers the
+records. Only the lines of records that span several are shuffled. `from_csv` then parses the
+records, and each file's own header says which field is which.
 """
 
 import csv
+import io
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwatch import files
 from stallwatch.operators.joins import stack
-from stallwatch.workspace import discard, materialize
+from stallwatch.operators.rows import count_so_far
+from stallwatch.workspace import concurrently, discard, materialize
 
 # Field values that stand for a missing value, besides the empty field.
 NULL_TOKENS = (
@@ -44,11 +47,12 @@ NULL_TOKENS = (
 MAX_BROADCAST_SPLITS = 200_000
 
 # Beyond these sizes a header or a quoted field is taken for the effect of a stray quote.
-MAX_HEADER_CHARACTERS = 1 << 17
+MAX_HEADER_BYTES = 64 << 10
 MAX_QUOTED_BYTES = 64 << 20
 
 # Quotes in the middle of a field, like the inch mark in `5" disk`, open and close nothing.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
+_INNER_QUOTES = r'"(?<=[^,"]")"*+(?=[^,\r])'
+_IS_EMPTY = r"text IN ('', '\r')"
 
 
 @dataclass(frozen=True)
@@ -58,22 +62,26 @@ class CsvFile:
     name: str
     header: tuple[str, ...] = ()
     records: int = 0
-    has_line_breaks: bool = False
     problem: str | None = None
 
 
 class CsvScan:
-    """One pass over CSV files, whose names must differ. `files` describes them by name."""
+    """One pass over CSV files, whose names must differ. `files` describes them, in order."""
 
     def __init__(self, spark: SparkSession, locations: Sequence[str]):
-        self._lines = materialize(_count_within_splits(spark, locations))
+        headers, self._lines = concurrently(
+            spark,
+            [
+                lambda: {at.rpartition("/")[2]: _read_header(spark, at) for at in locations},
+                lambda: materialize(_count_within_tasks(spark, locations)),
+            ],
+        )
         self._splits = materialize(_count_across_splits(self._lines))
-        summaries = _summarize_files(self._splits).collect()
-        self._split_count = sum(summary.splits for summary in summaries)
-
-        names = (location.rpartition("/")[2] for location in locations)
-        self.files = {name: CsvFile(name, problem="it has no content") for name in names}
-        self.files.update((summary.source_file, _describe(summary)) for summary in summaries)
+        self._totals = {row.source_file: row for row in _total_by_file(self._splits).collect()}
+        self.files = {
+            name: _describe(name, header, self._totals.get(name))
+            for name, header in headers.items()
+        }
 
     def close(self) -> None:
         """Free the scan's scratch space, once its records have been stored elsewhere."""
@@ -82,28 +90,25 @@ class CsvScan:
     def records(self, names: Sequence[str]) -> DataFrame:
         """`source_file`, `record_no` and `text` of each record in the readable files named."""
         readable = [name for name in names if not self.files[name].problem]
-        splits = self._splits.select("source_file", "split", "starts_quoted", "records_before")
-        if self._split_count <= MAX_BROADCAST_SPLITS:
+        totals = [self._totals[name] for name in readable]
+        lines = self._lines.where(F.col("file").isin([row.file for row in totals]))
+        splits = self._splits.select("file", "split", "source_file", "is_flipped", "shift")
+        if sum(row.splits for row in self._totals.values()) <= MAX_BROADCAST_SPLITS:
             splits = F.broadcast(splits)
+        starts = "if(is_flipped, odd_starts, even_starts)"
         lines = (
-            self._lines.where(F.col("source_file").isin(readable) & ~F.col("is_header"))
-            .join(splits, ["source_file", "split"])
-            .selectExpr(
-                "source_file",
-                "records_before + if(starts_quoted, starts_if_odd, starts_if_even) AS record_no",
-                "split",
-                "line",
-                "text",
-                "toggles OR starts_quoted != odd_before AS is_piece",
-            )
+            lines.join(splits, ["file", "split"])
+            .selectExpr("*", f"shift + {starts} AS record_no")
+            .selectExpr("*", "toggles OR is_odd != is_flipped AS is_piece")
+            .where("record_no > 0")
         )
-        parts = [lines.where(r"NOT is_piece AND text NOT IN ('', '\r')")]
-        if any(self.files[name].has_line_breaks for name in readable):
+        parts = [lines.where(f"NOT is_piece AND NOT {_IS_EMPTY}")]
+        if any(row.toggles for row in totals):
+            in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
             pieces = lines.where("is_piece").groupBy("source_file", "record_no")
-            parts.append(pieces.agg(_joined_lines("is_piece").alias("text")))
-        return stack(parts).selectExpr(
-            "source_file", "record_no", r"trim(TRAILING '\r' FROM text) AS text"
-        )
+            parts.append(pieces.agg(F.array_join(in_order["text"], "\n").alias("text")))
+        text = r"if(endswith(text, '\r'), trim(TRAILING '\r' FROM text), text) AS text"
+        return stack(parts).selectExpr("source_file", "record_no", text)
 
     def table(
         self, columns: Sequence[str], positions: Mapping[str, Mapping[str, int]]
@@ -112,7 +117,7 @@ class CsvScan:
 
         A column that a file or a short record lacks is null; surplus fields are dropped.
         """
-        width = 1 + max((at for found in positions.values() for at in found.values()), default=0)
+        width = max([1, *(len(self.files[name].header) for name in positions)])
         schema = ", ".join(f"field_{at} string" for at in range(width))
         parsed = self.records(list(positions)).withColumn(
             "fields", F.from_csv("text", schema, {"escape": '"'})
@@ -128,88 +133,88 @@ def field_count(text: str) -> Column:
     return F.length(F.regexp_replace(text, r'(?:"[^"]*+")++[^,]*+|[^,]++', "")) + 1
 
 
-def _joined_lines(flag: str) -> Column:
-    """Aggregate: the text of the flagged lines, in file order and with their line breaks."""
-    lines = F.collect_list(F.when(F.col(flag), F.struct("split", "line", "text")))
-    return F.array_join(F.sort_array(lines)["text"], "\n")
+def _read_header(spark: SparkSession, location: str) -> list[str] | None:
+    """The fields of a file's first record, or None if that does not end in time."""
+    start = files.read_bytes(spark, location, MAX_HEADER_BYTES)
+    text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
+    header = next(csv.reader(text), None) or [""]
+    return header if text.read(1) or len(start) < MAX_HEADER_BYTES else None
 
 
-def _count_within_splits(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """Every line, with the quotes and record starts that precede it in its split.
+def _count_within_tasks(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Every line, with whether an odd number of quotes precedes it in its task.
 
-    Whether a split begins inside quotes is not known yet, so starts are counted for both cases.
+    Which of the two cases means "inside quotes" is not known yet, so the lines that would start a
+    record are counted for both.
     """
+
+    def has_odd_quotes(text: str) -> str:
+        return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
+
+    outer_only = f"regexp_replace(value, r'{_INNER_QUOTES}', '')"
     lines = spark.read.text([files.literal(location) for location in locations], lineSep="\n")
-    quotes = f"""regexp_count(regexp_replace(value, r'{_INNER_QUOTES}', ''), '"')"""
     lines = lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+        "_metadata.file_name AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value AS text",
-        f"""contains(value, '"') AND {quotes} % 2 = 1 AS toggles""",
+        f"if({has_odd_quotes('value')}, {has_odd_quotes(outer_only)}, false) AS toggles",
     )
-    in_order = Window.partitionBy("source_file", "split").orderBy("line")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_first = (F.col("split") == 0) & (F.row_number().over(in_order) == 1)
-    odd_before = (F.count_if("toggles").over(so_far) % 2 == 1) != F.col("toggles")
-    could_start = F.expr(r"NOT is_first AND text NOT IN ('', '\r')")
-    starts = {
-        "starts_if_even": F.count_if(could_start & ~F.col("odd_before")).over(so_far),
-        "starts_if_odd": F.count_if(could_start & F.col("odd_before")).over(so_far),
-    }
-    is_header = F.expr("is_first OR split = 0 AND starts_if_even = 0 AND odd_before")
-    return (
-        lines.withColumns({"is_first": is_first, "odd_before": odd_before})
-        .withColumns(starts)
-        .withColumn("is_header", is_header)
+    lines = count_so_far(lines, "toggles", "toggled").selectExpr(
+        "*", "(toggled % 2 = 1) != toggles AS is_odd", f"{_IS_EMPTY} AS is_empty"
+    )
+    lines = count_so_far(lines, "is_empty", "empty_lines")
+    return count_so_far(lines, "is_odd AND NOT is_empty", "odd_starts").selectExpr(
+        "* EXCEPT (toggled, empty_lines)",
+        "line - empty_lines - odd_starts AS even_starts",
+        "octet_length(text) AS bytes",
+        "is_valid_utf8(text) AS is_utf8",
     )
 
 
 def _count_across_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it begins inside quotes, and how many records precede it."""
-    splits = lines.groupBy("source_file", "split").agg(
+    """One row per split: whether its odd lines are those outside quotes (`is_flipped`), and the
+    `shift` that turns its task's counts into record numbers. The header is record 0."""
+    splits = lines.groupBy("file", "split").agg(
         F.count_if("toggles").alias("toggles"),
-        F.max("starts_if_even").alias("if_even"),
-        F.max("starts_if_odd").alias("if_odd"),
-        F.sum(F.octet_length("text")).alias("bytes"),
-        F.every(F.is_valid_utf8("text")).alias("is_utf8"),
-        F.left(_joined_lines("is_header"), F.lit(MAX_HEADER_CHARACTERS + 1)).alias("header"),
-    )
-    before = (
-        Window.partitionBy("source_file")
-        .orderBy("split")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        F.sum("bytes").alias("bytes"),
+        F.every("is_utf8").alias("is_utf8"),
+        F.min_by("is_odd", "line").alias("starts_odd"),
+        F.expr("split = 0 AND min_by(is_empty, line) AS has_empty_header"),
+        F.expr("min(odd_starts - int(is_odd AND NOT is_empty)) AS odd_before"),
+        F.expr("min(even_starts - int(NOT is_odd AND NOT is_empty)) AS even_before"),
+        F.max("odd_starts").alias("odd_after"),
+        F.max("even_starts").alias("even_after"),
     )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        splits.withColumn("starts_quoted", F.zeroifnull(F.sum("toggles").over(before)) % 2 == 1)
-        .withColumn("records", F.expr("if(starts_quoted, if_odd, if_even)"))
-        .withColumn("records_before", F.zeroifnull(F.sum("records").over(before)))
+        splits.withColumn("starts_quoted", F.zeroifnull(F.sum("toggles").over(earlier)) % 2 == 1)
+        .selectExpr("*", "starts_quoted != starts_odd AS is_flipped")
+        .selectExpr("*", "if(is_flipped, odd_before, even_before) - int(has_empty_header) AS base")
+        .selectExpr("*", "if(is_flipped, odd_after, even_after) - base AS records")
+        .withColumn("shift", F.zeroifnull(F.sum("records").over(earlier)) - F.col("base") - 1)
+        .selectExpr("*", "url_decode(replace(file, '+', '%2B')) AS source_file")
     )
 
 
-def _summarize_files(splits: DataFrame) -> DataFrame:
-    return splits.groupBy("source_file").agg(
+def _total_by_file(splits: DataFrame) -> DataFrame:
+    return splits.groupBy("file", "source_file").agg(
         F.count("*").alias("splits"),
-        F.max("header").alias("header"),
-        F.sum("records").alias("records"),
+        F.expr("sum(records) - 1 AS records"),
         F.sum("toggles").alias("toggles"),
         F.every("is_utf8").alias("is_utf8"),
         F.expr("sum(if(starts_quoted AND toggles = 0, bytes, 0)) AS quoted_bytes"),
     )
 
 
-def _describe(summary) -> CsvFile:
-    name = summary.source_file
-    if not summary.is_utf8:
+def _describe(name: str, header: list[str] | None, totals: Row | None) -> CsvFile:
+    if totals is None:
+        return CsvFile(name, problem="it has no content")
+    if not totals.is_utf8:
         return CsvFile(name, problem="it is not UTF-8")
-    runs_on = summary.quoted_bytes > MAX_QUOTED_BYTES or len(summary.header) > MAX_HEADER_CHARACTERS
-    if summary.toggles % 2 or runs_on:
+    if header is None or totals.toggles % 2 or totals.quoted_bytes > MAX_QUOTED_BYTES:
         return CsvFile(name, problem="a quote in it is not closed")
-    try:
-        header = next(csv.reader([summary.header.removeprefix("\ufeff")])) or [""]
-    except csv.Error:
-        return CsvFile(name, problem="its first line is not a header")
-    return CsvFile(name, tuple(header), summary.records, has_line_breaks=summary.toggles > 0)
+    return CsvFile(name, tuple(header), totals.records)
 
 
 def _value(column: str, positions: Mapping[str, Mapping[str, int]]) -> Column:

@@ -1,14 +1,14 @@
 """The exports as Parquet tables: one file or folder `<name>.parquet` each."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import files
-from stallwatch.sources.catalog import SOURCES, MissingColumnError, Source
+from stallwatch.sources.catalog import CONTACT_LOG, SOURCES, MissingColumnError, Source
 from stallwatch.workspace import concurrently, small_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,13 @@ class Inputs:
     rep_chats: DataFrame | None = None
     contact_log: DataFrame | None = None
 
+    def with_contacts(self, entries: DataFrame) -> "Inputs":
+        """These inputs, with further uncleaned entries in the contact log."""
+        contacts = CONTACT_LOG.clean(entries)
+        if self.contact_log is not None:
+            contacts = self.contact_log.unionByName(contacts, allowMissingColumns=True)
+        return replace(self, contact_log=contacts)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table of the data folder, as stored."""

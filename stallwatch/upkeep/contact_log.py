@@ -1,6 +1,5 @@
 """Recording of sent follow-up messages, so that later runs leave those reps alone."""
 
-from dataclasses import replace
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import stack
 from stallwatch.plans.opportunities import advised_buyers
+from stallwatch.plans.outputs import Outputs
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
-from stallwatch.sources.catalog import CONTACT_LOG, SOURCES
+from stallwatch.sources.catalog import CONTACT_LOG
 from stallwatch.sources.tables import Inputs, load_inputs, load_raw
-from stallwatch.workspace import output_location, small_table
+from stallwatch.workspace import small_table
 
 LOG_SCHEMA = (
     "rep_id string, sent_at string, hospital_id string, sent_label string, offered_ids string"
@@ -23,11 +23,11 @@ SEND_TIME = time(22, 37)
 def record_contacts(log: Table, inputs: Inputs, rules: Rules, sent: time = SEND_TIME) -> int:
     """Append one entry per listed rep to the log, creating it if missing; returns how many.
 
-    The list is computed against the stored log, and an append is all or nothing. So a retry finds
+    The stored log counts towards the list, and an append is all or nothing. So a retry finds
     either none of today's entries, or all of them and an empty list.
     """
     stored = log.read() if log.exists() else small_table(log.spark, [], LOG_SCHEMA)
-    entries = advised_buyers(replace(inputs, contact_log=CONTACT_LOG.clean(stored)), rules).select(
+    entries = advised_buyers(inputs.with_contacts(stored), rules).select(
         "rep_id",
         F.lit(datetime.combine(rules.run_date, sent).isoformat(" ", "seconds")).alias("sent_at"),
         "hospital_id",
@@ -44,9 +44,8 @@ def contact_log_append(
 
     The first time, the stored log starts as a copy of the one in the data folder.
     """
-    log = Table(spark, output_location(spark, output_dir, "contact_log"))
+    inputs, log = load_inputs(spark, data_dir), Outputs(spark, output_dir).contact_log
     if not log.exists():
         log.replace(load_raw(spark, data_dir, CONTACT_LOG))
-    sources = [source for source in SOURCES if source is not CONTACT_LOG]
-    record_contacts(log, load_inputs(spark, data_dir, sources), rules)
+    record_contacts(log, inputs, rules)
     return log.read()

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )

@@ -5,11 +5,16 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from stallwatch.analytics.contacts import contact_outcomes, replay_cooldown, suggestion_uptake
 from stallwatch.analytics.suggestions import ranked_candidates_export, suggestion_allocation
+from stallwatch.jobs import BATCH_JOBS
+from stallwatch.operators.joins import FEW_LINKS
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sinks.reports import Report
-from tests.support import bag, frame, sql_rows, write_table
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, bag, frame, sql_rows, write_table, write_tables
 
 
 def test_allocation_equals_the_sequential_walk(spark, data_dir):
@@ -26,6 +31,17 @@ def test_allocation_equals_the_sequential_walk(spark, data_dir):
     assert bag(suggestion_allocation(spark, data_dir)) == bag(granted)
 
 
+@pytest.mark.parametrize(
+    "name", ["rep_doctor_reach", "time_to_first_meeting", "meeting_plan_attribution"]
+)
+def test_doctor_listed_at_very_many_hospitals(spark, tmp_path, name):
+    tables = awkward_tables()
+    hospitals = (f"H{number}" for number in range(3, FEW_LINKS + 9))
+    tables["doctors"] += [{"doctor_id": "00", "hospital_id": hospital} for hospital in hospitals]
+    folder = write_tables(tmp_path, tables)
+    assert_matches_sql(BATCH_JOBS[name](spark, folder), name, folder)
+
+
 def test_export_files_follow_the_total_order(spark, configure, sample_dir, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     row_count = ranked_candidates_export(spark, sample_dir, str(tmp_path)).count()

@@ -17,13 +17,15 @@ def run(spark, tmp_path):
     return with_settings
 
 
-def test_daily_job_takes_thresholds_and_sheet_headers(spark, run, tmp_path):
+def test_daily_job_takes_thresholds_headers_and_a_database(spark, run, tmp_path):
     tables = write_tables(tmp_path / "tables", TABLES)
-    assert run("daily", "--tables", tables, "--sheet-headers", "--max-suggestions", "1") == 0
+    options = ["--sheet-headers", "--max-suggestions", "1", "--database", "default"]
+    assert run("daily", "--tables", tables, *options) == 0
     outputs = Outputs(spark, f"{tmp_path}/out")
     report = outputs.priority_list.read().select("officeuserid", "suggest_hospital_officeid")
     assert bag(report) == bag([("M1", "H3"), ("M2", ""), ("M3", "H3"), ("M4", "")])
     assert outputs.rep_master.read().columns[0] == "officeUserId"
+    assert bag(spark.table("default.rep_master")) == bag(outputs.rep_master.read())
 
 
 def test_single_job_stores_its_result(spark, run, tmp_path):

@@ -75,6 +75,12 @@ def test_header_may_span_lines(spark, tmp_path):
     assert bag(rows) == bag([(1, "M1", "H1", "2024")])
 
 
+def test_empty_first_line_is_the_header(spark, tmp_path):
+    scan = CsvScan(spark, [write(tmp_path, {"x.csv": "\na,b\n\nc\n"}) + "/x.csv"])
+    assert scan.files["x.csv"].header == ("",)
+    assert bag(scan.records(["x.csv"])) == bag([("x.csv", 1, "a,b"), ("x.csv", 2, "c")])
+
+
 def test_only_whole_names_in_the_right_folder_count(spark, tmp_path):
     decoys = [shard(24), shard(202403), shard("２０２４"), shard(2024) + ".bak", shard(2024).lower()]
     years = range(1900, 2025)

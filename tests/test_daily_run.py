@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from stallwatch.plans.doctors import (
     enrich_doctors,
     fixed_meetings,
     latest_activity,
+    meeting_date_writeback,
     write_back_meeting_dates,
 )
 from stallwatch.plans.opportunities import suggested_hospitals
@@ -147,6 +149,14 @@ def test_write_back_needs_its_target_and_appends_a_missing_column(spark, scenari
         assert bag(report.read()) == bag([("D3", "2024-03-10 00:00:00")] * 2 + [(None, None)])
 
 
+def test_hand_edits_of_the_doctor_report_are_picked_up(spark, scenario_dir, output_dir):
+    meeting_date_writeback(spark, scenario_dir, output_dir)
+    edited = [{"doctor_id": "D3", "note": "new row"}]
+    write_table(Path(scenario_dir, "doctor_report.parquet"), "doctor_report", edited)
+    report = meeting_date_writeback(spark, scenario_dir, output_dir)
+    assert report.collect() == [(0, "D3", None, None, "new row", "2024-03-10 00:00:00")]
+
+
 def test_enriching_twice_equals_enriching_once(spark, scenario_dir):
     inputs = load_inputs(spark, scenario_dir)
     activity = latest_activity(inputs.doctor_chats, inputs.meetings)

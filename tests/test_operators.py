@@ -76,7 +76,8 @@ def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark, draw):
     assert len({row.task for row in rows if row.key == 0}) == 3
 
 
-def test_triangles_cover_narrow_and_wide_members(spark, draw):
+def test_triangles_cover_narrow_and_wide_members(spark, draw, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_LINKS", 8)
     pairs, covers, works = ({(key(draw), key(draw)) for _ in range(150)} for _ in range(3))
     narrow, wide = split_links(frame(spark, works, "b int, via int"), "b")
     assert wide is not None and narrow.count() > 0

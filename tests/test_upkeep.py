@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from stallwatch.plans.daily_run import daily_followup_run
+from stallwatch.plans.outputs import Outputs
 from stallwatch.plans.what_if import backfill, priority_list_backfill
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
@@ -30,13 +32,20 @@ def test_merging_the_same_assignments_again_changes_no_row(spark, awkward_dir, t
 
 
 def test_contacts_are_recorded_once_in_a_new_log(spark, tmp_path):
-    inputs = load_inputs(spark, write_tables(tmp_path / "tables", TABLES))
+    inputs = load_inputs(spark, write_tables(tmp_path / "tables", {**TABLES, "contact_log": []}))
     log = Table(spark, str(tmp_path / "log"))
     assert [record_contacts(log, inputs, DEFAULT_RULES) for _ in range(2)] == [5, 0]
     assert ("M3", "2024-03-31 22:37:00", "H2", "Pattern Sα-2", "H3") in bag(log.read())
     assert log.read().count() == 5
 
 
+def test_recorded_contacts_and_those_of_others_both_suppress(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "tables", TABLES), str(tmp_path / "out")
+    log = Outputs(spark, output).contact_log
+    assert record_contacts(log, load_inputs(spark, tables), DEFAULT_RULES) == 4
+    assert daily_followup_run(spark, tables, output).count() == 0
+
+
 def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, empty_dir, tmp_path):
     rows = priority_list_backfill(spark, awkward_dir, str(tmp_path)).collect()
     history = Table(spark, f"{tmp_path}/priority_history", partition_by="run_date")
