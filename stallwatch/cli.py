@@ -13,7 +13,7 @@ from stallwatch.jobs import BATCH_JOBS
 from stallwatch.plans.daily_run import daily_followup_run, run_from_drop
 from stallwatch.plans.outputs import SHEET_HEADERS, Outputs
 from stallwatch.rules import Rules
-from stallwatch.session import build_session
+from stallwatch.session import STREAM_SETTINGS, build_session
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import SOURCES
 from stallwatch.sources.drop import Drop
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stallwatch").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(STREAM_SETTINGS)
     try:
         return arguments.command(spark, arguments)
     finally:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import clean_id, quoted
-from stallwatch.workspace import materialize, with_total
+from stallwatch.workspace import materialize, materialize_counted, with_total
 
 SIEVE_BUCKETS = 1 << 21
 TILE_ROWS = 512
@@ -54,26 +54,39 @@ def tiled_join(
 
     Adaptive execution balances input bytes, but such a key can be small on input and huge on
     output. Its rows are therefore salted into a grid of tiles of about `tile_rows` by `tile_rows`,
-    and the tiles are shuffled apart. Both inputs are read twice.
+    and the tiles are spread over all shuffle partitions.
+
+    Both inputs are read twice. `left` is salted by position, which parts even equal rows, so it
+    must come straight from stored files. `right` is salted by content.
     """
     sides = stack([left.select(key, F.lit(1).alias("l")), right.select(key, F.lit(1).alias("r"))])
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count("l") / tile_rows).alias("_rows"),
-        F.ceil(F.count("r") / tile_rows).alias("_columns"),
+    grids = (
+        sides.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(
+            F.expr(f"greatest(ceil(count(l) / {tile_rows}), 1) AS _rows"),
+            F.expr(f"greatest(ceil(count(r) / {tile_rows}), 1) AS _columns"),
+        )
     )
-    grids = grids.where("_rows * _columns > 1")
+    grids, tiled_keys = materialize_counted(grids.where("_rows * _columns > 1"))
+    if not tiled_keys:
+        return left.join(right, key)
+
+    tile = [key, "_row", "_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        content = F.xxhash64(*map(quoted, side.columns))
+    def tiled(side: DataFrame, salt: Column, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-        return lookup(side, grids, key, "left").select(
+        placed = lookup(side.withColumn("_salt", salt), grids, key, "left").select(
             *map(quoted, side.columns),
-            F.pmod(content, own_tiles).alias(own),
+            F.pmod("_salt", own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
         )
+        return placed.repartition(partitions, *tile)
 
-    left, right = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
-    return left.join(right.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    left = tiled(left, F.monotonically_increasing_id(), "_row", "_column")
+    right = tiled(right, F.xxhash64(*map(quoted, right.columns)), "_column", "_row")
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
 def split_links(links: DataFrame, member: str) -> tuple[DataFrame, DataFrame | None]:

@@ -150,7 +150,7 @@ def doctors_at_other(
     """Publish every doctor at the listed reps' other hospitals, and return the rows typed."""
     outputs = Outputs(spark, output_dir)
     inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES))
-    rows = materialize(at_other_hospitals(listed_buyers(inputs, rules), inputs))
+    rows = at_other_hospitals(listed_buyers(inputs, rules), inputs)
     outputs.doctors_at_other.replace(rows)
     return rows
 

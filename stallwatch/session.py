@@ -1,20 +1,32 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with settings that suit the jobs. None of them affects a result."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Split hot keys early, and join by hash instead of sorting where a partition is small enough.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs build many plans that share their cleaning code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
+# Stream state has one row per key and never expires, so it is kept on disk rather than on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 

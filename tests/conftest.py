@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stallwatch.session import build_session
+from stallwatch.session import STREAM_SETTINGS, build_session
 from stallwatch.workspace import release
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -15,18 +15,15 @@ def spark(tmp_path_factory):
     """The zone is one with daylight saving, on which no result may depend."""
     session = build_session(
         {
+            **STREAM_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "3",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -16,6 +16,7 @@ from stallwatch.operators.matching import greedy_matching
 from stallwatch.operators.ranking import number_rows_and_groups
 from stallwatch.operators.similarity import similar_sets
 from stallwatch.operators.timeline import accumulate_as_of, flag_event_within, neighbouring_times
+from stallwatch.workspace import materialize
 from tests.support import bag, frame
 
 
@@ -65,7 +66,7 @@ def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark, draw):
     left.append((None, 0))
     right.append((None, 0))
     joined = tiled_join(
-        frame(spark, left, "key int, a int"),
+        materialize(frame(spark, left, "key int, a int")),
         frame(spark, right, "key int, b int"),
         "key",
         tile_rows=7,

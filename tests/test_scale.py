@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.jobs import BATCH_JOBS
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import lookup, tiled_join
+from stallwatch.workspace import materialize
 from tests.support import final_plan
 
 
@@ -31,6 +32,14 @@ def test_lookup_splits_a_hot_key_between_two_aggregates(spark, configure, how):
     assert "skew=true" not in plan(rows.join(counts, "key", how))
 
 
+def test_tiled_join_spreads_a_tiny_group_of_copies_with_a_large_product(spark):
+    copies = spark.range(0, 1000, 1, 1).selectExpr("0 AS key")
+    partners = spark.range(0, 50, 1, 1).selectExpr("0 AS key", "id")
+    joined = tiled_join(materialize(copies), materialize(partners), "key", tile_rows=50)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and len(sizes) == 3
+
+
 def test_top_hospitals_are_cut_before_the_shuffle(spark, sample_dir):
     plan = final_plan(BATCH_JOBS["upsell_top_hospitals"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
