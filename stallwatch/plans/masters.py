@@ -24,6 +24,11 @@ def count_hospitals(assignments: DataFrame) -> DataFrame:
     )
 
 
+def count_listings(hospitals: DataFrame) -> DataFrame:
+    """How often each hospital is listed, which is the factor by which it multiplies coverage."""
+    return hospitals.groupBy("hospital_id").agg(F.count("*").alias("listings"))
+
+
 def build_rep_master(reps: DataFrame, assignments: DataFrame) -> DataFrame:
     """Every registration of a rep who has assignments, with the rep's number of hospitals."""
     return lookup(reps.select(*REPS.headers), count_hospitals(assignments), "rep_id")

@@ -7,7 +7,7 @@ from stallwatch.functions.codes import is_live
 from stallwatch.operators.joins import stack
 from stallwatch.plans.doctors import select_active_doctors
 from stallwatch.plans.engagement import contacted_reps
-from stallwatch.plans.masters import build_coverage_master, build_rep_master
+from stallwatch.plans.masters import build_rep_master, count_listings
 from stallwatch.plans.opportunities import (
     advised_buyers,
     at_purchased_hospitals,
@@ -38,13 +38,13 @@ def count_stages(inputs: Inputs, rules: Rules) -> DataFrame:
     (listed, steps), active = concurrently(
         spark, [lambda: assess_buyers(inputs, rules), lambda: materialize(staffing)]
     )
+    assigned = inputs.assignments.groupBy("hospital_id").count()
+    coverage = assigned.join(count_listings(inputs.hospitals), "hospital_id", "left")
     rows = F.count("*")
     return stack(
         [
             _metrics(build_rep_master(inputs.reps, inputs.assignments), rep_master=rows),
-            _metrics(
-                build_coverage_master(inputs.assignments, inputs.hospitals), coverage_master=rows
-            ),
+            _metrics(coverage, coverage_master=F.expr("sum(count * coalesce(listings, 1))")),
             _metrics(inputs.purchases.where(is_live()), purchase_labels=rows),
             _metrics(contacted_reps(inputs.contact_log, rules), recent_contacts=rows),
             small_table(spark, steps.items(), "metric string, metric_value bigint"),

@@ -14,7 +14,7 @@ from stallwatch.functions.text import quoted
 from stallwatch.operators.joins import lookup, tiled_join, update_columns
 from stallwatch.operators.ranking import top_per_group
 from stallwatch.plans.doctors import select_active_doctors, summarize_hospitals
-from stallwatch.plans.masters import build_coverage_master
+from stallwatch.plans.masters import build_coverage_master, count_listings
 from stallwatch.plans.outputs import Outputs
 from stallwatch.plans.priority import LIST_COLUMNS, LIST_SOURCES, listed_buyers, per_registration
 from stallwatch.rules import AT_BOTH, AT_OTHER, AT_PURCHASED, DEFAULT_RULES, NO_OPPORTUNITY, Rules
@@ -70,7 +70,7 @@ def candidate_hospitals(listed: DataFrame, inputs: Inputs) -> DataFrame:
         .groupBy("rep_id", "hospital_id")
         .agg(F.count("*").alias("assignments"))
     )
-    listings = inputs.hospitals.groupBy("hospital_id").agg(F.count("*").alias("listings"))
+    listings = count_listings(inputs.hospitals)
     hospitals = summarize_hospitals(inputs.doctors).join(listings, "hospital_id", "left")
     return lookup(assigned, hospitals, "hospital_id").selectExpr(
         "rep_id",

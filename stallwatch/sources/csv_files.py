@@ -82,6 +82,8 @@ class CsvScan:
             name: _describe(name, header, self._totals.get(name))
             for name, header in headers.items()
         }
+        split_count = sum(row.splits for row in self._totals.values())
+        self._numbered_lines = _number_lines(self._lines, self._splits, split_count)
 
     def close(self) -> None:
         """Free the scan's scratch space, once its records have been stored elsewhere."""
@@ -91,17 +93,7 @@ class CsvScan:
         """`source_file`, `record_no` and `text` of each record in the readable files named."""
         readable = [name for name in names if not self.files[name].problem]
         totals = [self._totals[name] for name in readable]
-        lines = self._lines.where(F.col("file").isin([row.file for row in totals]))
-        splits = self._splits.select("file", "split", "source_file", "is_flipped", "shift")
-        if sum(row.splits for row in self._totals.values()) <= MAX_BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        starts = "if(is_flipped, odd_starts, even_starts)"
-        lines = (
-            lines.join(splits, ["file", "split"])
-            .selectExpr("*", f"shift + {starts} AS record_no")
-            .selectExpr("*", "toggles OR is_odd != is_flipped AS is_piece")
-            .where("record_no > 0")
-        )
+        lines = self._numbered_lines.where(F.col("file").isin([row.file for row in totals]))
         parts = [lines.where(f"NOT is_piece AND NOT {_IS_EMPTY}")]
         if any(row.toggles for row in totals):
             in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
@@ -197,6 +189,19 @@ def _count_across_splits(lines: DataFrame) -> DataFrame:
     )
 
 
+def _number_lines(lines: DataFrame, splits: DataFrame, split_count: int) -> DataFrame:
+    """The lines below the header, with their `record_no` and whether they are a piece of it."""
+    splits = splits.select("file", "split", "source_file", "is_flipped", "shift")
+    if split_count <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    numbered = lines.join(splits, ["file", "split"]).selectExpr(
+        "*",
+        "shift + if(is_flipped, odd_starts, even_starts) AS record_no",
+        "toggles OR is_odd != is_flipped AS is_piece",
+    )
+    return numbered.where("record_no > 0")
+
+
 def _total_by_file(splits: DataFrame) -> DataFrame:
     return splits.groupBy("file", "source_file").agg(
         F.count("*").alias("splits"),

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stallwatch.functions.text import as_text, is_junk_column, quoted, read_coun
 from stallwatch.sources.catalog import COUNT_COLUMNS, SOURCES, MissingColumnError, Source
 from stallwatch.sources.csv_files import CsvFile, CsvScan, field_count
 from stallwatch.sources.tables import Inputs
-from stallwatch.workspace import materialize_all, small_table
+from stallwatch.workspace import concurrently, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -86,17 +87,11 @@ class Drop:
     def read(self, source: Source) -> DataFrame:
         """A source's records as uncleaned text, each with its `source_file` and `record_no`.
 
-        Columns bind by each file's own header. An unreadable yearly file is skipped with a warning,
-        and so is an unusable optional source. Otherwise it is an error if the file is absent or
-        unreadable, or if no file has a required header.
+        Columns bind by each file's own header, and are null in a yearly file that lacks them. An
+        unreadable yearly file is skipped with a warning, and so is an unusable optional source. Any
+        other file must be there, be readable and have all required headers.
         """
-        usable = self._usable_files(source)
-        positions = {
-            file.name: {**source.positions(file.header), **_extras(source, file.header)}
-            for file in usable
-        }
-        extras = [name for file in usable for name in _extras(source, file.header)]
-        return self._scan.table([*source.headers, *dict.fromkeys(extras)], positions)
+        return self._bind(source, self._usable_files(source, needs_all_headers=not source.yearly))
 
     def read_with_extras(self, source: Source) -> DataFrame:
         """The cleaned records of a one-file source, its unknown columns as `header=value` texts."""
@@ -110,51 +105,66 @@ class Drop:
         return rows.select("record_no", *source.headers, listed)
 
     def inputs(self) -> Inputs:
-        """All sources, cleaned. Each is parsed once, however often the jobs then read it."""
-        tables = [self._typed(source) for source in self.sources]
-        stored = materialize_all(*tables)
+        """All sources, cleaned. Each is parsed once, however often the jobs then read it.
+
+        Here a yearly source, too, must have every required header in at least one of its files.
+        """
+        usable = [self._usable_files(source, needs_all_headers=True) for source in self.sources]
+        steps = [partial(self._parse, *both) for both in zip(self.sources, usable)]
+        stored = concurrently(self.spark, steps)
         return Inputs(**{source.name: table for source, table in zip(self.sources, stored)})
 
     @cached_property
     def _scan(self) -> CsvScan:
         return CsvScan(self.spark, [f"{self.root}/{f.source.folder}/{f.name}" for f in self.files])
 
-    def _typed(self, source: Source) -> DataFrame:
-        rows = self.read(source)
-        order = [F.col("record_no").alias("row_seq")] if source.ordered else []
-        values = [
-            read_count(name).alias(name) if name in COUNT_COLUMNS else quoted(name)
-            for name in rows.columns
-            if name not in ("source_file", "record_no")
-        ]
-        return source.clean(rows.select(*order, *values))
-
-    def _usable_files(self, source: Source) -> list[CsvFile]:
+    def _usable_files(self, source: Source, needs_all_headers: bool) -> list[CsvFile]:
         try:
-            return self._checked_files(source)
+            usable = self._readable_files(source)
+            missing = source.missing_headers([name for file in usable for name in file.header])
+            if missing and needs_all_headers:
+                raise MissingColumnError(self._location(source), missing)
         except (OSError, MissingColumnError) as problem:
             if not source.optional:
                 raise
             log.warning("going on without %s: %s", source.name, problem)
             return []
+        return usable
 
-    def _checked_files(self, source: Source) -> list[CsvFile]:
-        location = f"{self.root}/{source.folder}/{source.file_name}"
+    def _bind(self, source: Source, usable: Sequence[CsvFile]) -> DataFrame:
+        positions = {
+            file.name: {**source.positions(file.header), **_extras(source, file.header)}
+            for file in usable
+        }
+        columns = dict.fromkeys(chain(source.headers, *positions.values()))
+        return self._scan.table(list(columns), positions)
+
+    def _parse(self, source: Source, usable: Sequence[CsvFile]) -> DataFrame:
+        rows = self._bind(source, usable)
+        order = [F.col("record_no").alias("row_seq")] if source.ordered else []
+        values = [
+            read_count(name).alias(name) if name in COUNT_COLUMNS else quoted(name)
+            for name in rows.columns
+            if name not in ("source_file", "record_no")
+        ]
+        return materialize(source.clean(rows.select(*order, *values)))
+
+    def _readable_files(self, source: Source) -> list[CsvFile]:
         names = [file.name for file in self.files if file.source is source]
         if not names and not source.yearly:
-            raise FileNotFoundError(f"{location} does not exist")
-        usable = []
+            raise FileNotFoundError(f"{self._location(source)} does not exist")
+        readable = []
         for file in (self._scan.files[name] for name in names):
             if not file.problem:
-                usable.append(file)
+                readable.append(file)
             elif source.yearly:
                 log.warning("skipping %s/%s: %s", source.folder, file.name, file.problem)
             else:
-                raise OSError(f"{location} cannot be read: {file.problem}")
-        missing = source.missing_headers([name for file in usable for name in file.header])
-        if usable and missing:
-            raise MissingColumnError(location, missing)
-        return usable
+                raise OSError(f"{self._location(source)} cannot be read: {file.problem}")
+        return readable
+
+    def _location(self, source: Source) -> str:
+        return f"{self.root}/{source.folder}/{source.file_name}"
 
 
 def _extras(source: Source, header: Sequence[str]) -> dict[str, int]:

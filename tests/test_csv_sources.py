@@ -134,11 +134,20 @@ def test_no_yearly_file_and_no_log_give_no_rows_but_all_columns(spark, tmp_path)
 
 
 def test_required_file_and_headers_are_named_when_missing(spark, tmp_path):
-    drop = Drop(spark, write(tmp_path, {shard(2024): "officeuserid,officeid,Start\n"}))
     with pytest.raises(FileNotFoundError, match=DOCTORS.file_name):
-        drop.read(DOCTORS)
-    with pytest.raises(MissingColumnError, match="lacks start"):
-        drop.read(ASSIGNMENTS)
+        Drop(spark, str(tmp_path)).read(DOCTORS)
+    header = DOCTOR_HEADER.replace("企業ID", "企業id")
+    with pytest.raises(MissingColumnError, match="lacks 企業ID"):
+        Drop(spark, write(tmp_path, {f"activity/{DOCTORS.file_name}": header})).read(DOCTORS)
+
+
+@pytest.mark.parametrize("files", [{}, {shard(2024): "officeuserid,officeid,Start\nM1,H1,x\n"}])
+def test_jobs_refuse_a_yearly_source_with_a_header_in_no_file(spark, tmp_path, files):
+    drop = Drop(spark, write(tmp_path, files), [ASSIGNMENTS])
+    starts = [row.assigned_start_date for row in drop.read(ASSIGNMENTS).collect()]
+    assert starts == [None] * len(files)
+    with pytest.raises(MissingColumnError, match="lacks .*start"):
+        drop.inputs()
 
 
 def test_unknown_doctor_columns_pass_through_even_if_their_names_clash(spark, tmp_path):

@@ -6,7 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from stallwatch.network.influence import doctor_influence_rank
-from stallwatch.network.territories import find_regions, find_territories, territory_components
+from stallwatch.network.territories import (
+    find_regions,
+    find_territories,
+    territory_communities,
+    territory_components,
+)
 from tests.support import bag, frame, run_sql, sql_rows
 
 ASSIGNMENT_SCHEMA = "rep_id string, hospital_id string"
@@ -66,6 +71,15 @@ def test_regions_recover_planted_groups_despite_a_hub(spark):
     assert all(row.region_reps + row.region_hospitals == sizes[row.region_id] for row in members)
 
 
+def test_regions_of_the_sample_have_high_modularity(spark, sample_dir):
+    region = {row[:2]: row.region_id for row in territory_communities(spark, sample_dir).collect()}
+    _, links = run_sql("covered_hospitals", sample_dir)
+    ends = [(region["rep", rep], region["hospital", hospital]) for rep, hospital in links]
+    rep_ends, hospital_ends = map(Counter, zip(*ends))
+    by_chance = sum(count * hospital_ends[name] for name, count in rep_ends.items()) / len(ends)
+    assert (sum(one == other for one, other in ends) - by_chance) / len(ends) >= 0.85
+
+
 def test_influence_equals_twenty_full_iterations(spark, data_dir):
     meetings = sql_rows("clean_meetings", data_dir)
     links = [(row["rep_id"], row["doctor_id"]) for row in meetings if row["status"] == "FIXED"]
