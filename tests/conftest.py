@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "3",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

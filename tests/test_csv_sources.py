@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import tempfile
 from pathlib import Path
 
@@ -61,6 +62,20 @@ def test_records_survive_any_splitting(
     assert bag(widths) == bag(enumerate(map(len, records), 1))
 
 
+def test_files_that_share_a_task_do_not_disturb_each_other(spark, configure, tmp_path):
+    draw, files, expected = random.Random(4), {}, []
+    for year in range(2000, 2030):
+        notes = ["x\n" * draw.randrange(4) + "y" for _ in range(draw.randrange(1, 50))]
+        files[shard(year)] = HEADER + "".join(f'M1,H1,"{note}"\n\n' for note in notes)
+        if year % 3:
+            expected += [(Path(shard(year)).name, *entry) for entry in enumerate(notes, 1)]
+        else:
+            files[shard(year)] += 'M1,H1,"never closed\n'
+    configure({"spark.sql.files.maxPartitionBytes": 600, "spark.sql.files.openCostInBytes": 0})
+    rows = Drop(spark, write(tmp_path, files)).read(ASSIGNMENTS)
+    assert bag(rows.drop("rep_id", "hospital_id")) == bag(expected)
+
+
 def test_record_may_span_many_splits(spark, configure, tmp_path):
     note = "\n".join(f"line {number}, ''" for number in range(40))
     root = write(tmp_path, {shard(2024): f'{HEADER}M1,H1,"{note}"\nM2,H2,x'})
