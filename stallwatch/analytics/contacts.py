@@ -43,11 +43,10 @@ def replay_cooldown(contact_log: DataFrame, rules: Rules) -> DataFrame:
         return F.when(waited, F.array_append(allowed, day)).otherwise(allowed)
 
     allowed_days = F.aggregate("days", F.array(F.get("days", 0)), admit)
+    # All days, followed by the allowed ones again, which the window carries forward as anchors.
     marked = calendars.select(
-        "rep_id",
-        F.size("days").alias("day_count"),
-        F.posexplode(F.concat("days", allowed_days)).alias("at", "sent_day"),
-    )
+        "rep_id", F.size("days").alias("day_count"), F.concat("days", allowed_days).alias("both")
+    ).select("rep_id", "day_count", F.posexplode("both").alias("at", "sent_day"))
     anchor = F.when(F.col("at") >= F.col("day_count"), F.col("sent_day"))
     so_far = Window.partitionBy("rep_id").orderBy("sent_day")
     return (

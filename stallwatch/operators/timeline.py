@@ -15,7 +15,7 @@ from stallwatch.functions.times import month_of
 from stallwatch.operators.joins import lookup, stack
 from stallwatch.workspace import materialize_counted
 
-# A key is hot if it has more than one in this many rows, which so many keys at most can have.
+# A key is hot if it holds more than 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 2048
 
 

@@ -4,8 +4,8 @@ Spark's CSV source reads such a file only in `multiLine` mode, as one task, and
 of all files by position. Here the files are read as lines, in as many splits as their size calls
 for. A line continues the record before it if an odd number of quotes precedes it in the file. That
 is a running count, taken within each task and then across the splits' totals; it also numbers the
-records. Only the lines of records that span several are shuffled. `from_csv` then parses the
-records, and each file's own header says which field is which.
+records. Only the lines of records that span several are shuffled. The records are then cut
+into fields, and each file's own header says which field is which.
 """
 
 import csv
@@ -52,6 +52,7 @@ MAX_QUOTED_BYTES = 64 << 20
 
 # Quotes in the middle of a field, like the inch mark in `5" disk`, open and close nothing.
 _INNER_QUOTES = r'"(?<=[^,"]")"*+(?=[^,\r])'
+_FIELD = r'((?:"[^"]*+")*+[^,]*+)'
 _IS_EMPTY = r"text IN ('', '\r')"
 
 
@@ -109,20 +110,49 @@ class CsvScan:
 
         A column that a file or a short record lacks is null; surplus fields are dropped.
         """
-        width = max([1, *(len(self.files[name].header) for name in positions)])
-        schema = ", ".join(f"field_{at} string" for at in range(width))
-        parsed = self.records(list(positions)).withColumn(
-            "fields", F.from_csv("text", schema, {"escape": '"'})
-        )
-        values = [_value(column, positions) for column in columns]
-        return parsed.select("source_file", "record_no", *values).toDF(
-            "source_file", "record_no", *columns
+        place = ["source_file", "record_no"]
+        cells = [f"cell_{number}" for number in range(len(columns))]
+        return (
+            self.records(list(positions))
+            .withColumn("fields", split_fields("text"))
+            .select(*place, *(_pick(name, positions).alias(c) for name, c in zip(columns, cells)))
+            .select(*place, *map(_field_value, cells))
+            .toDF(*place, *columns)
         )
 
 
-def field_count(text: str) -> Column:
-    """The number of fields in the named column of records; commas inside quotes do not count."""
-    return F.length(F.regexp_replace(text, r'(?:"[^"]*+")++[^,]*+|[^,]++', "")) + 1
+def split_fields(text: str) -> Column:
+    """The fields, still quoted, of the named column of records; commas in quotes do not separate.
+
+    `from_csv` is slower, cannot tell a short record from empty fields, and drops NUL characters.
+    """
+    with_quotes = f"regexp_extract_all({text} || ',', r'{_FIELD},', 1)"
+    return F.expr(f"""if(contains({text}, '"'), {with_quotes}, split({text}, ','))""")
+
+
+def _pick(column: str, positions: Mapping[str, Mapping[str, int]]) -> Column:
+    """The one of the `fields` that holds `column` in each row's file."""
+    files_by_position = defaultdict(list)
+    for name, found in positions.items():
+        if column in found:
+            files_by_position[found[column]].append(name)
+    field = F.lit(None).cast("string")
+    for at, names in files_by_position.items():
+        if len(names) == len(positions):
+            return F.get("fields", at)
+        field = F.when(F.col("source_file").isin(names), F.get("fields", at)).otherwise(field)
+    return field
+
+
+def _field_value(field: str) -> Column:
+    """The named field without its quotes, or null if it is empty or a null token."""
+    nulls = tuple(f"{quote}{token}{quote}" for token in ("", *NULL_TOKENS) for quote in ("", '"'))
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return F.expr(
+        f"""CASE WHEN {field} IN {nulls} THEN NULL
+            WHEN {field} LIKE '"%"' THEN replace({inner}, '""', '"')
+            ELSE {field} END"""
+    )
 
 
 def _read_header(spark: SparkSession, location: str) -> list[str] | None:
@@ -220,18 +250,3 @@ def _describe(name: str, header: list[str] | None, totals: Row | None) -> CsvFil
     if header is None or totals.toggles % 2 or totals.quoted_bytes > MAX_QUOTED_BYTES:
         return CsvFile(name, problem="a quote in it is not closed")
     return CsvFile(name, tuple(header), totals.records)
-
-
-def _value(column: str, positions: Mapping[str, Mapping[str, int]]) -> Column:
-    """The field that holds `column` in each row's file, or null for a null token."""
-    files_by_position = defaultdict(list)
-    for name, found in positions.items():
-        if column in found:
-            files_by_position[found[column]].append(name)
-    value = F.lit(None).cast("string")
-    for at, names in files_by_position.items():
-        field = F.expr(f"if(fields.field_{at} IN {NULL_TOKENS}, NULL, fields.field_{at})")
-        if len(names) == len(positions):
-            return field
-        value = F.when(F.col("source_file").isin(names), field).otherwise(value)
-    return value

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallwatch import files
 from stallwatch.functions.text import as_text, is_junk_column, quoted, read_count
 from stallwatch.sources.catalog import COUNT_COLUMNS, SOURCES, MissingColumnError, Source
-from stallwatch.sources.csv_files import CsvFile, CsvScan, field_count
+from stallwatch.sources.csv_files import CsvFile, CsvScan, split_fields
 from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import concurrently, materialize, small_table
 
@@ -70,7 +70,8 @@ class Drop:
         )
         widths = (
             self._scan.records(list(self._scan.files))
-            .groupBy(F.col("source_file").alias("file_name"), field_count("text").alias("fields"))
+            .withColumn("fields", F.size(split_fields("text")))
+            .groupBy(F.col("source_file").alias("file_name"), "fields")
             .agg(F.count("*").alias("records"))
         )
         return (

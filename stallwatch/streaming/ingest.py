@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch import files
 from stallwatch.functions.times import month_of
 from stallwatch.operators.joins import sieve
 from stallwatch.sinks.tables import Table
@@ -35,7 +36,7 @@ class ShardIngest(StreamJob):
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(pathGlobFilter=source.file_pattern, maxFilesPerTrigger=files_per_batch)
             .option("maxFileAge", ANY_FILE_AGE)
-            .load(folder)
+            .load(files.literal(folder))
         )
         super().__init__(arrivals.select("path"), Table(spark, location))
         self.source = source

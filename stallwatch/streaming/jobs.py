@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stallwatch import files
 from stallwatch.sinks.tables import KeyedTable, Table
 from stallwatch.sources.catalog import Source
 from stallwatch.workspace import small_table
@@ -20,7 +21,7 @@ def watch(
     reader = spark.readStream.schema(source.schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(files.literal(folder))
 
 
 class StreamJob(ABC):

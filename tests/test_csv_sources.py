@@ -9,17 +9,19 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sources.catalog import ASSIGNMENTS, CONTACT_LOG, DOCTORS, MissingColumnError
 from stallwatch.sources.contact_logs import check_contact_logs
-from stallwatch.sources.csv_files import NULL_TOKENS, CsvScan, field_count
+from stallwatch.sources.csv_files import NULL_TOKENS, CsvScan, split_fields
 from stallwatch.sources.drop import Drop
 from tests.support import bag
 
 HEADER = "officeuserid,officeid,start\n"
 DOCTOR_HEADER = ",".join(DOCTORS.headers.values())
-FIELDS = st.text('ab ,"\n\r\t\\#\'あ🏥', max_size=12) | st.sampled_from(["NA", " NA", "007", "null"])
+CHARACTERS = "ab ,\"\n\r\t\\#'あ🏥\0\ufeff\uffff"
+FIELDS = st.text(CHARACTERS, max_size=12) | st.sampled_from(["NA", " NA", "007", "null"])
 
 
 def write(root: Path, files: dict[str, str | bytes]) -> str:
@@ -58,7 +60,7 @@ def test_records_survive_any_splitting(
 
     table = scan.table(["a", "b", "c"], {"x.csv": {"a": 0, "b": 1, "c": 2}})
     assert bag(table) == bag(("x.csv", at, *cells(f)) for at, f in enumerate(records, 1))
-    widths = scan.records(["x.csv"]).select("record_no", field_count("text"))
+    widths = scan.records(["x.csv"]).select("record_no", F.size(split_fields("text")))
     assert bag(widths) == bag(enumerate(map(len, records), 1))
 
 
@@ -84,6 +86,11 @@ def test_record_may_span_many_splits(spark, configure, tmp_path):
     assert bag(rows) == bag([(1, "M1", "H1", note), (2, "M2", "H2", "x")])
 
 
+def test_very_long_field_full_of_quotes(spark, tmp_path):
+    root = write(tmp_path, {shard(2024): HEADER + 'M1,H1,"' + 'a, ""b"" ' * 50_000 + '"\n'})
+    assert Drop(spark, root).read(ASSIGNMENTS).first().assigned_start_date == 'a, "b" ' * 50_000
+
+
 def test_header_may_span_lines(spark, tmp_path):
     root = write(tmp_path, {shard(2024): f'"a\n\nnote",{HEADER}\n"x\ny",M1,H1,2024\n'})
     rows = Drop(spark, root).read(ASSIGNMENTS).drop("source_file")

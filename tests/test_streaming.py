@@ -97,7 +97,7 @@ def test_meeting_dedup_quarantines_rows_as_received(replay, awkward_dir):
 
 
 def test_shards_are_loaded_once_however_old(spark, tmp_path):
-    inbox = tmp_path / "in box"
+    inbox = tmp_path / "in box [1]"
     inbox.mkdir()
 
     def land(year: str, content: str) -> Path:
