@@ -36,6 +36,18 @@ def lookup(
     return joined.drop("_key_hash")
 
 
+def left_join_repeats(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join to a `table` that should have few rows per key, but may repeat one very often.
+
+    Adaptive execution can split both sides of an inner join, but not the right side of a left join.
+    So if there is such a key, the matched and the unmatched rows are found apart.
+    """
+    repeats = table.where(F.isnotnull(key)).groupBy(key).count()
+    if repeats.where(F.col("count") > TILE_ROWS).isEmpty():
+        return lookup(rows, table, key, "left")
+    return stack([lookup(rows, table, key), lookup(rows, repeats, key, "left_anti")])
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others, without shuffling `rows`.
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.plans import doctors, masters, opportunities, priority
+from stallwatch.plans import doctors, opportunities, priority
+from stallwatch.plans.masters import build_coverage_master, build_rep_master, label_purchases
 from stallwatch.plans.metrics import count_patterns
 from stallwatch.plans.opportunities import at_other_hospitals, at_purchased_hospitals
 from stallwatch.plans.outputs import Outputs
@@ -57,15 +58,15 @@ class DailyRun:
 
     def publish_masters(self) -> None:
         """Replace the three master tables and empty the rep info report."""
-        inputs = self.inputs
-        reps = masters.build_rep_master(inputs.reps, inputs.assignments)
-        coverage = masters.build_coverage_master(inputs.assignments, inputs.hospitals)
-        purchases = masters.label_purchases(inputs.purchases, self.rules)
+        inputs, publish = self.inputs, self._publish
+        reps = build_rep_master(inputs.reps, inputs.assignments)
         self._together(
-            lambda: self._publish("rep_master", reps),
-            lambda: self._publish("rep_info", reps.limit(0)),
-            lambda: self._publish("coverage_master", coverage),
-            lambda: self._publish("purchase_labels", purchases),
+            lambda: publish("rep_master", reps),
+            lambda: publish("rep_info", reps.limit(0)),
+            lambda: publish(
+                "coverage_master", build_coverage_master(inputs.assignments, inputs.hospitals)
+            ),
+            lambda: publish("purchase_labels", label_purchases(inputs.purchases, self.rules)),
         )
 
     def publish_reports(self) -> DataFrame:

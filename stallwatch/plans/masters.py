@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.codes import is_live
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import left_join_repeats, lookup
 from stallwatch.plans.outputs import Outputs
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import ASSIGNMENTS, HOSPITALS, PURCHASES, REPS
@@ -36,8 +36,8 @@ def build_rep_master(reps: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def build_coverage_master(assignments: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every assignment with its hospital's details; a hospital listed twice doubles it."""
-    details = hospitals.select(*HOSPITALS.headers)
-    return lookup(assignments.select(*ASSIGNMENTS.headers), details, "hospital_id", "left").select(
+    assigned = assignments.select(*ASSIGNMENTS.headers)
+    return left_join_repeats(assigned, hospitals.select(*HOSPITALS.headers), "hospital_id").select(
         "rep_id", "hospital_id", "assigned_start_date", "prefecture", "assigned_pic_count"
     )
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.jobs import BATCH_JOBS
-from stallwatch.operators.joins import lookup, tiled_join
+from stallwatch.operators.joins import left_join_repeats, lookup, tiled_join
 from stallwatch.workspace import materialize
-from tests.support import final_plan
+from tests.support import bag, final_plan, frame
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_splits_a_hot_key_between_two_aggregates(spark, configure, how):
+@pytest.fixture
+def as_if_large(configure):
+    """Size thresholds scaled down, so that small tables are planned like large ones."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -22,6 +23,18 @@ def test_lookup_splits_a_hot_key_between_two_aggregates(spark, configure, how):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
+
+
+def test_left_join_splits_a_key_that_is_hot_on_the_right(spark, as_if_large):
+    rows = frame(spark, [(0,), (0,), (1,), (3,), (None,)], "key bigint")
+    table = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(hex(id)) t")
+    counts = left_join_repeats(rows, table, "key").groupBy("key").agg(F.count("*"), F.max("t") > "")
+    assert "skew=true" in final_plan(counts)
+    assert bag(counts) == bag([(0, 20_000, True), (1, 1, True), (3, 1, None), (None, 1, None)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_splits_a_hot_key_between_two_aggregates(spark, as_if_large, how):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(hex(id)) text")
     counts = rows.groupBy("key").count().where("count > 1")
 
