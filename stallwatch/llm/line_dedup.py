@@ -62,7 +62,7 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataF
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         untouched = F.when(F.col("n_removed") == 0, F.col("row.n_chars"))
         row = row.withField("n_chars", untouched.otherwise(length))
-    return cleaned.select(F.inline(F.array(row)))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

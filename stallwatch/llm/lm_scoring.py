@@ -50,8 +50,8 @@ class MaskedModel:
         """Per row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
         The log-likelihood sums log P(token | both sides) over the whole text; a token never seen
-        counts as seen once. The perplexity is its geometric mean per token, inverted: the lower,
-        the more a text reads like the corpus. A null or blank text has 0, 0.0 and null.
+        counts as seen once. The perplexity is exp(-log-likelihood per token): high for text unlike
+        the corpus, and very low for repetitive junk. A null or blank text has 0, 0.0 and null.
         """
         weights, frequent = self.weights, self.frequent
 
