@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallwatch import files
 from stallwatch.rules import Rules
 from stallwatch.sources.catalog import CONTACT_LOG
-from stallwatch.sources.csv_files import CsvFile, CsvScan
+from stallwatch.sources.csv_files import NO_CONTENT, CsvFile, CsvScan
 from stallwatch.workspace import scratch_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,6 @@ def _visible(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _state(file: CsvFile) -> str:
-    if not file.records:
+    if not file.records and file.problem in (None, NO_CONTENT):
         return "empty"
     return "missing_column" if CONTACT_LOG.missing_headers(file.header) else "ok"

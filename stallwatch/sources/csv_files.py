@@ -5,11 +5,11 @@ of all files by position. Here the files are read as lines, in as many splits as
 for. A line continues the record before it if an odd number of quotes precedes it in the file. That
 is a running count, taken within each task and then across the splits' totals; it also numbers the
 records. Only the lines of records that span several are shuffled. The records are then cut
-into fields, and each file's own header says which field is which.
+into fields, and each file's own header says which field is which. No file is refused for the size of
+its header or fields.
 """
 
-import csv
-import io
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stallwatch import files
 from stallwatch.operators.joins import stack
 from stallwatch.operators.rows import count_so_far
-from stallwatch.workspace import concurrently, discard, materialize
+from stallwatch.workspace import discard, materialize
 
 # Field values that stand for a missing value, besides the empty field.
 NULL_TOKENS = (
@@ -46,13 +46,12 @@ NULL_TOKENS = (
 
 MAX_BROADCAST_SPLITS = 200_000
 
-# Beyond these sizes a header or a quoted field is taken for the effect of a stray quote.
-MAX_HEADER_BYTES = 64 << 10
-MAX_QUOTED_BYTES = 64 << 20
+NO_CONTENT = "it has no content"
 
 # Quotes in the middle of a field, like the inch mark in `5" disk`, open and close nothing.
 _INNER_QUOTES = r'"(?<=[^,"]")"*+(?=[^,\r])'
 _FIELD = r'((?:"[^"]*+")*+[^,]*+)'
+_HEADER_FIELD = re.compile(r'((?:"[^"]*(?:"|\Z))*)([^,\n]*?)(,|\r*\n|\r*\Z)')
 _IS_EMPTY = r"text IN ('', '\r')"
 
 
@@ -70,18 +69,13 @@ class CsvScan:
     """One pass over CSV files, whose names must differ. `files` describes them, in order."""
 
     def __init__(self, spark: SparkSession, locations: Sequence[str]):
-        headers, self._lines = concurrently(
-            spark,
-            [
-                lambda: {at.rpartition("/")[2]: _read_header(spark, at) for at in locations},
-                lambda: materialize(_count_within_tasks(spark, locations)),
-            ],
-        )
+        self._lines = materialize(_count_within_tasks(spark, locations))
         self._splits = materialize(_count_across_splits(self._lines))
         self._totals = {row.source_file: row for row in _total_by_file(self._splits).collect()}
+        named = {location.rpartition("/")[2]: location for location in locations}
         self.files = {
-            name: _describe(name, header, self._totals.get(name))
-            for name, header in headers.items()
+            name: _describe(spark, name, location, self._totals.get(name))
+            for name, location in named.items()
         }
         split_count = sum(row.splits for row in self._totals.values())
         self._numbered_lines = _number_lines(self._lines, self._splits, split_count)
@@ -116,7 +110,7 @@ class CsvScan:
             self.records(list(positions))
             .withColumn("fields", split_fields("text"))
             .select(*place, *(_pick(name, positions).alias(c) for name, c in zip(columns, cells)))
-            .select(*place, *map(_field_value, cells))
+            .select(*place, *map(field_value, cells))
             .toDF(*place, *columns)
         )
 
@@ -144,7 +138,7 @@ def _pick(column: str, positions: Mapping[str, Mapping[str, int]]) -> Column:
     return field
 
 
-def _field_value(field: str) -> Column:
+def field_value(field: str) -> Column:
     """The named field without its quotes, or null if it is empty or a null token."""
     nulls = tuple(f"{quote}{token}{quote}" for token in ("", *NULL_TOKENS) for quote in ("", '"'))
     inner = f"substr({field}, 2, length({field}) - 2)"
@@ -155,12 +149,16 @@ def _field_value(field: str) -> Column:
     )
 
 
-def _read_header(spark: SparkSession, location: str) -> list[str] | None:
-    """The fields of a file's first record, or None if that does not end in time."""
-    start = files.read_bytes(spark, location, MAX_HEADER_BYTES)
-    text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
-    header = next(csv.reader(text), None) or [""]
-    return header if text.read(1) or len(start) < MAX_HEADER_BYTES else None
+def read_header(spark: SparkSession, location: str, limit: int = 1 << 12) -> list[str]:
+    """The fields of a file's first record; the file is read on until that record ends."""
+    start, header = files.read_bytes(spark, location, limit), []
+    for field in _HEADER_FIELD.finditer(start.decode("utf-8-sig", "replace")):
+        enclosed, bare, end = field.groups()
+        header.append(enclosed[1:-1].replace('""', '"') + bare)
+        if end != ",":
+            break
+    is_whole = end.endswith("\n") or len(start) < limit
+    return header if is_whole else read_header(spark, location, 4 * limit)
 
 
 def _count_within_tasks(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -189,7 +187,6 @@ def _count_within_tasks(spark: SparkSession, locations: Sequence[str]) -> DataFr
     return count_so_far(lines, "is_odd AND NOT is_empty", "odd_starts").selectExpr(
         "* EXCEPT (toggled, empty_lines)",
         "line - empty_lines - odd_starts AS even_starts",
-        "octet_length(text) AS bytes",
         "is_valid_utf8(text) AS is_utf8",
     )
 
@@ -199,7 +196,6 @@ def _count_across_splits(lines: DataFrame) -> DataFrame:
     `shift` that turns its task's counts into record numbers. The header is record 0."""
     splits = lines.groupBy("file", "split").agg(
         F.count_if("toggles").alias("toggles"),
-        F.sum("bytes").alias("bytes"),
         F.every("is_utf8").alias("is_utf8"),
         F.min_by("is_odd", "line").alias("starts_odd"),
         F.expr("split = 0 AND min_by(is_empty, line) AS has_empty_header"),
@@ -238,15 +234,14 @@ def _total_by_file(splits: DataFrame) -> DataFrame:
         F.expr("sum(records) - 1 AS records"),
         F.sum("toggles").alias("toggles"),
         F.every("is_utf8").alias("is_utf8"),
-        F.expr("sum(if(starts_quoted AND toggles = 0, bytes, 0)) AS quoted_bytes"),
     )
 
 
-def _describe(name: str, header: list[str] | None, totals: Row | None) -> CsvFile:
+def _describe(spark: SparkSession, name: str, location: str, totals: Row | None) -> CsvFile:
     if totals is None:
-        return CsvFile(name, problem="it has no content")
+        return CsvFile(name, problem=NO_CONTENT)
     if not totals.is_utf8:
         return CsvFile(name, problem="it is not UTF-8")
-    if header is None or totals.toggles % 2 or totals.quoted_bytes > MAX_QUOTED_BYTES:
+    if totals.toggles % 2:
         return CsvFile(name, problem="a quote in it is not closed")
-    return CsvFile(name, tuple(header), totals.records)
+    return CsvFile(name, tuple(read_header(spark, location)), totals.records)

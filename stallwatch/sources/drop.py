@@ -113,6 +113,8 @@ class Drop:
         usable = [self._usable_files(source, needs_all_headers=True) for source in self.sources]
         steps = [partial(self._parse, *both) for both in zip(self.sources, usable)]
         stored = concurrently(self.spark, steps)
+        self._scan.close()
+        del self._scan
         return Inputs(**{source.name: table for source, table in zip(self.sources, stored)})
 
     @cached_property

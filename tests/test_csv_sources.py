@@ -91,6 +91,24 @@ def test_very_long_field_full_of_quotes(spark, tmp_path):
     assert Drop(spark, root).read(ASSIGNMENTS).first().assigned_start_date == 'a, "b" ' * 50_000
 
 
+@pytest.mark.parametrize("split_bytes", [4096, 1 << 27])
+def test_very_long_header_is_read_to_its_end(spark, configure, tmp_path, split_bytes):
+    extras = [f"追加{number}" for number in range(9000)] + ['"' + "a,\n" * 50_000 + '"']
+    content = ",".join([*extras, HEADER]) + "," * len(extras) + "M1,H1,2024\n"
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    rows = Drop(spark, write(tmp_path, {shard(2024): content})).read(ASSIGNMENTS)
+    assert bag(rows.drop("source_file")) == bag([(1, "M1", "H1", "2024")])
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 20, 1 << 27])
+def test_file_of_long_quoted_fields_loads_at_any_split_size(spark, configure, tmp_path, split_bytes):
+    note = ("x" * 9999 + "\n") * 1000
+    root = write(tmp_path, {shard(2024): HEADER + f'M1,H1,"{note}"\n' * 9})
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    rows = Drop(spark, root).read(ASSIGNMENTS)
+    assert bag(rows.select(F.length("assigned_start_date"))) == {(len(note),): 9}
+
+
 def test_header_may_span_lines(spark, tmp_path):
     root = write(tmp_path, {shard(2024): f'"a\n\nnote",{HEADER}\n"x\ny",M1,H1,2024\n'})
     rows = Drop(spark, root).read(ASSIGNMENTS).drop("source_file")
@@ -189,6 +207,7 @@ def test_each_kind_of_contact_log_gets_its_state(spark, tmp_path):
         "_draft.csv": "officeUserId,送信日\nM1,20240301\n",
         "new.csv": "officeUserId\n\n",
         "zero.csv": "",
+        "other.csv": "officeUserId,送信日時\nM1,20240301\n".encode("shift_jis"),
     }
     states = check_contact_logs(spark, write(tmp_path, files), DEFAULT_RULES, ["gone.csv"])
     assert bag(states) == bag(
@@ -198,6 +217,7 @@ def test_each_kind_of_contact_log_gets_its_state(spark, tmp_path):
             ("_draft.csv", "missing_column", 0, 0),
             ("new.csv", "empty", 0, 0),
             ("zero.csv", "empty", 0, 0),
+            ("other.csv", "missing_column", 0, 0),
             ("gone.csv", "absent", 0, 0),
         ]
     )
