@@ -51,6 +51,27 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Rename a file or folder to a location on the same file system that is not taken."""
+    (system, origin), (_, target) = resolve(spark, location), resolve(spark, new_location)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(origin, target):
+        raise OSError(f"could not move {location} to {new_location}")
+
+
+def put_in_place(spark: SparkSession, staged: str, location: str, kept_at: str) -> None:
+    """Move what is `staged` to a location; what lay there before is kept under another name."""
+    was_taken = exists(spark, location)
+    if was_taken:
+        move(spark, location, kept_at)
+    try:
+        move(spark, staged, location)
+    except Exception:
+        if was_taken:
+            move(spark, kept_at, location)
+        raise
+
+
 def copy(spark: SparkSession, location: str, new_location: str) -> None:
     """Copy a file to a location that is not taken."""
     configuration = spark._jsc.hadoopConfiguration()

@@ -1,11 +1,14 @@
 """Reports for people: headed CSV files in which every cell is text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallwatch import files
-from stallwatch.functions.text import as_text, is_junk_column
+from stallwatch.functions.text import as_text, is_junk_column, quoted
 from stallwatch.sinks.versions import Manifest, VersionedOutput
+from stallwatch.sources.csv_files import read_header
 from stallwatch.workspace import with_counter
 
 _DIALECT = {
@@ -26,22 +29,58 @@ def as_report(rows: DataFrame) -> DataFrame:
     return rows.select([as_text(name) for name in columns]).toDF(*columns)
 
 
+def read_published(spark: SparkSession, address: str) -> DataFrame:
+    """A report as any reader finds it at its address, with the headers taken from the files."""
+    first_file = f"{address}/{min(files.names(spark, address, '*.csv'))}"
+    return _read(spark, address, read_header(spark, first_file))
+
+
 class Report(VersionedOutput):
-    """A text report. Cells come back exactly as written, whatever characters they hold."""
+    """A text report. Cells come back exactly as written, whatever characters they hold.
+
+    A version is written and committed in its own folder, and then moved to the `address`. The files
+    that lay there move into the new version's folder, and expire with it.
+    """
+
+    @property
+    def address(self) -> str:
+        """The folder in which readers find the report's CSV files, after every run."""
+        return f"{self.location}/current"
 
-    def replace(self, rows: DataFrame) -> int:
-        """Create the report or replace it in full; returns the number of rows written."""
-        text = as_report(rows)
+    def current_folders(self) -> list[str]:
+        """The address, unless a run stopped between its commit and the move."""
+        (waiting,) = super().current_folders()
+        return [waiting if files.exists(self.spark, waiting) else self.address]
+
+    def replace(self, rows: DataFrame, headers: Mapping[str, str] | None = None) -> int:
+        """Create the report or replace it in full; returns the number of rows written.
+
+        `headers` renames columns as they are published. By default the report keeps its own.
+        """
+        if headers is None:
+            headers = latest.headers if (latest := self._latest()) else {}
+        text = as_report(rows.withColumnsRenamed(dict(headers)))
         counted, count = with_counter(text)
         folder = self._next_folder()
+        version = f"{self.location}/{folder}"
         writer = counted.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        writer.csv(f"{self.location}/{folder}", quoteAll=True)
-        self._commit(folder, Manifest(text.schema.jsonValue(), [folder]))
+        writer.csv(f"{version}/rows", quoteAll=True)
+        manifest = Manifest(text.schema.jsonValue(), [f"{folder}/rows"], headers=dict(headers))
+        self._commit(folder, manifest)
+        files.put_in_place(self.spark, f"{version}/rows", self.address, f"{version}/replaced")
         return count()
 
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the report by a function of its rows, which sees the columns' own names."""
+        names = {header: name for name, header in self._current().headers.items()}
+        return self.replace(change(self.read().withColumnsRenamed(names)))
+
     def read(self) -> DataFrame:
-        """The report as stored now."""
-        manifest = self._current()
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema)).options(**_DIALECT)
-        folder = files.literal(f"{self.location}/{manifest.folders[0]}")
-        return as_report(reader.csv(folder, multiLine=True))
+        """The report as stored now; the result is good until the next write."""
+        schema, (folder,) = StructType.fromJson(self._current().schema), self.current_folders()
+        return _read(self.spark, folder, schema.names)
+
+
+def _read(spark: SparkSession, folder: str, headers: list[str]) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in headers))
+    return as_report(reader.options(**_DIALECT).csv(files.literal(folder), multiLine=True))

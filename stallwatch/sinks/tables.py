@@ -1,6 +1,7 @@
 """Typed Parquet tables that are replaced, appended to or updated by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +42,16 @@ class _ParquetOutput(VersionedOutput):
             )
         return latest.folders
 
-    def _write(self, rows: DataFrame, kept: Sequence[str], batch: int | None = None) -> int:
-        if batch is None and (latest := self._latest()):
-            batch = latest.last_batch
-        folder = self._next_folder()
+    def _only(self, manifest: Manifest, days: Iterable | None) -> Manifest:
+        """The manifest cut down to the partitions of some days, if any are named."""
+        if days is None:
+            return manifest
+        wanted = tuple(f"/{self.partition_by}={day}" for day in days)
+        return replace(manifest, folders=[one for one in manifest.folders if one.endswith(wanted)])
+
+    def _write(self, rows: DataFrame, kept: Sequence[str], **changes) -> int:
+        """Commit `rows` beside the `kept` folders; `changes` that are not None enter the manifest."""
+        before, folder = self._latest() or Manifest({}, []), self._next_folder()
         target = f"{self.location}/{folder}"
         counted, count = with_counter(rows)
         counted.write.parquet(target, partitionBy=self.partition_by)
@@ -52,24 +59,40 @@ class _ParquetOutput(VersionedOutput):
         if self.partition_by:
             partitions = files.names(self.spark, target, f"{self.partition_by}=*")
             added = [f"{folder}/{partition}" for partition in partitions]
-        self._commit(folder, Manifest(rows.schema.jsonValue(), [*kept, *added], batch))
+        sizes = {version: before.row_counts.get(version, 0) for version in _versions(kept)}
+        manifest = replace(
+            before,
+            schema=rows.schema.jsonValue(),
+            folders=[*kept, *added],
+            row_counts={**sizes, folder: count()},
+            **{name: value for name, value in changes.items() if value is not None},
+        )
+        self._commit(folder, manifest)
         return count()
 
 
 class Table(_ParquetOutput):
     """A table, optionally partitioned by a date column. Writes return their number of rows."""
 
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not disturb the result."""
-        return self._scan(self._current()).drop(VERSION)
+    def read(self, days: Iterable | None = None) -> DataFrame:
+        """The rows stored now, or those of some days; later writes do not disturb the result."""
+        return self._scan(self._only(self._current(), days)).drop(VERSION)
+
+    def deliveries(self) -> dict[str, str]:
+        """The fingerprint of each delivery that has been merged, by its name."""
+        latest = self._latest()
+        return latest.deliveries if latest else {}
+
+    def replace(self, rows: DataFrame, merged: Mapping[str, str] | None = None) -> int:
+        """Make `rows` the whole table, noting the deliveries `merged` to get them.
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows, kept=[])
+        The rows may be computed from the table itself.
+        """
+        return self._write(rows, [], deliveries={**self.deliveries(), **merged} if merged else None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add `rows`, creating the table if it is missing."""
-        return self._write(rows, self._folders_to_extend(rows), batch)
+        return self._write(rows, self._folders_to_extend(rows), last_batch=batch)
 
     def compact(self) -> int:
         """Rewrite a table that appends have spread over many folders."""
@@ -83,24 +106,30 @@ class Table(_ParquetOutput):
 
 
 class KeyedTable(_ParquetOutput):
-    """A table with one row per key, for frequent small updates.
+    """A table with one row per key, for frequent small updates. A key may be its partition.
 
-    An update writes only the rows that changed, and reading takes the newest row of each key.
-    After `max_updates` updates the table is rewritten whole, which bounds the cost of reading.
+    An update writes only the rows that changed, and reading takes the newest row of each key. To
+    bound the cost of reading, the latest updates are merged once there are `max_updates`. An older
+    version joins the merge only when the newer ones have grown to half its size.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_updates: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        max_updates: int = 16,
+        partition_by: str | None = None,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, partition_by)
         self.keys = list(keys)
         self.max_updates = max_updates
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        manifest = self._current()
+    def read(self, days: Iterable | None = None) -> DataFrame:
+        """The current row of every key, or of those in the partitions of some days."""
+        manifest = self._only(self._current(), days)
         rows = self._scan(manifest)
-        if len(manifest.folders) > 1:
+        if len(_versions(manifest.folders)) > 1:
             rows = self._newest(rows)
         return rows.where("NOT is_removed").drop(VERSION, "is_removed")
 
@@ -109,14 +138,31 @@ class KeyedTable(_ParquetOutput):
         if "is_removed" not in changes.columns:
             changes = changes.withColumn("is_removed", F.lit(False))
         kept = self._folders_to_extend(changes)
-        if len(kept) > self.max_updates:
-            newest = changes.withColumn(VERSION, F.lit(self._latest_number() + 1))
-            merged = self._newest(newest.unionByName(self._scan(self._current())))
-            changes, kept = merged.where("NOT is_removed"), []
-        self._write(changes, kept, batch)
+        if len(_versions(kept)) > self.max_updates:
+            changes, kept = self._merged_with_latest(changes)
+        if self.partition_by:
+            changes = changes.hint("rebalance", self.partition_by)
+        self._write(changes, kept, last_batch=batch)
+
+    def _merged_with_latest(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The changes merged with the latest versions, and the folders of the other versions."""
+        manifest = self._current()
+        older, sizes = _versions(manifest.folders), manifest.row_counts
+        newer_rows = sizes.get(older.pop(), 0)
+        while older and sizes.get(older[-1], 0) <= 2 * newer_rows:
+            newer_rows += sizes.get(older.pop(), 0)
+        kept = [folder for folder in manifest.folders if folder.split("/")[0] in older]
+        newer = self._scan(replace(manifest, folders=manifest.folders[len(kept) :]))
+        newest = changes.withColumn(VERSION, F.lit(self._latest_number() + 1))
+        merged = self._newest(newest.unionByName(newer))
+        return merged if kept else merged.where("NOT is_removed"), kept
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != VERSION]
         values = F.struct(*(name for name in columns if name not in self.keys))
         newest = rows.groupBy(self.keys).agg(F.max_by(values, VERSION).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(columns)
+
+
+def _versions(folders: Iterable[str]) -> list[str]:
+    return list(dict.fromkeys(folder.split("/")[0] for folder in folders))

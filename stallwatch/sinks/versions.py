@@ -7,7 +7,7 @@ which folders may expire. An output has one writer at a time.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +19,18 @@ MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class Manifest:
-    """The content of an output: its schema, its data folders and the last stream batch in it."""
+    """The content of an output: its schema and data folders, and what has gone into it.
+
+    That is the last stream batch, a fingerprint of each merged delivery, the rows written by each
+    version in use, and the header under which each renamed column is published.
+    """
 
     schema: dict
     folders: list[str]
     last_batch: int | None = None
+    deliveries: dict[str, str] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
+    headers: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedOutput:
@@ -32,6 +39,7 @@ class VersionedOutput:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._own: tuple[int, Manifest] | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -44,20 +52,32 @@ class VersionedOutput:
     def superseded(self) -> list[str]:
         """The folders of replaced versions and abandoned writes, which no reader needs."""
         in_use = {folder.split("/")[0] for folder in self._current().folders}
-        older = [f"{VERSION}={n}" for n in self._numbers() if n < self._latest_number()]
+        latest = self._latest_number()
+        older = [f"{VERSION}={n}" for n in self._numbers() if n < latest]
         return [f"{self.location}/{folder}" for folder in older if folder not in in_use]
 
     def _numbers(self) -> list[int]:
         folders = files.names(self.spark, self.location, f"{VERSION}=*")
         return sorted(int(folder.removeprefix(f"{VERSION}=")) for folder in folders)
 
+    def _wrote_last(self) -> bool:
+        """Whether no write has begun since this object's own, so that no listing is needed."""
+        if self._own is None:
+            return False
+        own, following = (f"{self.location}/{VERSION}={self._own[0] + step}" for step in (0, 1))
+        return files.exists(self.spark, own) and not files.exists(self.spark, following)
+
     def _latest_number(self) -> int | None:
+        if self._wrote_last():
+            return self._own[0]
         for number in reversed(self._numbers()):
             if files.exists(self.spark, f"{self.location}/{VERSION}={number}/{MANIFEST}"):
                 return number
         return None
 
     def _latest(self) -> Manifest | None:
+        if self._wrote_last():
+            return self._own[1]
         number = self._latest_number()
         if number is None:
             return None
@@ -71,8 +91,10 @@ class VersionedOutput:
         return manifest
 
     def _next_folder(self) -> str:
-        return f"{VERSION}={max(self._numbers(), default=0) + 1}"
+        taken = self._own[0] if self._wrote_last() else max(self._numbers(), default=0)
+        return f"{VERSION}={taken + 1}"
 
     def _commit(self, folder: str, manifest: Manifest) -> None:
         location = f"{self.location}/{folder}/{MANIFEST}"
         files.write_text(self.spark, location, json.dumps(asdict(manifest)))
+        self._own = int(folder.removeprefix(f"{VERSION}=")), manifest

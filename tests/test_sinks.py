@@ -9,8 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from stallwatch.sinks.reports import Report
+from stallwatch import files
+from stallwatch.sinks.reports import Report, read_published
 from stallwatch.sinks.tables import KeyedTable, Table
+from stallwatch.sinks.text_files import write_text_files
 from tests.support import bag, frame
 
 CELLS = (
@@ -96,3 +98,55 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
         expected.update(update)
         assert bag(table.read()) == bag(item for item in expected.items() if item[1])
     assert len(table.current_folders()) == 2
+
+
+def test_small_updates_never_rewrite_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_updates=2)
+    table.upsert(spark.range(1000).selectExpr("id", "false AS is_removed"))
+    monkeypatch.setattr(table, "_numbers", lambda: pytest.fail("the versions were listed"))
+    for key in range(6):
+        table.upsert(spark.range(key, key + 1).selectExpr("id", "true AS is_removed"))
+        folders = table.current_folders()
+        assert len(folders) <= 3 and folders[0].endswith("table_version=1")
+    assert bag(table.read()) == bag(zip(range(6, 1000)))
+
+
+def test_a_writer_notices_what_another_wrote_after_it(spark, tmp_path):
+    first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for table in (first, second, first):
+        table.append(spark.range(1))
+    assert first.read().count() == second.read().count() == 3
+
+
+def test_a_report_keeps_its_address_and_its_headers(spark, tmp_path):
+    address = Report(spark, str(tmp_path)).address
+    Report(spark, str(tmp_path)).replace(spark.range(50), {"id": "Rep No"})
+    Report(spark, str(tmp_path)).update(lambda rows: rows.where("id = '7'"))
+    found = read_published(spark, address)
+    assert (found.columns, found.collect()) == (["Rep No"], [("7",)])
+
+
+def test_a_report_that_could_not_be_moved_is_still_read(spark, tmp_path, monkeypatch):
+    report, move = Report(spark, str(tmp_path)), files.move
+    report.replace(spark.range(1))
+
+    def failing_move(session, location, new_location):
+        if location.endswith("/rows"):
+            raise OSError("disk lost")
+        move(session, location, new_location)
+
+    monkeypatch.setattr(files, "move", failing_move)
+    with pytest.raises(OSError, match="disk lost"):
+        report.replace(spark.range(2))
+    assert (read_published(spark, report.address).count(), report.read().count()) == (1, 2)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_text_files_are_whole_and_in_order(spark, configure, tmp_path, is_mounted):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./all", "file:///")
+    root = str(tmp_path) if is_mounted else f"viewfs://remote/all{tmp_path}"
+    lines = spark.range(300).selectExpr("int(id = 7) file_id", "-id line_no", "string(id) value")
+    write_text_files(lines, {0: f"{root}/a/many", 1: f"{root}/one"}, f"{root}/staging")
+    assert (tmp_path / "a/many").read_text().split() == [str(n) for n in range(299, -1, -1) if n != 7]
+    assert (tmp_path / "one").read_text() == "7\n"
