@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.codes import asked_by_rep, is_fixed, is_live
-from stallwatch.operators.joins import lookup, split_links, stack, triangles
+from stallwatch.operators.joins import lookup, split_links, stack, tiled_join, triangles
 from stallwatch.operators.rows import with_null_row
 from stallwatch.plans.doctors import DOCTOR_SOURCES, count_active_doctors, workplaces
 from stallwatch.plans.masters import covered_hospitals
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, HOSPITALS, MEETINGS, PURCHASES
 from stallwatch.sources.tables import Inputs, load_all, load_inputs
-from stallwatch.workspace import concurrently, materialize
+from stallwatch.workspace import concurrently, materialize, materialize_all
 
 
 def measure_reach(assignments: DataFrame, doctors: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -47,29 +47,31 @@ def _reachable_doctors(covers: DataFrame, works: DataFrame) -> DataFrame:
 
     Pairing each hospital's reps with its doctors would be quadratic. Instead, every doctor counts
     at one main hospital, the one of theirs with most reps, so that hospitals' counts can be added.
-    What remains are doctors whom a rep reaches only at a side hospital. Those with the same main
-    hospital and the same single side hospital are alike, and are handled as one group.
+    What remains are doctors whom a rep reaches only at a side hospital. Doctors with the same set
+    of hospitals are one group, named by two sums of hashes, and a group meets only those reps of a
+    side hospital who lack its main one.
     """
     popularity = covers.groupBy("hospital_id").agg(F.count("*").alias("reps"))
     works = lookup(works, popularity, "hospital_id")
     homes = works.groupBy("doctor_id").agg(
         F.max(F.struct("reps", "hospital_id"))["hospital_id"].alias("main_id"),
-        F.count("*").alias("hospitals"),
+        F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "hospital_id")) for n in (1, 2))).alias("group"),
     )
     at_main = homes.groupBy(F.col("main_id").alias("hospital_id")).agg(
         F.count("*").alias("reachable_doctors")
     )
-    group = F.expr("if(hospitals = 2, 'side ' || hospital_id, 'doctor ' || doctor_id)")
     at_side = (
-        lookup(works, homes.where("hospitals > 1"), "doctor_id")
+        lookup(works, homes, "doctor_id")
         .where("hospital_id != main_id")
-        .groupBy("hospital_id", "main_id", group.alias("group_id"))
+        .groupBy("hospital_id", "main_id", "group")
         .agg(F.count("*").alias("reachable_doctors"))
     )
-    via_side = lookup(covers, at_side, "hospital_id").selectExpr(
-        "rep_id", "main_id AS hospital_id", "group_id", "reachable_doctors"
-    )
-    only_via_side = lookup(via_side, covers, ["rep_id", "hospital_id"], "left_anti").distinct()
+    at_main, at_side = materialize_all(at_main, at_side)
+    route = ["hospital_id", "main_id"]
+    visitors = tiled_join(covers, at_side.select(route).distinct(), "hospital_id")
+    mains = covers.withColumnRenamed("hospital_id", "main_id")
+    outsiders = materialize(lookup(visitors, mains, ["rep_id", "main_id"], "left_anti"))
+    only_via_side = tiled_join(outsiders, at_side, route).drop(*route).distinct()
     reached = stack([lookup(covers, at_main, "hospital_id"), only_via_side])
     return reached.select("rep_id", "reachable_doctors")
 

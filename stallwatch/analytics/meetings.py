@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stallwatch.analytics.subscriptions import plan_spans
 from stallwatch.functions.codes import asked_by_rep, is_answered, is_fixed
 from stallwatch.functions.times import day_of, month_of
-from stallwatch.operators.joins import lookup, sieve, split_links, stack, triangles
+from stallwatch.operators.joins import lookup, sieve, split_links, stack, tiled_join, triangles
 from stallwatch.operators.rows import complete
 from stallwatch.operators.timeline import accumulate_as_of
 from stallwatch.plans.doctors import workplaces
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTOR_CHATS, DOCTORS, MEETINGS, PURCHASES
 from stallwatch.sources.tables import load_all
-from stallwatch.workspace import concurrently, materialize_all
+from stallwatch.workspace import concurrently, materialize, materialize_all
 
 ALWAYS = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
@@ -33,7 +33,7 @@ def first_meetings(purchases: DataFrame, meetings: DataFrame, doctors: DataFrame
     found = accumulate_as_of(bought, sieve(on_site, bought, *keys), keys, "at", F.min, forward=True)
     if wide is not None:
         # A doctor listed at very many hospitals is looked up from the purchases instead.
-        with_doctor = lookup(bought, wide, "hospital_id")
+        with_doctor = tiled_join(materialize(bought), wide, "hospital_id")
         pair = ["rep_id", "doctor_id"]
         asked = with_doctor.select(*pair, "at").distinct()
         answers = accumulate_as_of(asked, fixed, pair, "at", F.min, forward=True)

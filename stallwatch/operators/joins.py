@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import clean_id, quoted
-from stallwatch.workspace import materialize, materialize_counted, with_total
+from stallwatch.workspace import materialize, materialize_all, materialize_counted, with_total
 
 SIEVE_BUCKETS = 1 << 21
 TILE_ROWS = 512
@@ -39,13 +39,14 @@ def lookup(
 def left_join_repeats(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join to a `table` that should have few rows per key, but may repeat one very often.
 
-    Adaptive execution can split both sides of an inner join, but not the right side of a left join.
-    So if there is such a key, the matched and the unmatched rows are found apart.
+    If there is such a key, the matched rows are found in tiles, and the unmatched ones apart.
     """
     repeats = table.where(F.isnotnull(key)).groupBy(key).count()
     if repeats.where(F.col("count") > TILE_ROWS).isEmpty():
         return lookup(rows, table, key, "left")
-    return stack([lookup(rows, table, key), lookup(rows, repeats, key, "left_anti")])
+    rows, table = materialize_all(rows, table.withColumn("_copy", F.monotonically_increasing_id()))
+    matched = tiled_join(rows, table, key).drop("_copy")
+    return stack([matched, lookup(rows, repeats, key, "left_anti")])
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
@@ -60,7 +61,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 
@@ -71,10 +72,11 @@ def tiled_join(
     Both inputs are read twice. `left` is salted by position, which parts even equal rows, so it
     must come straight from stored files. `right` is salted by content.
     """
-    sides = stack([left.select(key, F.lit(1).alias("l")), right.select(key, F.lit(1).alias("r"))])
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    sides = stack([left.selectExpr(*keys, "1 AS l"), right.selectExpr(*keys, "1 AS r")])
     grids = (
-        sides.where(F.isnotnull(key))
-        .groupBy(key)
+        sides.dropna(subset=keys)
+        .groupBy(keys)
         .agg(
             F.expr(f"greatest(ceil(count(l) / {tile_rows}), 1) AS _rows"),
             F.expr(f"greatest(ceil(count(r) / {tile_rows}), 1) AS _columns"),
@@ -82,14 +84,14 @@ def tiled_join(
     )
     grids, tiled_keys = materialize_counted(grids.where("_rows * _columns > 1"))
     if not tiled_keys:
-        return left.join(right, key)
+        return left.join(right, keys)
 
-    tile = [key, "_row", "_column"]
+    tile = [*keys, "_row", "_column"]
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, salt: Column, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-        placed = lookup(side.withColumn("_salt", salt), grids, key, "left").select(
+        placed = lookup(side.withColumn("_salt", salt), grids, keys, "left").select(
             *map(quoted, side.columns),
             F.pmod("_salt", own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
@@ -128,7 +130,8 @@ def triangles(
     found = lookup(lookup(pairs, narrow, right), left_links, [left, via], "left_semi")
     if wide is None:
         return found
-    return found.unionByName(lookup(lookup(left_links, wide, via), pairs, [left, right]))
+    through_wide = tiled_join(materialize(left_links), wide, via)
+    return found.unionByName(lookup(through_wide, pairs, [left, right]))
 
 
 def update_columns(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:

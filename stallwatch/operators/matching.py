@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch import files
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.ranking import top_per_group
-from stallwatch.workspace import discard, materialize_counted
+from stallwatch.workspace import discard, materialize, scratch_folder, with_total
 
 
 def greedy_matching(
@@ -16,25 +17,41 @@ def greedy_matching(
     `seeker` and `target` each give a column and its limit, and no two pairs have the same
     `priority`. `place` numbers the granted pairs of each seeker.
 
-    In each pass every seeker claims its best remaining pairs, up to its limit. The seeker is sure
-    to have room for these, so once a target's claims fill it, all its later pairs are lost and are
-    removed. When a pass removes nothing, the claims are the result.
+    In each pass every seeker claims its best open pairs, as far as it has room. Once a target's
+    claims fill it, its later pairs are lost. A claim that too few open pairs precede to fill its
+    target is granted for good. Both kinds leave, with all pairs of members that are now full, so a
+    pass touches only what is still contested. When no target is overbooked, all claims are granted.
     """
-    (seeker_id, seeker_limit), (target_id, target_limit) = seeker, target
-    remaining, count = materialize_counted(pairs)
+    (seeker_id, seeker_limit), (target_id, _) = seeker, target
+    spark, limits = pairs.sparkSession, dict([seeker, target])
+    granted = scratch_folder(spark, "granted")
+
+    def best(rows: DataFrame, member: str, beyond: int = 0) -> DataFrame:
+        ranked = top_per_group(rows, member, ["priority"], limits[member] + beyond, "seat")
+        return ranked.where(F.col("seat") <= F.col(f"{member}_room") + beyond)
+
+    rooms = {f"{member}_room": F.lit(limit) for member, limit in limits.items()}
+    contested, room = materialize(pairs.withColumns(rooms)), F.col(f"{target_id}_room")
     while True:
-        claims = top_per_group(remaining, seeker_id, ["priority"], seeker_limit, "place")
-        cutoffs = (
-            top_per_group(claims, target_id, ["priority"], target_limit, "seat")
-            .where(F.col("seat") == target_limit)
-            .select(target_id, F.col("priority").alias("cutoff"))
-        )
-        judged = lookup(remaining, cutoffs, target_id, "left")
-        kept, kept_count = materialize_counted(
-            judged.where("cutoff IS NULL OR priority <= cutoff").drop("cutoff")
-        )
-        if kept_count == count:
-            discard(kept)
-            return claims
-        discard(remaining)
-        remaining, count = kept, kept_count
+        claims = best(contested, seeker_id).drop("seat")
+        seated = best(claims, target_id, beyond=1)
+        seated, totals = with_total(seated, excess=(F.col("seat") > room).cast("int"))
+        seated = materialize(seated)
+        if not totals()["excess"]:
+            seated.select(pairs.columns).write.mode("append").parquet(granted)
+            break
+        fronts = best(contested, target_id).select(*limits)
+        sure = materialize(seated.join(fronts, list(limits), "left_semi").select(pairs.columns))
+        sure.write.mode("append").parquet(granted)
+        cutoffs = seated.where(F.col("seat") == room).selectExpr(target_id, "priority AS cutoff")
+        left = lookup(contested, cutoffs, target_id, "left")
+        left = left.where("cutoff IS NULL OR priority <= cutoff").drop("cutoff")
+        left = left.join(sure.select(*limits), list(limits), "left_anti")
+        for member, own in zip(limits, rooms):
+            left = lookup(left, sure.groupBy(member).count(), member, "left")
+            left = left.withColumn(own, F.col(own) - F.zeroifnull("count")).drop("count")
+            left = left.where(F.col(own) > 0)
+        earlier, contested = contested, materialize(left)
+        discard(earlier, seated, sure)
+    result = spark.read.schema(pairs.schema).parquet(files.literal(granted))
+    return top_per_group(result, seeker_id, ["priority"], seeker_limit, "place")

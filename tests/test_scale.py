@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stallwatch.analytics import coverage
 from stallwatch.jobs import BATCH_JOBS
-from stallwatch.operators.joins import left_join_repeats, lookup, tiled_join
+from stallwatch.operators import matching
+from stallwatch.operators.joins import left_join_repeats, lookup, tiled_join, triangles
 from stallwatch.workspace import materialize
 from tests.support import bag, final_plan, frame
 
@@ -25,14 +27,70 @@ def as_if_large(configure):
     )
 
 
+def largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_left_join_splits_a_key_that_is_hot_on_the_right(spark, as_if_large):
     rows = frame(spark, [(0,), (0,), (1,), (3,), (None,)], "key bigint")
     table = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(hex(id)) t")
-    counts = left_join_repeats(rows, table, "key").groupBy("key").agg(F.count("*"), F.max("t") > "")
-    assert "skew=true" in final_plan(counts)
+    joined = left_join_repeats(rows, table, "key")
+    assert largest_task_share(joined) < 0.25
+    counts = joined.groupBy("key").agg(F.count("*"), F.max("t") > "")
     assert bag(counts) == bag([(0, 20_000, True), (1, 1, True), (3, 1, None), (None, 1, None)])
 
 
+def test_left_join_spreads_exact_repeats_on_both_sides(spark, as_if_large):
+    copies = spark.range(0, 3000, 1, 1).selectExpr("0 AS key")
+    assert largest_task_share(left_join_repeats(copies, copies, "key")) < 0.25
+
+
+def test_a_wide_member_s_product_is_tiled(spark, as_if_large):
+    covers = spark.range(2000).selectExpr("id AS rep", "0 AS via")
+    wide = materialize(spark.range(600).selectExpr("id AS doctor", "0 AS via"))
+    pairs = spark.range(600).selectExpr("id AS rep", "id AS doctor")
+    found = triangles(pairs, covers, wide.limit(0), wide)
+    assert re.search(r"hashpartitioning\(via#\d+, _row#\w+, _column", final_plan(found))
+    assert found.count() == 600
+
+
+def test_reach_grows_linearly_when_everyone_shares_three_hospitals(spark, monkeypatch):
+    joined_rows = []
+
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        joined_rows[-1] += joined.count()
+        return joined
+
+    monkeypatch.setattr(coverage, "tiled_join", counting_join)
+    meetings = frame(spark, [], "rep_id string, doctor_id string, status string, origin string")
+    for people in (200, 400):
+        joined_rows.append(0)
+        links = spark.range(people).selectExpr("string(id)", "explode(array('A', 'B', 'C'))")
+        sides = (links.toDF(member, "hospital_id") for member in ("rep_id", "doctor_id"))
+        reach = coverage.measure_reach(*sides, meetings)
+        assert bag(reach.select("reachable_doctors")) == {(people,): people}
+    assert 0 < joined_rows[1] <= 2 * joined_rows[0]
+
+
+def test_later_matching_passes_write_only_the_contested_group(spark, monkeypatch):
+    written = []
+
+    def recording(rows):
+        stored = materialize(rows)
+        written.append({row.seeker for row in stored.collect()})
+        return stored
+
+    monkeypatch.setattr(matching, "materialize", recording)
+    rivals = [(seeker, target) for target in range(3) for seeker in range(3)]
+    pairs = [*rivals, *((alone, alone) for alone in range(10, 200))]
+    table = frame(spark, [(*p, n) for n, p in enumerate(pairs)], "seeker int, target int, priority int")
+    granted = matching.greedy_matching(table, ("seeker", 1), ("target", 1))
+    assert bag(granted.select("seeker", "target")) == bag(p for p in pairs if p[0] == p[1])
+    assert written[3:] and all(seekers <= {1, 2} for seekers in written[3:])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_between_two_aggregates(spark, as_if_large, how):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(hex(id)) text")
