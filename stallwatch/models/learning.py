@@ -17,7 +17,6 @@ from stallwatch.operators.timeline import accumulate_as_of
 log = logging.getLogger(__name__)
 
 HISTORY_COLUMNS = ["chats", "chats_read", "requests", "requests_answered"]
-MIN_EXAMPLES_PER_OUTCOME = 5
 
 # The pull of the coefficients towards 0, in examples; it fades as the data grow.
 PRIOR_EXAMPLES = 5.0
@@ -61,12 +60,12 @@ def smoothed_log_odds(hits: Column, trials: Column, prior: float, weight: float)
 def fit_probability(examples: DataFrame, outcome: str, features: Sequence[Column]) -> Column:
     """Learn the probability of the boolean `outcome`, as an expression over the same columns.
 
-    Scoring is then plain arithmetic. With too few examples of either outcome there is nothing to
-    learn, and the smoothed overall rate is returned.
+    Scoring is then plain arithmetic. Unless both outcomes occur there is nothing to tell
+    apart, and the smoothed overall rate is returned.
     """
     total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
-    if min(positive, total - positive) < MIN_EXAMPLES_PER_OUTCOME:
-        log.warning("%s: %d of %d examples are too few to learn from", outcome, positive, total)
+    if positive in (0, total):
+        log.warning("%s is the same in all %d examples", outcome, total)
         return F.lit((positive + 1) / (total + 2))
 
     features = [feature.cast("double") for feature in features]

@@ -17,7 +17,6 @@ from stallwatch.sources.catalog import ASSIGNMENTS
 from stallwatch.sources.tables import load
 from stallwatch.workspace import materialize
 
-REGION_PASSES = 2
 RECOMMENDATIONS = 3
 RANKS_PER_BLOCK = 8
 
@@ -42,7 +41,7 @@ def recommend(pairs: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     looking no further loses nothing.
     """
     covers = materialize(pairs.select("rep_id", "hospital_id"))
-    regions, _ = communities(covers.toDF("left", "right"), REGION_PASSES)
+    regions, _ = communities(covers.toDF("left", "right"))
     members = regions.selectExpr("left AS rep_id", "degree", "string(label) AS region")
     memberships = members.selectExpr("rep_id", "explode(array(region, 'all')) AS audience")
 

@@ -13,7 +13,6 @@ from stallwatch.sources.catalog import ASSIGNMENTS
 from stallwatch.sources.tables import load
 from stallwatch.workspace import materialize
 
-REGION_PASSES = 3
 PEER_SIMILARITY = Fraction(3, 5)
 PEER_MIN_HOSPITALS = 4
 
@@ -27,9 +26,9 @@ def find_territories(assignments: DataFrame) -> DataFrame:
     return _describe_groups(materialize(members.distinct()), "territory")
 
 
-def find_regions(assignments: DataFrame, passes: int = REGION_PASSES) -> DataFrame:
+def find_regions(assignments: DataFrame) -> DataFrame:
     """Every linked rep and hospital with its region: a group that few assignments leave."""
-    reps, hospitals = communities(covered_hospitals(assignments).toDF("left", "right"), passes)
+    reps, hospitals = communities(covered_hospitals(assignments).toDF("left", "right"))
     members = reps.selectExpr("'rep' AS member_kind", "left AS member_id", "label").union(
         hospitals.selectExpr("'hospital'", "right", "label")
     )

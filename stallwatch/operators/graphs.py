@@ -5,11 +5,21 @@ read again. The two sides are separate sets of nodes. Every step is a `lookup` j
 that combines before the shuffle, so a node with a huge number of links needs no special care.
 """
 
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import lookup
-from stallwatch.workspace import discard, materialize, materialize_counted
+from stallwatch.workspace import (
+    discard,
+    materialize,
+    materialize_all,
+    materialize_counted,
+    with_total,
+)
 
 STEPS_PER_PLAN = 5
 
@@ -66,33 +76,45 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return scores.withColumn("score", F.col("score") / max(node_count, 1))
 
 
-def communities(
-    links: DataFrame, passes: int, merge_share: float = 0.1
-) -> tuple[DataFrame, DataFrame]:
+def communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `label` of every left node and of every right node, such that few links cross labels.
 
+    Passes go on for as long as each raises the modularity.
+    """
+    for (*best, reached), (*following, next_reached) in pairwise(community_passes(links)):
+        if next_reached <= reached:
+            discard(*following)
+            return tuple(best)
+        discard(*best)
+
+
+def community_passes(
+    links: DataFrame, merge_share: float = 0.1
+) -> Iterator[tuple[DataFrame, DataFrame, Fraction]]:
+    """Without end: the left and the right labels after each pass, and their exact modularity.
+
     In each pass the left nodes, and then the right ones, take the label that adds most to
     bipartite modularity (Barber and Clark, "Detecting network communities by propagating labels
     under constraints", 2009). Chance links are discounted, which keeps hubs from swallowing their
     surroundings. Single moves leave a community in fragments, so between passes a fragment joins a
     larger one to which, beyond chance, at least `merge_share` of its link ends lead.
     """
-    if passes < 1:
-        raise ValueError("at least one pass is needed")
     weighted = links
     for side in ("left", "right"):
         degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         weighted = lookup(weighted, degrees, side)
     links, total = materialize_counted(weighted)
-    rights = links.selectExpr("right", "right_degree AS degree", "xxhash64(right) AS label")
-    rights = rights.distinct()
-    for remaining in reversed(range(passes)):
-        lefts = materialize(_best_labels(links, rights, "right", "left", total))
+    offered = links.selectExpr("right", "right_degree AS degree", "xxhash64(right) AS label")
+    offered = offered.distinct()
+    while True:
+        lefts = materialize(_best_labels(links, offered, "right", "left", total))
         rights = materialize(_best_labels(links, lefts, "left", "right", total))
-        if remaining:
-            mergers = _mergers(links, lefts, rights, total, merge_share)
-            rights = materialize(_relabel(rights, "label", mergers))
-    return lefts, rights
+        ties, volumes, modularity = _contract(links, lefts, rights, total)
+        yield lefts, rights, modularity
+        mergers = _mergers(ties, volumes, total, merge_share)
+        discard(offered)
+        offered = materialize(_relabel(rights, "label", mergers))
+        discard(ties, volumes)
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
@@ -130,24 +152,34 @@ def _best_labels(
     )
 
 
-def _mergers(
-    links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int, share: float
-) -> DataFrame:
-    """For each label (`node`) that should join a larger one, that `leader`."""
+def _contract(
+    links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """The links between each two labels, each label's link ends, and the modularity they give."""
     ends = lookup(links, lefts.selectExpr("left", "label AS node"), "left")
     ends = lookup(ends, rights.selectExpr("right", "label AS other"), "right")
-    crossing = (
-        ends.where("node != other")
-        .selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        .groupBy("node", "other")
-        .count()
-    )
+    ties = ends.groupBy("node", "other").count()
     volumes = (
         lefts.selectExpr("label", "degree AS l", "0L AS r")
         .union(rights.selectExpr("label", "0L", "degree"))
         .groupBy("label")
         .agg(F.expr("named_struct('ends', sum(l + r), 'id', label, 'l', sum(l), 'r', sum(r)) AS v"))
     )
+    ties, inside = with_total(ties, links=F.expr("if(node = other, count, 0)"))
+    volumes, chance = with_total(volumes, pairs=F.expr("CAST(v.l AS DECIMAL(18)) * v.r"))
+    ties, volumes = materialize_all(ties, volumes)
+    beyond_chance = inside()["links"] * total - int(chance()["pairs"])
+    return ties, volumes, Fraction(beyond_chance, max(total, 1) ** 2)
+
+
+def _mergers(ties: DataFrame, volumes: DataFrame, total: int, share: float) -> DataFrame:
+    """For each label (`node`) that should join a larger one, that `leader`."""
+    crossing = (
+        ties.where("node != other")
+        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "count")
+        .groupBy("node", "other")
+        .agg(F.sum("count").alias("count"))
+    )
     crossing = lookup(crossing, volumes.toDF("node", "own"), "node")
     crossing = lookup(crossing, volumes.toDF("other", "their"), "other")
     gain = f"count - own.l * (their.r / {total}) - their.l * (own.r / {total})"

@@ -12,6 +12,7 @@ from stallwatch.network.territories import (
     territory_communities,
     territory_components,
 )
+from stallwatch.operators.graphs import communities, community_passes
 from tests.support import bag, frame, run_sql, sql_rows
 
 ASSIGNMENT_SCHEMA = "rep_id string, hospital_id string"
@@ -80,6 +81,19 @@ def test_regions_of_the_sample_have_high_modularity(spark, sample_dir):
     assert (sum(one == other for one, other in ends) - by_chance) / len(ends) >= 0.85
 
 
+def test_regions_are_refined_until_a_further_pass_gains_nothing(spark, sample_dir):
+    _, pairs = run_sql("covered_hospitals", sample_dir)
+    links = frame(spark, pairs, "left string, right string")
+    final = [bag(side) for side in communities(links)]
+    passes, history = community_passes(links), []
+    for *labels, modularity in passes:
+        history.append(modularity)
+        if list(map(bag, labels)) == final:
+            break
+    assert len(history) > 2 and history == sorted(set(history))
+    assert next(passes)[2] <= history[-1]
+
+
 def test_influence_equals_twenty_full_iterations(spark, data_dir):
     meetings = sql_rows("clean_meetings", data_dir)
     links = [(row["rep_id"], row["doctor_id"]) for row in meetings if row["status"] == "FIXED"]
