@@ -8,9 +8,10 @@ from stallwatch.functions.text import clean_id
 from stallwatch.functions.times import DAY_SECONDS, clock_seconds, day_of, midnight, month_of
 from stallwatch.operators.rows import complete
 from stallwatch.operators.timeline import flag_event_within, neighbouring_times
+from stallwatch.plans.outputs import load_contacts
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.catalog import CONTACT_LOG, MEETINGS, PURCHASES
-from stallwatch.sources.tables import load, load_all
+from stallwatch.sources.catalog import MEETINGS, PURCHASES
+from stallwatch.sources.tables import load
 
 OUTCOME_DAYS = 14
 UPTAKE_DAYS = 30
@@ -112,24 +113,30 @@ def measure_uptake(contact_log: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def contact_window_violations(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Audit the promise that nobody is contacted twice within the waiting time."""
-    return find_violations(load(spark, data_dir, CONTACT_LOG), rules)
+    return find_violations(load_contacts(spark, data_dir, output_dir), rules)
 
 
 def contact_cooldown_replay(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replay the contact history as if blocked messages had never been sent."""
-    return replay_cooldown(load(spark, data_dir, CONTACT_LOG), rules)
+    return replay_cooldown(load_contacts(spark, data_dir, output_dir), rules)
 
 
-def contact_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def contact_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Measure how often contacted reps request meetings before and after the contact."""
-    return measure_outcomes(*load_all(spark, data_dir, CONTACT_LOG, MEETINGS), rules)
+    contacts = load_contacts(spark, data_dir, output_dir)
+    return measure_outcomes(contacts, load(spark, data_dir, MEETINGS), rules)
 
 
-def suggestion_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_uptake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure how often an offered hospital is bought within 30 days, by its place in the list."""
-    return measure_uptake(*load_all(spark, data_dir, CONTACT_LOG, PURCHASES))
+    contacts = load_contacts(spark, data_dir, output_dir)
+    return measure_uptake(contacts, load(spark, data_dir, PURCHASES))

@@ -15,11 +15,12 @@ from stallwatch.plans.opportunities import (
     best_hospitals,
     candidate_hospitals,
 )
+from stallwatch.plans.outputs import load_with_contacts
 from stallwatch.plans.priority import listed_buyers
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.reports import Report
 from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, PURCHASES
-from stallwatch.sources.tables import Inputs, load_all, load_inputs
+from stallwatch.sources.tables import Inputs, load_all
 from stallwatch.workspace import concurrently, materialize, output_location
 
 REPS_PER_HOSPITAL = 2
@@ -114,16 +115,16 @@ def upsell_top_hospitals(
 
 
 def suggestions_by_active_doctors(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Flag the listed reps whose suggestion would change if only active doctors counted."""
-    return compare_with_active_ranking(load_inputs(spark, data_dir), rules)
+    return compare_with_active_ranking(load_with_contacts(spark, data_dir, output_dir), rules)
 
 
 def suggestion_allocation(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Share out suggestions so that a popular hospital is not sent every listed rep."""
-    inputs = load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES)
+    inputs = load_with_contacts(spark, data_dir, output_dir, OTHER_HOSPITAL_SOURCES)
     candidates = candidate_hospitals(listed_buyers(inputs, rules), inputs)
     return allocate(candidates, rules.max_suggestions)

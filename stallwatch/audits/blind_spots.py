@@ -1,5 +1,7 @@
 """Who is missing from the priority list, and why."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from stallwatch.operators.joins import lookup
 from stallwatch.operators.rows import complete
 from stallwatch.plans import priority
 from stallwatch.plans.engagement import last_reader
+from stallwatch.plans.outputs import load_with_contacts
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sources.catalog import MEETINGS, PURCHASES, REP_CHATS
-from stallwatch.sources.tables import Inputs, load, load_inputs
+from stallwatch.sources.tables import Inputs, load
 
 
 def find_repeated_plans(purchases: DataFrame) -> DataFrame:
@@ -68,7 +71,8 @@ def find_reader_conflicts(rep_chats: DataFrame, rules: Rules) -> DataFrame:
 def explain_purchases(inputs: Inputs, rules: Rules) -> DataFrame:
     """Every purchase with the first rule that keeps it off the list, or `listed`."""
     focused = priority.focus_on_buyers(inputs, rules.is_new_purchase())
-    engaged = priority.with_engagement(priority.describe_buyers(focused), focused)
+    everyone = priority.describe_buyers(replace(focused, purchases=inputs.purchases))
+    engaged = priority.with_engagement(everyone, focused)
     buyers = priority.with_contacted(priority.with_reason(engaged, rules), focused, rules)
     rep_outcome = (
         F.when(F.col("live_purchases") > 1, "several_contracts")
@@ -110,7 +114,8 @@ def reader_order_conflicts(
 
 
 def purchase_exclusion_reasons(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Explain for every purchase why it is or is not on today's list."""
-    return explain_purchases(load_inputs(spark, data_dir, priority.LIST_SOURCES), rules)
+    inputs = load_with_contacts(spark, data_dir, output_dir, priority.LIST_SOURCES)
+    return explain_purchases(inputs, rules)

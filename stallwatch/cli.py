@@ -36,9 +36,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    run = run_from_drop if arguments.drop else daily_followup_run
     headers = SHEET_HEADERS if arguments.sheet_headers else None
-    run(spark, arguments.drop or arguments.tables, arguments.output, _rules(arguments), headers)
+    settings = arguments.output, _rules(arguments), headers
+    if arguments.drop:
+        run_from_drop(spark, arguments.drop, *settings, arguments.doctor_sheet)
+    elif arguments.doctor_sheet:
+        raise SystemExit("--doctor-sheet needs --drop")
+    else:
+        daily_followup_run(spark, arguments.tables, *settings)
     if arguments.database:
         Outputs(spark, arguments.output).register_masters(arguments.database)
     return 0
@@ -97,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--tables", help="folder of Parquet tables")
     origin.add_argument("--drop", help="folder of CSV exports")
     daily.add_argument("--sheet-headers", action="store_true", help="use the sheets' headers")
+    daily.add_argument("--doctor-sheet", help="CSV file that gets the drop's meeting dates")
     daily.add_argument("--database", help="catalog database that gets views of the masters")
     daily.set_defaults(command=_daily)
 

@@ -11,11 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.plans import doctors, opportunities, priority
+from stallwatch.plans.csv_sheet import refresh_doctor_sheet
 from stallwatch.plans.masters import build_coverage_master, build_rep_master, label_purchases
 from stallwatch.plans.metrics import count_patterns
 from stallwatch.plans.opportunities import at_other_hospitals, at_purchased_hospitals
 from stallwatch.plans.outputs import Outputs
 from stallwatch.rules import DEFAULT_RULES, Rules
+from stallwatch.sinks.reports import Report
+from stallwatch.sources.catalog import MEETINGS
 from stallwatch.sources.drop import Drop
 from stallwatch.sources.tables import Inputs, load_inputs
 from stallwatch.workspace import concurrently, materialize
@@ -29,7 +32,8 @@ Headers = Mapping[str, Mapping[str, str]]
 class DailyRun:
     """One run over cleaned inputs. Steps that do not depend on each other run at the same time.
 
-    `headers` renames columns, per stage, as they are published.
+    `headers` renames columns, per stage, as they are published. `edited_report` is a newer copy of
+    the hand-kept doctor report than the stored one.
     """
 
     inputs: Inputs
@@ -37,6 +41,7 @@ class DailyRun:
     rules: Rules
     headers: Headers | None = None
     updates_doctor_report: bool = True
+    edited_report: DataFrame | None = None
 
     def __post_init__(self) -> None:
         self.inputs = self.outputs.add_recorded_contacts(self.inputs)
@@ -44,7 +49,7 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Publish every output, the priority report last, and return that report as stored."""
         report = self.outputs.doctor_report
-        if self.updates_doctor_report and not report.exists():
+        if self.updates_doctor_report and self.edited_report is None and not report.exists():
             raise FileNotFoundError(f"there is no doctor report at {report.location}")
         try:
             _, advised = self._together(self.publish_masters, self.publish_reports)
@@ -99,15 +104,18 @@ class DailyRun:
         return active
 
     def _update_doctor_report(self, activity: DataFrame) -> None:
+        report, edited = self.outputs.doctor_report, self.edited_report
         if self.updates_doctor_report:
-            report = self.outputs.doctor_report
-            rows = doctors.write_back_meeting_dates(report, self.inputs.doctors, activity)
+            rows = doctors.write_back_meeting_dates(report, self.inputs.doctors, activity, edited)
             log.info("meeting_date_writeback: %d rows", rows)
 
     def _publish(self, stage: str, rows: DataFrame) -> None:
-        if self.headers and stage in self.headers:
-            rows = rows.withColumnsRenamed(dict(self.headers[stage]))
-        log.info("%s: %d rows", stage, self.outputs.by_stage()[stage].replace(rows))
+        output, headers = self.outputs.by_stage()[stage], dict((self.headers or {}).get(stage, {}))
+        if isinstance(output, Report):
+            written = output.replace(rows, headers)
+        else:
+            written = output.replace(rows.withColumnsRenamed(headers))
+        log.info("%s: %d rows", stage, written)
 
     def _together(self, *steps) -> list:
         return concurrently(self.inputs.purchases.sparkSession, steps)
@@ -122,8 +130,8 @@ def daily_followup_run(
 ) -> DataFrame:
     """Run the daily job on Parquet tables, and return the published priority report."""
     outputs, inputs = Outputs(spark, output_dir), load_inputs(spark, data_dir)
-    doctors.adopt_doctor_report(outputs.doctor_report, data_dir)
-    return DailyRun(inputs, outputs, rules, headers).run()
+    edited = doctors.hand_kept_report(outputs.doctor_report, data_dir)
+    return DailyRun(inputs, outputs, rules, headers, edited_report=edited).run()
 
 
 def run_from_drop(
@@ -132,10 +140,18 @@ def run_from_drop(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     headers: Headers | None = None,
+    doctor_sheet: str | None = None,
 ) -> DataFrame:
     """Run the daily job on a drop of CSV files, and return the published priority report.
 
-    A drop holds no doctor report, so that is updated only if the output folder has one.
+    A drop holds no doctor report. The meeting dates go into that of the output folder if there is
+    one, and into the CSV file `doctor_sheet` if one is named.
     """
     outputs, inputs = Outputs(spark, output_dir), Drop(spark, drop_dir).inputs()
-    return DailyRun(inputs, outputs, rules, headers, outputs.doctor_report.exists()).run()
+    has_report = outputs.doctor_report.exists()
+    if doctor_sheet:
+        meeting_export = f"{drop_dir}/{MEETINGS.folder}/{MEETINGS.file_name}"
+        refresh_doctor_sheet(spark, doctor_sheet, meeting_export)
+    elif not has_report:
+        log.warning("no meeting dates are written back: there is no doctor report or sheet")
+    return DailyRun(inputs, outputs, rules, headers, has_report).run()

@@ -83,24 +83,34 @@ def summarize_hospitals(doctors: DataFrame) -> DataFrame:
     )
 
 
+def home_hospitals(doctors: DataFrame) -> DataFrame:
+    """The hospital on each doctor's first row, where that names one."""
+    first = F.min_by("hospital_id", "row_seq").alias("hospital_id")
+    return doctors.groupBy("doctor_id").agg(first).dropna()
+
+
 def workplaces(doctors: DataFrame) -> DataFrame:
     """Each distinct pair of a doctor and a hospital at which they are listed."""
     return doctors.select("doctor_id", "hospital_id").dropna().distinct()
 
 
-def adopt_doctor_report(report: Table, data_dir: str) -> None:
-    """Store the hand-kept report of the data folder; if that has none, the stored one stays."""
+def hand_kept_report(report: Table, data_dir: str) -> DataFrame:
+    """The doctor report as people last edited it: that of the data folder, or else the stored one."""
     try:
-        report.replace(read_table(report.spark, data_dir, "doctor_report"))
+        return read_table(report.spark, data_dir, "doctor_report")
     except FileNotFoundError:
         if not report.exists():
             raise
+        return report.read()
 
 
-def write_back_meeting_dates(report: Table, doctors: DataFrame, activity: DataFrame) -> int:
+def write_back_meeting_dates(
+    report: Table, doctors: DataFrame, activity: DataFrame, edited: DataFrame | None = None
+) -> int:
     """Refresh `meeting_request_date` for the known doctors in a report that must exist.
 
-    The new value is the doctor's latest `last_meeting_at` in `activity`, or blank.
+    The new value is the doctor's latest `last_meeting_at` in `activity`, or blank. An `edited` copy
+    takes the report's place in the same write, so that readers never see its outdated dates.
     """
     dates = (
         stack([doctors.select("doctor_id", F.lit(True).alias("is_known")), activity])
@@ -109,7 +119,8 @@ def write_back_meeting_dates(report: Table, doctors: DataFrame, activity: DataFr
         .where("is_known")
         .select("doctor_id", as_text("latest").alias("meeting_request_date"))
     )
-    return report.replace(update_columns(report.read(), dates, "doctor_id"))
+    rows = report.read() if edited is None else edited
+    return report.replace(update_columns(rows, dates, "doctor_id"))
 
 
 def doctor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +144,6 @@ def meeting_date_writeback(
     """Update the meeting dates in the hand-kept doctor report and return it as stored."""
     doctors, meetings = load_all(spark, data_dir, DOCTORS, MEETINGS)
     report = Outputs(spark, output_dir).doctor_report
-    adopt_doctor_report(report, data_dir)
-    write_back_meeting_dates(report, doctors, fixed_meetings(meetings))
+    edited = hand_kept_report(report, data_dir)
+    write_back_meeting_dates(report, doctors, fixed_meetings(meetings), edited)
     return report.read()

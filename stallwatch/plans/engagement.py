@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.codes import asked_by_rep, is_answered, is_open
 from stallwatch.operators.rows import complete
+from stallwatch.plans.outputs import load_contacts
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.catalog import CONTACT_LOG, MEETINGS, REP_CHATS
+from stallwatch.sources.catalog import MEETINGS, REP_CHATS
 from stallwatch.sources.tables import load
 
 
@@ -61,6 +62,8 @@ def rep_chat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_chats(load(spark, data_dir, REP_CHATS))
 
 
-def recent_contacts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def recent_contacts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """List the reps contacted lately; an absent or unusable log lists nobody."""
-    return contacted_reps(load(spark, data_dir, CONTACT_LOG), rules)
+    return contacted_reps(load_contacts(spark, data_dir, output_dir), rules)

@@ -13,9 +13,10 @@ from stallwatch.plans.opportunities import (
     at_purchased_hospitals,
     candidate_hospitals,
 )
+from stallwatch.plans.outputs import load_with_contacts
 from stallwatch.plans.priority import assess_buyers
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.tables import Inputs, load_inputs
+from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import concurrently, materialize, small_table
 
 
@@ -72,13 +73,16 @@ def _metrics(table: DataFrame, **aggregates: Column) -> DataFrame:
     return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def run_metrics(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def run_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Report the counts of a run without publishing anything."""
-    return count_stages(load_inputs(spark, data_dir), rules)
+    return count_stages(load_with_contacts(spark, data_dir, output_dir), rules)
 
 
 def pattern_distribution(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the day's list by opportunity pattern and stall reason."""
-    return count_patterns(advised_buyers(load_inputs(spark, data_dir), rules))
+    inputs = load_with_contacts(spark, data_dir, output_dir)
+    return count_patterns(advised_buyers(inputs, rules))

@@ -15,12 +15,12 @@ from stallwatch.operators.joins import lookup, tiled_join, update_columns
 from stallwatch.operators.ranking import top_per_group
 from stallwatch.plans.doctors import select_active_doctors, summarize_hospitals
 from stallwatch.plans.masters import build_coverage_master, count_listings
-from stallwatch.plans.outputs import Outputs
+from stallwatch.plans.outputs import Outputs, load_with_contacts
 from stallwatch.plans.priority import LIST_COLUMNS, LIST_SOURCES, listed_buyers, per_registration
 from stallwatch.rules import AT_BOTH, AT_OTHER, AT_PURCHASED, DEFAULT_RULES, NO_OPPORTUNITY, Rules
 from stallwatch.sinks.reports import Report
 from stallwatch.sources.catalog import DOCTORS, HOSPITALS
-from stallwatch.sources.tables import Inputs, load_inputs
+from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import concurrently, materialize
 
 OTHER_HOSPITAL_SOURCES = (*LIST_SOURCES, HOSPITALS, DOCTORS)
@@ -129,7 +129,7 @@ def advised_buyers(inputs: Inputs, rules: Rules) -> DataFrame:
 def write_back_advice(report: Report, advised: DataFrame) -> int:
     """Add or replace the pattern and suggestion columns of a published priority report."""
     advice = advised.select("rep_id", *ADVICE_COLUMNS)
-    return report.replace(update_columns(report.read(), advice, "rep_id"))
+    return report.update(lambda rows: update_columns(rows, advice, "rep_id"))
 
 
 def doctors_at_purchased(
@@ -137,7 +137,7 @@ def doctors_at_purchased(
 ) -> DataFrame:
     """Publish the active doctors at the listed reps' purchased hospitals; return them typed."""
     outputs = Outputs(spark, output_dir)
-    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir))
+    inputs = load_with_contacts(spark, data_dir, output_dir)
     listed, active = listed_and_active(inputs, rules)
     rows = at_purchased_hospitals(active, listed)
     outputs.doctors_at_purchased.replace(rows)
@@ -149,17 +149,17 @@ def doctors_at_other(
 ) -> DataFrame:
     """Publish every doctor at the listed reps' other hospitals, and return the rows typed."""
     outputs = Outputs(spark, output_dir)
-    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir, OTHER_HOSPITAL_SOURCES))
-    rows = at_other_hospitals(listed_buyers(inputs, rules), inputs)
+    inputs = load_with_contacts(spark, data_dir, output_dir, OTHER_HOSPITAL_SOURCES)
+    rows = materialize(at_other_hospitals(listed_buyers(inputs, rules), inputs))
     outputs.doctors_at_other.replace(rows)
     return rows
 
 
 def opportunity_pattern(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Label each row of the priority list by where its rep can approach doctors."""
-    inputs = load_inputs(spark, data_dir)
+    inputs = load_with_contacts(spark, data_dir, output_dir)
     return per_registration(advised_buyers(inputs, rules), inputs.reps).select(
         "rep_id", "hospital_id", "reason", "has_case1", "has_case2", "pattern"
     )
@@ -173,7 +173,7 @@ def suggested_hospitals(
     The list itself is published first if that has not been done.
     """
     outputs = Outputs(spark, output_dir)
-    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir))
+    inputs = load_with_contacts(spark, data_dir, output_dir)
     report = outputs.priority_list
     listed, active = listed_and_active(inputs, rules)
     steps = [lambda: materialize(advise(listed, active, inputs, rules))]

@@ -8,8 +8,8 @@ from stallwatch.functions.text import quoted
 from stallwatch.operators.joins import stack
 from stallwatch.sinks.reports import Report
 from stallwatch.sinks.tables import Table
-from stallwatch.sources.catalog import REPS
-from stallwatch.sources.tables import Inputs
+from stallwatch.sources.catalog import CONTACT_LOG, REPS, SOURCES
+from stallwatch.sources.tables import Inputs, load_inputs
 from stallwatch.workspace import output_location
 
 # The headers by which the sales team's existing sheets and warehouse tables know the columns.
@@ -105,3 +105,16 @@ class Outputs:
                 f"CREATE OR REPLACE VIEW {quoted(database)}.{stage}"
                 f" AS SELECT * FROM parquet.{quoted(files.literal(folder))}"
             )
+
+
+def load_with_contacts(
+    spark: SparkSession, data_dir: str, output_dir: str | None, sources=SOURCES
+) -> Inputs:
+    """The cleaned exports, with the contacts recorded in the output folder added to their log."""
+    inputs = load_inputs(spark, data_dir, sources)
+    return inputs if output_dir is None else Outputs(spark, output_dir).add_recorded_contacts(inputs)
+
+
+def load_contacts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Just the contact log of `load_with_contacts`."""
+    return load_with_contacts(spark, data_dir, output_dir, [CONTACT_LOG]).contact_log

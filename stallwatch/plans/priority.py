@@ -15,7 +15,7 @@ from stallwatch.functions.times import day_of
 from stallwatch.operators.joins import lookup, sieve
 from stallwatch.plans.engagement import contacted_reps, summarize_chats, summarize_requests
 from stallwatch.plans.masters import count_hospitals
-from stallwatch.plans.outputs import Outputs
+from stallwatch.plans.outputs import Outputs, load_with_contacts
 from stallwatch.rules import CHAT_REASON, DEFAULT_RULES, MEETING_REASON, Rules
 from stallwatch.sources.catalog import (
     ASSIGNMENTS,
@@ -43,14 +43,17 @@ LIST_COLUMNS = [*_PURCHASE, *_REQUESTS, *_CHATS, "reason"]
 
 
 def focus_on_buyers(inputs: Inputs, purchased: Column) -> Inputs:
-    """Thin the other inputs out to about the reps whose only live purchase meets `purchased`.
+    """Thin the inputs out to about the reps whose only live purchase meets `purchased`.
 
     Most history belongs to other reps. It is dropped at the scan, before any time is parsed.
     """
     buyers = _live_purchases(inputs).where((F.col("live_purchases") == 1) & purchased)
+    uncancelled = dict.fromkeys(["cancel_booked", "cancel_done"], F.lit(None).cast("string"))
+    buyers = materialize(buyers.drop("live_purchases")).withColumns(uncancelled)
     names = ("reps", "assignments", "meetings", "rep_chats", "contact_log")
     tables = {name: getattr(inputs, name) for name in names if getattr(inputs, name) is not None}
-    return replace(inputs, **{name: sieve(rows, buyers, "rep_id") for name, rows in tables.items()})
+    thinned = {name: sieve(rows, buyers, "rep_id") for name, rows in tables.items()}
+    return replace(inputs, purchases=buyers, **thinned)
 
 
 def describe_buyers(inputs: Inputs) -> DataFrame:
@@ -125,7 +128,9 @@ def assess_buyers(inputs: Inputs, rules: Rules) -> tuple[DataFrame, dict[str, in
 
     The buyers are computed once for all later stages, and the rows are counted on the way.
     """
-    cohort = with_contacted(with_reason(engaged_buyers(inputs, rules), rules), inputs, rules)
+    focused = focus_on_buyers(inputs, rules.is_new_purchase())
+    engaged = with_engagement(new_buyers(focused, rules), focused)
+    cohort = with_contacted(with_reason(engaged, rules), focused, rules)
     reason, contacted = F.col("reason"), F.col("contacted")
     steps = {
         "new_buyer_cohort": F.lit(True),
@@ -178,7 +183,7 @@ def priority_list(
 ) -> DataFrame:
     """Publish the stalled new buyers who were not contacted lately, and return them typed."""
     outputs = Outputs(spark, output_dir)
-    inputs = outputs.add_recorded_contacts(load_inputs(spark, data_dir, LIST_SOURCES))
+    inputs = load_with_contacts(spark, data_dir, output_dir, LIST_SOURCES)
     rows = per_registration(listed_buyers(inputs, rules), inputs.reps).select(LIST_COLUMNS)
     outputs.priority_list.replace(rows)
     return rows

@@ -16,6 +16,7 @@ from stallwatch.functions.codes import asked_by_rep, has_reader, is_open
 from stallwatch.functions.times import day_of
 from stallwatch.operators.joins import stack
 from stallwatch.operators.rows import with_null_row
+from stallwatch.plans.outputs import load_with_contacts
 from stallwatch.plans.priority import (
     LIST_SOURCES,
     eligible_buyers,
@@ -24,7 +25,7 @@ from stallwatch.plans.priority import (
 )
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
-from stallwatch.sources.tables import Inputs, load_inputs
+from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import output_location
 
 THRESHOLDS = ("purchase_days", "stall_days", "contact_days")
@@ -156,21 +157,27 @@ def priority_list_backfill(
     """Rebuild the list for each day of the month up to the run date; return the stored history."""
     location = output_location(spark, output_dir, "priority_history")
     history = Table(spark, location, partition_by="run_date")
-    inputs = load_inputs(spark, data_dir, LIST_SOURCES)
+    inputs = load_with_contacts(spark, data_dir, output_dir, LIST_SOURCES)
     backfill(history, inputs, rules.run_date.replace(day=1), rules)
     return history.read()
 
 
 def priority_list_changes(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, days_back: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    days_back: int = 3,
 ) -> DataFrame:
     """Show who entered the list, left it or changed reason since an earlier run date."""
     earlier = replace(rules, run_date=rules.run_date - timedelta(days_back))
-    return compare_lists(load_inputs(spark, data_dir, LIST_SOURCES), earlier, rules)
+    inputs = load_with_contacts(spark, data_dir, output_dir, LIST_SOURCES)
+    return compare_lists(inputs, earlier, rules)
 
 
 def threshold_sensitivity(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show how the size of the list responds to the purchase, stall and contact thresholds."""
-    return count_under_thresholds(load_inputs(spark, data_dir, LIST_SOURCES), rules)
+    inputs = load_with_contacts(spark, data_dir, output_dir, LIST_SOURCES)
+    return count_under_thresholds(inputs, rules)

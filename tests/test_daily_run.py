@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stallwatch.plans import doctors as doctor_plans
 from stallwatch.plans.daily_run import DailyRun, daily_followup_run, run_from_drop
 from stallwatch.plans.doctors import (
     enrich_doctors,
@@ -19,8 +20,9 @@ from stallwatch.plans.doctors import (
     write_back_meeting_dates,
 )
 from stallwatch.plans.opportunities import suggested_hospitals
-from stallwatch.plans.outputs import Outputs
+from stallwatch.plans.outputs import SHEET_HEADERS, Outputs
 from stallwatch.plans.priority import priority_list
+from stallwatch.plans.publication import report_publication
 from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import MissingColumnError
@@ -164,3 +166,35 @@ def test_enriching_twice_equals_enriching_once(spark, scenario_dir):
     twice = enrich_doctors(once, activity)
     assert (twice.columns, bag(twice)) == (once.columns, bag(once))
     assert once.where("doctor_id = 'D1'").first().last_message_at == datetime(2023, 10, 1)
+
+
+@pytest.mark.parametrize("job", [daily_followup_run, meeting_date_writeback])
+def test_failed_run_keeps_the_published_dates(spark, scenario_dir, output_dir, monkeypatch, job):
+    published = bag(meeting_date_writeback(spark, scenario_dir, output_dir))
+
+    def failing_update(*_):
+        raise OSError("disk lost")
+
+    monkeypatch.setattr(doctor_plans, "update_columns", failing_update)
+    with pytest.raises(OSError, match="disk lost"):
+        job(spark, scenario_dir, output_dir)
+    assert bag(Outputs(spark, output_dir).doctor_report.read()) == published
+
+
+def test_suggestions_are_written_back_under_the_sheet_headers(spark, scenario_dir, output_dir):
+    headers = daily_followup_run(spark, scenario_dir, output_dir, headers=SHEET_HEADERS).columns
+    suggested_hospitals(spark, scenario_dir, output_dir, replace(DEFAULT_RULES, max_suggestions=1))
+    report = Outputs(spark, output_dir).priority_list.read()
+    assert report.columns == headers
+    assert report.where("officeuserid = 'M1'").first().suggest_hospital_officeid == "H3"
+
+
+def test_publication_shows_only_the_latest_run(spark, scenario_dir, output_dir):
+    report_publication(spark, scenario_dir, output_dir, Rules(date(2024, 3, 28)))
+    found = {row[:2]: row[2:] for row in report_publication(spark, scenario_dir, output_dir).collect()}
+    assert len(found) == 37
+    assert all(rows == ROW_COUNTS[name] for (name, _), (_, rows, _) in found.items())
+    assert found["priority_list", 5] == ("Request meeting time", 4, 2)
+    assert found["priority_list", 14] == ("suggest_hospital_officeid", 4, 2)
+    assert found["active_doctors", 1] == ("officeUserId", 3, 3)
+    assert found["doctors_at_other", 7] == ("officeName", 9, 7)
