@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.times import week_of
 from stallwatch.operators.joins import lookup, sieve, stack
 from stallwatch.operators.rows import complete
-from stallwatch.plans.doctors import latest_activity
+from stallwatch.plans.doctors import home_hospitals, latest_activity
 from stallwatch.sinks.tables import KeyedTable
 from stallwatch.sources.catalog import DOCTOR_CHATS, MEETINGS
 from stallwatch.streaming.jobs import StreamJob, UpsertJob
@@ -25,18 +25,16 @@ class HospitalWeeklyChats(StreamJob):
     """Doctor chats per hospital and week. A doctor belongs to the hospital of their first row.
 
     A join inside a stateful stream cannot split a hot doctor. So each batch is reduced per doctor
-    and week first, then looked up in the cleaned `doctors`, and added to the stored counts.
+    and week first, then looked up in the doctors' homes, which are worked out once, and added to
+    the stored counts of the weeks that it touches.
     """
 
     def __init__(self, doctor_chats: DataFrame, doctors: DataFrame, location: str):
         chats = complete(DOCTOR_CHATS.clean(doctor_chats), "doctor_id", "updated_at")
-        table = KeyedTable(doctors.sparkSession, location, ["hospital_id", "week_start"])
+        keys = ["hospital_id", "week_start"]
+        table = KeyedTable(doctors.sparkSession, location, keys, partition_by="week_start")
         super().__init__(chats, table)
-        self.homes = (
-            doctors.groupBy("doctor_id")
-            .agg(F.min_by("hospital_id", "row_seq").alias("hospital_id"))
-            .dropna()
-        )
+        self.homes = materialize(home_hospitals(doctors))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         by_doctor = rows.groupBy("doctor_id", week_of("updated_at").alias("week_start")).agg(
@@ -44,7 +42,8 @@ class HospitalWeeklyChats(StreamJob):
         )
         counts = added = materialize(lookup(by_doctor, self.homes, "doctor_id"))
         if self.table.exists():
-            counts = stack([added, sieve(self.table.read(), added, *self.table.keys)])
+            (weeks,) = added.agg(F.collect_set("week_start")).first()
+            counts = stack([added, sieve(self.table.read(weeks), added, *self.table.keys)])
         totals = counts.groupBy(self.table.keys).agg(
             F.sum("chat_rows").alias("chat_rows"),
             F.max("last_chat_at").alias("last_chat_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import files
-from stallwatch.functions.times import month_of
+from stallwatch.functions.times import day_of
 from stallwatch.operators.joins import sieve
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import MEETINGS, Source
@@ -56,17 +56,17 @@ class MeetingDedup(StreamJob):
     """Keep a clean table of meeting requests without redelivered rows, and a quarantine.
 
     A repeat can come arbitrarily late, so deduplicating in stream state would hold every row there
-    for ever. The table itself is the memory instead: it is partitioned by month, and a batch is
-    compared only with the months that it touches.
+    for ever. The table itself is the memory instead: it is partitioned by day, and a batch is
+    compared only with the days that it touches.
     """
 
     def __init__(self, meetings: DataFrame, location: str):
         spark = meetings.sparkSession
-        super().__init__(meetings, Table(spark, f"{location}/clean", partition_by="request_month"))
+        super().__init__(meetings, Table(spark, f"{location}/clean", partition_by="request_day"))
         self.quarantine = Table(spark, f"{location}/quarantine")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("request_month")
+        return self.table.read().drop("request_day")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         cleaned = MEETINGS.clean(rows.withColumn("received", F.struct("*"))).persist()
@@ -75,7 +75,7 @@ class MeetingDedup(StreamJob):
             if not self.quarantine.has_batch(batch):
                 self.quarantine.append(cleaned.where(~usable).select("received.*"), batch)
             requests = cleaned.where(usable).select(
-                *MEETINGS.headers, month_of("requested_at").alias("request_month")
+                *MEETINGS.headers, day_of("requested_at").alias("request_day")
             )
             self.table.append(self._unseen(requests), batch)
         finally:
@@ -84,7 +84,6 @@ class MeetingDedup(StreamJob):
     def _unseen(self, requests: DataFrame) -> DataFrame:
         unseen = requests.distinct()
         if self.table.exists():
-            (months,) = requests.agg(F.collect_set("request_month")).first()
-            stored = self.table.read().where(F.col("request_month").isin(months))
-            unseen = unseen.subtract(sieve(stored, requests, *MEETINGS.headers))
-        return unseen.hint("rebalance", "request_month")
+            (days,) = requests.agg(F.collect_set("request_day")).first()
+            unseen = unseen.subtract(sieve(self.table.read(days), requests, *MEETINGS.headers))
+        return unseen.hint("rebalance", "request_day")

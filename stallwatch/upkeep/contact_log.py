@@ -37,15 +37,28 @@ def record_contacts(log: Table, inputs: Inputs, rules: Rules, sent: time = SEND_
     return log.append(stack([stored.limit(0), entries]))
 
 
+def take_in_entries(log: Table, outside: DataFrame) -> None:
+    """Add the rows of the log that others keep, as often as the stored log still lacks each."""
+    if not log.exists():
+        log.replace(outside)
+        return
+    stored = log.read()
+    widened = stack([stored, outside.limit(0)])
+    missing = stack([stored.limit(0), outside]).exceptAll(widened)
+    if widened.dtypes == stored.dtypes:
+        log.append(missing)
+    else:
+        log.replace(widened.union(missing))
+
+
 def contact_log_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Record today's listed reps exactly once, and return the stored contact log.
 
-    The first time, the stored log starts as a copy of the one in the data folder.
+    The stored log also holds every row of the one in the data folder, which may grow between runs.
     """
     inputs, log = load_inputs(spark, data_dir), Outputs(spark, output_dir).contact_log
-    if not log.exists():
-        log.replace(load_raw(spark, data_dir, CONTACT_LOG))
+    take_in_entries(log, load_raw(spark, data_dir, CONTACT_LOG))
     record_contacts(log, inputs, rules)
     return log.read()

@@ -1,5 +1,7 @@
 """A table of who has covered which hospital since when, merged from the yearly files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,51 +9,55 @@ from stallwatch.functions.times import day_of, read_time
 from stallwatch.operators.joins import stack
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import ASSIGNMENTS
-from stallwatch.sources.tables import load
+from stallwatch.sources.tables import load_raw
+from stallwatch.upkeep.deliveries import pending_deliveries
 from stallwatch.workspace import output_location
 
 
-def merge_assignments(coverage: Table, delivery: DataFrame) -> None:
-    """Merge delivered assignments into the coverage table, noting what happened to each pair.
+def merge_assignments(coverage: Table, assignments: DataFrame, files: Mapping[str, str]) -> None:
+    """Merge the assignments of some `files`, given with their fingerprints, into the coverage.
 
-    A pair that no other file holds stays `inserted` when its delivery is merged again.
+    `merge_action` compares each pair with the newest file that the table has seen, so the result
+    does not depend on the order of the deliveries, or on how often one comes.
     """
+    delivery = assignments.where(F.col("source_file").isin(list(files)))
     rows = delivery.dropna(subset=["rep_id", "hospital_id"]).select(
         "rep_id",
         "hospital_id",
         day_of(read_time("assigned_start_date")).alias("first_start_day"),
         F.col("source_file").alias("first_file"),
         F.col("source_file").alias("last_file"),
-        F.lit(True).alias("is_delivered"),
     )
     if coverage.exists():
         rows = stack([rows, coverage.read()])
+    newest = max([*files, *coverage.deliveries()], default="")
     action = (
-        F.when(F.count("is_delivered") == 0, "kept")
-        .when(F.min("first_file") == F.max("last_file"), "inserted")
-        .otherwise("matched")
+        F.when(F.min("first_file") == newest, "inserted")
+        .when(F.max("last_file") == newest, "matched")
+        .otherwise("kept")
     )
-    coverage.replace(
-        rows.groupBy("rep_id", "hospital_id").agg(
-            F.min("first_start_day").alias("first_start_day"),
-            F.min("first_file").alias("first_file"),
-            F.max("last_file").alias("last_file"),
-            action.alias("merge_action"),
-        )
+    merged = rows.groupBy("rep_id", "hospital_id").agg(
+        F.min("first_start_day").alias("first_start_day"),
+        F.min("first_file").alias("first_file"),
+        F.max("last_file").alias("last_file"),
+        action.alias("merge_action"),
     )
+    coverage.replace(merged, files)
 
 
 def coverage_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest assignment file into the stored coverage, and return that.
+    """Merge every new or changed assignment file into the stored coverage, and return that.
 
-    The older files are read only the first time, to build the table.
+    The first time, the table is built from the older files before the newest is merged.
     """
     coverage = Table(spark, output_location(spark, output_dir, "coverage_history"))
-    assignments = load(spark, data_dir, ASSIGNMENTS)
-    (newest,) = assignments.agg(F.max("source_file")).first()
+    raw = load_raw(spark, data_dir, ASSIGNMENTS)
+    pending = pending_deliveries(coverage, raw, ASSIGNMENTS.columns)
     if not coverage.exists():
-        merge_assignments(coverage, assignments.where(F.col("source_file") != newest))
-    merge_assignments(coverage, assignments.where(F.col("source_file") == newest))
+        older = {name: pending.pop(name) for name in list(pending)[:-1]}
+        merge_assignments(coverage, ASSIGNMENTS.clean(raw), older)
+    if pending:
+        merge_assignments(coverage, ASSIGNMENTS.clean(raw), pending)
     return coverage.read().drop("first_file")

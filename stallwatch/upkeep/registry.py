@@ -1,5 +1,7 @@
 """The current registration of each rep, and the history of their employers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stallwatch.functions.text import clean_id
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import REPS
 from stallwatch.sources.tables import load
+from stallwatch.upkeep.deliveries import pending_deliveries
 from stallwatch.workspace import output_location
 
 DETAILS = ["user_name", "job_name", "office_id", "office_name"]
@@ -15,10 +18,13 @@ DETAILS = ["user_name", "job_name", "office_id", "office_name"]
 PRECEDENCE = ["last_file", "office_id", "office_name", "job_name", "user_name"]
 
 
-def merge_registrations(registry: Table, delivery: DataFrame) -> None:
+def merge_registrations(
+    registry: Table, delivery: DataFrame, files: Mapping[str, str] | None = None
+) -> None:
     """Insert a delivery's new reps into the registry and update the known ones.
 
-    The later `source_file` wins, so deliveries may come in any order and more than once.
+    The later `source_file` wins, so deliveries may come in any order and more than once. The
+    registry notes the fingerprints of the delivery's `files`.
     """
     rows = delivery.where(F.isnotnull("rep_id")).selectExpr(
         "rep_id", *DETAILS, "source_file AS first_file", "source_file AS last_file"
@@ -28,7 +34,7 @@ def merge_registrations(registry: Table, delivery: DataFrame) -> None:
     merged = rows.groupBy("rep_id").agg(
         F.max(F.struct(*PRECEDENCE)).alias("current"), F.min("first_file").alias("first_file")
     )
-    registry.replace(merged.select("rep_id", "current.*", "first_file").select(rows.columns))
+    registry.replace(merged.select("rep_id", "current.*", "first_file").select(rows.columns), files)
 
 
 def employer_versions(reps: DataFrame) -> DataFrame:
@@ -58,12 +64,13 @@ def employer_versions(reps: DataFrame) -> DataFrame:
 def rep_registry_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the yearly registration files one by one, and return the stored registry."""
+    """Merge the new or changed yearly files one by one, and return the stored registry."""
     registry = Table(spark, output_location(spark, output_dir, "rep_registry"))
     reps = load(spark, data_dir, REPS)
-    yearly_files = sorted(name for (name,) in reps.select("source_file").distinct().collect())
-    for delivery in [reps.where(F.col("source_file") == name) for name in yearly_files] or [reps]:
-        merge_registrations(registry, delivery)
+    for name, mark in pending_deliveries(registry, reps, ["rep_id", *DETAILS]).items():
+        merge_registrations(registry, reps.where(F.col("source_file") == name), {name: mark})
+    if not registry.exists():
+        merge_registrations(registry, reps)
     return registry.read()
 
 

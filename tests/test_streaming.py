@@ -153,3 +153,22 @@ def test_table_is_empty_until_something_arrives(spark, tmp_path):
     job = SuppressionTable(stream, str(tmp_path / "table"), DEFAULT_RULES)
     job.catch_up()
     assert job.read().collect() == []
+
+
+@pytest.mark.parametrize("source", [MEETINGS, DOCTOR_CHATS], ids=lambda source: source.name)
+def test_a_small_batch_reads_only_its_own_partition(spark, tmp_path, awkward_dir, source):
+    write_table(tmp_path / "inbox" / "history.parquet", source.name, awkward_tables()[source.name])
+    stream, location = watch(spark, str(tmp_path / "inbox"), source), str(tmp_path / "table")
+    if source is MEETINGS:
+        job = MeetingDedup(stream, location)
+    else:
+        job = HospitalWeeklyChats(stream, load(spark, awkward_dir, DOCTORS), location)
+    job.catch_up()
+    assert len(job.table.current_folders()) > 5
+
+    monday, scan, opened = "2024-03-25", job.table._scan, []
+    job.table._scan = lambda manifest: opened.extend(manifest.folders) or scan(manifest)
+    row = {"doctor_id": "00", "rep_id": "00", "requested_at": monday, "updated_at": monday}
+    write_table(tmp_path / "inbox" / "small.parquet", source.name, [row])
+    job.catch_up()
+    assert [folder[-10:] for folder in opened] == [monday]

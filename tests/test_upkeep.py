@@ -1,9 +1,12 @@
 """Updates of stored tables can be repeated and reordered."""
 
 from datetime import date
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
+from stallwatch.jobs import BATCH_JOBS
 from stallwatch.plans.daily_run import daily_followup_run
 from stallwatch.plans.outputs import Outputs
 from stallwatch.plans.what_if import backfill, priority_list_backfill
@@ -11,9 +14,11 @@ from stallwatch.rules import DEFAULT_RULES, Rules
 from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import REPS
 from stallwatch.sources.tables import load, load_inputs
-from stallwatch.upkeep.contact_log import record_contacts
+from stallwatch.upkeep.contact_log import contact_log_append, record_contacts
 from stallwatch.upkeep.coverage import coverage_incremental_merge
-from stallwatch.upkeep.registry import merge_registrations
+from stallwatch.upkeep.registry import merge_registrations, rep_registry_upsert
+from stallwatch.workspace import concurrently
+from tests.awkward import awkward_tables
 from tests.scenario import TABLES
 from tests.support import assert_matches_sql, bag, write_tables
 
@@ -56,3 +61,56 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, empty_dir,
     assert bag(history.read()) == bag(row for row in rows if row.run_date != day)
     backfill(history, load_inputs(spark, awkward_dir), day, Rules(day))
     assert bag(history.read()) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(coverage_incremental_merge, "assignments"), (rep_registry_upsert, "reps")]
+)
+def test_new_late_and_grown_files_are_merged_and_a_rerun_writes_nothing(spark, tmp_path, job, table):
+    rows = awkward_tables()[table]
+    rows = [{**row, "source_file": f"{2020 + at % 5}.csv"} for at, row in enumerate(rows)]
+    early = [row for row in rows[:200] if row["source_file"] in ("2021.csv", "2022.csv")]
+    output = tmp_path / "out"
+    job(spark, write_tables(tmp_path / "early", {table: early}), str(output))
+    folder = write_tables(tmp_path / "all", {table: rows})
+    assert_matches_sql(job(spark, folder, str(output)), job.__name__, folder)
+
+    versions = set(output.glob("*/*"))
+    assert_matches_sql(job(spark, folder, str(output)), job.__name__, folder)
+    assert set(output.glob("*/*")) == versions
+
+
+def test_rows_that_others_add_to_the_log_are_taken_in(spark, tmp_path):
+    output, outside = str(tmp_path / "out"), TABLES["contact_log"]
+    before = bag(contact_log_append(spark, write_tables(tmp_path / "first", TABLES), output))
+    grown = {**TABLES, "contact_log": [*outside, outside[0], {"rep_id": " M9", "sent_at": "?"}]}
+    added = bag([("M5", "3/1/2024 9:03:00", *[None] * 3), (" M9", "?", *[None] * 3)])
+    folder = write_tables(tmp_path / "second", grown)
+    for _ in range(2):
+        assert bag(contact_log_append(spark, folder, output)) == before + added
+
+
+def test_all_jobs_agree_that_nobody_is_listed_after_an_append(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "tables", TABLES), str(tmp_path / "out")
+    contact_log_append(spark, tables, output)
+    listed_rows = {
+        "priority_list": "true",
+        "opportunity_pattern": "true",
+        "pattern_distribution": "true",
+        "suggestions_by_active_doctors": "true",
+        "suggestion_allocation": "true",
+        "run_metrics": "metric = 'priority_list' AND metric_value > 0",
+        "priority_list_backfill": "run_date = '2024-03-31'",
+        "priority_list_changes": "new_reason IS NOT NULL",
+        "threshold_sensitivity": (
+            "purchase_days = 15 AND stall_days = 5 AND contact_days = 30 AND listed_count > 0"
+        ),
+        "purchase_exclusion_reasons": "outcome = 'listed'",
+    }
+
+    def count(name: str) -> tuple[str, int]:
+        return name, BATCH_JOBS[name](spark, tables, output).where(listed_rows[name]).count()
+
+    counts = concurrently(spark, [partial(count, name) for name in listed_rows])
+    assert dict(counts) == dict.fromkeys(listed_rows, 0)
+    assert BATCH_JOBS["recent_contacts"](spark, tables, output).count() == 5
