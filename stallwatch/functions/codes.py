@@ -8,6 +8,8 @@ ORIGIN_REP = "MR"
 STATUS_OPEN = "NEW"
 STATUS_FIXED = "FIXED"
 STATUS_CANCELED = "CANCELED"
+STATUS_REJECTED = "REJECTED"
+STATUS_EXPIRED = "EXPIRED"
 
 
 def is_live() -> Column:
@@ -35,6 +37,11 @@ def is_answered() -> Column:
     return is_fixed() | F.col("status").eqNullSafe(STATUS_CANCELED)
 
 
+def is_closed() -> Column:
+    """The request waits no longer, whether or not the doctor reacted."""
+    return is_answered() | F.col("status").isin(STATUS_REJECTED, STATUS_EXPIRED)
+
+
 def has_reader() -> Column:
     """A doctor is named as the chat's reader."""
     return F.coalesce("reader_id", F.lit("")) != ""

@@ -18,6 +18,7 @@ from stallwatch.analytics.meetings import (
     time_to_first_meeting,
 )
 from stallwatch.analytics.onboarding import onboarding_milestones
+from stallwatch.analytics.request_history import hospital_response_times, meeting_stall_spells
 from stallwatch.analytics.subscriptions import (
     plan_retention_cohorts,
     plan_survival_curve,
@@ -29,6 +30,7 @@ from stallwatch.analytics.suggestions import (
     suggestions_by_active_doctors,
     upsell_top_hospitals,
 )
+from stallwatch.analytics.trial import contact_trial_effect
 from stallwatch.audits.blind_spots import (
     hidden_stalled_requests,
     purchase_exclusion_reasons,
@@ -64,6 +66,7 @@ from stallwatch.plans.opportunities import (
     suggested_hospitals,
 )
 from stallwatch.plans.priority import new_buyer_cohort, priority_list, rep_engagement, stalled_reps
+from stallwatch.plans.publication import report_publication
 from stallwatch.plans.what_if import (
     priority_list_backfill,
     priority_list_changes,
@@ -122,6 +125,10 @@ BATCH_JOBS = {
     "meeting_plan_attribution": meeting_plan_attribution,
     "answer_rate_by_doctor_recency": answer_rate_by_doctor_recency,
     "onboarding_milestones": onboarding_milestones,
+    "meeting_stall_spells": meeting_stall_spells,
+    "hospital_response_times": hospital_response_times,
+    "contact_trial_effect": contact_trial_effect,
+    "report_publication": report_publication,
     "plan_retention_cohorts": plan_retention_cohorts,
     "plan_survival_curve": plan_survival_curve,
     "running_contracts_daily": running_contracts_daily,

@@ -2,30 +2,37 @@
 
 Every past purchase is an episode in which the rep was, or was not, contacted while still a new
 buyer. One model per group predicts a request in the two weeks after the decision, and the uplift is
-their difference. Contacts were not assigned at random, so this corrects only for what the features
-show; use it to order the list, and an experiment to prove an effect.
+their difference. The features include how the rep was stalled on the day of the decision, since only
+stalled reps are scored. Contacts were not assigned at random, so this corrects only for what the
+features show; use it to order the list, and `contact_trial_effect` to prove an effect.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.analytics.contacts import OUTCOME_DAYS, flag_requests
+from stallwatch.analytics.trial import chat_marks, chat_stalls
+from stallwatch.functions.codes import asked_by_rep, is_open
 from stallwatch.functions.times import day_of
 from stallwatch.models.learning import fit_probability, history_features, with_history
-from stallwatch.operators.joins import stack
+from stallwatch.operators.joins import lookup, stack
 from stallwatch.operators.rows import complete
 from stallwatch.operators.timeline import accumulate_as_of
+from stallwatch.plans.outputs import load_with_contacts
 from stallwatch.plans.priority import LIST_SOURCES, stalled_buyers
 from stallwatch.rules import DEFAULT_RULES, Rules
-from stallwatch.sources.tables import Inputs, load_inputs
+from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import concurrently, materialize, materialize_all
 
 
 def past_episodes(purchases: DataFrame, contact_log: DataFrame, rules: Rules) -> DataFrame:
-    """Per rep and purchase day with a settled outcome: `was_contacted`, and the `decision_day`.
+    """Per rep and purchase day with a settled outcome: its `group`, and the `decision_day`.
 
     That is the day of the first contact. Without one it is a day of the same period, drawn by hash,
-    so that both groups are seen at comparable times after their purchase.
+    so that both groups are seen at comparable times after their purchase. A rep who was not
+    contacted in that period is `left alone` only if no message came within the outcome days either.
     """
     bought = complete(purchases, "rep_id", "purchased_at").select(
         "rep_id", day_of("purchased_at").alias("purchase_day")
@@ -39,14 +46,32 @@ def past_episodes(purchases: DataFrame, contact_log: DataFrame, rules: Rules) ->
     )
     in_time = F.datediff("contact_day", "purchase_day") <= rules.purchase_days
     drawn = F.pmod(F.hash("rep_id", "purchase_day"), rules.purchase_days + 1)
-    return episodes.select(
+    episodes = episodes.select(
         "rep_id",
         "purchase_day",
-        F.coalesce(in_time, F.lit(False)).alias("was_contacted"),
+        F.coalesce(in_time, F.lit(False)).alias("in_time"),
         F.when(in_time, F.col("contact_day"))
         .otherwise(F.date_add("purchase_day", drawn))
         .alias("decision_day"),
+        "contact_day",
+    )
+    disturbed = F.datediff("contact_day", "decision_day") <= OUTCOME_DAYS
+    group = F.when(F.col("in_time"), "contacted").when(disturbed, "contacted later")
+    return episodes.withColumn("group", group.otherwise("left alone")).drop("in_time", "contact_day")
+
+
+def with_stall_state(cases: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
+    """Add `chat_stalled` and `meeting_stalled`: what the two rules said on the `decision_day`."""
+    day, waiting = "decision_day", inputs.meetings.where(asked_by_rep() & is_open())
+    requests = complete(waiting, "rep_id", "requested_at").withColumn(day, day_of("requested_at"))
+    events = stack([chat_marks(inputs.rep_chats, day), requests])
+    states = accumulate_as_of(cases.select("rep_id", day).distinct(), events, ["rep_id"], day).select(
+        "rep_id",
+        day,
+        chat_stalls(day, rules).alias("chat_stalled"),
+        replace(rules, run_date=F.col(day)).is_stale("requested_at").alias("meeting_stalled"),
     )
+    return lookup(cases, states, ["rep_id", day])
 
 
 def estimate_uplift(inputs: Inputs, rules: Rules) -> DataFrame:
@@ -55,20 +80,20 @@ def estimate_uplift(inputs: Inputs, rules: Rules) -> DataFrame:
     today = stalled_buyers(inputs, rules).select(
         "rep_id", "purchase_day", F.lit(rules.run_date).alias("decision_day"), "reason"
     )
-    cases = stack(materialize_all(past, today))
+    cases = materialize(with_stall_state(stack(materialize_all(past, today)), inputs, rules))
     cases = with_history(cases, "decision_day", inputs.rep_chats, inputs.meetings)
     cases = flag_requests(cases, inputs.meetings, "decision_day", -OUTCOME_DAYS, "asked_before")
     cases = materialize(flag_requests(cases, inputs.meetings, "decision_day", 1, "asked_after"))
 
     waited = F.datediff("decision_day", "purchase_day")
-    features = [*history_features(), F.col("asked_before"), waited]
+    chat, meeting = F.col("chat_stalled"), F.col("meeting_stalled")
+    features = [*history_features(), F.col("asked_before"), waited, chat, meeting, chat & meeting]
 
-    def chance(was_contacted: bool) -> Column:
-        group = cases.where(F.col("was_contacted") == was_contacted)
-        return fit_probability(group, "asked_after", features)
+    def chance(group: str) -> Column:
+        return fit_probability(cases.where(F.col("group") == group), "asked_after", features)
 
     contacted, left_alone = concurrently(
-        cases.sparkSession, [lambda: chance(True), lambda: chance(False)]
+        cases.sparkSession, [lambda: chance("contacted"), lambda: chance("left alone")]
     )
     return cases.where(F.isnotnull("reason")).select(
         "rep_id",
@@ -80,7 +105,7 @@ def estimate_uplift(inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def contact_uplift_model(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Estimate for each stalled rep what a follow-up message would change."""
-    return estimate_uplift(load_inputs(spark, data_dir, LIST_SOURCES), rules)
+    return estimate_uplift(load_with_contacts(spark, data_dir, output_dir, LIST_SOURCES), rules)

@@ -22,6 +22,12 @@ def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def reason_label(chat: Column, meeting: Column) -> Column:
+    """The label for being stalled by the chat rule, the meeting rule or both; else null."""
+    both = F.when(chat & meeting, BOTH_REASONS)
+    return both.when(chat, CHAT_REASON).when(meeting, MEETING_REASON)
+
+
 @dataclass(frozen=True)
 class Rules:
     """The settings of one run. Every bound is inclusive, and every test is false for null.
@@ -80,12 +86,7 @@ class Rules:
     def stall_reason(self, chat_was_read: Column) -> Column:
         """Why a rep is stalled, judged by `last_chat_at` and `last_request_at`; else null."""
         chat = self.is_stale("last_chat_at") & ~chat_was_read
-        meeting = self.is_stale("last_request_at")
-        return (
-            F.when(chat & meeting, BOTH_REASONS)
-            .when(chat, CHAT_REASON)
-            .when(meeting, MEETING_REASON)
-        )
+        return reason_label(chat, self.is_stale("last_request_at"))
 
     def _purchased_since(self, first_day: Column) -> Column:
         run_start = midnight(F.lit(self.run_date))

@@ -66,7 +66,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     def cancellation():
         return time() if make.random.random() < 0.5 else None
 
-    return {
+    tables = {
         "reps": make.table(
             400,
             rep_id=rep,
@@ -127,4 +127,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "doctor_report": make.table(
             60, doctor_id=doctor, note=names, meeting_request_date=("outdated", None)
         ),
+        "contact_trial": make.table(
+            300, rep_id=rep, hospital_id=hospital, drawn_at=time, held_out=(True, False, False, None)
+        ),
     }
+    statuses = ("FIXED", " CANCELED", "REJECTED", "EXPIRED", "fixed", "NEW", None)
+    tables["meeting_changes"] = [
+        {**make.pick(tables["meetings"]), **change}
+        for change in make.table(1200, status=statuses, changed_at=time)
+    ]
+    return tables

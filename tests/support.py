@@ -29,12 +29,15 @@ TABLE_COLUMNS = {
         "note",
         "meeting_request_date",
     ],
+    "contact_trial": ["row_seq", "rep_id", "hospital_id", "drawn_at", "held_out"],
+    "meeting_changes": ["row_seq", "doctor_id", "rep_id", "requested_at", "status", "changed_at"],
 }
+TYPES = {**dict.fromkeys(COUNT_COLUMNS, pa.int64()), "held_out": pa.bool_()}
 
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file of the named table; columns that they omit are null."""
-    fields = [(c, pa.int64() if c in COUNT_COLUMNS else pa.string()) for c in TABLE_COLUMNS[name]]
+    fields = [(column, TYPES.get(column, pa.string())) for column in TABLE_COLUMNS[name]]
     numbered = [{"row_seq": at, **row} for at, row in enumerate(rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(numbered, pa.schema(fields)), path)

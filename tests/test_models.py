@@ -3,19 +3,21 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.models.cancellation import cancellation_risk_model, predict_cancellations
+from stallwatch.models.learning import fit_probability
 from stallwatch.models.recommender import hospital_recommender, recommend
 from stallwatch.models.response import meeting_response_model, predict_answers
 from stallwatch.models.segments import cluster_profiles, rep_segments
-from stallwatch.models.uplift import contact_uplift_model
+from stallwatch.models.uplift import contact_uplift_model, past_episodes, with_stall_state
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sources.tables import load_inputs
+from tests.scenario import TABLES
 from tests.support import bag, frame, sql_rows, write_tables
 
 
@@ -173,3 +175,30 @@ def test_uplift_recovers_a_planted_effect(spark, tmp_path):
     result = contact_uplift_model(spark, write_tables(tmp_path, tables))
     uplift = dict(result.select("rep_id", "uplift").collect())
     assert uplift == pytest.approx({"read": 0.5, "unread": 0.0}, abs=0.08)
+
+
+def test_three_positive_examples_still_give_a_fitted_model(spark):
+    examples = frame(spark, [(n, n >= 17) for n in range(20)], "size int, outcome boolean")
+    chance = fit_probability(examples, "outcome", [F.col("size")])
+    chances = [value for _, value in sorted(examples.select("size", chance).collect())]
+    assert chances == sorted(set(chances))
+
+
+def test_a_rep_contacted_within_the_outcome_days_was_not_left_alone(spark):
+    bought, reps = datetime(2023, 1, 1), [f"M{number}" for number in range(40)]
+    purchases = frame(spark, [(rep, bought) for rep in reps], "rep_id string, purchased_at timestamp_ntz")
+    sent = [(rep, bought + timedelta(15 if rep == "M0" else 20)) for rep in reps]
+    log = frame(spark, sent, "rep_id string, sent_at timestamp_ntz")
+    episodes = past_episodes(purchases, log, DEFAULT_RULES).collect()
+    for row in episodes:
+        later = "contacted later" if row.decision_day >= date(2023, 1, 7) else "left alone"
+        assert row.group == ("contacted" if row.rep_id == "M0" else later)
+    assert len({row.group for row in episodes}) == 3
+
+
+def test_the_stall_state_is_that_of_the_decision_day(spark, tmp_path):
+    inputs = load_inputs(spark, write_tables(tmp_path, TABLES))
+    expected = [("M1", 30, False, False), ("M1", 31, True, True), ("M10", 26, False, True)]
+    expected = [(rep, date(2024, 3, day), *state) for rep, day, *state in expected]
+    cases = frame(spark, [row[:2] for row in expected], "rep_id string, decision_day date")
+    assert bag(with_stall_state(cases, inputs, DEFAULT_RULES)) == bag(expected)
