@@ -26,14 +26,26 @@ ROWS_WITHOUT_DATA = {
     "time_text_audit": 6,
     "id_integrity_audit": 10,
     "prefecture_coverage_rollup": 1,
+    "contact_trial_effect": 1,
+    "report_publication": 37,
 }
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
+    return rows
+
+
 def check_selected_jobs(request, check: Callable[[str], None]) -> dict[str, Future]:
-    """Check the job of each selected test, several at once, since a tiny job leaves cores idle."""
+    """Check the job of each selected test, several at once, since a tiny job leaves cores idle.
+
+    The plan of every table that a job writes on the way is inspected too.
+    """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
+    make_writer = DataFrameWriter.__init__
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "__init__", lambda new, df: make_writer(new, scalable(df)))
         return {name: pool.submit(check, name) for name in names}
 
 
@@ -42,27 +54,18 @@ def comparisons(request, spark):
     folder = request.getfixturevalue(request.param)
 
     def compare(name: str) -> None:
-        assert_matches_sql(BATCH_JOBS[name](spark, folder), name, folder)
+        assert_matches_sql(scalable(BATCH_JOBS[name](spark, folder)), name, folder)
 
     return check_selected_jobs(request, compare)
 
 
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, empty_dir):
-    """Besides its result, the plan of every table that a job writes on the way is inspected."""
-    make_writer = DataFrameWriter.__init__
-
-    def scalable(rows: DataFrame) -> DataFrame:
-        assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
-        return rows
-
     def run(name: str) -> None:
         rows = scalable(BATCH_JOBS[name](spark, empty_dir)).collect()
         assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "__init__", lambda new, df: make_writer(new, scalable(df)))
-        return check_selected_jobs(request, run)
+    return check_selected_jobs(request, run)
 
 
 @pytest.mark.parametrize("name", STATED)
