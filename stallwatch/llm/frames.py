@@ -16,15 +16,19 @@ from stallwatch.workspace import materialize
 DOCUMENT = ["id", "text_hash"]
 LAST_ID = (1 << 63) - 1
 
+_ROW_GROUP_BYTES = 1 << 27
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, spread over all cores even if it is one small file."""
-    rows = spark.read.parquet(files.literal(f"{data_dir}/{name}.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    splits = rows._jdf.rdd().getNumPartitions()
-    return rows.repartition(cores) if splits < cores else rows
+    location, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(files.literal(location))
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    system, path = files.resolve(spark, location)
+    is_small = system.getContentSummary(path).getLength() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def settle(rows: DataFrame) -> DataFrame:
