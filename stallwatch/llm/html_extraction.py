@@ -143,6 +143,7 @@ class _Page:
         """Sizes by zone, kind and being in the labelled region.
 
         The page is also counted as if it named no container, to teach the pages that do not.
+        Insets are left out wherever they lie, so they keep their prior.
         """
         lines = {" ".join(line.split()) for line in label.split("\n")}
         wanted = [number for number, text in _blocks(self.tokens).items() if text in lines]
@@ -152,7 +153,7 @@ class _Page:
                 last = wanted[-1] + (token.tag in BLOCKS and token.tag not in LAYOUT_BLOCKS)
                 furniture = _is_furniture(token.marks)
                 inside = wanted[0] <= token.block <= last and bool(token.tag or not furniture)
-                for seen_as in {zone, "furniture" if furniture else "plain"}:
+                for seen_as in {"furniture"} if furniture else {zone, "plain"}:
                     counts[seen_as, kind, inside] += size
         return counts
 

@@ -12,8 +12,8 @@ FURNITURE, HEADER, LINK, HEADLINE, ARTICLE, MAIN = (1 << bit for bit in range(6)
 PROSE_BLOCKS = frozenset("blockquote br figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 LAYOUT_BLOCKS = frozenset(
     """address article aside body caption center dd details dialog div dl dt fieldset figure footer
-    form head header hgroup hr html li main menu nav ol section summary table tbody td tfoot th thead
-    tr ul""".split()
+    form head header hgroup hr html li main menu nav ol section summary table tbody td tfoot th
+    thead tr ul""".split()
 )
 BLOCKS = PROSE_BLOCKS | LAYOUT_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,6 +49,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_NEXT_PART = re.compile(r"(<h1\b)|</?article\b|\Z", re.IGNORECASE)
 _ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 
 
@@ -79,7 +80,8 @@ def tokenize(page: str) -> list[Token]:
             if not closes and not attributes.endswith("/"):
                 at = _ENDS[name].search(page, at).end()
         elif name:
-            marks = elements.close(name) if closes else elements.open(name, attributes)
+            is_main = name == "main" or (name == "article" and _NEXT_PART.search(page, at)[1])
+            marks = elements.close(name) if closes else elements.open(name, attributes, is_main)
             block += name in BLOCKS
             tokens.append(Token(name, "", marks, block))
     return tokens
@@ -95,7 +97,8 @@ class _OpenElements:
     def marks(self) -> int:
         return self.stack[-1][1]
 
-    def open(self, name: str, attributes: str) -> int:
+    def open(self, name: str, attributes: str, is_main: bool) -> int:
+        """The main content, which has the headline, is no furniture, whatever wraps it."""
         if name in _VOID:
             return self.marks()
         if name in BLOCKS:
@@ -103,7 +106,7 @@ class _OpenElements:
         if name == "a" or (name == self.stack[-1][2] and name in ("dd", "dt", "li", "td", "th")):
             self.close(name)
         _, marks, block = self.stack[-1]
-        if name == "main" or (name == "article" and self.counts["form"]):
+        if is_main or (name == "article" and self.counts["form"]):
             marks &= ~(FURNITURE | HEADER)
         elif attributes and name not in ("html", "body"):
             marks |= _hinted_marks(name, attributes)

@@ -24,8 +24,8 @@ TOLD = f"Fish & chips\n{FIRST}\nA link 1 < 2!\n{SECOND}"
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><script>x = "</p><p>code"</script></head>
         <header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}<aside>{CHATTER}</aside>
-        <!-- <p>old</p> --><style>p {{}}</style><p>{SECOND}</p><footer>Filed under</footer></article>
-        <section id="comments"><article><p>{CHATTER}</p></article></section>""",
+        <!-- <p>old</p> --><style>p {{}}</style><p>{SECOND}</p><footer>Filed under</footer>
+        </article><section id="comments"><article><p>{CHATTER}</p></article></section>""",
     "classes": f"""<body class="has-sidebar"><div class="cookieNotice">{CHATTER}</div>
         <div class="post-content">{STORY}<div class="ad-slot"><p>Buy {LINKS}</div><p>{SECOND}
         <form><label>Your name<input></label><button>Send</button></form></div>
@@ -33,13 +33,15 @@ LAYOUTS = {
     "unnamed": f"""<div><div>{LINKS}</div><div>{STORY}<p>{SECOND}</p></div><div>{LINKS}</div>
         <div>All rights reserved</div></div>""",
     "tables": f"<TABLE><TR><TD>{LINKS}<TD>{STORY}{SECOND}<BR><TD>{LINKS}<TR><TD>Imprint</TABLE>",
+    "misnamed": f"<div class='page nav-open'>{LINKS}<article>{STORY}<p>{SECOND}</article>{LINKS}",
     "wrapped": f"""<form><nav>{LINKS}<main><p hidden>{CHATTER}</p>{STORY}<p>{SECOND}<script>cut""",
 }
 
 
 def extract(spark, weights, pages):
     rows = table(spark, enumerate(pages), "page_id long, html string")
-    return [text for _, text in sorted(rows.select("page_id", main_text("html", weights)).collect())]
+    found = rows.select("page_id", main_text("html", weights)).collect()
+    return [text for _, text in sorted(found)]
 
 
 def labelled(spark, rows):
@@ -88,7 +90,8 @@ def test_labels_change_what_is_extracted(spark):
     steps = [f"step {n}" for n in range(8)]
     page = f"<p>{FIRST}</p><ol><li>{'</li><li>'.join(steps)}</li></ol>"
     label = "\n".join([FIRST, *steps])
-    assert extract(spark, fit_weights(labelled(spark, [(page, None), (None, "x")])), [page]) == [FIRST]
+    useless = labelled(spark, [(page, None), (None, "x")])
+    assert extract(spark, fit_weights(useless), [page]) == [FIRST]
     assert extract(spark, fit_weights(labelled(spark, [(page, label)] * 30)), [page]) == [label]
 
 
