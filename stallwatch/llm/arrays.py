@@ -14,7 +14,7 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers into evenly spread unsigned 64-bit ones; different inputs stay different."""
+    """Scramble integers into evenly spread unsigned 64-bit ones, without collisions."""
     values = values.astype(np.uint64)
     values ^= values >> 30
     values *= _MIXERS[0]

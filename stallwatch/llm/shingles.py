@@ -11,7 +11,7 @@ from stallwatch.llm.words import BETWEEN_SPACES, Words
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if the Jaccard index of their `words`-word shingles reaches `percent`."""
+    """Texts are linked if the Jaccard index of their `words`-word shingles reaches `percent`."""
 
     words: int = 5
     percent: int = 80

@@ -132,7 +132,8 @@ def _balanced_routes(docs: DataFrame, window: int, shard_bytes: int) -> tuple[Da
         crowded = routes.where(F.col("bytes") > _SHARDS_PER_ROUTE * shard_bytes)
         if not finer_seeds or crowded.isEmpty():
             return passages, distinct, routes
-        split = rerouted(lookup(passages, crowded, "route", "left_semi"), window, finer_seeds.pop(0))
+        moving = lookup(passages, crowded, "route", "left_semi")
+        split = rerouted(moving, window, finer_seeds.pop(0))
         balanced = settle(lookup(passages, crowded, "route", "left_anti").unionByName(split))
         discard(passages, distinct, routes)
         passages = balanced

@@ -1,4 +1,4 @@
-"""Segmenting a stream of characters into vocabulary pieces, in memory that does not grow with it."""
+"""Segmenting a stream of characters into vocabulary pieces, within a short window."""
 
 from collections.abc import Iterable, Mapping
 from itertools import pairwise

@@ -116,7 +116,7 @@ def _padded(bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _branches(targets: np.ndarray) -> list[tuple[int, slice]]:
     bounds = np.searchsorted(targets, np.arange(0, VOCABULARY + 1, BRANCHES)).tolist()
-    return [(n, slice(start, end)) for n, (start, end) in enumerate(pairwise(bounds)) if start < end]
+    return [(n, slice(low, high)) for n, (low, high) in enumerate(pairwise(bounds)) if low < high]
 
 
 def _chosen(targets: np.ndarray) -> np.ndarray:

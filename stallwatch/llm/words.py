@@ -9,7 +9,7 @@ from stallwatch.llm.arrays import bounds_of, eight_bytes, mix, ranges
 
 
 def word_rule(*kinds: bytes) -> bytes:
-    """A rule under which a word is a run of bytes that match the same of these character classes."""
+    """A rule under which a word is a run of bytes from one of these character classes."""
 
     def kind(byte: int) -> int:
         return next((n for n, one in enumerate(kinds, 1) if re.match(one, bytes([byte]))), 0)

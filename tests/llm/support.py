@@ -14,8 +14,8 @@ from stallwatch.plain_sql import standalone_sql
 from tests.support import bag
 
 # Names that the operators use for their own working and result columns.
-CLASHING = """row id key text_hash spans lines start end found label score count document shard route
-    n_hit n_tokens n_shingles ids group vector cell main_text a.b""".split()
+CLASHING = """row id key text_hash spans lines start end found label score count document shard
+    route n_hit n_tokens n_shingles ids group vector cell main_text a.b""".split()
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -8,9 +8,11 @@ from tests.support import bag, final_plan
 
 
 def test_later_runs_go_and_their_overlaps_merge(spark):
-    docs = [(3, "x\na\nb\nc\nd\ny\na\nb"), (1, "a\nb\nc\nd"), (2, "p\nq\nr\n-\np\nq\nr"), (4, "a\nb")]
+    letters = {3: "xabcdyab", 1: "abcd", 2: "pqr-pqr", 4: "ab"}
+    docs = [(doc_id, "\n".join(lines)) for doc_id, lines in letters.items()]
     found = {row.row.doc_id: row for row in dedup_lines(documents(spark, docs)).collect()}
-    assert [found[n].text for n in (1, 2, 3, 4)] == ["a\nb\nc\nd", "p\nq\nr\n-", "x\ny\na\nb", "a\nb"]
+    kept = ["\n".join(lines) for lines in ("abcd", "pqr-", "xyab", "ab")]
+    assert [found[n].text for n in (1, 2, 3, 4)] == kept
     assert (found[3].n_lines, found[3].n_removed, found[3].spans) == (8, 4, [(1, 5)])
 
 

@@ -76,7 +76,7 @@ def test_rare_tokens_share_their_ending_by_their_counts(spark):
     common = " ".join(f"w{n}" for n in range(VOCABULARY))
     rare = [(1, "aaxy"), (2, "bbxy"), (3, "bbxy"), (3, "bbxy")]
     docs = documents(spark, [(n, common) for n in range(10, 14)] + rare)
-    scores = {row.doc_id: row.log_likelihood for row in train_masked_model(docs).score(docs).collect()}
+    scores = dict(train_masked_model(docs).score(docs).select("doc_id", "log_likelihood").collect())
     assert scores[2] - scores[1] == pytest.approx(log(3), abs=1e-4)
     assert scores[3] == pytest.approx(scores[2], abs=1e-4)
 

@@ -59,7 +59,7 @@ def test_tiles_and_crowds_of_copies_lose_nothing(spark):
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0], [1.0, 2.0, 3.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [2.0**100, 0.0])]
+    usable = [(1, [1.0, 0.0])] * 2 + [(3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [2.0**100, 0.0])]
     rows = vectors(spark, [*enumerate(unusable, 10), (None, [1.0, 0.0]), *usable])
     index, points = VectorIndex(rows), {n: np.array(point) for n, point in usable}
     assert bag(index.search(rows, index.tune(rows))) == bag(brute_force(points, points))

@@ -46,7 +46,8 @@ def test_suffixes_and_common_prefixes(parts, limit, items):
     starts, prefixes = suffix_array(np.frombuffer(text, np.uint8), limit, Store(None, items))
     suffixes = sorted(text[at:] for at in range(len(text)))
     assert [text[at:] for at in starts] == suffixes
-    assert prefixes.tolist() == [min(len(commonprefix(p)), limit) for p in pairwise([*suffixes, b""])]
+    neighbours = pairwise([*suffixes, b""])
+    assert prefixes.tolist() == [min(len(commonprefix(pair)), limit) for pair in neighbours]
 
 
 def test_the_queue_spills_and_keeps_its_order(tmp_path):
