@@ -44,11 +44,11 @@ def find_spells(meetings: DataFrame, changes: DataFrame, rules: Rules) -> DataFr
         .where("opened < closed")
         .withColumn("stale", F.least("closed", F.date_add("opened", rules.stall_days)))
     )
-    steps = "stack(3, opened, 1, 1, 0, stale, 0, -1, 0, closed, -1, 0, 1) AS (day, open, fresh, shut)"
+    steps = "stack(3, opened, 1, 1, 0, stale, 0, -1, 0, closed, -1, 0, 1)"
     so_far = Window.partitionBy("rep_id").orderBy("day")
     still_open = F.sum("open").over(so_far)
     turns = (
-        spans.selectExpr("rep_id", steps)
+        spans.selectExpr("rep_id", f"{steps} AS (day, open, fresh, shut)")
         .where(F.col("day") < never)
         .groupBy("rep_id", "day")
         .agg(*(F.sum(name).alias(name) for name in ("open", "fresh", "shut")))

@@ -2,9 +2,9 @@
 
 Every past purchase is an episode in which the rep was, or was not, contacted while still a new
 buyer. One model per group predicts a request in the two weeks after the decision, and the uplift is
-their difference. The features include how the rep was stalled on the day of the decision, since only
-stalled reps are scored. Contacts were not assigned at random, so this corrects only for what the
-features show; use it to order the list, and `contact_trial_effect` to prove an effect.
+their difference. The features include how the rep was stalled on the day of the decision, since
+only stalled reps are scored. Contacts were not assigned at random, so this corrects only for what
+the features show; use it to order the list, and `contact_trial_effect` to prove an effect.
 """
 
 from dataclasses import replace
@@ -57,7 +57,8 @@ def past_episodes(purchases: DataFrame, contact_log: DataFrame, rules: Rules) ->
     )
     disturbed = F.datediff("contact_day", "decision_day") <= OUTCOME_DAYS
     group = F.when(F.col("in_time"), "contacted").when(disturbed, "contacted later")
-    return episodes.withColumn("group", group.otherwise("left alone")).drop("in_time", "contact_day")
+    grouped = episodes.withColumn("group", group.otherwise("left alone"))
+    return grouped.drop("in_time", "contact_day")
 
 
 def with_stall_state(cases: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
@@ -65,7 +66,8 @@ def with_stall_state(cases: DataFrame, inputs: Inputs, rules: Rules) -> DataFram
     day, waiting = "decision_day", inputs.meetings.where(asked_by_rep() & is_open())
     requests = complete(waiting, "rep_id", "requested_at").withColumn(day, day_of("requested_at"))
     events = stack([chat_marks(inputs.rep_chats, day), requests])
-    states = accumulate_as_of(cases.select("rep_id", day).distinct(), events, ["rep_id"], day).select(
+    days = cases.select("rep_id", day).distinct()
+    states = accumulate_as_of(days, events, ["rep_id"], day).select(
         "rep_id",
         day,
         chat_stalls(day, rules).alias("chat_stalled"),

@@ -14,7 +14,7 @@ from stallwatch.operators.joins import lookup
 from stallwatch.sinks.text_files import write_text_files
 from stallwatch.sources.catalog import DOCTORS, MEETINGS, MissingColumnError
 from stallwatch.sources.csv_files import NO_CONTENT, CsvFile, CsvScan, field_value, split_fields
-from stallwatch.workspace import concurrently, small_table
+from stallwatch.workspace import small_table
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,8 @@ def refresh_doctor_sheet(spark: SparkSession, sheet: str, meeting_export: str) -
     and then takes its place, so a failure changes nothing; the old file is kept in that folder.
     """
     needed = [MEETINGS.headers[name] for name in ("doctor_id", "status", "requested_at")]
-    (scan, file), (export_scan, export) = concurrently(
-        spark,
-        [lambda: _open(spark, sheet, [DOCTOR_HEADER]), lambda: _open(spark, meeting_export, needed)],
-    )
+    scan, file = _open(spark, sheet, [DOCTOR_HEADER])
+    export_scan, export = _open(spark, meeting_export, needed)
     positions = {export.name: MEETINGS.positions(export.header)}
     fixed = MEETINGS.clean(export_scan.table(list(MEETINGS.headers), positions)).where(is_fixed())
     dates = fixed.groupBy("doctor_id").agg(F.max("requested_at").alias("latest"))
@@ -50,7 +48,8 @@ def refresh_doctor_sheet(spark: SparkSession, sheet: str, meeting_export: str) -
     cells = F.transform(
         "fields", lambda field, at: F.when(at == target, as_text("latest")).otherwise(field)
     )
-    lines = lookup(records, dates, "doctor_id", "left").select("record_no", F.array_join(cells, ","))
+    dated = lookup(records, dates, "doctor_id", "left")
+    lines = dated.select("record_no", F.array_join(cells, ","))
     mark = "\ufeff" if files.read_bytes(spark, sheet, 3) == codecs.BOM_UTF8 else ""
     first = [(0, mark + ",".join(map(_as_field, header)))]
     lines = small_table(spark, first, "line_no bigint, value string").union(lines)

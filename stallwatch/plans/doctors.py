@@ -95,7 +95,7 @@ def workplaces(doctors: DataFrame) -> DataFrame:
 
 
 def hand_kept_report(report: Table, data_dir: str) -> DataFrame:
-    """The doctor report as people last edited it: that of the data folder, or else the stored one."""
+    """The doctor report as last edited: that of the data folder, or else the stored one."""
     try:
         return read_table(report.spark, data_dir, "doctor_report")
     except FileNotFoundError:

@@ -112,7 +112,9 @@ def load_with_contacts(
 ) -> Inputs:
     """The cleaned exports, with the contacts recorded in the output folder added to their log."""
     inputs = load_inputs(spark, data_dir, sources)
-    return inputs if output_dir is None else Outputs(spark, output_dir).add_recorded_contacts(inputs)
+    if output_dir is None:
+        return inputs
+    return Outputs(spark, output_dir).add_recorded_contacts(inputs)
 
 
 def load_contacts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

@@ -50,7 +50,7 @@ class _ParquetOutput(VersionedOutput):
         return replace(manifest, folders=[one for one in manifest.folders if one.endswith(wanted)])
 
     def _write(self, rows: DataFrame, kept: Sequence[str], **changes) -> int:
-        """Commit `rows` beside the `kept` folders; `changes` that are not None enter the manifest."""
+        """Commit `rows` beside the `kept` folders; `changes` other than None are noted too."""
         before, folder = self._latest() or Manifest({}, []), self._next_folder()
         target = f"{self.location}/{folder}"
         counted, count = with_counter(rows)

@@ -5,8 +5,8 @@ of all files by position. Here the files are read as lines, in as many splits as
 for. A line continues the record before it if an odd number of quotes precedes it in the file. That
 is a running count, taken within each task and then across the splits' totals; it also numbers the
 records. Only the lines of records that span several are shuffled. The records are then cut
-into fields, and each file's own header says which field is which. No file is refused for the size of
-its header or fields.
+into fields, and each file's own header says which field is which. No file is refused for the size
+of its header or fields.
 """
 
 import re

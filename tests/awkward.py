@@ -61,7 +61,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All tables of a data folder."""
     make = Maker(seed)
     rep, doctor, hospital, time = make.rep, make.doctor, make.hospital, make.time
-    names = (*NAMES, None)
+    names, arms = (*NAMES, None), (True, False, False, None)
 
     def cancellation():
         return time() if make.random.random() < 0.5 else None
@@ -128,7 +128,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             60, doctor_id=doctor, note=names, meeting_request_date=("outdated", None)
         ),
         "contact_trial": make.table(
-            300, rep_id=rep, hospital_id=hospital, drawn_at=time, held_out=(True, False, False, None)
+            300, rep_id=rep, hospital_id=hospital, drawn_at=time, held_out=arms
         ),
     }
     statuses = ("FIXED", " CANCELED", "REJECTED", "EXPIRED", "fixed", "NEW", None)

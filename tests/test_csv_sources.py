@@ -101,7 +101,7 @@ def test_very_long_header_is_read_to_its_end(spark, configure, tmp_path, split_b
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 1 << 27])
-def test_file_of_long_quoted_fields_loads_at_any_split_size(spark, configure, tmp_path, split_bytes):
+def test_long_quoted_fields_load_at_any_split_size(spark, configure, tmp_path, split_bytes):
     note = ("x" * 9999 + "\n") * 1000
     root = write(tmp_path, {shard(2024): HEADER + f'M1,H1,"{note}"\n' * 9})
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})

@@ -191,7 +191,8 @@ def test_suggestions_are_written_back_under_the_sheet_headers(spark, scenario_di
 
 def test_publication_shows_only_the_latest_run(spark, scenario_dir, output_dir):
     report_publication(spark, scenario_dir, output_dir, Rules(date(2024, 3, 28)))
-    found = {row[:2]: row[2:] for row in report_publication(spark, scenario_dir, output_dir).collect()}
+    columns = report_publication(spark, scenario_dir, output_dir).collect()
+    found = {row[:2]: row[2:] for row in columns}
     assert len(found) == 37
     assert all(rows == ROW_COUNTS[name] for (name, _), (_, rows, _) in found.items())
     assert found["priority_list", 5] == ("Request meeting time", 4, 2)

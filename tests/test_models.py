@@ -186,7 +186,8 @@ def test_three_positive_examples_still_give_a_fitted_model(spark):
 
 def test_a_rep_contacted_within_the_outcome_days_was_not_left_alone(spark):
     bought, reps = datetime(2023, 1, 1), [f"M{number}" for number in range(40)]
-    purchases = frame(spark, [(rep, bought) for rep in reps], "rep_id string, purchased_at timestamp_ntz")
+    plans = [(rep, bought) for rep in reps]
+    purchases = frame(spark, plans, "rep_id string, purchased_at timestamp_ntz")
     sent = [(rep, bought + timedelta(15 if rep == "M0" else 20)) for rep in reps]
     log = frame(spark, sent, "rep_id string, sent_at timestamp_ntz")
     episodes = past_episodes(purchases, log, DEFAULT_RULES).collect()

@@ -148,5 +148,6 @@ def test_text_files_are_whole_and_in_order(spark, configure, tmp_path, is_mounte
     root = str(tmp_path) if is_mounted else f"viewfs://remote/all{tmp_path}"
     lines = spark.range(300).selectExpr("int(id = 7) file_id", "-id line_no", "string(id) value")
     write_text_files(lines, {0: f"{root}/a/many", 1: f"{root}/one"}, f"{root}/staging")
-    assert (tmp_path / "a/many").read_text().split() == [str(n) for n in range(299, -1, -1) if n != 7]
+    expected = "".join(f"{n}\n" for n in range(299, -1, -1) if n != 7)
+    assert (tmp_path / "a/many").read_text() == expected
     assert (tmp_path / "one").read_text() == "7\n"

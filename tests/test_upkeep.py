@@ -66,7 +66,7 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, empty_dir,
 @pytest.mark.parametrize(
     ("job", "table"), [(coverage_incremental_merge, "assignments"), (rep_registry_upsert, "reps")]
 )
-def test_new_late_and_grown_files_are_merged_and_a_rerun_writes_nothing(spark, tmp_path, job, table):
+def test_new_late_and_grown_files_are_merged_exactly_once(spark, tmp_path, job, table):
     rows = awkward_tables()[table]
     rows = [{**row, "source_file": f"{2020 + at % 5}.csv"} for at, row in enumerate(rows)]
     early = [row for row in rows[:200] if row["source_file"] in ("2021.csv", "2022.csv")]

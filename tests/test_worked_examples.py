@@ -23,11 +23,12 @@ class Example(NamedTuple):
 
 
 PLANS = """rep_id,hospital_id,purchased_at,cancel_booked,cancel_done;
-    A,H1,2024-03-28 9:00,x,2024-03-28 18:00; A,H1,2024-03-29,x,2024-03-31; A,H2,2024-03-30,,2024-03-30;
-    B,H2,2024-03-30,x,junk; ,H1,2024-03-31,,"""
+    A,H1,2024-03-28 9:00,x,2024-03-28 18:00; A,H1,2024-03-29,x,2024-03-31;
+    A,H2,2024-03-30,,2024-03-30; B,H2,2024-03-30,x,junk; ,H1,2024-03-31,,"""
 REQUESTS = """rep_id,doctor_id,origin,status,requested_at;
     A,D1,MR,FIXED,2024-01-01 12:00; A,D1,MR,NEW,2024-02-01; A,D2,MR,REJECTED,2024-02-10;
-    B,D1,MR,FIXED,2024-01-01; B,D1,MR,FIXED,2024-03-26; B,D1,MR,NEW,2024-03-27; C,D1,DR,NEW,2024-01-01"""
+    B,D1,MR,FIXED,2024-01-01; B,D1,MR,FIXED,2024-03-26; B,D1,MR,NEW,2024-03-27;
+    C,D1,DR,NEW,2024-01-01"""
 CHANGES = """rep_id,doctor_id,requested_at,status,changed_at;
     A,D1,2024/1/1 12:00,FIXED,2024-01-09 12:00; A,D1,2024-01-01 12:00,CANCELED,2024-01-20;
     A,D2,2024-02-10,REJECTED,2024-02-12; B,D1,2024-03-26,FIXED,2024-03-25;
@@ -37,7 +38,8 @@ EXAMPLES = {
     "reader_order_conflicts": Example(
         {
             "rep_chats": """rep_id,reader_id,updated_at; A,D1,2024-03-01; A,,2024-03-26;
-                B,D1,2024-03-20; B," ",2024-03-01; C,D1,2024-03-01; C,,2024-03-27; E,D1,2024-03-01"""
+                B,D1,2024-03-20; B," ",2024-03-01; C,D1,2024-03-01; C,,2024-03-27;
+                E,D1,2024-03-01"""
         },
         "A,2024-03-26 00:00:00,D1,missed_stall; B,2024-03-20 00:00:00,,false_alarm",
     ),
@@ -48,8 +50,10 @@ EXAMPLES = {
     ),
     "onboarding_milestones": Example(
         {
-            "purchases": "rep_id,purchased_at; A,2024-03-01; A,2024/3/1 9:00; B,2024-03-16; C,2024-03-17",
-            "rep_chats": "rep_id,reader_id,updated_at; A,,2024-03-01; A,D1,2024-03-17; B,D1,2024-03-31",
+            "purchases": """rep_id,purchased_at;
+                A,2024-03-01; A,2024/3/1 9:00; B,2024-03-16; C,2024-03-17""",
+            "rep_chats": """rep_id,reader_id,updated_at;
+                A,,2024-03-01; A,D1,2024-03-17; B,D1,2024-03-31""",
             "meetings": """rep_id,origin,status,requested_at; A,MR,FIXED,2024-02-29;
                 A,MR,NEW,2024-03-04; B,DR,FIXED,2024-03-20""",
         },
@@ -57,7 +61,8 @@ EXAMPLES = {
         2024-03-01,meeting_requested,2,1,3.0; 2024-03-01,meeting_fixed,2,0,None""",
     ),
     "running_contracts_daily": Example(
-        {"purchases": PLANS}, "2024-03-28,1,0,0; 2024-03-29,1,1,1; 2024-03-30,1,2,1; 2024-03-31,1,2,1"
+        {"purchases": PLANS},
+        "2024-03-28,1,0,0; 2024-03-29,1,1,1; 2024-03-30,1,2,1; 2024-03-31,1,2,1",
     ),
     "plan_retention_cohorts": Example(
         {
@@ -76,8 +81,10 @@ EXAMPLES = {
     ),
     "contact_outcomes": Example(
         {
-            "contact_log": "rep_id,sent_at; A,20240317; A,3/17/2024; B,20240316; C,20240316; E,20240318",
-            "meetings": """rep_id,origin,requested_at; A,MR,2024-03-31 23:59:59; A,MR,2024-03-02 23:59;
+            "contact_log": """rep_id,sent_at;
+                A,20240317; A,3/17/2024; B,20240316; C,20240316; E,20240318""",
+            "meetings": """rep_id,origin,requested_at;
+                A,MR,2024-03-31 23:59:59; A,MR,2024-03-02 23:59;
                 B,MR,2024-03-02; B,MR,2024-03-31; C,MR,2024-03-16 12:00; C,DR,2024-03-17""",
         },
         "2024-03-01,unknown,3,1,1,1,0.3333",
@@ -104,7 +111,10 @@ EXAMPLES = {
         2024-02-01,outside,1,0,0.0; 2024-03-01,outside,2,1,0.5""",
     ),
     "answer_rate_by_doctor_recency": Example(
-        {"meetings": REQUESTS, "doctor_chats": "doctor_id,updated_at; D1,2024-01-01 6:00; D1,2024-03-19"},
+        {
+            "meetings": REQUESTS,
+            "doctor_chats": "doctor_id,updated_at; D1,2024-01-01 6:00; D1,2024-03-19",
+        },
         """2024-01-01,0-7,1,1,1.0; 2024-01-01,never,1,1,1.0; 2024-02-01,31-90,1,0,0.0;
         2024-02-01,never,1,0,0.0; 2024-03-01,0-7,1,1,1.0; 2024-03-01,8-30,1,0,0.0""",
     ),
@@ -127,7 +137,8 @@ EXAMPLES = {
             "meeting_changes": CHANGES,
             "rep_chats": "rep_id,reader_id,updated_at; B,,2024-03-06; B,D1,2024-03-20",
             "contact_trial": """rep_id,drawn_at,held_out; A,2024-02-06,no; A,2024/2/6 8:00,no;
-                B,2024-03-12,no; B,2024-03-11,yes; B,2024-03-10,no; B,2024-03-18,no; B,2024-03-01,""",
+                B,2024-03-12,no; B,2024-03-11,yes; B,2024-03-10,no;
+                B,2024-03-18,no; B,2024-03-01,""",
         },
         """面会,1,1,0,0,None,None; メッセージ,1,1,1,0,1.0,0.0; none,1,0,0,0,None,None;
         all,3,2,1,0,0.6667,0.2722""",
@@ -145,13 +156,17 @@ EXAMPLES = {
         "A,1,O1,a,c,False; A,2,O2,c,e,False; A,3,O1,e,None,True",
     ),
     "rep_registry_upsert": Example(
-        {"reps": "rep_id,user_name,office_id,source_file; A,old,O9,a; A,,O2,b; A,new,O10,b; ,x,O1,c"},
+        {
+            "reps": """rep_id,user_name,office_id,source_file;
+                A,old,O9,a; A,,O2,b; A,new,O10,b; ,x,O1,c"""
+        },
         "A,None,None,O2,None,a,b",
     ),
     "repeated_contracts": Example(
         {
             "purchases": """rep_id,hospital_id,purchased_at,cancel_booked,cancel_done;
-                A,H1,2024-03-01,,; A,H1,2024/3/1,x,; A,H1,?,,; A,H1,2024-03-09,x,x; A,H2,2024-03-01,,"""
+                A,H1,2024-03-01,,; A,H1,2024/3/1,x,; A,H1,?,,; A,H1,2024-03-09,x,x;
+                A,H2,2024-03-01,,"""
         },
         "A,H1,A_H1,3,1,2024-03-01 00:00:00,2024-03-01 00:00:00",
     ),
@@ -187,10 +202,13 @@ EXAMPLES = {
     "threshold_sensitivity": Example(
         TABLES,
         "15,5,14,6,5,5; 15,5,30,6,5,4; 15,5,60,6,5,3; 15,3,30,6,6,5; 7,5,30,2,2,2; 30,5,30,7,5,4",
-        "stall_days <= 5 AND int(purchase_days = 15) + int(stall_days = 5) + int(contact_days = 30) > 1",
+        "stall_days <= 5"
+        " AND int(purchase_days = 15) + int(stall_days = 5) + int(contact_days = 30) > 1",
     ),
     "rep_doctor_reach": Example(
-        TABLES, "M1,5,6,3,1; M2,2,1,0,0; M3,3,5,1,0; M4,2,0,0,0", "rep_id IN ('M1', 'M2', 'M3', 'M4')"
+        TABLES,
+        "M1,5,6,3,1; M2,2,1,0,0; M3,3,5,1,0; M4,2,0,0,0",
+        "rep_id IN ('M1', 'M2', 'M3', 'M4')",
     ),
     "prefecture_coverage_rollup": Example(
         TABLES,
@@ -212,6 +230,10 @@ def lines(text: str) -> list[str]:
     return [line.strip() for line in text.split(";")]
 
 
+def as_cell(value) -> str:
+    return str(round(value, 4) if isinstance(value, float) else value)
+
+
 def table_rows(table: str | list) -> list[dict]:
     if isinstance(table, list):
         return table
@@ -227,7 +249,7 @@ def results(spark, tmp_path_factory):
         tables, _, shown = EXAMPLES[name]
         folder = write_tables(root / name, {key: table_rows(rows) for key, rows in tables.items()})
         rows = BATCH_JOBS[name](spark, folder).where(shown).collect()
-        return sorted([str(round(v, 4) if isinstance(v, float) else v) for v in row] for row in rows)
+        return sorted(list(map(as_cell, row)) for row in rows)
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in EXAMPLES}
