@@ -118,14 +118,6 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def between_spans(
-    spans: Column, length: Column, part: Callable[[Column, Column], Column]
-) -> Column:
-    """`part(first position from 1, size)` of each stretch that merged spans leave uncovered."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
-    return F.zip_with(starts, ends, lambda start, end: part(start + 1, end - start))
-
-
 def covered(spans: Column | str) -> Column:
     """The summed length of spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])

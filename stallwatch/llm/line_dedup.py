@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stallwatch.llm.frames import (
     DOCUMENT,
-    between_spans,
     covered,
     document_key,
     merge_spans,
@@ -31,17 +30,16 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one line")
     removals = merge_spans(_later_windows(docs, window), DOCUMENT)
+    # A later filter would inline a plain column, and split the text anew for every gap.
+    lines = F.explode(F.array(F.split("row.text", "\n"))).alias("lines")
     split = (
         docs.select(whole_row(docs), *document_key())
         .join(removals, DOCUMENT, "left")
-        .select(
-            "row",
-            F.coalesce("spans", F.array()).alias("spans"),
-            F.split("row.text", "\n").alias("lines"),
-        )
+        .select("row", F.coalesce("spans", F.array()).alias("spans"), lines)
     )
     n_lines = F.zeroifnull(F.array_size("lines"))
-    kept = between_spans(F.col("spans"), n_lines, lambda first, n: F.slice("lines", first, n))
+    gaps = F.array_prepend("spans.end", 0), F.array_append("spans.start", n_lines)
+    kept = F.zip_with(*gaps, lambda start, end: F.slice("lines", start + 1, end - start))
     return split.select(
         "row",
         F.array_join(F.flatten(kept), "\n").alias("text"),

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import files
-from stallwatch.llm.arrays import bounds_of, owners_of, unpacked
+from stallwatch.llm.arrays import as_bytes, bounds_of, owners_of, unpacked
 from stallwatch.llm.frames import (
     DOCUMENT,
-    between_spans,
     covered,
     digest,
     document_key,
@@ -61,17 +60,12 @@ def dedup_substrings(
     store = store or Store(_mounted_scratch(docs.sparkSession))
     removals = _repeated_spans(docs, window, shard_bytes, store)
     texts = docs.select("doc_id", *document_key(), utf8("text").alias("text"))
-    size = F.length("text").cast("long")
-
-    def part(first, length):
-        return F.hex(F.substring("text", first.cast("int"), length.cast("int")))
-
-    kept = F.unhex(F.array_join(between_spans(F.col("spans"), size, part), ""))
+    cut = F.arrow_udf(_cut_out, "binary")(F.when(F.isnotnull("spans"), F.col("text")), "spans")
     return texts.join(removals, DOCUMENT, "left").select(
         "doc_id",
-        size.alias("n_bytes"),
+        F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.isnull("spans"), F.col("text")).otherwise(kept).alias("kept"),
+        F.when(F.isnull("spans"), F.col("text")).otherwise(cut).alias("kept"),
     )
 
 
@@ -194,6 +188,14 @@ def _later_copies(text: np.ndarray, holders: np.ndarray, window: int, store: Sto
     return repeats
 
 
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def remainder(text: bytes, removed: list[dict] | None) -> bytes:
+        edges = [0, *(edge for span in removed or () for edge in span.values()), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    return pa.array(map(remainder, as_bytes(texts), spans.to_pylist()), pa.binary())
+
+
 def _mounted_scratch(spark: SparkSession) -> str | None:
     system, path = files.resolve(spark, scratch_folder(spark, "sorting"))
     location = urlparse(system.makeQualified(path).toUri().toString())

@@ -32,6 +32,12 @@ def test_the_filter_keeps_columns_and_drops_only_emptied_documents(spark):
     assert bag(row[:3] for row in kept.collect()) == bag([rows[0], (3, "é", 1), *rows[3:]])
 
 
+def test_a_very_long_text_with_very_many_gaps(spark):
+    text = "".join(f"a\nb\nc\nline {n}\n" for n in range(30_000))
+    (kept,) = without_repeated_lines(documents(spark, [(1, text)])).collect()
+    assert kept.text == "a\nb\nc\n" + "".join(f"line {n}\n" for n in range(30_000))
+
+
 def test_sample_corpus_without_python_on_the_executors(spark, sample_dir):
     result = deduplicated_lines(spark, sample_dir)
     assert_matches_sql(result, "deduplicated_lines", sample_dir)
