@@ -15,14 +15,13 @@ from math import isqrt
 
 import numpy as np
 
-from stallwatch.llm.arrays import eight_bytes, run_starts
+from stallwatch.llm.arrays import eight_bytes, owners_of, run_starts
 from stallwatch.llm.spilling import SpillingQueue, Store
 
 MAX_SYMBOLS = (1 << 31) - 4
 MAX_PREFIX = 254
 
 _TOP_SYMBOL = (1 << 30) - 1
-_LOW_HALF = (1 << 32) - 1
 
 
 def suffix_array(text: np.ndarray, limit: int, store: Store) -> tuple[np.ndarray, np.ndarray]:
@@ -49,18 +48,18 @@ class _Names:
     dtype = np.int32
 
     def __init__(self):
-        self.previous, self.name = -1, 0
+        self.previous, self.name = None, 0
 
     def values(self, keys: np.ndarray, starts: np.ndarray, carried: np.ndarray) -> np.ndarray:
-        pairs = keys << 32 | carried
-        differs = np.empty(len(pairs), np.int64)
-        differs[0], differs[1:] = self.name + (pairs[0] != self.previous), pairs[1:] != pairs[:-1]
-        names = differs.cumsum()
-        self.previous, self.name = pairs[-1], names[-1]
+        names = np.empty(len(keys), self.dtype)
+        names[0] = self.name + ((keys.item(0), carried.item(0)) != self.previous)
+        names[1:] = (keys[1:] != keys[:-1]) | (carried[1:] != carried[:-1])
+        np.add.accumulate(names, out=names)
+        self.previous, self.name = (keys.item(-1), carried.item(-1)), names.item(-1)
         return names
 
     def carry(self, values: np.ndarray, sources: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return values[sources]
+        return values.take(sources)
 
 
 class _Prefixes:
@@ -92,7 +91,7 @@ class _Prefixes:
         # For each key, the batch is cut after each of its sources; a neutral value pads both ends.
         padded = np.full(len(values) + 3, MAX_PREFIX, np.uint8)
         padded[1:-2] = values
-        slots = np.arange(len(keys)) + 2 * np.searchsorted(keys[firsts], keys)
+        slots = np.arange(len(keys)) + 2 * owners_of(np.diff(firsts, append=len(keys)))
         lasts = slots[np.append(firsts, len(keys))[1:] - 1]
         cuts = np.zeros(len(keys) + 2 * len(firsts), np.int64)
         cuts[slots + 1], cuts[lasts + 2] = sources + 2, len(padded) - 1
@@ -112,14 +111,14 @@ def _induce(
     front_size = min(isqrt(size) * (16 if text.itemsize == 1 else 4), store.items)
 
     def upward(starts: np.ndarray) -> np.ndarray:
-        return text[starts].astype(np.int64) << 1
+        return np.left_shift(text.take(starts, mode="clip"), 1, dtype=np.int32)
 
     def downward(starts: np.ndarray) -> np.ndarray:
         return 2 * _TOP_SYMBOL - upward(starts)
 
     def seed(queue: SpillingQueue, keys: np.ndarray, *columns: np.ndarray) -> None:
-        order = _stable_order(keys)
-        queue.push(_tuples(*(column[order] for column in (keys, *columns))))
+        keys, order = _sorted_by_key(keys, np.arange(len(keys)))
+        queue.push(_tuples(keys, *(column.take(order) for column in columns)))
 
     queue, last, zero = SpillingQueue(store, front_size), np.array([size - 1]), np.zeros(1, int)
     seed(queue, upward(last), zero, last, zero)
@@ -132,9 +131,10 @@ def _induce(
     shift = int(values.dtype == _Prefixes.dtype)
     queue = SpillingQueue(store, front_size)
     for block in store.blocks(len(starts)):
-        ranks = (np.flatnonzero(falling[block]) + block.start)[::-1]
+        ranks = np.flatnonzero(falling[block])[::-1] + block.start
         carried = values.take(ranks + shift, mode="clip")
-        seed(queue, downward(starts[ranks]) + 1, size - ranks, starts[ranks], carried)
+        seeds = starts.take(ranks)
+        seed(queue, downward(seeds) + 1, size - ranks, seeds, carried)
     return _drain(queue, downward, carrier(), size, store)
 
 
@@ -149,33 +149,43 @@ def _drain(
     order, values, induced = (store.array(size, kind) for kind in (np.int32, carrier.dtype, bool))
     done, reach = 0, 64
     while (head := queue.head(reach)).size:
-        keys, starts = head >> 32
+        keys, starts = _halves(head)[1].copy()
         earlier_keys = key_at(starts - 1)
-        idle = (earlier_keys < keys) | (starts == 0)
-        first_entered = np.minimum.accumulate(earlier_keys | idle.astype(np.int64) << 32)
-        count = 1 + np.count_nonzero(keys[1:] <= first_entered[:-1])
+        sources = ((earlier_keys >= keys) & (starts > 0)).nonzero()[0]
+        entered = earlier_keys.take(sources)
+        count = keys.searchsorted(entered.min(initial=keys[-1]), "right")
+        sources = sources[: sources.searchsorted(count)]
         queue.pop(count)
         keys, starts, batch = keys[:count], starts[:count], slice(done, done + count)
-        found = carrier.values(keys, starts, head[1, :count] & _LOW_HALF)
+        found = carrier.values(keys, starts, _halves(head[1, :count])[0])
         order[batch], values[batch], induced[batch] = starts, found, keys & 1 == 0
-        sources = (~idle[:count]).nonzero()[0]
-        sources = sources[_stable_order(earlier_keys[sources])]
-        keys = earlier_keys[sources]
+        keys, sources = _sorted_by_key(entered[: len(sources)], sources)
         carried = carrier.carry(found, sources, keys)
-        queue.push(_tuples(keys, sources + (done + 1), starts[sources] - 1, carried))
+        queue.push(_tuples(keys, sources + (done + 1), starts.take(sources) - 1, carried))
         done, reach = done + count, reach // 2 + count + 16
     return order[:done], values[:done], induced[:done]
 
 
 def _tuples(keys, times, starts, carried) -> np.ndarray:
     """Queue entries: ordered by key and then by time of entry, with the suffix and its value."""
-    return np.array([keys << 32 | times, starts.astype(np.int64, copy=False) << 32 | carried])
+    tuples = np.empty((2, len(keys)), "<i8")
+    low, high = _halves(tuples)
+    high[0], low[0], high[1], low[1] = keys, times, starts, carried
+    return tuples
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    numbered = keys << 32 | np.arange(len(keys))
-    numbered.sort()
-    return numbered & _LOW_HALF
+def _sorted_by_key(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.empty(len(keys), "<i8")
+    low, high = _halves(pairs)
+    high[:], low[:] = keys, numbers
+    pairs.sort()
+    return high.copy(), low.astype(np.intp)
+
+
+def _halves(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the low and the high 32 bits."""
+    halves = words.view("<i4")
+    return halves[..., ::2], halves[..., 1::2]
 
 
 def _valleys(text: np.ndarray, store: Store) -> Iterator[np.ndarray]:
@@ -215,7 +225,7 @@ def _sorted_suffixes(names: np.ndarray, distinct: int, store: Store) -> np.ndarr
         for block in store.blocks(len(names)):
             order[names[block]] = np.arange(block.start, block.stop)
         return order
-    if len(names) <= store.items // 8:
+    if len(names) <= store.items // 4:
         return _sorted_in_memory(names)
     valleys = _sorted_valleys(names, store)
     return _induce(names, valleys, store.array(len(valleys), np.uint8), _Names, store)[0][::-1]

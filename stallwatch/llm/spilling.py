@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,7 +14,7 @@ _SAMPLES = 16
 
 @dataclass(frozen=True)
 class Store:
-    """Keeps arrays of more than `items` elements in unnamed files of a `folder`, mapped into memory.
+    """Keeps arrays of more than `items` elements in unnamed, memory-mapped files of a `folder`.
 
     The files vanish with their arrays or their process. Without a folder, all stays in memory.
     """
@@ -105,5 +106,11 @@ class SpillingQueue:
 
 
 def _merged(runs: list[np.ndarray]) -> np.ndarray:
+    """Sorted runs as one; those that do not overlap are only laid end to end."""
+    runs = sorted((run for run in runs if run.size), key=lambda run: run.item(0)) or runs[:1]
+    if len(runs) == 1:
+        return runs[0]
     tuples = np.concatenate(runs, axis=1)
-    return tuples.take(tuples[0].argsort(kind="stable"), axis=1)
+    if all(one.item(0, -1) < other.item(0) for one, other in pairwise(runs)):
+        return tuples
+    return tuples.take(tuples[0].argsort(kind="stable"), axis=1, mode="clip")
