@@ -79,10 +79,11 @@ def fit_languages(
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), utf8("text").alias("text")
     )
-    n_docs, n_languages = labelled.agg(F.count("*"), F.count_distinct("lang")).first()
-    if n_languages * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{n_languages} languages need more than {MAX_CENTROIDS} centroids")
-    idf = (1 + np.log((1 + n_docs) / (1 + _document_frequencies(labelled)))).astype(np.float32)
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"the languages need more than {MAX_CENTROIDS} centroids")
+    frequencies = _document_frequencies(labelled, sizes)
+    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
 
     def cluster(sample: pa.Table) -> pa.Table:
         ngrams, texts = _Ngrams(), sample["text"].combine_chunks().sort()
@@ -160,16 +161,24 @@ class _Ngrams:
         return [(features[e], weights[e] / np.linalg.norm(weights[e])) for e in entries], letters
 
 
-def _document_frequencies(labelled: DataFrame) -> np.ndarray:
+def _document_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Counted as if all languages had equally many texts.
+
+    Otherwise the commonest language's n-grams weigh least, and it loses mixed texts that it leads.
+    """
+    weights = {lang: sum(sizes.values()) / len(sizes) / size for lang, size in sizes.items()}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, totals = _Ngrams(), np.zeros(FEATURES, np.int64)
+        ngrams, totals = _Ngrams(), np.zeros(FEATURES)
         for batch in batches:
             for rows in chunks(batch["text"]):
-                np.add.at(totals, ngrams.counts(as_bytes(batch["text"][rows]))[1], 1)
+                bounds, features, *_ = ngrams.counts(as_bytes(batch["text"][rows]))
+                each = [weights[lang] for lang in batch["lang"][rows].to_pylist()]
+                np.add.at(totals, features, np.repeat(each, np.diff(bounds)))
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"feature": seen, "docs": totals[seen]})
 
-    partial = labelled.select("text").mapInArrow(count, "feature long, docs long")
+    partial = labelled.mapInArrow(count, "feature long, docs double")
     summed = partial.groupBy("feature").agg(F.sum("docs").alias("docs")).toArrow()
     return np.bincount(summed["feature"].to_numpy(), summed["docs"].to_numpy(), FEATURES)
 

@@ -42,6 +42,14 @@ def test_a_foreign_text_is_rejected_and_a_short_native_one_is_not(spark, model):
     assert (short.lang, short.rejected) == ("one", False)
 
 
+def test_a_mixed_text_goes_to_its_main_language_however_common_that_is(spark):
+    (_, common), _, (_, rare) = SYLLABLES
+    rows = [(prose(n, 80, common), "one") for n in range(60)] + [(prose(0, 80, rare), "two")] * 2
+    mixed = f"{prose(98, 70, common)} {prose(99, 30, rare)}"
+    (found,) = identify(spark, fit_languages(labelled(spark, rows)), [mixed])
+    assert found.lang == "one"
+
+
 def test_the_whole_text_counts(spark, model):
     (found,) = identify(spark, model, ["1 " * 200_000 + prose(1, 40, SYLLABLES[2][1])])
     assert found.lang == "two"
