@@ -1,6 +1,7 @@
 """SentencePiece encoding by streaming Viterbi, and decoding, as column functions.
 
-The `sentencepiece` package only reads the model file and applies its text normalisation.
+The `sentencepiece` package only reads the model file and applies its text normalisation. Control
+and user-defined symbols in a text are read as ordinary characters.
 """
 
 import os
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stallwatch.llm.arrays import bounds_of, lists, packed
+from stallwatch.llm.arrays import as_bytes, bounds_of, lists, packed
 from stallwatch.llm.frames import map_texts, read_table
 from stallwatch.llm.viterbi import MergeLattice, Search, UnigramLattice
 
@@ -73,12 +74,24 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text has null ids and 0 tokens. `round_trip` is false where the model's normalisation
     loses something; for example, U+2581 in a text comes back as a space.
     """
-    encoded = docs.select("doc_id", "text", model.encode("text").alias("ids"))
-    return encoded.select(
+
+    def start_task():
+        encoder, decoder = Encoder(model.content), Decoder(model.content)
+
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = encoder.encode(texts)
+            same = [back == text for back, text in zip(as_bytes(decoder.decode(ids)), texts)]
+            return pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "round_trip"])
+
+        return there_and_back
+
+    result = "struct<ids: array<int>, round_trip: boolean>"
+    found = map_texts("text", start_task, result, _ENCODE_BYTES).alias("found")
+    return docs.select("doc_id", F.isnull("text").alias("is_null"), found).selectExpr(
         "doc_id",
-        "ids",
-        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-        model.decode("ids").eqNullSafe(F.col("text")).alias("round_trip"),
+        "if(is_null, NULL, found.ids) AS ids",
+        "bigint(size(found.ids)) AS n_tokens",
+        "found.round_trip",
     )
 
 
@@ -141,7 +154,7 @@ class Encoder:
         return np.searchsorted(cuts, origins), packed(cuts, data).dictionary_encode()
 
     def _search(self, stretch: bytes) -> bytes:
-        """The packed ids of a new stretch; the search resumes after its opening if that is known."""
+        """The packed ids of a new stretch; the search resumes after a known opening."""
         if len(self.remembered) + 4 * len(self.openings) >= REMEMBERED_STRETCHES:
             self.remembered.clear()
             self.openings.clear()

@@ -1,5 +1,6 @@
 """Streaming Viterbi against SentencePiece itself and against all segmentations."""
 
+import struct
 from functools import cache
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from stallwatch.llm.pieces import Decoder, Encoder, PieceModel, encode_documents
 from stallwatch.llm.viterbi import UnigramLattice
 from tests.llm.support import documents, odd_documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\r", "a", "the", "ing", "er", "tion", "=", "--", "é", "😀", "ｆ", "<s>"]
+FRAGMENTS = [" ", "  ", "\n", "\r", *"a the ing er tion = -- é 😀 ｆ <s>".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=40).map("".join)
 SCORES = {"a": -3.0, "b": -2.5, "ab": -4.0, "ba": -3.25, "aba": -5.5, "bbab": -6.0, "aa": -6.5}
 
@@ -44,6 +45,23 @@ def test_a_unigram_path_has_the_greatest_score(text):
     assert ("".join(pieces), sum(map(SCORES.get, pieces))) == (text, best(text))
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.lists(st.text("ab ?é", max_size=20), min_size=1, max_size=10))
+def test_a_made_up_unigram_model_without_byte_pieces_matches_sentencepiece(texts):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        fields = bytes([10, len(piece.encode())]) + piece.encode()
+        fields += struct.pack("<BfBB", 21, score, 24, kind)
+        return bytes([10, len(fields)]) + fields
+
+    pieces = {**SCORES, "▁": -2.0, "▁a": -3.5}
+    content = entry("<unk>", 0, kind=2) + b"".join(entry(*item) for item in pieces.items())
+    encoder = Encoder(content)
+    ids = encoder.encode([text.encode() for text in texts])
+    assert ids.to_pylist() == encoder.model.encode(texts)
+    decoded = [encoder.model.decode(row) if row else "" for row in ids.to_pylist()]
+    assert Decoder(content).decode(ids).to_pylist() == decoded
+
+
 def test_ids_are_committed_while_the_window_stays_short():
     encoder, _ = codec()
     text, ids, search = prose(1, 3000).replace(" ", ""), [], encoder.lattice.start
@@ -74,6 +92,12 @@ def test_odd_rows(spark):
     assert encode_documents(documents(spark, []), model).isEmpty()
 
 
+def test_the_column_functions_undo_each_other(spark):
+    model, docs = PieceModel.load(), documents(spark, odd_documents())
+    pairs = docs.select("text", model.decode(model.encode("text"))).collect()
+    assert all(text == back for text, back in pairs)
+
+
 def test_a_missing_model_is_reported(tmp_path):
     with pytest.raises(FileNotFoundError):
         PieceModel.load(str(tmp_path / "none.model"))
