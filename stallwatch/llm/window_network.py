@@ -16,13 +16,18 @@ EDGE = VOCABULARY - 1
 BATCH = 2048
 LEAST_STEPS = 256
 
+# Work is cut to these sizes so that it stays in the processor's cache.
+_UPDATED_AT_ONCE = 1 << 15
+_MULTIPLIED_AT_ONCE = 256
+
 _SHAPES = (
     (VOCABULARY, EMBEDDING),
     (2 * CONTEXT * EMBEDDING, HIDDEN),
     (HIDDEN, BRANCHES),
     (BRANCHES, HIDDEN, BRANCHES),
 )
-_AROUND = np.array([step for step in range(-CONTEXT, CONTEXT + 1) if step])
+_AROUND = np.delete(np.arange(2 * CONTEXT + 1), CONTEXT)
+_PAIR_CELLS = np.arange(VOCABULARY * EMBEDDING // 2).reshape(VOCABULARY, -1)
 
 
 class WindowNetwork:
@@ -51,74 +56,98 @@ class WindowNetwork:
 
     def log_probabilities(self, bounds: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """log P(token | both sides) for every token of some texts."""
-        padded, places = _padded(bounds, ids)
+        contexts = _windows(bounds, ids).take(_AROUND, axis=1)
         order, result = np.argsort(ids, kind="stable"), np.empty(len(ids))
         for start in range(0, len(ids), BATCH):
             batch = order[start : start + BATCH]
-            *_, odds, totals = self._forward(padded[places[batch, None] + _AROUND], ids[batch])
+            *_, odds, totals = self._forward(contexts.take(batch, axis=0), ids[batch])
             result[batch] = np.log(odds.take(_chosen(ids[batch])) / totals.astype(float)).sum(0)
         return result
 
     def train(self, bounds: np.ndarray, ids: np.ndarray, rate: float, seed: int) -> None:
         """One pass of Adagrad over all tokens, in random order."""
-        padded, places = _padded(bounds, ids)
-        np.random.default_rng(seed).shuffle(places)
+        windows, order = _windows(bounds, ids), np.random.default_rng(seed).permutation(len(ids))
         size = min(BATCH, max(ceil(len(ids) / LEAST_STEPS), 32))
         gradient, squares = WindowNetwork(np.zeros_like(self.weights)), np.ones_like(self.weights)
-        for start in range(0, len(places), size):
-            batch = places[start : start + size]
-            batch = batch[np.argsort(padded[batch], kind="stable")]
-            self.differentiate(padded[batch[:, None] + _AROUND], padded[batch], gradient)
-            step = gradient.weights
-            squares += step * step
-            step /= np.sqrt(squares)
-            step *= rate
-            self.weights -= step
+        cuts = range(_UPDATED_AT_ONCE, len(squares), _UPDATED_AT_ONCE)
+        parts = list(zip(*(np.split(a, cuts) for a in (self.weights, gradient.weights, squares))))
+        for start in range(0, len(ids), size):
+            batch = windows.take(order[start : start + size], axis=0)
+            batch = batch.take(np.argsort(batch[:, CONTEXT], kind="stable"), axis=0)
+            self.differentiate(batch.take(_AROUND, axis=1), batch[:, CONTEXT], gradient)
+            for weights, slope, summed in parts:
+                summed += (step := np.square(slope))
+                np.divide(slope, np.sqrt(summed, out=step), out=step)
+                step *= rate
+                weights -= step
 
     def differentiate(self, contexts: np.ndarray, targets: np.ndarray, into: "WindowNetwork"):
         """Write the gradient of the summed negative log-probabilities of sorted `targets`."""
-        inputs, hidden, errors, totals = self._forward(contexts, targets)
+        inputs, hidden, branches, errors, totals = self._forward(contexts, targets)
         errors *= (1 / totals)[..., None]
         errors.ravel()[_chosen(targets)] -= 1
-        into.weights[:] = 0
-        into.classes[:] = hidden.T @ errors[0]
-        back = errors[0] @ self.classes.T
-        for branch, rows in _branches(targets):
-            np.dot(hidden[rows].T, errors[1, rows], out=into.members[branch])
-            back[rows] += np.dot(errors[1, rows], self.members[branch].T)
+        into.embeddings[:] = 0
+        if len(branches) < BRANCHES:
+            into.members[sorted(set(range(BRANCHES)) - {part[0] for part in branches})] = 0
+        into.classes[:] = _summed_outer(hidden, errors[0])
+        parts = []
+        for branch, members, own_hidden, own_errors in branches:
+            own_hidden.T.dot(own_errors, into.members[branch])
+            parts.append(own_errors.dot(members.T))
+        back = np.concatenate(parts)
+        back += _times(errors[0], self.classes.T)
         back *= 1 - hidden * hidden
-        into.hidden[:] = inputs.T @ back
+        into.hidden[:] = _summed_outer(inputs, back)
         # Two floats are added at a time, viewed as one complex number.
-        pairs = (back @ self.hidden.T).view(np.complex64).ravel()
-        cells = np.arange(VOCABULARY * EMBEDDING // 2).reshape(VOCABULARY, -1).take(contexts, 0)
+        pairs = _times(back, self.hidden.T).view(np.complex64).ravel()
+        cells = _PAIR_CELLS.take(contexts, axis=0)
         np.add.at(into.embeddings.view(np.complex64).ravel(), cells.ravel(), pairs)
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, and the odds of both softmax levels with their totals."""
+    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
+        """The inputs, the hidden layer, each class's part, and both levels' odds and totals."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ self.hidden)
+        hidden = _times(inputs, self.hidden)
+        np.tanh(hidden, out=hidden)
         hidden[:, 0] = 1
         odds = np.empty((2, len(targets), BRANCHES), np.float32)
-        np.dot(hidden, self.classes, out=odds[0])
-        for branch, rows in _branches(targets):
-            np.dot(hidden[rows], self.members[branch], out=odds[1, rows])
+        np.matmul(_stacked(hidden), self.classes, out=_stacked(odds[0]))
+        bounds = np.searchsorted(targets, np.arange(0, VOCABULARY + 1, BRANCHES)).tolist()
+        branches = [
+            (branch, self.members[branch], hidden[low:high], odds[1, low:high])
+            for branch, (low, high) in enumerate(pairwise(bounds))
+            if low < high
+        ]
+        for _, members, own_hidden, own_odds in branches:
+            own_hidden.dot(members, own_odds)
         np.exp(odds.clip(-80, 80, out=odds), out=odds)
-        return inputs, hidden, odds, odds @ np.ones(BRANCHES, np.float32)
+        return inputs, hidden, branches, odds, odds @ np.ones(BRANCHES, np.float32)
 
 
-def _padded(bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with `EDGE` around each text, and the place of each token among them."""
-    places = np.arange(len(ids)) + CONTEXT * (owners_of(np.diff(bounds)) + 1)
-    padded = np.full(len(ids) + CONTEXT * len(bounds), EDGE, np.uint16)
-    padded[places] = ids
-    return padded, places
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    size = len(rows) if len(rows) % _MULTIPLIED_AT_ONCE else _MULTIPLIED_AT_ONCE
+    return rows.reshape(-1, size, rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_stacked(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
 
 
-def _branches(targets: np.ndarray) -> list[tuple[int, slice]]:
-    bounds = np.searchsorted(targets, np.arange(0, VOCABULARY + 1, BRANCHES)).tolist()
-    return [(n, slice(low, high)) for n, (low, high) in enumerate(pairwise(bounds)) if low < high]
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_stacked(left).mT @ _stacked(right)).sum(axis=0)
+
+
+def _windows(bounds: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Each token between its neighbours, which are `EDGE` beyond the ends of its text."""
+    starts = np.arange(len(ids)) + CONTEXT * owners_of(np.diff(bounds))
+    padded = np.full(len(ids) + CONTEXT * len(bounds), EDGE, np.uint16)
+    padded[starts + CONTEXT] = ids
+    return np.stack([padded[step:][starts] for step in range(2 * CONTEXT + 1)], axis=1)
 
 
 def _chosen(targets: np.ndarray) -> np.ndarray:
     """Where each target's class and member lie in the flattened odds."""
-    return np.arange(2 * len(targets)).reshape(2, -1) * BRANCHES + np.divmod(targets, BRANCHES)
+    places = np.arange(0, 2 * len(targets) * BRANCHES, BRANCHES).reshape(2, -1)
+    classes = targets // BRANCHES
+    places[0] += classes
+    places[1] += targets - classes * BRANCHES
+    return places
