@@ -1,17 +1,20 @@
 """An exact Jaccard self-join on word shingles, by R-trees over count vectors.
 
-1. Shingles are hashed into groups. Linked texts agree on most groups, so signatures of the groups
-   split the corpus into blocks between which there is no link. Most texts are alone and done.
-2. In a block, the group counts are indexed as points of an R-tree, and the pairs that survive its
+1. Shingles are hashed into groups. Linked texts agree on most groups, so they share one of their
+   rarest signatures of these groups. Most texts share none and are done.
+2. Each other text follows an anchor, the most central text with which it shares such a signature.
+   An anchor's followers are cut into tiles of bounded size, each of which also gets the anchor.
+3. In a tile, the group counts are indexed as points of an R-tree, and the pairs that survive its
    overlap bound are verified on their shingles.
-3. A large block is cut into tiles, each of which also gets the block's most central text. Texts
-   that reach it need not meet each other, so a crowd of near copies costs linear time.
+4. Where the holders of a signature are still in several classes, those outside the largest one
+   probe the other holders' tiles. So a crowd of near copies costs linear time, as does a long chain
+   of revisions.
 
 Words are runs between ASCII white space, with A-Z lower-cased. Shingles are compared by 64-bit
 hashes, and equal texts are handled once, under a 128-bit `key`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ from stallwatch.llm.frames import (
 )
 from stallwatch.llm.shingles import ShingleSets, Similarity
 from stallwatch.operators.graphs import components
-from stallwatch.operators.joins import lookup, sieve
+from stallwatch.operators.joins import lookup, sieve, tiled_join
 from stallwatch.workspace import discard
 
 TILE_BYTES = 1 << 22
@@ -78,8 +81,11 @@ def similar_pairs(
     """
     profiles = _profiles(docs, similarity)
     names = profiles.groupBy("key").agg(F.min("doc_id").alias("text_id"))
-    blocked = _blocked_texts(docs, profiles, similarity, tile_bytes)
-    side = blocked.join(names, "key").select("block", "key", "text_id", "text", "salt", "load")
+    texts, shared = _candidates(docs, profiles, similarity)
+    placed = _place(texts, shared, tile_bytes)
+    homes = placed.select("key", "tile")
+    holders = settle(shared.join(homes, "key"))
+    visits = _visits(holders, holders).unionByName(homes)
 
     def verify(left: pa.Table, right: pa.Table) -> pa.Table:
         tile, found = _Tile(left, right, similarity), []
@@ -91,7 +97,8 @@ def similar_pairs(
         fields = {"text_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()}
         return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
 
-    pairs = in_tiles(side, side, "block", verify, "text_id long, other_id long, jaccard double")
+    named = placed.drop("anchor").join(names, "key")
+    pairs = _probe(visits, named, verify, "text_id long, other_id long, jaccard double")
     return pairs, lookup(profiles, names, "key").select("doc_id", "text_id")
 
 
@@ -102,7 +109,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     profiles = _profiles(docs, similarity)
-    labels = _labels(_blocked_texts(docs, profiles, similarity, tile_bytes), similarity)
+    texts, shared = _candidates(docs, profiles, similarity)
+    placed = _place(texts, shared, tile_bytes)
+    labels = _label_within_tiles(placed, similarity)
+    labels = _merge_across_tiles(labels, placed, shared, similarity)
+    discard(texts, shared, placed)
     labelled = lookup(profiles.drop("scales"), labels, "key", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "key"))
     firsts = labelled.groupBy("label").agg(F.min(F.struct("id", "key", "doc_id")).alias("first"))
@@ -145,10 +156,14 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return owned.select("key", "owner", "slack", F.explode("signatures").alias("signature"))
 
 
-def _blocked_texts(
-    docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_bytes: int
-) -> DataFrame:
-    """The distinct texts that may have a link, each with its `block` and its `centrality` there."""
+def _candidates(
+    docs: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts that may have a link, and the signatures through which they may have it.
+
+    The second table has `key`, `signature` and the text's `centrality`, which grows with the number
+    of texts that share its signatures.
+    """
     texts = docs.select(digest("text").alias("key"), utf8("text").alias("text"))
     unshared = (
         _signatures(texts, similarity)
@@ -170,61 +185,87 @@ def _blocked_texts(
     texts = settle(texts.join(hopeful, "key", "left_semi"))
 
     # Linked texts share one of their `slack + 1` rarest signatures. The commonest, which come from
-    # boilerplate, are left out so that they do not chain unrelated texts into one block.
+    # boilerplate, are left out so that they do not bring unrelated texts together.
     signed = settle(_signatures(texts, similarity))
-    rarest_first = Window.partitionBy("owner").orderBy("count", "signature")
+    rarest_first = Window.partitionBy("key", "owner").orderBy("count", "signature")
+    centrality = F.sum(F.col("count") / (F.col("slack") + 1)).over(Window.partitionBy("key"))
     shared = settle(
         lookup(signed, signed.groupBy("signature").count(), "signature")
+        .repartition("key")
         .withColumn("place", F.row_number().over(rarest_first))
         .where("place <= slack + 1 AND count > 1")
-        .selectExpr("signature AS left", "key AS right", "count / (slack + 1) AS company")
-    )
-    blocks = components(shared.drop("company")).groupBy(F.col("right").alias("key"))
-    company = shared.groupBy(F.col("right").alias("key"))
-    blocked = settle(
-        texts.join(blocks.agg(F.min("label").alias("block")), "key")
-        .join(company.agg(F.sum("company").alias("centrality")), "key")
-        .withColumn("salt", F.xxhash64("key"))
-        .withColumn("load", (F.length("text") + _BYTES_PER_TEXT) / tile_bytes)
+        .select("key", "signature", centrality.alias("centrality"))
     )
-    discard(hopeful, texts, signed, shared)
-    return blocked
+    discard(hopeful, signed)
+    return texts, shared
 
 
-def _labels(blocked: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the `key` of each text, a `label` that exactly the texts of its class share."""
-    blocks = settle(
-        blocked.groupBy("block").agg(
-            F.ceil(F.sum("load")).alias("tiles"),
-            F.max(F.struct("centrality", "key"))["key"].alias("anchor"),
-        )
+def _place(texts: DataFrame, shared: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each text with its `anchor`, its home `tile`, and the `salt` and `load` that tiles go by."""
+    leaders = shared.groupBy("signature").agg(F.max(F.struct("centrality", "key")).alias("leader"))
+    anchors = (
+        lookup(shared.drop("centrality"), leaders, "signature")
+        .groupBy("key")
+        .agg(F.max("leader")["key"].alias("anchor"))
     )
-    is_anchor = F.col("key") == F.col("anchor")
-    tiles = F.when(is_anchor, F.sequence(F.lit(0), F.col("tiles") - 1))
-    tile = F.explode(tiles.otherwise(F.array(F.pmod("salt", "tiles")))).alias("tile")
+    load = (F.length("text") + _BYTES_PER_TEXT) / tile_bytes
+    weighed = texts.select("key", F.xxhash64("key").alias("salt"), load.alias("load"))
+    anchored = settle(weighed.join(anchors, "key"))
+    families = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("tiles"))
+    tile = F.xxhash64("anchor", F.pmod("salt", "tiles"))
+    homes = lookup(anchored, families, "anchor").withColumn("tile", tile).drop("tiles")
+    placed = settle(texts.join(homes, "key"))
+    discard(anchored)
+    return placed
+
+
+def _label_within_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's `key`, `tile` and `label`: its anchor, or else the least key that it reaches."""
+    followers = placed.where("key != anchor").select("anchor", "tile", "key", "text")
+    needed = followers.select("anchor", "tile", F.col("anchor").alias("key")).distinct()
+    anchors = lookup(needed, placed.select("key", "text"), "key")
 
     def within(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_anchor", "descending"), ("label", "ascending")])
         return _Tile(rows, rows, similarity).merged_labels()
 
-    labels = settle(
-        lookup(blocked, blocks, "block")
-        .select("block", tile, F.col("key").alias("label"), "text", is_anchor.alias("is_anchor"))
-        .groupBy("block", "tile")
+    reached = (
+        followers.unionByName(anchors)
+        .selectExpr("anchor", "tile", "key AS label", "text", "key = anchor AS is_anchor")
+        .groupBy("anchor", "tile")
         .applyInArrow(within, "key binary, label binary")
-        .distinct()
+        .where("key != label")
     )
-    if blocks.where("tiles > 1").isEmpty():
-        return labels
-
-    # Only a text that did not reach the anchor can have a link to another tile that matters.
-    large = settle(lookup(blocked, blocks.where("tiles > 1"), "block").join(labels, "key"))
-    columns = "block", "label", "text", "salt", "load"
-    bridges = in_tiles(
-        large.where("label != anchor").select(*columns),
-        large.select(*columns),
-        "block",
-        lambda strays, rows: _Tile(strays, rows, similarity).merged_labels(),
+    labelled = placed.select("key", "tile").join(reached, "key", "left")
+    return settle(labelled.withColumn("label", F.coalesce("label", "key")))
+
+
+def _merge_across_tiles(
+    labels: DataFrame, placed: DataFrame, shared: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """For the `key` of each text, a `label` that exactly the texts of its class share.
+
+    A link between two labels has an end without the commonest label of the signature that its ends
+    share, so only such strays need to probe.
+    """
+    holders = settle(shared.drop("centrality").join(labels, "key"))
+    contested = (
+        holders.groupBy("signature", "label")
+        .count()
+        .groupBy("signature")
+        .agg(F.max(F.struct("count", "label")).alias("commonest"), F.count("*").alias("labels"))
+        .where("labels > 1")
+    )
+    strays = lookup(holders, contested, "signature").where("label != commonest.label")
+    visits = _visits(strays, holders)
+    discard(holders)
+    if visits.isEmpty():
+        return labels.drop("tile")
+
+    bridges = _probe(
+        visits,
+        placed.drop("anchor", "tile").join(labels, "key"),
+        lambda guests, rows: _Tile(guests, rows, similarity).merged_labels(),
         "key binary, label binary",
     ).where("key != label")
     ends = bridges.selectExpr("stack(2, key, key, key, label) AS (left, right)")
@@ -233,6 +274,27 @@ def _labels(blocked: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(merged.selectExpr("key", "coalesce(merged, label) AS label"))
 
 
+def _visits(probing: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each probing `key` with every other `tile` that holds one of the signatures it probes for."""
+    probing = settle(probing.selectExpr("key", "signature", "tile AS home"))
+    places = settle(sieve(holders, probing, "signature").select("signature", "tile").distinct())
+    met = tiled_join(probing, places, "signature").where("tile != home")
+    visits = settle(met.select("key", "tile").distinct())
+    discard(probing, places)
+    return visits
+
+
+def _probe(
+    visits: DataFrame,
+    texts: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to the texts that visit a tile and those that are at home in it."""
+    guests = lookup(visits, texts.drop("tile"), "key").select(*texts.columns)
+    return in_tiles(guests, texts, "tile", function, schema)
+
+
 class _Tile:
     """Some texts in an R-tree, and texts that probe it; the two tables may be the same."""
 

@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stallwatch.llm import jaccard_join
 from stallwatch.llm.count_tree import CountTree
+from stallwatch.llm.frames import in_tiles
 from stallwatch.llm.jaccard_join import (
     near_duplicate_classes,
     similar_pairs,
@@ -84,6 +86,22 @@ def test_classes_equal_those_of_all_pairs(spark, tile_bytes):
     assert bag(found) == bag(brute_force(docs, Similarity()))
 
 
+def test_chains_and_crowds_send_few_texts_to_other_tiles(spark, monkeypatch):
+    words = [f"w{n}" for n in range(2000)]
+    chain = [" ".join(words[4 * step : 4 * step + 100]) for step in range(400)]
+    crowd = [f"{prose(1, 100)} copy{n}" for n in range(400)]
+    sent = []
+
+    def counting(guests, *rest):
+        sent.append(guests.count())
+        return in_tiles(guests, *rest)
+
+    monkeypatch.setattr(jaccard_join, "in_tiles", counting)
+    found = similarity_classes(documents(spark, enumerate(chain + crowd)), tile_bytes=20_000)
+    assert bag(found.drop("n_shingles")) == bag((n, n // 400 * 400) for n in range(800))
+    assert sum(sent) < 5 * len(chain)
+
+
 def test_pairs_and_members_hold_every_link(spark):
     texts = list(dict.fromkeys(drifting_texts(3)))
     pairs, members = similar_pairs(documents(spark, enumerate(texts * 2)), tile_bytes=20_000)
