@@ -7,8 +7,8 @@
 3. In a tile, the group counts are indexed as points of an R-tree, and the pairs that survive its
    overlap bound are verified on their shingles.
 4. Where the holders of a signature are still in several classes, those outside the largest one
-   probe the other holders' tiles. So a crowd of near copies costs linear time, as does a long chain
-   of revisions.
+   probe the other holders' tiles. So a crowd that reaches its anchor costs linear time, as does a
+   long chain of revisions. A text that is close to a crowd but not linked visits all its tiles.
 
 Words are runs between ASCII white space, with A-Z lower-cased. Shingles are compared by 64-bit
 hashes, and equal texts are handled once, under a 128-bit `key`.
@@ -210,15 +210,27 @@ def _place(texts: DataFrame, shared: DataFrame, tile_bytes: int) -> DataFrame:
     )
     load = (F.length("text") + _BYTES_PER_TEXT) / tile_bytes
     weighed = texts.select("key", F.xxhash64("key").alias("salt"), load.alias("load"))
-    anchored = settle(weighed.join(anchors, "key"))
+    nearest = settle(weighed.join(anchors, "key"))
+    anchored = settle(_absorb_small_families(nearest))
     families = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("tiles"))
     tile = F.xxhash64("anchor", F.pmod("salt", "tiles"))
     homes = lookup(anchored, families, "anchor").withColumn("tile", tile).drop("tiles")
     placed = settle(texts.join(homes, "key"))
-    discard(anchored)
+    discard(nearest, anchored)
     return placed
 
 
+def _absorb_small_families(anchored: DataFrame) -> DataFrame:
+    """Followers who fit into one tile move on to their anchor's own anchor.
+
+    The fringe of a crowd would otherwise form many tiny tiles, which all its strays must visit.
+    """
+    small = anchored.groupBy("anchor").agg(F.sum("load").alias("total")).where("total <= 1")
+    onward = anchored.selectExpr("key AS anchor", "anchor AS onward")
+    moved = lookup(anchored, onward.join(small, "anchor", "left_semi"), "anchor", "left")
+    return moved.withColumn("anchor", F.coalesce("onward", "anchor")).drop("onward")
+
+
 def _label_within_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's `key`, `tile` and `label`: its anchor, or else the least key that it reaches."""
     followers = placed.where("key != anchor").select("anchor", "tile", "key", "text")

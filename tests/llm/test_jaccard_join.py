@@ -102,6 +102,13 @@ def test_chains_and_crowds_send_few_texts_to_other_tiles(spark, monkeypatch):
     assert sum(sent) < 5 * len(chain)
 
 
+def test_a_small_family_joins_its_anchors_family_and_a_large_one_stays(spark):
+    rows = [(1, 1, 0.1), (2, 1, 0.1), (3, 1, 0.1), (4, 2, 0.1), (5, 3, 0.6), (6, 3, 0.6)]
+    anchored = spark.createDataFrame(rows, "key long, anchor long, load double")
+    moved = jaccard_join._absorb_small_families(anchored).select("key", "anchor")
+    assert dict(moved.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 3, 6: 3}
+
+
 def test_pairs_and_members_hold_every_link(spark):
     texts = list(dict.fromkeys(drifting_texts(3)))
     pairs, members = similar_pairs(documents(spark, enumerate(texts * 2)), tile_bytes=20_000)
