@@ -3,12 +3,15 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are called; only `doc_id`,
 `text` and `lang` are read. An empty table passes through every stage.
+
+The stages that run Python limit the session's Arrow batches, if it has no limit of its own. That
+setting stays, since Spark reads it only when a stage's result is computed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.llm.decontamination import without_contaminated
-from stallwatch.llm.frames import read_table, settle
+from stallwatch.llm.frames import read_table, settle, use_small_batches
 from stallwatch.llm.jaccard_join import without_near_duplicates
 from stallwatch.llm.language_id import fit_languages, without_unknown_languages
 from stallwatch.llm.line_dedup import without_repeated_lines
@@ -21,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document whose own `lang` is null is judged like any other.
     """
+    use_small_batches(spark)
     return without_unknown_languages(docs, fit_languages(docs))
 
 
@@ -31,16 +35,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by being 80% alike in five-word shingles, keep the one with the least id."""
+    use_small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    use_small_batches(spark)
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, their number, and whether they decode to its text."""
+    use_small_batches(spark)
     return encode_documents(docs, PieceModel.load())
 
 

@@ -15,9 +15,11 @@ from stallwatch.workspace import materialize
 
 DOCUMENT = ["id", "text_hash"]
 LAST_ID = (1 << 63) - 1
+BATCH_BYTES = 1 << 22
 
 _ROW_GROUP_BYTES = 1 << 27
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +44,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python `BATCH_BYTES` at a time, unless the session has a limit set.
+
+    Spark's own batches hold up to 64 MB of text, of which each task keeps several copies outside
+    the heap. The operators work on a megabyte at most, so they gain nothing from that.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def document_key() -> list[Column]:
     """The columns `DOCUMENT`, which identify a document, order all documents and are never null."""
     return [

@@ -151,7 +151,9 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per `signature`; its `owner` stands for one text at one scale."""
     profiled = texts.select("key", _profile(similarity, signed=True))
-    scales = profiled.select("key", F.inline("profile.scales"))
+    # For a plain `inline`, Spark would profile each text once more to filter out the empty ones,
+    # in a second Python worker per core that then stays and holds memory for the whole session.
+    scales = profiled.select("key", F.inline_outer("profile.scales"))
     owned = scales.withColumn("owner", F.xxhash64("key", "scale"))
     return owned.select("key", "owner", "slack", F.explode("signatures").alias("signature"))
 

@@ -18,7 +18,7 @@ from stallwatch.llm.jaccard_join import (
 )
 from stallwatch.llm.shingles import ShingleSets, Similarity
 from tests.llm.support import assert_matches_sql, documents, later_id, odd_documents, prose
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -132,3 +132,10 @@ def test_an_empty_table(spark):
 def test_sample_corpus(spark, sample_dir):
     result = near_duplicate_classes(spark, sample_dir)
     assert_matches_sql(result, "near_duplicate_classes", sample_dir)
+
+
+def test_signing_takes_one_python_worker_per_task(spark):
+    texts = documents(spark, [(1, prose(1, 40)), (2, None), (3, " ")])
+    signed = jaccard_join._signatures(texts.selectExpr("doc_id AS key", "text"), Similarity())
+    assert final_plan(signed).count("ArrowEvalPython") == 1
+    assert {row.key for row in signed.collect()} == {1}

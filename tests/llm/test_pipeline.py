@@ -1,9 +1,12 @@
 """The corpus pipeline on a made-up corpus with one case for each stage."""
 
+import pyarrow as pa
+
 import corpus_pipeline
 from stallwatch.workspace import materialize
 from tests.llm.support import prose, table
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 LINES = "\n".join(prose(line, 15) for line in range(100, 104))
 ESSAY, QUESTION = prose(200, 300), prose(201, 14)
 CLEAN = [(n, prose(n, 20 + 9 * n), "one") for n in range(20)] + [(20, prose(20, 20_000), None)]
@@ -45,3 +48,21 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, store(spark, tmp_path, []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.isEmpty()
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    def weigh(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    spark.conf.unset(BATCH_LIMIT)
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('kalo ', 20000) AS text")
+    corpus_pipeline.encode(spark, docs, str(tmp_path))
+    sizes = [size for (size,) in docs.mapInArrow(weigh, "size long").collect()]
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 5_000_000
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, configure, tmp_path):
+    configure({BATCH_LIMIT: "12345678b"})
+    corpus_pipeline.encode(spark, table(spark, [], "doc_id long, text string"), str(tmp_path))
+    assert spark.conf.get(BATCH_LIMIT) == "12345678b"
