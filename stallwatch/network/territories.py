@@ -28,11 +28,11 @@ def find_territories(assignments: DataFrame) -> DataFrame:
 
 def find_regions(assignments: DataFrame) -> DataFrame:
     """Every linked rep and hospital with its region: a group that few assignments leave."""
-    reps, hospitals = communities(covered_hospitals(assignments).toDF("left", "right"))
+    reps, hospitals = communities(materialize(covered_hospitals(assignments).toDF("left", "right")))
     members = reps.selectExpr("'rep' AS member_kind", "left AS member_id", "label").union(
         hospitals.selectExpr("'hospital'", "right", "label")
     )
-    return _describe_groups(members, "region")
+    return _describe_groups(materialize(members), "region")
 
 
 def find_peers(

@@ -5,7 +5,7 @@ read again. The two sides are separate sets of nodes. Every step is a `lookup` j
 that combines before the shuffle, so a node with a huge number of links needs no special care.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.ranking import number_rows
 from stallwatch.workspace import (
     discard,
     materialize,
@@ -22,6 +23,8 @@ from stallwatch.workspace import (
 )
 
 STEPS_PER_PLAN = 5
+MERGE_SHARE = 0.1
+SIDES = ("left", "right")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -81,15 +84,17 @@ def communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Passes go on for as long as each raises the modularity.
     """
-    for (*best, reached), (*following, next_reached) in pairwise(community_passes(links)):
+    nodes = _numbered_nodes(links)
+    passes = _numbered_passes(links, nodes, MERGE_SHARE)
+    for (*best, reached), (*following, next_reached) in pairwise(passes):
         if next_reached <= reached:
             discard(*following)
-            return tuple(best)
+            return _named(best, nodes)
         discard(*best)
 
 
 def community_passes(
-    links: DataFrame, merge_share: float = 0.1
+    links: DataFrame, merge_share: float = MERGE_SHARE
 ) -> Iterator[tuple[DataFrame, DataFrame, Fraction]]:
     """Without end: the left and the right labels after each pass, and their exact modularity.
 
@@ -99,22 +104,9 @@ def community_passes(
     surroundings. Single moves leave a community in fragments, so between passes a fragment joins a
     larger one to which, beyond chance, at least `merge_share` of its link ends lead.
     """
-    weighted = links
-    for side in ("left", "right"):
-        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        weighted = lookup(weighted, degrees, side)
-    links, total = materialize_counted(weighted)
-    offered = links.selectExpr("right", "right_degree AS degree", "xxhash64(right) AS label")
-    offered = offered.distinct()
-    while True:
-        lefts = materialize(_best_labels(links, offered, "right", "left", total))
-        rights = materialize(_best_labels(links, lefts, "left", "right", total))
-        ties, volumes, modularity = _contract(links, lefts, rights, total)
-        yield lefts, rights, modularity
-        mergers = _mergers(ties, volumes, total, merge_share)
-        discard(offered)
-        offered = materialize(_relabel(rights, "label", mergers))
-        discard(ties, volumes)
+    nodes = _numbered_nodes(links)
+    for *labels, modularity in _numbered_passes(links, nodes, merge_share):
+        yield *_named(labels, nodes), modularity
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
@@ -136,29 +128,93 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _best_labels(
-    links: DataFrame, labels: DataFrame, side: str, other: str, total: int
-) -> DataFrame:
-    """For each node of the `other` side, the label that it links to most beyond chance."""
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    offers = lookup(labels.drop("degree"), volumes, "label")
-    best = F.expr(f"max_by(label, struct(count - degree * (volume / {total}), label)) AS label")
+def _numbered_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The left and the right nodes, each with its `degree` and a `number` to stand for its name.
+
+    The right numbers are the first labels and break ties, so their order is a fixed random one.
+    """
+    lefts, rights = (links.groupBy(side).agg(F.count("*").alias("degree")) for side in SIDES)
     return (
-        lookup(links, offers, side)
-        .groupBy(other, F.col(f"{other}_degree").alias("degree"), "label", "volume")
+        materialize(lefts.withColumn("number", F.monotonically_increasing_id())),
+        number_rows(rights, [F.xxhash64("right"), "right"], "number"),
+    )
+
+
+def _named(labels: Sequence[DataFrame], nodes: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The labels of both sides, with each node's name in place of its number."""
+    return tuple(
+        lookup(names, own.selectExpr(f"{side} AS number", "label"), "number").drop("number")
+        for side, own, names in zip(SIDES, labels, nodes)
+    )
+
+
+def _numbered_passes(
+    links: DataFrame, nodes: Sequence[DataFrame], merge_share: float
+) -> Iterator[tuple[DataFrame, DataFrame, Fraction]]:
+    """`community_passes` on the numbers of the nodes.
+
+    Each side keeps tallies: the `count` of each node's links to each `label`. A pass corrects them
+    along the links of the nodes that moved, and reads everything else from the tallies.
+    """
+    for side, names in zip(SIDES, nodes):
+        links = lookup(links, names, side).drop(side)
+        links = links.withColumnsRenamed({"number": side, "degree": f"{side}_degree"})
+    links, total = materialize_counted(links)
+    offered = nodes[1].selectExpr("number AS right", "degree", "number AS label")
+    of_lefts = links.selectExpr("left", "left_degree AS degree", "right AS label", "1L AS count")
+    lefts = _best_labels(of_lefts, offered, "left", total)
+    of_rights = materialize(
+        lookup(links.drop("left_degree"), lefts.drop("degree"), "left")
+        .groupBy("right", F.col("right_degree").alias("degree"), "label")
         .count()
-        .groupBy(other, "degree")
-        .agg(best)
     )
+    while True:
+        rights = _best_labels(of_rights, lefts, "right", total)
+        ties, volumes, modularity = _contract(of_rights, lefts, rights, total)
+        yield lefts, rights, modularity
+        mergers = _mergers(ties, volumes, total, merge_share)
+        before, offered = offered, materialize(_relabel(rights, "label", mergers))
+        of_lefts = _corrected(of_lefts, links, before, offered, "right", "left")
+        discard(before, ties, volumes)
+        before, lefts = lefts, _best_labels(of_lefts, offered, "left", total)
+        of_rights = _corrected(of_rights, links, before, lefts, "left", "right")
+
+
+def _corrected(
+    tallies: DataFrame, links: DataFrame, before: DataFrame, after: DataFrame, side: str, other: str
+) -> DataFrame:
+    """Replace the `other` side's tallies, as the labels of `side` go from `before` to `after`."""
+    both = lookup(after.drop("degree"), before.selectExpr(side, "label AS former"), side)
+    moves, moved = materialize_counted(both.where("label != former"))
+    if moved:
+        changes = lookup(links, moves, side).selectExpr(
+            other, f"{other}_degree", "stack(2, label, 1L, former, -1L)"
+        )
+        summed = tallies.union(changes).groupBy(other, "degree", "label")
+        outdated = tallies
+        tallies = materialize(summed.agg(F.sum("count").alias("count")).where("count > 0"))
+        discard(outdated)
+    discard(moves)
+    return tallies
+
+
+def _best_labels(tallies: DataFrame, offered: DataFrame, side: str, total: int) -> DataFrame:
+    """For each node of a side, the `offered` label that it links to most beyond chance.
+
+    Most nodes soon link to a single label, and have nothing to weigh.
+    """
+    volumes = offered.groupBy("label").agg(F.sum("degree").alias("volume"))
+    best = F.expr(f"max(struct(count - degree * (volume / {total}), label)).label AS label")
+    torn = lookup(tallies.where("count < degree"), volumes, "label").groupBy(side, "degree")
+    return materialize(tallies.where("count = degree").drop("count").union(torn.agg(best)))
 
 
 def _contract(
-    links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int
+    of_rights: DataFrame, lefts: DataFrame, rights: DataFrame, total: int
 ) -> tuple[DataFrame, DataFrame, Fraction]:
     """The links between each two labels, each label's link ends, and the modularity they give."""
-    ends = lookup(links, lefts.selectExpr("left", "label AS node"), "left")
-    ends = lookup(ends, rights.selectExpr("right", "label AS other"), "right")
-    ties = ends.groupBy("node", "other").count()
+    ends = lookup(of_rights, rights.selectExpr("right", "label AS other"), "right")
+    ties = ends.groupBy(F.col("label").alias("node"), "other").agg(F.sum("count").alias("count"))
     volumes = (
         lefts.selectExpr("label", "degree AS l", "0L AS r")
         .union(rights.selectExpr("label", "0L", "degree"))
@@ -181,6 +237,7 @@ def _mergers(ties: DataFrame, volumes: DataFrame, total: int, share: float) -> D
         .agg(F.sum("count").alias("count"))
     )
     crossing = lookup(crossing, volumes.toDF("node", "own"), "node")
+    crossing = crossing.where(F.col("count") >= share * F.col("own.ends"))
     crossing = lookup(crossing, volumes.toDF("other", "their"), "other")
     gain = f"count - own.l * (their.r / {total}) - their.l * (own.r / {total})"
     return (

@@ -12,7 +12,9 @@ from stallwatch.network.territories import (
     territory_communities,
     territory_components,
 )
+from stallwatch.operators import graphs
 from stallwatch.operators.graphs import communities, community_passes
+from stallwatch.operators.joins import lookup
 from tests.support import bag, frame, run_sql, sql_rows
 
 ASSIGNMENT_SCHEMA = "rep_id string, hospital_id string"
@@ -94,6 +96,22 @@ def test_regions_are_refined_until_a_further_pass_gains_nothing(spark, sample_di
     assert next(passes)[2] <= history[-1]
 
 
+def test_a_pass_over_settled_regions_does_not_join_the_links(spark, monkeypatch):
+    joined_rows = []
+
+    def counting(rows, table, *how):
+        joined_rows.extend([rows.count(), table.count()])
+        return lookup(rows, table, *how)
+
+    pairs = [(f"{g}/r{r}", f"{g}/h{h}") for g in range(3) for r in range(20) for h in range(20)]
+    passes = community_passes(frame(spark, pairs, "left string, right string"))
+    settled = next(passes)[2]
+    assert next(passes)[2] == settled
+    monkeypatch.setattr(graphs, "lookup", counting)
+    assert next(passes)[2] == settled
+    assert max(joined_rows) == 3 * 20
+
+
 def test_influence_equals_twenty_full_iterations(spark, data_dir):
     meetings = sql_rows("clean_meetings", data_dir)
     links = [(row["rep_id"], row["doctor_id"]) for row in meetings if row["status"] == "FIXED"]
