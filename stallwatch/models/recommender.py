@@ -42,7 +42,7 @@ def recommend(pairs: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     """
     covers = materialize(pairs.select("rep_id", "hospital_id"))
     regions, _ = communities(covers.toDF("left", "right"))
-    members = regions.selectExpr("left AS rep_id", "degree", "string(label) AS region")
+    members = materialize(regions.selectExpr("left AS rep_id", "degree", "string(label) AS region"))
     memberships = members.selectExpr("rep_id", "explode(array(region, 'all')) AS audience")
 
     popularity = lookup(covers, memberships, "rep_id").groupBy("audience", "hospital_id").count()

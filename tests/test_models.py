@@ -15,6 +15,8 @@ from stallwatch.models.recommender import hospital_recommender, recommend
 from stallwatch.models.response import meeting_response_model, predict_answers
 from stallwatch.models.segments import cluster_profiles, rep_segments
 from stallwatch.models.uplift import contact_uplift_model, past_episodes, with_stall_state
+from stallwatch.operators import graphs
+from stallwatch.operators.joins import lookup
 from stallwatch.rules import DEFAULT_RULES
 from stallwatch.sources.tables import load_inputs
 from tests.scenario import TABLES
@@ -136,6 +138,20 @@ def test_recommender_fills_up_from_other_regions(spark):
     assert_recommends_new_hospitals(rows, pairs)
 
 
+def test_recommender_joins_names_only_before_and_after_learning_regions(spark, monkeypatch):
+    with_names = []
+
+    def noting(rows, table, *how):
+        with_names.append(any(kind == "string" for _, kind in rows.dtypes + table.dtypes))
+        return lookup(rows, table, *how)
+
+    monkeypatch.setattr(graphs, "lookup", noting)
+    pairs = [(f"{g}/r{r}", f"{g}/h{h}") for g in range(2) for r in range(4) for h in range(4)]
+    rows = recommend(frame(spark, pairs, "rep_id string, hospital_id string")).collect()
+    assert_recommends_new_hospitals(rows, pairs)
+    assert len(with_names) > 4 and not any(with_names[2:-2])
+
+
 def test_uplift_covers_each_stalled_rep_once(spark, awkward_dir):
     rows = contact_uplift_model(spark, awkward_dir).collect()
     stalled = {(row["rep_id"], row["reason"]) for row in sql_rows("stalled_reps", awkward_dir)}
