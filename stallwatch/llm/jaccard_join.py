Shuffle less per candidate text in the Jaccard join

Symptom: The shuffle of near_duplicate_classes grew faster than the corpus: 264 MB for 0.10 GB and 1,677 MB for 0.51 GB, a power of 1.15.
Evidence: 26,919 candidate texts went through tiling as 1.54 million signature rows, most of them repeating the same owners, and two bookkeeping joins each shuffled all their text (62 MB) once they were too large to broadcast.
Fix: Carry only what tiling needs: signatures with the same owners become one, tiles are laid out on keys, and text is joined in only where it is compared. The classes are the same.
Effect: at 0.6 GB of input CPU 676 -> 474 s, shuffle 3.47 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 3571 -> 2677 s, shuffle 23.76 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 25.26 -> 22.96 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 515 -> 564 s, shuffle 1.21 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.74 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 182 -> 147 MB.

@@ -97,7 +97,7 @@ def similar_pairs(
         fields = {"text_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()}
         return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
 
-    named = placed.drop("anchor").join(names, "key")
+    named = texts.join(placed.drop("anchor"), "key").join(names, "key")
     pairs = _probe(visits, named, verify, "text_id long, other_id long, jaccard double")
     return pairs, lookup(profiles, names, "key").select("doc_id", "text_id")
 
@@ -111,8 +111,8 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFr
     profiles = _profiles(docs, similarity)
     texts, shared = _candidates(docs, profiles, similarity)
     placed = _place(texts, shared, tile_bytes)
-    labels = _label_within_tiles(placed, similarity)
-    labels = _merge_across_tiles(labels, placed, shared, similarity)
+    labels = _label_within_tiles(placed, texts, similarity)
+    labels = _merge_across_tiles(labels, texts, shared, similarity)
     discard(texts, shared, placed)
     labelled = lookup(profiles.drop("scales"), labels, "key", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "key"))
@@ -149,13 +149,18 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per `signature`; its `owner` stands for one text at one scale."""
+    """A row per `signature`; its `owner` stands for one text at one `scale`.
+
+    An owner has `spare` more signatures than its `slack + 1`.
+    """
     profiled = texts.select("key", _profile(similarity, signed=True))
     # For a plain `inline`, Spark would profile each text once more to filter out the empty ones,
     # in a second Python worker per core that then stays and holds memory for the whole session.
     scales = profiled.select("key", F.inline_outer("profile.scales"))
     owned = scales.withColumn("owner", F.xxhash64("key", "scale"))
-    return owned.select("key", "owner", "slack", F.explode("signatures").alias("signature"))
+    spare = (F.size("signatures") - F.col("slack") - 1).alias("spare")
+    signature = F.explode("signatures").alias("signature")
+    return owned.select("key", "scale", "owner", "slack", spare, signature)
 
 
 def _candidates(
@@ -185,25 +190,42 @@ def _candidates(
     )
     texts = sieve(texts, hopeful, "key").dropDuplicates(["key"])
     texts = settle(texts.join(hopeful, "key", "left_semi"))
-
-    # Linked texts share one of their `slack + 1` rarest signatures. The commonest, which come from
-    # boilerplate, are left out so that they do not bring unrelated texts together.
     signed = settle(_signatures(texts, similarity))
-    rarest_first = Window.partitionBy("key", "owner").orderBy("count", "signature")
+    shared = settle(_shared_signatures(signed))
+    discard(hopeful, signed)
+    return texts, shared
+
+
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """Each text's rare signatures that another text has too; those with equal owners become one.
+
+    Linked texts share more than `spare` signatures. So that many of the commonest, which come from
+    boilerplate, are left out, and do not bring unrelated texts together.
+
+    Near copies share dozens of signatures that all say the same. Each is therefore renamed to a
+    hash of all its `owners`. Texts that shared it still do, so even a collision loses no link.
+    """
+    repeated = (
+        signed.groupBy("signature")
+        .agg(F.count("*").alias("count"), F.bit_xor("owner").alias("owners"))
+        .where("count > 1")
+    )
+    commonest_first = Window.partitionBy("key", "scale").orderBy(F.desc("count"), "owners")
     centrality = F.sum(F.col("count") / (F.col("slack") + 1)).over(Window.partitionBy("key"))
-    shared = settle(
-        lookup(signed, signed.groupBy("signature").count(), "signature")
+    return (
+        lookup(signed, repeated, "signature")
         .repartition("key")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where("place <= slack + 1 AND count > 1")
-        .select("key", "signature", centrality.alias("centrality"))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .withColumn("next_owners", F.lead("owners").over(commonest_first))
+        .where("place > spare")
+        .withColumn("centrality", centrality)
+        .where("owners IS DISTINCT FROM next_owners")
+        .selectExpr("key", "owners AS signature", "centrality")
     )
-    discard(hopeful, signed)
-    return texts, shared
 
 
 def _place(texts: DataFrame, shared: DataFrame, tile_bytes: int) -> DataFrame:
-    """Each text with its `anchor`, its home `tile`, and the `salt` and `load` that tiles go by."""
+    """Each `key` with its `anchor`, its home `tile`, and the `salt` and `load` that tiles go by."""
     leaders = shared.groupBy("signature").agg(F.max(F.struct("centrality", "key")).alias("leader"))
     anchors = (
         lookup(shared.drop("centrality"), leaders, "signature")
@@ -216,8 +238,7 @@ def _place(texts: DataFrame, shared: DataFrame, tile_bytes: int) -> DataFrame:
     anchored = settle(_absorb_small_families(nearest))
     families = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("tiles"))
     tile = F.xxhash64("anchor", F.pmod("salt", "tiles"))
-    homes = lookup(anchored, families, "anchor").withColumn("tile", tile).drop("tiles")
-    placed = settle(texts.join(homes, "key"))
+    placed = settle(lookup(anchored, families, "anchor").withColumn("tile", tile).drop("tiles"))
     discard(nearest, anchored)
     return placed
 
@@ -233,36 +254,35 @@ def _absorb_small_families(anchored: DataFrame) -> DataFrame:
     return moved.withColumn("anchor", F.coalesce("onward", "anchor")).drop("onward")
 
 
-def _label_within_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's `key`, `tile` and `label`: its anchor, or else the least key that it reaches."""
-    followers = placed.where("key != anchor").select("anchor", "tile", "key", "text")
-    needed = followers.select("anchor", "tile", F.col("anchor").alias("key")).distinct()
-    anchors = lookup(needed, placed.select("key", "text"), "key")
+def _label_within_tiles(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's place with a `label`: its anchor, or else the least key that it reaches."""
+    followers = placed.where("key != anchor").select("anchor", "tile", "key")
+    anchors = followers.select("anchor", "tile", F.col("anchor").alias("key")).distinct()
 
     def within(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_anchor", "descending"), ("label", "ascending")])
         return _Tile(rows, rows, similarity).merged_labels()
 
     reached = (
-        followers.unionByName(anchors)
+        lookup(followers.unionByName(anchors), texts, "key")
         .selectExpr("anchor", "tile", "key AS label", "text", "key = anchor AS is_anchor")
         .groupBy("anchor", "tile")
         .applyInArrow(within, "key binary, label binary")
         .where("key != label")
     )
-    labelled = placed.select("key", "tile").join(reached, "key", "left")
+    labelled = placed.drop("anchor").join(reached, "key", "left")
     return settle(labelled.withColumn("label", F.coalesce("label", "key")))
 
 
 def _merge_across_tiles(
-    labels: DataFrame, placed: DataFrame, shared: DataFrame, similarity: Similarity
+    labels: DataFrame, texts: DataFrame, shared: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """For the `key` of each text, a `label` that exactly the texts of its class share.
 
     A link between two labels has an end without the commonest label of the signature that its ends
     share, so only such strays need to probe.
     """
-    holders = settle(shared.drop("centrality").join(labels, "key"))
+    holders = settle(shared.drop("centrality").join(labels.select("key", "tile", "label"), "key"))
     contested = (
         holders.groupBy("signature", "label")
         .count()
@@ -274,16 +294,18 @@ def _merge_across_tiles(
     visits = _visits(strays, holders)
     discard(holders)
     if visits.isEmpty():
-        return labels.drop("tile")
+        return labels.select("key", "label")
 
+    meeting = _guests_and_hosts(visits, labels, texts)
     bridges = _probe(
         visits,
-        placed.drop("anchor", "tile").join(labels, "key"),
+        meeting,
         lambda guests, rows: _Tile(guests, rows, similarity).merged_labels(),
         "key binary, label binary",
     ).where("key != label")
     ends = bridges.selectExpr("stack(2, key, key, key, label) AS (left, right)")
     joined = components(settle(ends.distinct())).selectExpr("right AS label", "label AS merged")
+    discard(meeting)
     merged = lookup(labels, joined.distinct(), "label", "left")
     return settle(merged.selectExpr("key", "coalesce(merged, label) AS label"))
 
@@ -298,6 +320,16 @@ def _visits(probing: DataFrame, holders: DataFrame) -> DataFrame:
     return visits
 
 
+def _guests_and_hosts(visits: DataFrame, homes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `homes` that visit a tile or lie in a visited one, each with its `text`."""
+    hosts = homes.join(visits.select("tile").distinct(), "tile", "left_semi")
+    keys = hosts.select("key").union(visits.select("key")).distinct()
+    wanted = settle(homes.join(keys, "key", "left_semi"))
+    meeting = settle(sieve(texts, wanted, "key").join(wanted, "key"))
+    discard(wanted)
+    return meeting
+
+
 def _probe(
     visits: DataFrame,
     texts: DataFrame,

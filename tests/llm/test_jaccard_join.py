@@ -102,6 +102,35 @@ def test_chains_and_crowds_send_few_texts_to_other_tiles(spark, monkeypatch):
     assert sum(sent) < 5 * len(chain)
 
 
+def near_pairs(count: int) -> list[str]:
+    """Made-up texts in pairs that differ by their last word, and share no word with other pairs."""
+    bodies = (" ".join(f"p{pair}w{n}" for n in range(200)) for pair in range(count))
+    return [f"{body} {end}" for body in bodies for end in ("one", "two")]
+
+
+def test_signatures_with_the_same_owners_become_one(spark):
+    docs = documents(spark, [*enumerate(near_pairs(10) * 2), (None, None), (0, " ")])
+    profiles = jaccard_join._profiles(docs, Similarity())
+    _, shared = jaccard_join._candidates(docs, profiles, Similarity())
+    assert list(bag(shared.select("signature")).values()) == [2] * 10
+
+
+def test_only_texts_that_meet_across_tiles_are_fetched_again(spark, monkeypatch):
+    words = [f"w{n}" for n in range(300)]
+    chain = [" ".join(words[4 * step : 4 * step + 100]) for step in range(40)]
+    docs, fetched = list(enumerate(chain + near_pairs(10))), set()
+    docs += [(None, chain[3]), (5, chain[5]), (70, None), (71, "")]
+
+    def recording(guests, hosts, *rest):
+        fetched.update(row.text.decode() for row in hosts.collect())
+        return in_tiles(guests, hosts, *rest)
+
+    monkeypatch.setattr(jaccard_join, "in_tiles", recording)
+    found = similarity_classes(documents(spark, docs), tile_bytes=20_000)
+    assert bag(found) == bag(brute_force(docs, Similarity()))
+    assert fetched and fetched <= set(chain)
+
+
 def test_a_small_family_joins_its_anchors_family_and_a_large_one_stays(spark):
     rows = [(1, 1, 0.1), (2, 1, 0.1), (3, 1, 0.1), (4, 2, 0.1), (5, 3, 0.6), (6, 3, 0.6)]
     anchored = spark.createDataFrame(rows, "key long, anchor long, load double")
