@@ -21,7 +21,7 @@ from stallwatch.sinks.reports import Report
 from stallwatch.sources.catalog import MEETINGS
 from stallwatch.sources.drop import Drop
 from stallwatch.sources.tables import Inputs, load_inputs
-from stallwatch.workspace import concurrently, materialize
+from stallwatch.workspace import concurrently, discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -76,18 +76,21 @@ class DailyRun:
 
     def publish_reports(self) -> DataFrame:
         """Work out the list and publish the reports on doctors; returns the list with advice."""
+        inputs = self.inputs
         listed, active = self._together(
-            lambda: priority.listed_buyers(self.inputs, self.rules), self._publish_doctor_activity
+            lambda: priority.listed_buyers(inputs, self.rules), self._publish_doctor_activity
         )
+        others = materialize(opportunities.staffed_assignments(listed, inputs))
         advised, *_ = self._together(
-            lambda: self._advise(listed, active),
+            lambda: self._advise(listed, active, others),
             lambda: self._publish("doctors_at_purchased", at_purchased_hospitals(active, listed)),
-            lambda: self._publish("doctors_at_other", at_other_hospitals(listed, self.inputs)),
+            lambda: self._publish("doctors_at_other", at_other_hospitals(listed, inputs, others)),
         )
+        discard(others)
         return advised
 
-    def _advise(self, listed: DataFrame, active: DataFrame) -> DataFrame:
-        advised = materialize(opportunities.advise(listed, active, self.inputs, self.rules))
+    def _advise(self, listed: DataFrame, active: DataFrame, others: DataFrame) -> DataFrame:
+        advised = materialize(opportunities.advise(listed, active, self.inputs, self.rules, others))
         for cell in sorted(count_patterns(advised).collect()):
             log.info("%s, %s: %d rows", cell.pattern, cell.reason, cell.row_count)
         return advised

@@ -1,5 +1,7 @@
 """The three master tables: reps, their coverage of hospitals, and their purchases."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,16 @@ def build_rep_master(reps: DataFrame, assignments: DataFrame) -> DataFrame:
     return lookup(reps.select(*REPS.headers), count_hospitals(assignments), "rep_id")
 
 
-def build_coverage_master(assignments: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Every assignment with its hospital's details; a hospital listed twice doubles it."""
-    assigned = assignments.select(*ASSIGNMENTS.headers)
+def build_coverage_master(
+    assignments: DataFrame, hospitals: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every assignment with its hospital's details; a hospital listed twice doubles it.
+
+    `keep` names further columns of the assignments to pass through.
+    """
+    assigned = assignments.select(*ASSIGNMENTS.headers, *keep)
     return left_join_repeats(assigned, hospitals.select(*HOSPITALS.headers), "hospital_id").select(
-        "rep_id", "hospital_id", "assigned_start_date", "prefecture", "assigned_pic_count"
+        "rep_id", "hospital_id", "assigned_start_date", "prefecture", "assigned_pic_count", *keep
     )
 
 

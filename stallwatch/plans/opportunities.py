@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import quoted
-from stallwatch.operators.joins import lookup, tiled_join, update_columns
+from stallwatch.operators.joins import lookup, sieve, tiled_join, update_columns
 from stallwatch.operators.ranking import top_per_group
 from stallwatch.plans.doctors import select_active_doctors, summarize_hospitals
 from stallwatch.plans.masters import build_coverage_master, count_listings
@@ -19,7 +19,7 @@ from stallwatch.plans.outputs import Outputs, load_with_contacts
 from stallwatch.plans.priority import LIST_COLUMNS, LIST_SOURCES, listed_buyers, per_registration
 from stallwatch.rules import AT_BOTH, AT_OTHER, AT_PURCHASED, DEFAULT_RULES, NO_OPPORTUNITY, Rules
 from stallwatch.sinks.reports import Report
-from stallwatch.sources.catalog import DOCTORS, HOSPITALS
+from stallwatch.sources.catalog import ASSIGNMENTS, DOCTORS, HOSPITALS
 from stallwatch.sources.tables import Inputs
 from stallwatch.workspace import concurrently, materialize
 
@@ -48,35 +48,46 @@ def at_purchased_hospitals(active: DataFrame, listed: DataFrame) -> DataFrame:
 
 def other_assignments(listed: DataFrame, assignments: DataFrame) -> DataFrame:
     """The listed reps' assignments, but for those at their own purchased hospital."""
-    own = lookup(assignments, listed.selectExpr("rep_id", "hospital_id AS purchased_id"), "rep_id")
+    purchased = listed.selectExpr("rep_id", "hospital_id AS purchased_id")
+    own = lookup(sieve(assignments, listed, "rep_id"), purchased, "rep_id")
     return own.where("NOT hospital_id <=> purchased_id").drop("purchased_id")
 
 
-def at_other_hospitals(listed: DataFrame, inputs: Inputs) -> DataFrame:
-    """Case 2: every doctor row at every other assignment of a listed rep. Repeats multiply."""
-    others = other_assignments(listed, inputs.assignments)
-    coverage = build_coverage_master(others, inputs.hospitals)
-    named = materialize(lookup(coverage, summarize_hospitals(inputs.doctors), "hospital_id"))
+def staffed_assignments(listed: DataFrame, inputs: Inputs) -> DataFrame:
+    """The `other_assignments` at hospitals with doctors, with each hospital's name and counts."""
+    others = other_assignments(listed, inputs.assignments.select(*ASSIGNMENTS.headers))
+    listings = count_listings(inputs.hospitals)
+    hospitals = summarize_hospitals(inputs.doctors).join(listings, "hospital_id", "left")
+    return lookup(others, hospitals, "hospital_id")
+
+
+def at_other_hospitals(
+    listed: DataFrame, inputs: Inputs, others: DataFrame | None = None
+) -> DataFrame:
+    """Case 2: every doctor row at every other assignment of a listed rep. Repeats multiply.
+
+    A caller that has the `staffed_assignments` already can pass them in as `others`.
+    """
+    if others is None:
+        others = staffed_assignments(listed, inputs)
+    named = materialize(build_coverage_master(others, inputs.hospitals, keep=["hospital_name"]))
     staff = inputs.doctors.select("hospital_id", "doctor_id", "row_seq")
     return tiled_join(named, staff, "hospital_id").select(
-        *coverage.columns, "doctor_id", "hospital_name"
+        *named.drop("hospital_name").columns, "doctor_id", "hospital_name"
     )
 
 
-def candidate_hospitals(listed: DataFrame, inputs: Inputs) -> DataFrame:
-    """One row per rep and case 2 hospital; `doctor_rows` is the pair's number of case 2 rows."""
-    assigned = (
-        other_assignments(listed, inputs.assignments)
-        .groupBy("rep_id", "hospital_id")
-        .agg(F.count("*").alias("assignments"))
-    )
-    listings = count_listings(inputs.hospitals)
-    hospitals = summarize_hospitals(inputs.doctors).join(listings, "hospital_id", "left")
-    return lookup(assigned, hospitals, "hospital_id").selectExpr(
-        "rep_id",
-        "hospital_id",
-        "hospital_name",
-        "assignments * coalesce(listings, 1) * doctor_rows AS doctor_rows",
+def candidate_hospitals(
+    listed: DataFrame, inputs: Inputs, others: DataFrame | None = None
+) -> DataFrame:
+    """One row per rep and case 2 hospital; `doctor_rows` is the pair's number of case 2 rows.
+
+    A caller that has the `staffed_assignments` already can pass them in as `others`.
+    """
+    if others is None:
+        others = staffed_assignments(listed, inputs)
+    return others.groupBy("rep_id", "hospital_id", "hospital_name").agg(
+        F.expr("sum(coalesce(listings, 1) * doctor_rows) AS doctor_rows")
     )
 
 
@@ -107,11 +118,20 @@ def pattern() -> Column:
     )
 
 
-def advise(listed: DataFrame, active: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
-    """Add the two case flags, the pattern and the suggested hospitals to each listed rep."""
+def advise(
+    listed: DataFrame,
+    active: DataFrame,
+    inputs: Inputs,
+    rules: Rules,
+    others: DataFrame | None = None,
+) -> DataFrame:
+    """Add the two case flags, the pattern and the suggested hospitals to each listed rep.
+
+    A caller that has the `staffed_assignments` already can pass them in as `others`.
+    """
     staffed = active.select("hospital_id").distinct().withColumn("has_case1", F.lit(True))
     suggestions = best_hospitals(
-        candidate_hospitals(listed, inputs), "doctor_rows", rules.max_suggestions
+        candidate_hospitals(listed, inputs, others), "doctor_rows", rules.max_suggestions
     ).withColumn("has_case2", F.lit(True))
     return (
         lookup(listed, staffed, "hospital_id", "left")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallwatch.plans import doctors as doctor_plans
@@ -28,7 +29,7 @@ from stallwatch.sinks.tables import Table
 from stallwatch.sources.catalog import MissingColumnError
 from stallwatch.sources.tables import load_inputs
 from tests.scenario import PRIORITY_REPORT, ROW_COUNTS, TABLES, write_drop
-from tests.support import bag, frame, write_table, write_tables
+from tests.support import assert_matches_sql, bag, frame, run_sql, write_table, write_tables
 
 
 @pytest.fixture
@@ -84,6 +85,33 @@ def test_restart_after_a_failure_equals_a_clean_run(spark, scenario_dir, output_
     assert stored(outputs) == stored(Outputs(spark, str(tmp_path / "clean")))
 
 
+def test_one_step_joins_assignments_to_doctors(spark, scenario_dir, monkeypatch):
+    write, steps = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        steps.append({Path(path).stem for path in writer._df.inputFiles()})
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert bag(daily_followup_run(spark, scenario_dir)) == bag(PRIORITY_REPORT)
+    assert sum({"assignments", "doctors"} <= tables for tables in steps) == 1
+
+
+def test_other_hospitals_count_repeats_and_match_no_null_id(spark, tmp_path, output_dir):
+    tables = dict(TABLES)
+    for name in ("assignments", "hospitals", "doctors"):
+        rows = [{**row, "hospital_id": None} for row in TABLES[name]] + TABLES[name] * 2
+        tables[name] = [{**row, "row_seq": at} for at, row in enumerate(rows)]
+    tables["assignments"].append({"rep_id": None, "hospital_id": "H3"})
+    data_dir = write_tables(tmp_path / "tables", tables)
+    report = daily_followup_run(spark, data_dir, output_dir)
+    assert_matches_sql(report, "daily_followup_run", data_dir)
+    columns, rows = run_sql("doctors_at_other", data_dir)
+    published = Outputs(spark, output_dir).doctors_at_other.read()
+    assert rows and published.columns == columns
+    assert bag(published) == bag(["" if c is None else str(c) for c in row] for row in rows)
+
+
 def test_run_from_csv_files_gives_the_same_report(spark, tmp_path, output_dir):
     report = run_from_drop(spark, write_drop(tmp_path / "drop {a}"), output_dir)
     assert bag(report) == bag(PRIORITY_REPORT)
